@@ -6,18 +6,20 @@ first upload", so the mart is reduced to one row per order before it is joined,
 cannot multiply anything. A comparison with a null time is false.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from centflow.functions.times import MICROS_PER_HOUR, day_of, epoch_micros
 from centflow.mart.chains import CHAIN_VALUES, MartSources, OrderStep
-from centflow.operators.joins import NO_HOT_KEYS, HotKeys, find_hot_keys, salted_join
+from centflow.operators.joins import NO_HOT_KEYS, HotKeys, find_hot_keys, salted_join, stack
 from centflow.schemas import CHAIN_IDS
+from centflow.sources.scratch import stage
 
 CHANGED_AT = "greatest(order_updated_at, transaction_updated_at, verification_updated_at)"
-IS_DUE = f"(in_mart IS NULL OR coalesce({CHANGED_AT} > first_upload, false))"
-CHANGE_KIND = "if(in_mart IS NULL, 'new', 'stale')"
+IS_NEW = "in_mart IS NULL"
+IS_STALE = f"coalesce({CHANGED_AT} > first_upload, false)"
+IS_DUE = f"({IS_NEW} OR {IS_STALE})"
+CHANGE_KIND = f"if({IS_NEW}, 'new', 'stale')"
 
 
 def first_uploads(purchases: DataFrame) -> DataFrame:
@@ -31,9 +33,12 @@ def chains_against_mart(sources: MartSources, purchases: DataFrame) -> DataFrame
     return sources.chains(_joining_uploads(purchases))
 
 
-def delta(sources: MartSources, purchases: DataFrame) -> DataFrame:
-    """All columns of the due combinations of source rows. Repeated source rows repeat the result."""
-    due = sources.joined_rows(_joining_uploads(purchases), IS_DUE)
+def delta(sources: MartSources, purchases: DataFrame, keep: str = IS_DUE) -> DataFrame:
+    """All source columns of the due chains, or of those that meet another condition ``keep``.
+
+    Repeated source rows repeat the result, as they would in a plain join.
+    """
+    due = sources.joined_rows(_joining_uploads(purchases), keep)
 
     def columns_of(rows: DataFrame, link: str, prefix: str) -> list[str]:
         return [f"{name} AS {prefix}_{name}" if name == link else name for name in rows.columns]
@@ -83,6 +88,22 @@ def missed_changes(sources: MartSources, purchases: DataFrame) -> DataFrame:
     return found.selectExpr(*CHAIN_IDS, "coalesce(finding, 'absent') AS finding")
 
 
+def freshness(sources: MartSources, purchases: DataFrame) -> DataFrame:
+    """Per day on which chains last changed: how many were uploaded since, and how much later."""
+    changed = stage(sources.chains().selectExpr(*CHAIN_IDS, f"{CHANGED_AT} AS changed_at")).rows
+    uploads = purchases.select(*CHAIN_IDS, "uploaded_at").distinct()
+    later = salted_join(uploads, changed, CHAIN_IDS, hot=purchases).where("uploaded_at >= changed_at")
+    lag = (epoch_micros("uploaded_at") - epoch_micros("changed_at")) / MICROS_PER_HOUR
+    lags = later.groupBy(*CHAIN_IDS, "changed_at").agg(F.min(lag).alias("lag"))
+    days = stack([changed, lags]).groupBy(day_of("changed_at").alias("changed_day"))
+    return days.agg(
+        F.expr("count_if(lag IS NULL) AS chains"),
+        F.count("lag").alias("uploaded_chains"),
+        F.avg("lag").alias("mean_lag_hours"),
+        F.max("lag").alias("max_lag_hours"),
+    )
+
+
 def vanished_chains(sources: MartSources, purchases: DataFrame) -> DataFrame:
     """The mart's chains that no longer exist, with the first missing link as ``reason``."""
     groups = purchases.groupBy(*CHAIN_IDS).agg(
@@ -115,9 +136,7 @@ def broken_links(sources: MartSources) -> DataFrame:
     def lacking(
         records: DataFrame, others: DataFrame, link: str, hot: HotKeys = NO_HOT_KEYS
     ) -> DataFrame:
-        # An anti join would be pushed below the dropping of copies, where it meets hot ids.
-        linked = others.select(link).distinct().withColumn("linked", F.lit(True))
-        return salted_join(records, linked, [link], "left", hot).where("linked IS NULL")
+        return salted_join(records, others.select(link).distinct(), [link], "left_anti", hot)
 
     problems = {
         ("order", "no_transaction"): lacking(orders, sources.transaction_rows, "order_id"),
@@ -134,7 +153,7 @@ def broken_links(sources: MartSources) -> DataFrame:
             sources.hot_transactions,
         ),
     }
-    reports = (
+    return stack(
         records.selectExpr(
             f"'{kind}' AS record_kind",
             f"{kind}_id AS record_id",
@@ -143,7 +162,6 @@ def broken_links(sources: MartSources) -> DataFrame:
         )
         for (kind, problem), records in problems.items()
     )
-    return reduce(DataFrame.union, reports)
 
 
 def _joining_uploads(purchases: DataFrame) -> OrderStep:

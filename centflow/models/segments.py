@@ -1,7 +1,6 @@
 """Customer segments by recency, frequency and spend, found with k-means."""
 
 from datetime import date
-from math import ceil
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -25,7 +24,10 @@ SEGMENT_MODEL = TableSpec(
 
 _FEATURES = ("double(recency_days)", "ln(order_count)", "ln(spend_eur)")
 _STARTS = 3
-_POINTS_PER_TASK = 500_000
+# Beyond this many customers, those in one cell of a grid are fitted as one weighted point.
+_SEPARATE_POINTS = 50_000
+_CELLS_PER_DEVIATION = 16
+_FIT_PARTITIONS = 4
 # Sums of doubles differ in their last digits from run to run. Fewer digits are repeatable.
 _DIGITS = 9
 
@@ -46,18 +48,14 @@ def fit(model: Table, profiles: DataFrame, segments: int = 4, seed: int = 1) ->
 
     k-means can settle on a poor grouping, so the best of a few starts is kept.
     """
-    moments = profiles.selectExpr(
-        "count(*) AS customers",
-        f"array({', '.join(f'round(avg({x}), {_DIGITS})' for x in _FEATURES)}) AS means",
-        f"array({', '.join(f'round(stddev_pop({x}), {_DIGITS})' for x in _FEATURES)}) AS scales",
+    customers, means, scales = profiles.selectExpr(
+        "count(*)",
+        f"array({', '.join(f'round(avg({x}), {_DIGITS})' for x in _FEATURES)})",
+        f"array({', '.join(f'round(stddev_pop({x}), {_DIGITS})' for x in _FEATURES)})",
     ).first()
-    customers, means, scales = moments
     centres = []
     if customers:
-        # k-means draws its start per partition, so the layout must follow from the data alone.
-        ordered = profiles.repartition(ceil(customers / _POINTS_PER_TASK), "customer")
-        features = array_to_vector(F.array(_scaled(means, scales))).alias("features")
-        points = ordered.sortWithinPartitions("customer").select(features)
+        points = _weighted_points(profiles, _scaled(means, scales), customers)
         centres = sorted(_best_centres(points, segments, seed), key=lambda centre: centre[::-1])
     rows = [(number, centre, means, scales) for number, centre in enumerate(centres)]
     model.replace(literal_rows(model.spark, rows, SEGMENT_MODEL.ddl))
@@ -81,11 +79,25 @@ def _scaled(means: list[float], scales: list[float]) -> list[Column]:
     ]
 
 
+def _weighted_points(profiles: DataFrame, features: list[Column], customers: int) -> DataFrame:
+    """Sum all customers up into weighted points, so that no iteration has to read them again.
+
+    Features of variance 1 occupy a limited part of the grid however many customers there are. The
+    points are laid out in a fixed way, because k-means draws its start by position.
+    """
+    many = customers > _SEPARATE_POINTS
+    cell = [F.floor(feature * _CELLS_PER_DEVIATION) if many else feature for feature in features]
+    mean = F.array([F.round(F.avg(feature), _DIGITS) for feature in features])
+    cells = profiles.groupBy(F.array(cell)).agg(mean.alias("mean"), F.count("*").alias("weight"))
+    ordered = cells.repartition(_FIT_PARTITIONS, "mean").sortWithinPartitions("mean")
+    return ordered.select(array_to_vector("mean").alias("features"), "weight")
+
+
 def _best_centres(points: DataFrame, segments: int, seed: int) -> list[list[float]]:
     points.persist()
     try:
         fitted = [
-            KMeans(k=segments, seed=seed + start, maxIter=100, tol=2e-3).fit(points)
+            KMeans(k=segments, seed=seed + start, weightCol="weight", maxIter=100, tol=2e-3).fit(points)
             for start in range(_STARTS)
         ]
     finally:

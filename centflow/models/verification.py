@@ -15,18 +15,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from centflow.mart.chains import MartSources
-from centflow.operators.joins import lookup_join
+from centflow.operators.joins import lookup_join, stack
+from centflow.sources.scratch import scratch_scope, stage
 
 _USUAL_AMOUNTS = "usual_amounts"
 _REGRESSION = "regression"
 
 _LOG_AMOUNT = "coalesce(ln(transaction_amount), ln(order_amount))"
-_FEATURES = {
+_INPUTS = {
     "kind": "coalesce(verification_kind, '')",
     "channel": "coalesce(transaction_channel, '')",
     "kind_and_channel": "concat_ws('/', verification_kind, transaction_channel)",
     "time_of_day": "string(hour(verification_created_at) div 3)",
-    "relative_amount": f"coalesce({_LOG_AMOUNT} - usual_log_amount, 0D)",
+    "relative_amount": f"coalesce(rint(4 * ({_LOG_AMOUNT} - usual_log_amount)) / 4, 0D)",
 }
 _HASH_BUCKETS = 2**12
 # A normal prior of this variance on each coefficient keeps rare categories near the average.
@@ -58,6 +59,7 @@ def decided_verifications(sources: MartSources) -> DataFrame:
     )
 
 
+@scratch_scope()
 def fit(training: DataFrame, location: str) -> None:
     """Fit on ``decided_verifications`` and store the model at a location that is not yet in use."""
     spark = training.sparkSession
@@ -65,19 +67,25 @@ def fit(training: DataFrame, location: str) -> None:
         F.expr(f"round(avg({_LOG_AMOUNT}), 6) AS usual_log_amount")
     )
     usual.write.parquet(f"{location}/{_USUAL_AMOUNTS}")
-    examples = _with_features(training, location).selectExpr("features", "double(failed) AS label")
+    inputs = _with_inputs(training, location).selectExpr(*_INPUTS, "double(failed) AS label")
     # One blank example of each outcome lets the fit succeed on history with one outcome, or none.
-    blank = spark.range(2, numPartitions=1).selectExpr("double(id) AS label", "0D AS nothing")
-    examples = examples.unionByName(_hasher(["nothing"]).transform(blank).drop("nothing"))
-    penalty = 1 / (_PRIOR_VARIANCE * (training.count() + 2))
-    regression = LogisticRegression(regParam=penalty, standardization=False, maxIter=50, tol=1e-5)
-    regression.fit(examples).save(f"{location}/{_REGRESSION}")
+    blank = spark.range(2, numPartitions=1).selectExpr("double(id) AS label")
+    # Equal examples become one with a weight, so an iteration costs the same on any history.
+    counted = stack([inputs, blank]).groupBy(inputs.columns).count()
+    examples = stage(counted.sortWithinPartitions(inputs.columns), total=F.sum("count"))
+    regression = LogisticRegression(
+        weightCol="count",
+        regParam=1 / (_PRIOR_VARIANCE * examples.metrics["total"]),
+        standardization=False,
+        tol=1e-4,
+    )
+    regression.fit(_hashed(examples.rows)).save(f"{location}/{_REGRESSION}")
 
 
 def score(verifications: DataFrame, location: str) -> DataFrame:
     """Add the ``failure_probability`` that the stored model gives each row."""
     regression = LogisticRegressionModel.load(f"{location}/{_REGRESSION}")
-    scored = regression.transform(_with_features(verifications, location))
+    scored = regression.transform(_hashed(_with_inputs(verifications, location)))
     # The last digits of a distributed fit depend on the order of its sums.
     probability = F.round(vector_to_array("probability")[1], 6)
     return scored.select(*verifications.columns, probability.alias("failure_probability"))
@@ -93,13 +101,13 @@ def quality(scored: DataFrame) -> ScoreQuality:
     return ScoreQuality(rows, evaluator.evaluate(labelled))
 
 
-def _with_features(rows: DataFrame, location: str) -> DataFrame:
+def _with_inputs(rows: DataFrame, location: str) -> DataFrame:
     reader = rows.sparkSession.read.schema("order_currency string, usual_log_amount double")
     usual = reader.parquet(f"{location}/{_USUAL_AMOUNTS}")
     joined = lookup_join(rows, usual, usual.count(), ["order_currency"], "left")
-    inputs = joined.selectExpr("*", *(f"{sql} AS {name}" for name, sql in _FEATURES.items()))
-    return _hasher(list(_FEATURES)).transform(inputs)
+    return joined.selectExpr("*", *(f"{sql} AS {name}" for name, sql in _INPUTS.items()))
 
 
-def _hasher(columns: list[str]) -> FeatureHasher:
-    return FeatureHasher(inputCols=columns, outputCol="features", numFeatures=_HASH_BUCKETS)
+def _hashed(inputs: DataFrame) -> DataFrame:
+    hasher = FeatureHasher(inputCols=list(_INPUTS), outputCol="features", numFeatures=_HASH_BUCKETS)
+    return hasher.transform(inputs)

@@ -5,6 +5,7 @@ Building is then a ``bit_or`` per word, and testing a lookup of one row. At 16 b
 in 200 absent keys passes.
 """
 
+from collections.abc import Sequence
 from math import ceil
 
 from pyspark.sql import DataFrame
@@ -16,7 +17,7 @@ _KEYS_PER_WORD = 4
 _BITS_SET_PER_KEY = 6
 _WORDS_PER_SHARD = 512
 # A shard takes as much memory as this many narrow rows of a broadcast table.
-_ROWS_PER_SHARD = 40
+ROWS_PER_SHARD = 40
 
 
 def shards_for(key_count: int) -> int:
@@ -24,7 +25,7 @@ def shards_for(key_count: int) -> int:
     return max(1, ceil(key_count / (_KEYS_PER_WORD * _WORDS_PER_SHARD)))
 
 
-def build_filter(rows: DataFrame, key: str, shards: int) -> DataFrame:
+def build_filter(rows: DataFrame, key: Sequence[str], shards: int) -> DataFrame:
     """Summarise the values of ``key`` in one row per ``shard``, with its array of ``words``."""
     used = _with_address(rows, key, shards).select("_word", "_mask")
     blank = rows.sparkSession.range(shards * _WORDS_PER_SHARD).selectExpr("id", "0L")
@@ -35,7 +36,7 @@ def build_filter(rows: DataFrame, key: str, shards: int) -> DataFrame:
 
 
 def might_contain(
-    rows: DataFrame, key: str, summary: DataFrame, shards: int, name: str
+    rows: DataFrame, key: Sequence[str], summary: DataFrame, shards: int, name: str
 ) -> DataFrame:
     """Add the column ``name``, which is false only if the filter certainly lacks the row's key.
 
@@ -43,17 +44,18 @@ def might_contain(
     """
     addressed = _with_address(rows, key, shards)
     addressed = addressed.withColumn("shard", F.expr(f"_word div {_WORDS_PER_SHARD}"))
-    joined = addressed.join(broadcast_if_small(summary, shards * _ROWS_PER_SHARD), "shard", "left")
+    joined = addressed.join(broadcast_if_small(summary, shards * ROWS_PER_SHARD), "shard", "left")
     all_set = F.expr(f"(words[int(_word % {_WORDS_PER_SHARD})] & _mask) = _mask")
     return joined.select(*rows.columns, all_set.alias(name))
 
 
-def _with_address(rows: DataFrame, key: str, shards: int) -> DataFrame:
+def _with_address(rows: DataFrame, key: Sequence[str], shards: int) -> DataFrame:
     """Add the number of the key's word and the mask of its bits in that word."""
     bits = [f"shiftleft(1L, int((_hash >> {6 * n}) & 63))" for n in range(_BITS_SET_PER_KEY)]
-    hashed = rows.selectExpr("*", f"xxhash64('bits', {key}) AS _hash")
+    columns = ", ".join(key)
+    hashed = rows.selectExpr("*", f"xxhash64('bits', {columns}) AS _hash")
     return hashed.selectExpr(
         *rows.columns,
-        f"pmod(xxhash64({key}), {shards * _WORDS_PER_SHARD}L) AS _word",
+        f"pmod(xxhash64({columns}), {shards * _WORDS_PER_SHARD}L) AS _word",
         f"{' | '.join(bits)} AS _mask",
     )

@@ -10,8 +10,8 @@ from centflow.functions.times import instant_sql, utc_now
 from centflow.schemas import NOW, Field, TableSpec
 
 
-def conform(rows: DataFrame, spec: TableSpec, now: datetime | None = None) -> DataFrame:
-    """Give rows the table's columns and types.
+def conforming(rows: DataFrame, spec: TableSpec, now: datetime | None = None) -> list[str]:
+    """The SQL expressions that give rows the table's columns and types.
 
     An omitted column takes its default, while a given one keeps its nulls. A null in a required
     column fails the job that evaluates the result.
@@ -30,7 +30,7 @@ def conform(rows: DataFrame, spec: TableSpec, now: datetime | None = None) -> Da
             value = f"coalesce({value}, raise_error('{spec.name}.{field.name} must not be null'))"
         return f"{value} AS {field.name}"
 
-    return rows.selectExpr(*map(column, spec.fields))
+    return [column(field) for field in spec.fields]
 
 
 def row_violations(spec: TableSpec, columns: list[str]) -> Column:

@@ -1,7 +1,8 @@
 """Joins that stay balanced when one key holds much of a table, and broadcasts of checked size."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,17 +60,18 @@ def salted_join(
     few: DataFrame,
     on: Sequence[str],
     how: str = "inner",
-    hot: HotKeys | None = None,
+    hot: HotKeys | DataFrame | None = None,
     condition: Column | None = None,
 ) -> DataFrame:
     """Join a table in which keys may be hot to one with few rows per key.
 
     Rows of a hot key are scattered by a hash of their content, which a repeated task reproduces,
     and their partners are sent to every place they can land. Exact copies land together, so count
-    or drop them first. ``how`` is inner, left, left_semi or left_anti. Pass ``hot`` where the keys
-    are cheaper to estimate from an earlier form of ``many``.
+    or drop them first. ``how`` is inner, left, left_semi or left_anti. ``hot`` gives the hot keys,
+    or an earlier form of ``many`` from which they are cheaper to estimate.
     """
-    hot = find_hot_keys(many, on) if hot is None else hot
+    if not isinstance(hot, HotKeys):
+        hot = find_hot_keys(many if hot is None else hot, on)
     if not hot:
         return _join(many, few, on, how, condition)
     is_hot = hot.include(on)
@@ -94,23 +96,9 @@ def lookup_join(
     return salted_join(rows, lookup, on, how, condition=condition)
 
 
-def probe_join(
-    batch: DataFrame,
-    at_most: int,
-    stored: DataFrame,
-    on: Sequence[str],
-    how: str,
-    hot: HotKeys | None = None,
-) -> DataFrame:
-    """Join a batch of ``at_most`` rows to a table of any size that has one row per key.
-
-    A small batch sends its keys to the table and gets back at most as many rows, so the table is
-    scanned but never shuffled. This is what keeps an hourly increment cheap on years of history.
-    """
-    if not is_small(batch, at_most):
-        return salted_join(batch, stored, on, how, hot)
-    matches = stored.join(F.broadcast(batch.select(*on)), list(on), "left_semi")
-    return batch.join(F.broadcast(matches), list(on), how)
+def stack(parts: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all parts, matched by column name. A column that a part lacks is null there."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
 
 
 def _join(

@@ -68,8 +68,13 @@ def _across_ranges(
 ) -> DataFrame:
     # Spark draws new range bounds on every evaluation, so the ranges are fixed by writing them.
     ranges = {"_group": F.struct(*key) if key else F.lit(0), "_range": F.spark_partition_id()}
-    ranged = stage(rows.repartitionByRange(*key, *order).withColumns(ranges)).rows
-    local = _within(ranged, list(ranges), order, before, after)
+    staged = stage(
+        rows.repartitionByRange(*key, *order).withColumns(ranges),
+        ranges=F.expr("coalesce(max(_range), 0) + 1"),
+    )
+    ranged = staged.rows
+    task_per_range = ranged.repartitionById(staged.metrics["ranges"], "_range")
+    local = _within(task_per_range, list(ranges), order, before, after)
     # Groups are contiguous, so there are at most as many summaries as ranges plus hot keys.
     joined = local.join(F.broadcast(_carried(ranged, order, before, after)), list(ranges))
     completed = {name: F.coalesce(name, f"_carried_{name}") for name in before | after}

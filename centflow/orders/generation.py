@@ -12,7 +12,8 @@ from centflow.functions.draws import Draws
 from centflow.functions.money import from_cents
 from centflow.functions.times import instant
 from centflow.operators.constraints import row_violations
-from centflow.operators.joins import NO_HOT_KEYS, probe_join
+from centflow.operators.joins import NO_HOT_KEYS
+from centflow.operators.probes import probe_join
 from centflow.rates.catalog import current_codes
 from centflow.schemas import ORDER_COLUMNS
 from centflow.sources.table import Table
@@ -76,11 +77,11 @@ def generate_batch(
 def _is_new(batch: DataFrame, size: int, source: Table) -> bool:
     """Whether the batch is still to be stored. Fails if it breaks one of the table's constraints."""
     invalid = F.count(row_violations(source.spec, ORDER_COLUMNS)).alias("invalid")
+    keys = batch.groupBy("order_id").agg(invalid)
     stored = source.read().selectExpr("order_id", "true AS stored")
-    probed = probe_join(batch, size, stored, ["order_id"], "left", NO_HOT_KEYS)
-    found = probed.agg(
-        invalid, F.count("stored").alias("stored"), F.count_distinct("order_id").alias("keys")
-    ).first()
+    probed = probe_join(keys, size, stored, ["order_id"], "left", NO_HOT_KEYS)
+    counts = ("count(*) AS keys", "sum(invalid) AS invalid", "count(stored) AS stored")
+    found = probed.selectExpr(*counts).first()
     if found["invalid"] or found["keys"] < size or 0 < found["stored"] < size:
         raise ConstraintError(
             f"of {size} orders, {found['invalid']} are invalid, {size - found['keys']} repeat a key"

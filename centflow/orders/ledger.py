@@ -9,7 +9,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from centflow.functions.times import instant_sql
-from centflow.operators.joins import NO_HOT_KEYS, probe_join
+from centflow.operators.joins import NO_HOT_KEYS
+from centflow.operators.probes import probe_join
 from centflow.schemas import ORDER_COLUMNS
 from centflow.sources.store import OrderStore
 from centflow.sources.table import Table
@@ -72,12 +73,8 @@ def mark_loaded_orders(store: OrderStore, now: datetime) -> int:
 
 
 def _set_state(ledger: Table, orders: DataFrame, processed: str, processed_at: str) -> int:
-    """Upsert ledger rows. ``ledger_state`` must come from the version that ``ledger`` is at.
-
-    Most orders have no row yet. Inserting those plainly spares later reads from resolving them.
-    """
+    """Upsert ledger rows. ``ledger_state`` must come from the version that ``ledger`` is at."""
     rows = orders.selectExpr(
         "order_id", f"{processed} AS processed", f"{processed_at} AS processed_at", "ledger_state"
     )
-    unseen, seen = rows.where("ledger_state = 'absent'"), rows.where("ledger_state <> 'absent'")
-    return ledger.merge(insert=unseen, upsert=seen).count
+    return ledger.merge(rows, known_new="ledger_state = 'absent'").count

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from centflow.functions.money import AMOUNT, STORED_RATE
 from centflow.functions.text import mended_code
 from centflow.functions.times import instant_sql
-from centflow.operators.joins import lookup_join
 from centflow.orders.ledger import mark_processed, park, pending, requeue, with_ledger_state
 from centflow.orders.transfer import (
     QUARANTINE,
@@ -20,7 +19,7 @@ from centflow.orders.transfer import (
     update_quarantine,
 )
 from centflow.rates.history import with_quote_in_force
-from centflow.rates.pricing import RateFeed, apply_rate, with_rate_forms
+from centflow.rates.pricing import RateFeed, apply_rate
 from centflow.schemas import ORDER_ID, TARGET, TIME, TableSpec, plain_fields
 from centflow.sources.scratch import scratch_scope, stage
 from centflow.sources.store import OrderStore
@@ -97,14 +96,8 @@ def reprice_fallback_rows(
     replaced values go to the correction log before the target changes, so they cannot be lost.
     """
     target = store.beside_target(TARGET).require()
-    fallback = with_rate_forms(feed.fallback_rates()).selectExpr(
-        "currency AS original_currency", "exchange_rate", "rate_date"
-    )
-    on_fallback = lookup_join(
-        target.read(), fallback, feed.fallback.count(), fallback.columns, "left_semi"
-    )
     replaced = {name: f"old_{name}" for name in ("amount_eur", "exchange_rate", "rate_date")}
-    candidates = on_fallback.withColumnsRenamed(replaced)
+    candidates = feed.booked_at_fallback(target.read()).withColumnsRenamed(replaced)
     candidates = candidates.withColumn("currency", F.col("original_currency"))
     quoted = with_quote_in_force(candidates, "transferred_at", feed.responses, "inner")
     recent = quoted.where(F.col("transferred_at") - F.col("fetched_at") <= F.lit(max_age))

@@ -1,17 +1,14 @@
 """The transfer between two relational databases that are filled from a snapshot."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, nullcontext
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from centflow.errors import SettingsError
 from centflow.orders.database_transfer import OrderDatabases, transfer_between_databases
 from centflow.orders.ledger import pending
 from centflow.plans.snapshot import RUN_TIME, Snapshot
 from centflow.schemas import LEDGER, SOURCE, TARGET
-from centflow.session import runs_in_one_process
 from centflow.sources.database import Database, embedded_database
 from centflow.sources.scratch import stage
 
@@ -42,13 +39,6 @@ def transfer_orders_database(
         return stage(taken.drop("created_at", "transferred_at").join(marks, "order_id")).rows
 
 
-@contextmanager
-def _trial_database(spark: SparkSession, url_setting: str) -> Iterator[Database]:
+def _trial_database(spark: SparkSession, url_setting: str) -> AbstractContextManager[Database]:
     url = spark.conf.get(url_setting, None)
-    if url:
-        yield Database(spark, url)
-        return
-    if not runs_in_one_process(spark):
-        raise SettingsError(f"set {url_setting} to a database that all executors can reach")
-    with embedded_database(spark) as database:
-        yield database
+    return nullcontext(Database(spark, url)) if url else embedded_database(spark)

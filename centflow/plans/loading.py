@@ -1,10 +1,10 @@
 """Creating the order tables and filling the source and the ledger."""
 
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from centflow.operators.joins import stack
 from centflow.orders import intake, ledger
 from centflow.orders.generation import Generator, generate_batch
 from centflow.plans.snapshot import RUN_TIME, Snapshot
@@ -20,7 +20,7 @@ def initialize_tables(spark: SparkSession, folder: str) -> DataFrame:
     for table, rows in zip(tables, snapshot.order_tables()):
         table().append(rows)
     store.create_tables()
-    return reduce(DataFrame.union, (describe(table()) for table in tables))
+    return stack(describe(table()) for table in tables)
 
 
 def generate_orders(spark: SparkSession, folder: str, now: datetime = RUN_TIME) -> DataFrame:
@@ -93,4 +93,4 @@ def date_partitioned_orders(
                 f"{prefix}currency AS currency",
             )
         )
-    return reduce(DataFrame.union, ranges)
+    return stack(ranges)

@@ -16,6 +16,30 @@ def purchases_delta(spark: SparkSession, folder: str) -> DataFrame:
     return changes.delta(snapshot.mart_sources(), snapshot.read("purchases"))
 
 
+def mart_three_way_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Return the columns of ``purchases_delta`` for all chains, as the feed of a full load."""
+    snapshot = Snapshot(spark, folder)
+    return changes.delta(snapshot.mart_sources(), snapshot.read("purchases"), keep="true")
+
+
+def mart_new_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Return the part of ``purchases_delta`` to insert: orders that the mart has never had."""
+    snapshot = Snapshot(spark, folder)
+    return changes.delta(snapshot.mart_sources(), snapshot.read("purchases"), changes.IS_NEW)
+
+
+def mart_stale_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Return the part of ``purchases_delta`` to update: rows that changed after an upload."""
+    snapshot = Snapshot(spark, folder)
+    return changes.delta(snapshot.mart_sources(), snapshot.read("purchases"), changes.IS_STALE)
+
+
+def purchases_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """Report per day how many changed chains have reached the mart, and how long they took."""
+    snapshot = Snapshot(spark, folder)
+    return changes.freshness(snapshot.mart_sources(), snapshot.read("purchases"))
+
+
 def purchases_change_reasons(spark: SparkSession, folder: str) -> DataFrame:
     """Explain for each order why ``purchases_delta`` returns it."""
     snapshot = Snapshot(spark, folder)

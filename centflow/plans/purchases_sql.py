@@ -9,15 +9,34 @@ _GREATEST_VALUES_FIRST = """
     transaction_status DESC NULLS LAST, verification_outcome DESC NULLS LAST,
     order_currency DESC NULLS LAST"""
 
-DUE_SOURCE_ROWS = rf"""
+ALL_SOURCE_ROWS = rf"""
 WITH {CHAINS}
 SELECT COLUMNS(o.*) AS "order_\0", COLUMNS(t.*) AS "transaction_\0",
        COLUMNS(v.*) AS "verification_\0"
-FROM judged due
-JOIN mart_orders o ON o.id = due.order_id
-JOIN mart_transactions t ON t.id = due.transaction_id
-JOIN mart_verifications v ON v.id = due.verification_id
-WHERE is_new OR is_stale
+FROM judged
+JOIN mart_orders o ON o.id = judged.order_id
+JOIN mart_transactions t ON t.id = judged.transaction_id
+JOIN mart_verifications v ON v.id = judged.verification_id
+"""
+
+DUE_SOURCE_ROWS = f"{ALL_SOURCE_ROWS} WHERE is_new OR is_stale"
+
+NEW_SOURCE_ROWS = f"{ALL_SOURCE_ROWS} WHERE is_new"
+
+STALE_SOURCE_ROWS = f"{ALL_SOURCE_ROWS} WHERE is_stale"
+
+FRESHNESS = f"""
+WITH {CHAINS},
+timed AS (
+    SELECT changed_at, min(uploaded_at) FILTER (uploaded_at >= changed_at) AS caught_up_at
+    FROM (SELECT *, greatest(order_time, transaction_time, verification_time) AS changed_at
+          FROM chains)
+    LEFT JOIN purchases USING ({_IDS}) GROUP BY {_IDS}, changed_at
+)
+SELECT changed_at::DATE AS changed_day, count(*) AS chains, count(caught_up_at) AS uploaded_chains,
+       avg(epoch_us(caught_up_at) - epoch_us(changed_at)) / 3600e6 AS mean_lag_hours,
+       max(epoch_us(caught_up_at) - epoch_us(changed_at)) / 3600e6 AS max_lag_hours
+FROM timed GROUP BY ALL
 """
 
 CHANGE_REASONS = f"""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from centflow.plans.snapshot import RUN_TIME, Snapshot
 from centflow.rates import history
 from centflow.rates.catalog import catalog_history
-from centflow.reports.monitoring import rate_outlook
+from centflow.reports.monitoring import fallback_health, rate_outlook
 from centflow.reports.reconciliation import timing_differences
 from centflow.schemas import amount_column
 
@@ -81,3 +81,9 @@ def rate_jumps(spark: SparkSession, folder: str) -> DataFrame:
     """Find the quotes that jumped away from their recent level, with the orders booked at them."""
     snapshot = Snapshot(spark, folder)
     return history.jumps(snapshot.read("rate_responses"), snapshot.read("orders_eur"))
+
+
+def fallback_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Show how far each static fallback rate is from the market, and how much was booked at it."""
+    snapshot = Snapshot(spark, folder)
+    return fallback_health(snapshot.rate_feed(), snapshot.read("orders_eur"))

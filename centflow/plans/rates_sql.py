@@ -1,6 +1,6 @@
 """DuckDB queries that state what the plans in ``rates`` return."""
 
-from centflow.plans.shared_sql import NOW, PENDING, RATES, converted, priced, rates
+from centflow.plans.shared_sql import NOW, PENDING, RATES, converted, priced, rates, stored_rate
 
 _LISTINGS = """
 catalogs AS (
@@ -135,3 +135,19 @@ FROM flagged LEFT JOIN orders_eur
   ON original_currency = currency AND rate_date >= fetched_at AND rate_date < replaced_at
 GROUP BY ALL
 """
+
+FALLBACK_DRIFT = f"""
+WITH {RATES},
+latest AS (
+    SELECT * FROM quotes
+    QUALIFY row_number() OVER (PARTITION BY currency ORDER BY fetched_at DESC, response_id DESC) = 1
+)
+SELECT currency, fallback.rate AS fallback_rate, latest.rate AS latest_rate,
+       fetched_at AS quoted_at, fallback.rate / latest.rate - 1 AS drift,
+       count(order_id) AS booked_orders, coalesce(sum(amount_eur), 0)::DECIMAL(20,2) AS booked_eur
+FROM fallback
+LEFT JOIN latest USING (currency)
+LEFT JOIN orders_eur ON original_currency = currency AND rate_date = as_of
+                    AND exchange_rate = {stored_rate("fallback.rate")}
+GROUP BY ALL
+"""

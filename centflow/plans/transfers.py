@@ -1,21 +1,25 @@
 """The transfer in its modes, with the ways of recovering from a run that went wrong."""
 
 import logging
+from dataclasses import astuple
 from datetime import datetime, timedelta
-from functools import reduce
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
 from centflow.errors import UnpriceableOrdersError
+from centflow.functions.money import TOTAL
 from centflow.functions.text import mended_code
+from centflow.operators.joins import stack
 from centflow.orders import backlog, repairs
 from centflow.orders.end_to_end import load_and_transfer
-from centflow.orders.ledger import pending
+from centflow.orders.ledger import pending, with_ledger_state
 from centflow.orders.transfer import QUARANTINE, OnError, load_target, price_batch, transfer
 from centflow.plans.snapshot import RUN_TIME, Snapshot
 from centflow.rates.pricing import RateFeed
-from centflow.rates.responses import latest_response_ids
+from centflow.rates.responses import latest_responses
+from centflow.reports.monitoring import transfer_outlook
+from centflow.sources.literals import literal_rows
 from centflow.sources.scratch import scratch_scope
 from centflow.sources.store import OrderStore
 
@@ -30,6 +34,26 @@ def pending_orders(spark: SparkSession, folder: str) -> DataFrame:
     return pending(source, ledger)
 
 
+def ledger_left_join(spark: SparkSession, folder: str) -> DataFrame:
+    """List every order with its state in the ledger: absent, false, true or parked."""
+    source, ledger, _ = Snapshot(spark, folder).order_tables()
+    return with_ledger_state(source, ledger)
+
+
+def transfer_preview(spark: SparkSession, folder: str, now: datetime = RUN_TIME) -> DataFrame:
+    """Count what the next transfer would insert, skip and reject, without writing anything."""
+    snapshot = Snapshot(spark, folder)
+    return transfer_outlook(*snapshot.order_tables(), snapshot.rate_feed().price_list(now))
+
+
+def batch_counts(spark: SparkSession, folder: str, now: datetime = RUN_TIME) -> DataFrame:
+    """Transfer all pending orders and return the counts that the run reports."""
+    snapshot = Snapshot(spark, folder)
+    report = transfer(snapshot.store_copy(), snapshot.rate_feed(), now, OnError.QUARANTINE)
+    schema = f"attempted bigint, inserted bigint, rejected bigint, inserted_eur {TOTAL}"
+    return literal_rows(spark, [astuple(report)], schema)
+
+
 def transfer_orders(spark: SparkSession, folder: str, now: datetime = RUN_TIME) -> DataFrame:
     """Transfer all pending orders, quarantining those without a price, and return the target."""
     snapshot = Snapshot(spark, folder)
@@ -45,7 +69,7 @@ def transfer_orders_strict(spark: SparkSession, folder: str, now: datetime = RUN
     runs = [_strict_run(1, store, feed, now)]
     repairs.park_unpriceable_orders(store, feed, now)
     runs += [_strict_run(run_no, store, feed, now) for run_no in (2, 3)]
-    return reduce(DataFrame.union, runs)
+    return stack(runs)
 
 
 def transfer_orders_restart(
@@ -55,8 +79,7 @@ def transfer_orders_restart(
     snapshot = Snapshot(spark, folder)
     store, feed = snapshot.store_copy(), snapshot.rate_feed()
     orders = pending(store.source().read(), store.ledger().read())
-    earlier = latest_response_ids(feed.responses, 2)[-1]
-    earlier_feed = RateFeed(feed.responses.where(f"response_id = {earlier}"), feed.fallback)
+    earlier_feed = feed.only(latest_responses(feed.responses, 2)[-1].response_id)
     with scratch_scope():
         load_target(store, price_batch(orders, earlier_feed.price_list(now), now))
     transfer(store, feed, now + _UNTIL_NEXT_RUN, OnError.QUARANTINE)

@@ -14,6 +14,30 @@ from centflow.plans.shared_sql import (
 
 PENDING_ORDERS = f"WITH {PENDING} SELECT * EXCLUDE (created_at) FROM pending"
 
+ORDER_STATES = """
+SELECT o.*, processed_at,
+       CASE WHEN p.order_id IS NULL THEN 'absent' WHEN processed THEN 'true'
+            WHEN NOT processed THEN 'false' ELSE 'parked' END AS ledger_state
+FROM source_orders o LEFT JOIN orders_processed p USING (order_id)
+"""
+
+TRANSFER_PREVIEW = f"""
+WITH {ONE_TRANSFER}
+SELECT CASE WHEN converted IS NULL THEN 'reject'
+            WHEN order_id IN (SELECT order_id FROM added) THEN 'insert' ELSE 'skip' END AS action,
+       status, count(*) AS order_count, coalesce(sum(converted), 0)::DECIMAL(20,2) AS amount_eur,
+       min(order_date) AS oldest_order_date
+FROM batch GROUP BY 1, 2
+"""
+
+TRANSFER_COUNTS = f"""
+WITH {ONE_TRANSFER}
+SELECT count(converted) AS attempted, count(amount_eur) AS inserted,
+       count(*) - count(converted) AS rejected,
+       coalesce(sum(amount_eur), 0)::DECIMAL(20,2) AS inserted_eur
+FROM batch LEFT JOIN added USING (order_id)
+"""
+
 TARGET_AFTER_TRANSFER = f"WITH {ONE_TRANSFER} SELECT * FROM target"
 
 STRICT_RUNS = f"""

@@ -104,7 +104,7 @@ def price_when_placed(orders: DataFrame, feed: RateFeed) -> DataFrame:
     needed = ["rate_source", "divisor", "rough_divisor"]
     fallback = with_rate_forms(feed.fallback_rates())
     fallback = fallback.select("currency", F.struct(*needed).alias("fallback"))
-    joined = lookup_join(quoted, fallback, feed.fallback.count(), ["currency"], "left")
+    joined = lookup_join(quoted, fallback, feed.fallback_count, ["currency"], "left")
     chosen = {name: F.expr(f"if(response_id IS NULL, fallback.{name}, {name})") for name in needed}
     priced = apply_rate(joined.withColumns(chosen), "amount", stores_rate=False)
     return priced.selectExpr("order_id", "status", "response_id", "converted AS amount_eur")

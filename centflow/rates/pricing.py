@@ -5,8 +5,10 @@ exactly. Where no price results, the status says why: ``no_rate`` if there is no
 ``zero_rate`` if the fallback is zero, and ``overflow`` if a result does not fit its column.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
+from functools import cached_property
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from centflow.errors import SettingsError
 from centflow.functions.money import divide_to_cents, rate_forms
 from centflow.functions.times import from_epoch_seconds, instant_sql
 from centflow.operators.joins import lookup_join
-from centflow.rates.responses import latest_response_ids, rebased_rates
+from centflow.rates.responses import latest_responses, rebased_rates
 from centflow.schemas import EUR
 
 REJECTIONS = ("no_rate", "zero_rate", "overflow")
@@ -25,19 +27,19 @@ REJECTIONS = ("no_rate", "zero_rate", "overflow")
 class PriceList:
     """The rate of every known currency for one run.
 
-    ``rates`` has one row per currency, with ``rate_source``, ``rate`` and ``rate_date``. It holds
-    the entries of a single response and at most ``fallback_count`` more.
+    ``rates`` has one row per currency, with ``rate_source``, ``rate`` and ``rate_date``, and
+    ``at_most`` so many rows.
     """
 
     rates: DataFrame
-    fallback_count: int
+    at_most: int
 
     def convert(
         self, rows: DataFrame, amount: str = "amount", currency: str = "currency"
     ) -> DataFrame:
         """Add ``status`` and, where priced, ``converted``, ``exchange_rate`` and ``rate_date``."""
         rates = with_rate_forms(self.rates).withColumnRenamed("currency", currency)
-        joined = lookup_join(rows, rates, self.fallback_count, [currency], "left")
+        joined = lookup_join(rows, rates, self.at_most, [currency], "left")
         return apply_rate(joined, amount).selectExpr(
             *rows.columns,
             "status",
@@ -59,12 +61,28 @@ class RateFeed:
 
         Without a usable response this fails. The fallback fills gaps; it does not cover outages.
         """
-        [latest] = latest_response_ids(self.responses, 1, base)
-        live = rebased_rates(self.responses.where(f"response_id = {latest}"), base).selectExpr(
+        [latest] = latest_responses(self.responses, 1, base)
+        live = rebased_rates(self.only(latest.response_id).responses, base).selectExpr(
             "currency", "'live' AS rate_source", "rate", f"{instant_sql(now)} AS rate_date"
         )
         rates = prefer_live(live, self.fallback_rates(base), ["currency"])
-        return PriceList(rates, self.fallback.count())
+        return PriceList(rates, latest.entries + self.fallback_count)
+
+    def only(self, response_id: int) -> Self:
+        """The feed with just one of its responses, for pricing as of that response."""
+        return replace(self, responses=self.responses.where(F.col("response_id") == response_id))
+
+    @cached_property
+    def fallback_count(self) -> int:
+        """The number of fallback rates."""
+        return self.fallback.count()
+
+    def booked_at_fallback(self, booked: DataFrame) -> DataFrame:
+        """The rows of the EUR target that carry both the rate and the date of their fallback."""
+        fallback = with_rate_forms(self.fallback_rates()).selectExpr(
+            "currency AS original_currency", "exchange_rate", "rate_date"
+        )
+        return lookup_join(booked, fallback, self.fallback_count, fallback.columns, "left_semi")
 
     def fallback_rates(self, base: str = EUR) -> DataFrame:
         """The fallback table in units per ``base``, with its as-of time as ``rate_date``."""

@@ -5,7 +5,7 @@ is 200 and its body is a complete JSON object whose ``rates`` give our base curr
 number. Dividing by that number turns its entries into units per one unit of the base.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from centflow.errors import NoUsableResponseError
@@ -52,13 +52,17 @@ def unusable_responses(responses: DataFrame, base: str = EUR) -> DataFrame:
     return unusable.select(UNUSABLE_RESPONSES.columns)
 
 
-def latest_response_ids(responses: DataFrame, count: int, base: str = EUR) -> list[int]:
-    """The ids of the ``count`` latest usable responses, latest first. Fails if there is none."""
-    usable = usable_responses(responses, base).select("fetched_at", "response_id")
-    latest = usable.orderBy(F.desc("fetched_at"), F.desc("response_id")).take(count)
+def latest_responses(responses: DataFrame, count: int, base: str = EUR) -> list[Row]:
+    """The ``response_id`` and number of ``entries`` of the latest usable responses, latest first.
+
+    Fails if there is none.
+    """
+    usable = usable_responses(responses, base)
+    listed = usable.select("fetched_at", "response_id", F.size("rates").alias("entries"))
+    latest = listed.orderBy(F.desc("fetched_at"), F.desc("response_id")).take(count)
     if not latest:
         raise NoUsableResponseError(f"no rate response gives {base} a positive rate")
-    return [row["response_id"] for row in latest]
+    return latest
 
 
 def rebased_rates(responses: DataFrame, base: str = EUR) -> DataFrame:
@@ -79,3 +83,11 @@ def rebased_rates(responses: DataFrame, base: str = EUR) -> DataFrame:
 def quotes(responses: DataFrame, base: str = EUR) -> DataFrame:
     """The positive ``rebased_rates``: what the service has really quoted."""
     return rebased_rates(responses, base).where("quoted_rate > 0").drop("quoted_rate")
+
+
+def latest_quotes(responses: DataFrame) -> DataFrame:
+    """Each currency's latest EUR quote and its number of ``quotes``. Works on a stream as well."""
+    newest = F.max(F.struct("fetched_at", "response_id", F.col("rate").alias("eur_rate")))
+    currencies = quotes(responses).groupBy("currency")
+    counted = currencies.agg(newest.alias("newest"), F.count("*").alias("quotes"))
+    return counted.select("currency", "newest.*", "quotes")

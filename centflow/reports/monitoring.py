@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from centflow.functions.money import total
 from centflow.functions.times import (
     MICROS_PER_HOUR,
     MICROS_PER_SECOND,
@@ -13,9 +14,11 @@ from centflow.functions.times import (
     instant,
     period_number,
 )
-from centflow.orders.ledger import IS_PENDING, with_ledger_state
+from centflow.operators.joins import stack
+from centflow.orders.ledger import IS_PENDING, pending, with_ledger_state
 from centflow.rates.catalog import latest_catalog
-from centflow.rates.pricing import PriceList
+from centflow.rates.pricing import PriceList, RateFeed
+from centflow.rates.responses import latest_quotes
 from centflow.sources.table import Table
 
 _QUANTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
@@ -62,6 +65,39 @@ def rate_outlook(
     )
 
 
+def transfer_outlook(
+    source: DataFrame, ledger: DataFrame, target: DataFrame, prices: PriceList
+) -> DataFrame:
+    """How many orders a transfer would ``insert``, ``skip`` or ``reject``, by pricing status."""
+    booked = target.selectExpr("order_id", "true AS booked")
+    orders = prices.convert(pending(source, ledger).join(booked, "order_id", "left"))
+    action = "CASE WHEN converted IS NULL THEN 'reject' WHEN booked THEN 'skip' ELSE 'insert' END"
+    return orders.groupBy(F.expr(action).alias("action"), "status").agg(
+        F.count("*").alias("order_count"),
+        total("converted").alias("amount_eur"),
+        F.min("order_date").alias("oldest_order_date"),
+    )
+
+
+def fallback_health(feed: RateFeed, target: DataFrame) -> DataFrame:
+    """Each fallback rate's relative ``drift`` from the latest quote, and what was booked at it."""
+    booked = feed.booked_at_fallback(target).withColumnRenamed("original_currency", "currency")
+    used = stack([feed.fallback, booked]).groupBy("currency").agg(
+        F.max("rate").alias("fallback_rate"),
+        F.count("order_id").alias("booked_orders"),
+        total("amount_eur").alias("booked_eur"),
+    )
+    return used.join(latest_quotes(feed.responses), "currency", "left").selectExpr(
+        "currency",
+        "fallback_rate",
+        "eur_rate AS latest_rate",
+        "fetched_at AS quoted_at",
+        "try_divide(fallback_rate, eur_rate) - 1 AS drift",
+        "booked_orders",
+        "booked_eur",
+    )
+
+
 def hourly_backlog(
     source: DataFrame, ledger: DataFrame, start: datetime, end: datetime
 ) -> DataFrame:

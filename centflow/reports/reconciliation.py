@@ -5,38 +5,40 @@ from pyspark.sql import functions as F
 
 from centflow.functions.money import total
 from centflow.functions.times import day_of
-from centflow.operators.joins import lookup_join
-from centflow.orders.ledger import IS_PENDING, with_ledger_state
+from centflow.operators.joins import lookup_join, stack
 from centflow.rates.history import price_when_placed
 from centflow.rates.pricing import RateFeed, with_rate_forms
 
-# The source column that each target column is a copy of, and the finding if it is not.
-_COPIED = {
-    "email_differs": ("customer_email", "customer_email"),
-    "date_differs": ("order_date", "order_date"),
-    "amount_differs": ("amount", "original_amount"),
-    "currency_differs": ("currency", "original_currency"),
+_DISAGREEMENTS = {
+    "stray_ledger": "placed IS NULL AND mark IS NOT NULL",
+    "stray_target": "placed IS NULL AND booked IS NOT NULL",
+    "lost": "placed IS NOT NULL AND mark.processed AND booked IS NULL",
+    "unmarked": "placed IS NOT NULL AND booked IS NOT NULL AND (mark IS NULL OR NOT mark.processed)",
+    "parked": "placed IS NOT NULL AND mark IS NOT NULL AND mark.processed IS NULL",
+    "email_differs": "placed.customer_email <> booked.customer_email",
+    "date_differs": "placed.order_date <> booked.order_date",
+    "amount_differs": "placed.amount <> booked.original_amount",
+    "currency_differs": "placed.currency <> booked.original_currency",
 }
 
 
 def disagreements(source: DataFrame, ledger: DataFrame, target: DataFrame) -> DataFrame:
     """One row per order id and way in which the three tables disagree about it.
 
-    Each table is shuffled by ``order_id`` once, and both outer joins work on that partitioning.
+    Two full outer joins would shuffle some rows twice, so the tables are stacked and grouped. No id
+    repeats within a table, which leaves nothing to aggregate before the shuffle.
     """
-    placed = source.select("order_id", F.struct(*source.drop("order_id").columns).alias("placed"))
-    booked = target.select("order_id", F.struct(*target.drop("order_id").columns).alias("booked"))
-    orders = with_ledger_state(placed, ledger).join(booked, "order_id", "left")
-    rules = {
-        "lost": "ledger_state = 'true' AND booked IS NULL",
-        "unmarked": f"{IS_PENDING} AND booked IS NOT NULL",
-        "parked": "ledger_state = 'parked'",
-    }
-    rules |= {name: f"placed.{ours} <> booked.{copy}" for name, (ours, copy) in _COPIED.items()}
-    listed = ledger.selectExpr("order_id", "'stray_ledger' AS finding").union(
-        target.selectExpr("order_id", "'stray_target'")
+    copied = "customer_email, order_date"
+    views = (
+        source.selectExpr("order_id", f"struct({copied}, amount, currency) AS placed"),
+        ledger.selectExpr("order_id", "struct(processed) AS mark"),
+        target.selectExpr(
+            "order_id", f"struct({copied}, original_amount, original_currency) AS booked"
+        ),
     )
-    return _findings(orders, rules).union(listed.join(source, "order_id", "left_anti"))
+    orders = stack(views).repartition("order_id").groupBy("order_id")
+    sides = [F.first(side, ignorenulls=True).alias(side) for side in ("placed", "mark", "booked")]
+    return _findings(orders.agg(*sides), _DISAGREEMENTS)
 
 
 def control_totals(source: DataFrame, ledger: DataFrame, target: DataFrame) -> DataFrame:
@@ -44,8 +46,7 @@ def control_totals(source: DataFrame, ledger: DataFrame, target: DataFrame) -> D
     done = source.join(ledger.where("processed"), "order_id", "left_semi")
     sent = done.selectExpr("order_date", "currency", "amount AS sent")
     held = target.selectExpr("order_date", "original_currency AS currency", "original_amount AS held")
-    both = sent.unionByName(held, allowMissingColumns=True)
-    totals = both.groupBy(day_of("order_date").alias("order_day"), "currency").agg(
+    totals = stack([sent, held]).groupBy(day_of("order_date").alias("order_day"), "currency").agg(
         F.count("sent").alias("source_count"),
         F.count("held").alias("target_count"),
         total("sent").alias("source_amount"),

@@ -60,7 +60,7 @@ def customer_reach(sketches: DataFrame, days: int = 30) -> DataFrame:
 def summarise_loaded_keys(summary: Table, target: DataFrame) -> KeySummaryReport:
     """Store a Bloom filter of the target's order ids, at about two bytes per id."""
     keys = target.count()
-    written = summary.replace(build_filter(target, "order_id", shards_for(keys)))
+    written = summary.replace(build_filter(target, ["order_id"], shards_for(keys)))
     report = KeySummaryReport(keys, written.folder.size_in_bytes())
     logger.info("key summary: %s", report)
     return report
@@ -70,4 +70,4 @@ def maybe_loaded(source: DataFrame, summary: Table) -> DataFrame:
     """For each order, false if the summarised target certainly lacks it, else true."""
     shards = summary.require().read()
     orders = source.select("order_id")
-    return might_contain(orders, "order_id", shards, shards.count(), "maybe_loaded")
+    return might_contain(orders, ["order_id"], shards, shards.count(), "maybe_loaded")

@@ -14,6 +14,9 @@ _SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column costs more than most increments take to run.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Recurring jobs run the same few hundred stages again and again; these keep them compiled.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

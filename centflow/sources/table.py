@@ -14,7 +14,6 @@ lost task recomputes the same rows. An update or delete writes only the rows it
 import json
 from dataclasses import asdict, dataclass
 from datetime import datetime, timedelta
-from functools import partial, reduce
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,8 +21,9 @@ from pyspark.sql import functions as F
 
 from centflow.errors import ConcurrentWriteError, MissingTableError, SettingsError
 from centflow.functions.times import instant, month_of
-from centflow.operators.constraints import conform
-from centflow.operators.joins import NO_HOT_KEYS, broadcast_if_small, probe_join
+from centflow.operators.constraints import conforming
+from centflow.operators.joins import NO_HOT_KEYS, broadcast_if_small, stack
+from centflow.operators.probes import probe_join
 from centflow.schemas import TableSpec
 from centflow.sources.files import Folder, FreshFolder, Written
 from centflow.sources.literals import literal_rows
@@ -68,6 +68,12 @@ class Table:
         self._parts = [_Part(**part) for part in stored.get("parts", [])]
         self._steps: dict[str, int] = stored.get("steps", {})
 
+    @classmethod
+    def at(cls, spark: SparkSession, path: str) -> Self:
+        """Open an existing table by its path alone. It knows its own columns."""
+        location, _, name = path.rstrip("/").rpartition("/")
+        return cls(spark, location or ".", TableSpec(name, (), ())).require()
+
     def create(self, adopt: str | None = None) -> Self:
         """Create the table unless it exists.
 
@@ -136,26 +142,24 @@ class Table:
 
     def merge(
         self,
-        insert: DataFrame | None = None,
         upsert: DataFrame | None = None,
         delete: DataFrame | None = None,
         step: Step | None = None,
+        known_new: str = "false",
     ) -> Written:
-        """Apply three kinds of change in one write.
+        """In one write, remove the stored rows with a key of either input and add ``upsert``.
 
-        ``insert`` is as in ``append``. Rows of ``upsert`` replace all stored rows of their key.
-        Stored rows with a key of ``delete`` go; rows of this same write are not affected by it.
-        The metric ``upserted`` counts the rows of ``upsert``.
+        ``known_new`` is a SQL condition for rows of ``upsert`` whose key is certainly not stored.
+        Later reads need not look for rows that they replace. The metric ``upserted`` counts the
+        rows of ``upsert``.
         """
         changes = []
-        if insert is not None:
-            changes.append(self._tagged(insert, None, "NULL"))
         if upsert is not None:
-            changes.append(self._tagged(upsert, None, "'upsert'"))
+            changes.append(self._tagged(upsert, None, f"if({known_new}, NULL, 'upsert')"))
         if delete is not None:
             changes.append(delete.selectExpr(*self.spec.key, "'delete' AS _change"))
-        rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), changes)
-        return self._write(rows, True, step, {"upserted": F.expr("count_if(_change = 'upsert')")})
+        upserted = F.expr("count_if(_change IS DISTINCT FROM 'delete')")
+        return self._write(stack(changes), True, step, {"upserted": upserted})
 
     def replace(self, rows: DataFrame, step: Step | None = None, **metrics: Column) -> Written:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
@@ -204,7 +208,7 @@ class Table:
         return rows.where("_change IS DISTINCT FROM 'delete'").join(later, replaced, "left_anti")
 
     def _tagged(self, rows: DataFrame, now: datetime | None, change: str) -> DataFrame:
-        return conform(rows, self.spec, now).selectExpr("*", f"string({change}) AS _change")
+        return rows.selectExpr(*conforming(rows, self.spec, now), f"string({change}) AS _change")
 
     def _write(
         self, rows: DataFrame, keep_stored: bool, step: Step | None, metrics: dict[str, Column]

@@ -14,7 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from centflow.functions.times import Clock, utc_now
 from centflow.operators.copies import repeat_rows
-from centflow.operators.joins import NO_HOT_KEYS, lookup_join, probe_join
+from centflow.operators.joins import NO_HOT_KEYS, lookup_join
+from centflow.operators.probes import probe_join
 from centflow.orders.generation import Generator
 from centflow.orders.intake import as_orders, check_messages, set_invalid_aside, stored_keys
 from centflow.orders.ledger import pending
@@ -64,7 +65,7 @@ class RecurringTransfer:
         def transfer_increment(rows: DataFrame, step: Step) -> None:
             now, ledger = self.clock(), self.store.ledger()
             prices = self.read_feed().price_list(now, self.store.base)
-            waiting = pending(rows.dropDuplicates(["order_id"]), ledger.read(), rows.count())
+            waiting = pending(rows, ledger.read(), rows.count()).dropDuplicates(["order_id"])
             batch = price_batch(waiting, prices, now, self.on_error)
             self.on_report(step, commit_batch(self.store, ledger, batch))
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from centflow.functions.times import Clock, instant_sql, utc_now
+from centflow.operators.joins import stack
 from centflow.schemas import ORDER_ID, TIME, TableSpec, plain_fields
 from centflow.sources.scratch import stage
 from centflow.sources.table import Step, Table
@@ -57,16 +58,14 @@ def watch_overdue(
         watched = Table(spark, location, WATCH_LIST)
         if watched.has_applied(step):
             return
-        known = watched.read().unionByName(events, allowMissingColumns=True)
-        judged = stage(_judge(known, clock())).rows
+        judged = stage(_judge(stack([watched.read(), events]), clock())).rows
         changed = judged.where("state IS DISTINCT FROM reported")
         Table(spark, location, OVERDUE_ORDERS).merge(
             upsert=changed.where("state IS NOT NULL"), delete=changed.where("state IS NULL")
         )
         watched.replace(judged.where("NOT (placed AND done)"), step)
 
-    events = placed.unionByName(marks, allowMissingColumns=True)
-    return schedule.start("overdue", events, check_increment)
+    return schedule.start("overdue", stack([placed, marks]), check_increment)
 
 
 def _judge(known: DataFrame, now: datetime) -> DataFrame:

@@ -5,15 +5,17 @@ transactions of one order in one task. Here the few columns needed of orders and
 kept in tables, and a verification waits in a third only until its chain is complete.
 """
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from centflow.functions.money import AMOUNT
 from centflow.mart.chains import CHAIN_VALUES, prefixed
 from centflow.mart.changes import CHANGE_KIND, CHANGED_AT, IS_DUE, first_uploads
-from centflow.operators.joins import probe_join
+from centflow.operators.joins import NO_HOT_KEYS, lookup_join, stack
+from centflow.operators.probes import probe_join
 from centflow.schemas import CHAIN_IDS, PURCHASES, TIME, TableSpec, plain_fields
 from centflow.sources.scratch import stage
 from centflow.sources.table import Step, Table
@@ -33,7 +35,12 @@ SEEN_ORDERS = TableSpec(
     "seen_orders",
     key=("order_id",),
     fields=plain_fields(
-        order_id="bigint", order_status="string", order_currency="string", order_updated_at=TIME
+        order_id="bigint",
+        order_status="string",
+        order_currency="string",
+        order_updated_at=TIME,
+        in_mart="boolean",
+        first_upload=TIME,
     ),
 )
 
@@ -49,7 +56,7 @@ SEEN_TRANSACTIONS = TableSpec(
     ),
 )
 
-WAITING_VERIFICATIONS = TableSpec(
+WAITING = TableSpec(
     "waiting_verifications",
     key=("verification_id",),
     fields=plain_fields(
@@ -74,42 +81,42 @@ def emit_due_chains(
     Every write skips keys that are stored already, so copies and replays add nothing.
     """
     table = partial(Table, orders.sparkSession, location)
-    streams = {
-        "order": (orders, SEEN_ORDERS),
-        "transaction": (transactions, SEEN_TRANSACTIONS),
-        "verification": (verifications, WAITING_VERIFICATIONS),
-    }
-    tagged = [
-        prefixed(rows, kind).selectExpr(*spec.columns, f"'{kind}' AS kind")
-        for kind, (rows, spec) in streams.items()
-    ]
+    streams = {"order": orders, "transaction": transactions, "verification": verifications}
+    records = stack(
+        prefixed(rows, kind).withColumn("record", F.lit(kind)) for kind, rows in streams.items()
+    )
+    held = {"record", *SEEN_ORDERS.columns, *SEEN_TRANSACTIONS.columns, *WAITING.columns}
 
     def link_increment(rows: DataFrame, _step: Step) -> None:
-        arrived = stage(rows.distinct())
-        held = {kind: table(spec) for kind, (_, spec) in streams.items()}
-        new = {
-            kind: arrived.rows.where(f"kind = '{kind}'").select(held[kind].spec.columns)
-            for kind in held
-        }
-        for kind in ("order", "transaction"):
-            held[kind].insert_absent(new[kind], arrived.count)
-
-        waiting = held["verification"].read()
-        count = waiting.count() + arrived.count
-        unlinked = waiting.union(new["verification"].dropna(subset="transaction_id")).distinct()
-        chains = stage(_linked(unlinked, count, held["transaction"], held["order"])).rows
-        complete = chains.where("complete")
-        due = probe_join(complete, count, first_uploads(purchases), ["order_id"], "left")
-        described = ("*", f"{CHANGE_KIND} AS change_kind", f"{CHANGED_AT} AS changed_at")
-        table(DUE_CHAINS).insert_absent(due.where(IS_DUE).selectExpr(*described), count)
-        held["verification"].replace(chains.where("complete IS NULL"))
-
-    records = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
-    return schedule.start("due_chains", records, link_increment)
-
-
-def _linked(verifications: DataFrame, at_most: int, transactions: Table, orders: Table) -> DataFrame:
-    """Join verifications to what has been seen; ``complete`` is true where both links exist."""
-    checked = probe_join(verifications, at_most, transactions.read(), ["transaction_id"], "left")
-    seen = orders.read().selectExpr("*", "true AS complete")
-    return probe_join(checked, at_most, seen, ["order_id"], "left")
+        counters = {kind: F.expr(f"count_if(record = '{kind}')") for kind in streams}
+        arrived = stage(rows.distinct(), **counters)
+        counts = arrived.metrics
+        new = {kind: arrived.rows.where(f"record = '{kind}'") for kind in streams}
+        seen_orders, seen_transactions = table(SEEN_ORDERS), table(SEEN_TRANSACTIONS)
+        uploads = first_uploads(purchases)
+        dated = probe_join(new["order"], counts["order"], uploads, ["order_id"], "left", NO_HOT_KEYS)
+        seen_orders.insert_absent(dated, counts["order"])
+        seen_transactions.insert_absent(new["transaction"], counts["transaction"])
+
+        waiting = table(WAITING)
+        unlinked = waiting.read().union(new["verification"].select(WAITING.columns))
+        chains = stage(_linked(unlinked, seen_transactions.read(), seen_orders.read()))
+        due = chains.rows.where(f"complete AND {IS_DUE}").selectExpr(
+            "*", f"{CHANGE_KIND} AS change_kind", f"{CHANGED_AT} AS changed_at"
+        )
+        table(DUE_CHAINS).insert_absent(due, chains.count)
+        waiting.replace(chains.rows.where("complete IS NULL"))
+
+    narrow = records.select([name for name in records.columns if name in held])
+    return schedule.start("due_chains", narrow, link_increment)
+
+
+def _linked(verifications: DataFrame, transactions: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each linkable verification with its chain so far; ``complete`` is true if that is whole."""
+    linkable = verifications.dropna(subset="transaction_id")
+    at_most = linkable.count()
+    named = linkable.select("transaction_id").distinct()
+    paid = probe_join(named, at_most, transactions, ["transaction_id"], "inner", NO_HOT_KEYS)
+    known = orders.selectExpr("*", "true AS complete")
+    links = probe_join(paid, at_most, known, ["order_id"], "inner", hot=transactions)
+    return lookup_join(linkable.distinct(), links, at_most, ["transaction_id"], "left")

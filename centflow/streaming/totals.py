@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from centflow.functions.money import TOTAL
 from centflow.functions.times import utc_now
 from centflow.rates.pricing import RateFeed
-from centflow.rates.responses import UNUSABLE_RESPONSES, quotes, unusable_responses
+from centflow.rates.responses import UNUSABLE_RESPONSES, latest_quotes, unusable_responses
 from centflow.reports.revenue import priced_by_day
 from centflow.schemas import TIME, TableSpec, plain_fields
 from centflow.sources.scratch import stage
@@ -45,16 +45,11 @@ def track_latest_rates(
     Latest goes by the time of fetching, not of arrival. The state is one row per currency.
     """
     spark = responses.sparkSession
-    newest = F.max(F.struct("fetched_at", "response_id", F.col("rate").alias("eur_rate")))
-    state = quotes(responses).groupBy("currency").agg(
-        newest.alias("newest"), F.count("*").alias("quotes")
-    )
-    latest = state.select("currency", "newest.*", "quotes")
 
     def upsert_into(spec: TableSpec) -> IncrementJob:
         return lambda rows, _step: Table(spark, location, spec).merge(upsert=rows)
 
-    unusable = unusable_responses(responses)
+    latest, unusable = latest_quotes(responses), unusable_responses(responses)
     return [
         schedule.start("latest_rates", latest, upsert_into(LATEST_RATES), "update"),
         schedule.start("unusable_rates", unusable, upsert_into(UNUSABLE_RESPONSES)),

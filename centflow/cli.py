@@ -185,7 +185,7 @@ def _reprice(spark: SparkSession, args: Namespace) -> object:
 def _stream_load(spark: SparkSession, args: Namespace) -> None:
     """Load raw order messages into the source as their files land."""
     messages = landed(spark, args.incoming, schemas.INCOMING_ORDERS.ddl)
-    await_all([ingest(_store(spark, args), messages, _schedule(args, args.every))])
+    await_all(ingest(_store(spark, args), messages, _schedule(args, args.every)))
 
 
 @_command(
@@ -199,7 +199,7 @@ def _stream_load(spark: SparkSession, args: Namespace) -> None:
 def _stream_transfer(spark: SparkSession, args: Namespace) -> None:
     """Transfer orders as their files land."""
     orders = landed(spark, args.landing, schemas.SOURCE.ddl)
-    await_all([_transfers(spark, args).follow(orders, _schedule(args, args.every))])
+    await_all(_transfers(spark, args).follow(orders, _schedule(args, args.every)))
 
 
 @_command(
@@ -317,7 +317,8 @@ def _schedule(args: Namespace, every: timedelta | None) -> Schedule:
 
 
 def _transfers(spark: SparkSession, args: Namespace) -> RecurringTransfer:
-    return RecurringTransfer(_store(spark, args), lambda: _feed(spark, args), on_error=args.on_error)
+    store = _store(spark, args)
+    return RecurringTransfer(store, lambda: _feed(spark, args), on_error=args.on_error)
 
 
 def _mart_sources(spark: SparkSession, args: Namespace) -> MartSources:

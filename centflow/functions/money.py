@@ -37,7 +37,7 @@ def rate_forms(rate: Column) -> dict[str, Column]:
 def divide_to_cents(amount: Column, divisor: Column, rough_divisor: Column) -> Column:
     """``amount / divisor`` to the cent, or null if that does not fit an amount column.
 
-    Spark's decimal division rounds to a few places first, which turns 1.2749999999999998 into 1.275
+    Spark's decimal division keeps only a few places, which turns 1.2749999999999998 into 1.275
     and then into 1.28, and it is slow. So the quotient is taken in doubles, and only where that is
     too close to a half cent to call is it redone as an exact integer division.
     """

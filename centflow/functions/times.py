@@ -50,11 +50,11 @@ def period_number(micros: Column, length: int) -> Column:
     return F.call_function("div", micros - F.pmod(micros, F.lit(length)), F.lit(length))
 
 
-def day_of(time: str) -> Column:
-    """The calendar day of the named timestamp column."""
-    return F.col(time).cast("date")
+def day_of(time: Column | str) -> Column:
+    """The calendar day of a timestamp."""
+    return F.to_date(time)
 
 
-def month_of(time: str) -> Column:
-    """The first day of the month of the named timestamp column."""
+def month_of(time: Column | str) -> Column:
+    """The first day of a timestamp's month."""
     return F.trunc(day_of(time), "month")

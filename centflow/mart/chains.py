@@ -77,11 +77,12 @@ class MartSources:
 
     def _has_hot_copies(self) -> bool:
         # Copies share their link, so a table without a hot link has no hot id either.
-        return bool(
-            find_hot_keys(self.order_rows, ["order_id"])
-            or (self.hot_orders and find_hot_keys(self.transaction_rows, ["transaction_id"]))
-            or (self.hot_transactions and find_hot_keys(self.verification_rows, ["verification_id"]))
-        )
+        suspects = {"order_id": self.order_rows}
+        if self.hot_orders:
+            suspects["transaction_id"] = self.transaction_rows
+        if self.hot_transactions:
+            suspects["verification_id"] = self.verification_rows
+        return any(find_hot_keys(rows, [own_id]) for own_id, rows in suspects.items())
 
     def _link(
         self, orders: DataFrame, transactions: DataFrame, verifications: DataFrame

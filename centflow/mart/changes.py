@@ -1,8 +1,8 @@
 """How the mart differs from its sources.
 
 A chain is due if it is new, because the mart has no row of its order, or stale, because one of its
-three records was updated strictly after some upload of that order. "After some upload" is "after the
-first upload", so the mart is reduced to one row per order before it is joined, and its repeated rows
+three records was updated strictly after some upload of that order. That is the same as after the
+first upload, so the mart is reduced to one row per order before it is joined, and its repeated rows
 cannot multiply anything. A comparison with a null time is false.
 """
 
@@ -78,7 +78,7 @@ def change_reasons(sources: MartSources, purchases: DataFrame) -> DataFrame:
 
 
 def missed_changes(sources: MartSources, purchases: DataFrame) -> DataFrame:
-    """Chains that are not due, yet are ``absent`` from the mart or whose ``values_differ`` there."""
+    """Chains that are not due although they are ``absent`` or their ``values_differ``."""
     values = F.struct(*CHAIN_VALUES).alias("values")
     settled = chains_against_mart(sources, purchases).where(f"NOT {IS_DUE}")
     uploaded = purchases.dropna(subset=CHAIN_IDS).select(*CHAIN_IDS, values).distinct()
@@ -92,7 +92,8 @@ def freshness(sources: MartSources, purchases: DataFrame) -> DataFrame:
     """Per day on which chains last changed: how many were uploaded since, and how much later."""
     changed = stage(sources.chains().selectExpr(*CHAIN_IDS, f"{CHANGED_AT} AS changed_at")).rows
     uploads = purchases.select(*CHAIN_IDS, "uploaded_at").distinct()
-    later = salted_join(uploads, changed, CHAIN_IDS, hot=purchases).where("uploaded_at >= changed_at")
+    joined = salted_join(uploads, changed, CHAIN_IDS, hot=purchases)
+    later = joined.where("uploaded_at >= changed_at")
     lag = (epoch_micros("uploaded_at") - epoch_micros("changed_at")) / MICROS_PER_HOUR
     lags = later.groupBy(*CHAIN_IDS, "changed_at").agg(F.min(lag).alias("lag"))
     days = stack([changed, lags]).groupBy(day_of("changed_at").alias("changed_day"))

@@ -96,10 +96,11 @@ def _weighted_points(profiles: DataFrame, features: list[Column], customers: int
 def _best_centres(points: DataFrame, segments: int, seed: int) -> list[list[float]]:
     points.persist()
     try:
-        fitted = [
-            KMeans(k=segments, seed=seed + start, weightCol="weight", maxIter=100, tol=2e-3).fit(points)
-            for start in range(_STARTS)
-        ]
+        few = points.take(segments + 1)
+        if len(few) <= segments:
+            return [point.features.toArray().tolist() for point in few]
+        k_means = KMeans(k=segments, weightCol="weight", maxIter=100, tol=2e-3)
+        fitted = [k_means.setSeed(seed + start).fit(points) for start in range(_STARTS)]
     finally:
         points.unpersist()
     best = min(fitted, key=lambda candidate: candidate.summary.trainingCost)

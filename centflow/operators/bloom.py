@@ -1,8 +1,8 @@
 """A Bloom filter that is an ordinary table, and so can be larger than any one machine.
 
 All bits of a key lie in one 64-bit word (a blocked filter, after Putze, Sanders and Singler, 2007).
-Building is then a ``bit_or`` per word, and testing a lookup of one row. At 16 bits per key about one
-in 200 absent keys passes.
+Building is then a ``bit_or`` per word, and testing a lookup of one row. At 16 bits per key about
+one in 200 absent keys passes.
 """
 
 from collections.abc import Sequence

@@ -21,7 +21,7 @@ def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:
     """
     wanted = rows.withColumn("_times", times.cast("bigint")).where("_times > 0")
     chunks = wanted.withColumn(
-        "_first", F.expr(f"explode(sequence(0L, _times - 1, {_COPIES_PER_CHUNK}L))")
+        "_first", F.expr(f"explode(sequence(0L, greatest(_times - 1, 0), {_COPIES_PER_CHUNK}L))")
     )
     dealt = chunks.repartition(shuffle_partitions(rows.sparkSession), *chunks.columns)
     numbers = F.expr(f"explode(sequence(_first, least(_first + {_COPIES_PER_CHUNK}, _times) - 1))")

@@ -30,6 +30,6 @@ def probe_join(
         return batch.join(F.broadcast(matches), list(on), how)
     shards = bloom.shards_for(at_most)
     if is_small(batch, shards * bloom.ROWS_PER_SHARD):
-        tested = bloom.might_contain(stored, on, bloom.build_filter(keys, on, shards), shards, "_in")
-        stored = tested.where("_in").drop("_in")
+        summary = bloom.build_filter(keys, on, shards)
+        stored = bloom.might_contain(stored, on, summary, shards, "_in").where("_in").drop("_in")
     return salted_join(batch, stored, on, how, hot)

@@ -14,7 +14,7 @@ from centflow.operators.joins import lookup_join
 from centflow.operators.sequences import in_sequence
 from centflow.orders.ledger import IS_PENDING, mark_processed, pending, with_ledger_state
 from centflow.orders.transfer import QUARANTINE, as_target_rows, commit_batch, price_batch
-from centflow.rates.pricing import RateFeed, apply_rate, prefer_live, with_rate_forms
+from centflow.rates.pricing import RateFeed, apply_rate, with_rate_forms
 from centflow.rates.responses import rebased_rates, usable_responses
 from centflow.schemas import ORDER_COLUMNS, TIME, Field, TableSpec, amount_column, plain_fields
 from centflow.sources.files import Written
@@ -58,11 +58,11 @@ def drain(store: OrderStore, feed: RateFeed, now: datetime, portion_size: int) -
         orders = queue.rows.where(F.col("position").between(done + 1, done + portion_size))
         with scratch_scope():
             report = commit_batch(store, ledger, price_batch(orders, prices, now))
-        step = Step("drain", (log.last_step("drain") or 0) + 1)
+        step = Step("drain", log.notes.get("drain", 0) + 1)
         counts = (step.number, report.pending, report.inserted, report.skipped, report.rejected)
         figures = map(F.lit, (*counts, report.inserted_amount))
         entry = orders.agg(*figures, F.min("order_date"), F.max("order_date"))
-        log.append(entry.toDF(*log.spec.columns), step=step)
+        log.append(entry.toDF(*log.spec.columns), note=step)
     return log.read()
 
 
@@ -115,13 +115,18 @@ def _price_at_first_run(orders: DataFrame, feed: RateFeed, base: str) -> DataFra
 
 def _rates_by_run(runs: Written, feed: RateFeed, base: str) -> DataFrame:
     """The rate that each run, numbered by ``slot``, has for each currency that it can price."""
-    live = rebased_rates(feed.responses, base).withColumnRenamed("fetched_at", "rate_date")
-    live = lookup_join(live, runs.rows, runs.count, ["response_id"]).selectExpr(
-        "slot", "currency", "'live' AS rate_source", "rate", "rate_date"
+    live = rebased_rates(feed.responses, base).where("rate <> 0")
+    live = lookup_join(live, runs.rows.drop("fetched_at"), runs.count, ["response_id"]).selectExpr(
+        "slot", "currency", "struct('live' AS rate_source, rate, fetched_at AS rate_date) AS live"
     )
-    every_run = F.expr(f"explode(sequence(0L, {runs.count}L))")
-    fallback = feed.fallback_rates(base).where("rate <> 0").withColumn("slot", every_run)
-    rates = with_rate_forms(prefer_live(live, fallback, ["slot", "currency"]))
-    storable = rates.where("exchange_rate IS NOT NULL")
+    fallback = feed.fallback_rates(base).selectExpr(
+        f"explode(sequence(0L, {runs.count}L)) AS slot",
+        "currency",
+        "struct(rate_source, rate, rate_date) AS fallback",
+    )
+    both = live.join(fallback, ["slot", "currency"], "full")
+    chosen = both.withColumn("chosen", F.coalesce("live", "fallback"))
+    rates = with_rate_forms(chosen.select("slot", "currency", "chosen.*"))
+    storable = rates.where("rate <> 0 AND exchange_rate IS NOT NULL")
     times = runs.rows.selectExpr("slot", "response_id", "fetched_at AS transferred_at")
     return lookup_join(storable, times, runs.count, ["slot"])

@@ -28,6 +28,7 @@ _DOMAINS = "example.com example.net example.org"
 # Amounts run from 1.00 to 1000.00.
 _LEAST_CENTS, _MOST_CENTS = 100, 100_000
 _SECONDS_PER_DAY = 86_400
+_TASK_SIZE = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -66,7 +67,8 @@ def generate_batch(
     The batch goes in whole or not at all. A retry finds all of its keys stored and adds nothing.
     """
     codes = F.lit(current_codes(catalog_responses))
-    slots = source.spark.range(generator.batch_size)
+    tasks = max(source.spark.sparkContext.defaultParallelism, generator.batch_size // _TASK_SIZE)
+    slots = source.spark.range(generator.batch_size, numPartitions=tasks)
     slots = slots.withColumns({"created_at": instant(now), "codes": codes})
     batch = generator.orders(slots, ["created_at", "id"])
     added = source.append(batch).count if _is_new(batch, generator.batch_size, source) else 0
@@ -75,7 +77,7 @@ def generate_batch(
 
 
 def _is_new(batch: DataFrame, size: int, source: Table) -> bool:
-    """Whether the batch is still to be stored. Fails if it breaks one of the table's constraints."""
+    """Whether the batch is still to be stored. Fails if it breaks a constraint of the table."""
     invalid = F.count(row_violations(source.spec, ORDER_COLUMNS)).alias("invalid")
     keys = batch.groupBy("order_id").agg(invalid)
     stored = source.read().selectExpr("order_id", "true AS stored")

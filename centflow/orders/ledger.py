@@ -13,7 +13,7 @@ from centflow.operators.joins import NO_HOT_KEYS
 from centflow.operators.probes import probe_join
 from centflow.schemas import ORDER_COLUMNS
 from centflow.sources.store import OrderStore
-from centflow.sources.table import Table
+from centflow.sources.table import Note, Table
 
 IS_PENDING = "ledger_state IN ('absent', 'false')"
 
@@ -43,9 +43,12 @@ def pending(orders: DataFrame, ledger: DataFrame, at_most: int | None = None) ->
     return stated.where(IS_PENDING).drop("processed_at")
 
 
-def mark_processed(ledger: Table, orders: DataFrame, when: datetime | str) -> int:
+def mark_processed(
+    ledger: Table, orders: DataFrame, when: datetime | str, note: Note | None = None
+) -> int:
     """Record orders as transferred at a moment, or at the time in the column named ``when``."""
-    return _set_state(ledger, orders, "true", when if isinstance(when, str) else instant_sql(when))
+    processed_at = when if isinstance(when, str) else instant_sql(when)
+    return _set_state(ledger, orders, "true", processed_at, note)
 
 
 def park(ledger: Table, orders: DataFrame) -> int:
@@ -72,9 +75,11 @@ def mark_loaded_orders(store: OrderStore, now: datetime) -> int:
     return mark_processed(ledger, loaded.where(IS_PENDING), now)
 
 
-def _set_state(ledger: Table, orders: DataFrame, processed: str, processed_at: str) -> int:
+def _set_state(
+    ledger: Table, orders: DataFrame, processed: str, processed_at: str, note: Note | None = None
+) -> int:
     """Upsert ledger rows. ``ledger_state`` must come from the version that ``ledger`` is at."""
     rows = orders.selectExpr(
         "order_id", f"{processed} AS processed", f"{processed_at} AS processed_at", "ledger_state"
     )
-    return ledger.merge(rows, known_new="ledger_state = 'absent'").count
+    return ledger.merge(rows, note=note, known_new="ledger_state = 'absent'").count

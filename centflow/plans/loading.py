@@ -12,7 +12,7 @@ from centflow.reports.monitoring import describe
 
 
 def initialize_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Create source, ledger and target, load them, create them again, and describe their columns."""
+    """Create source, ledger and target, load them, create them again, and describe them."""
     snapshot = Snapshot(spark, folder)
     store = snapshot.empty_store()
     tables = (store.source, store.ledger, store.target)

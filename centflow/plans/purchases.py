@@ -11,7 +11,7 @@ from centflow.schemas import PURCHASES
 
 
 def purchases_delta(spark: SparkSession, folder: str) -> DataFrame:
-    """Find the order, transaction and verification rows that are new to the mart or newer than it."""
+    """Find the joined source rows that are missing from the mart or newer than it."""
     snapshot = Snapshot(spark, folder)
     return changes.delta(snapshot.mart_sources(), snapshot.read("purchases"))
 

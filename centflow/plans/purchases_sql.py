@@ -3,7 +3,8 @@
 from centflow.plans.shared_sql import CHAINS, NOW, RATES, priced
 
 _IDS = "order_id, transaction_id, verification_id"
-_VALUES = "order_status, transaction_status, verification_outcome, transaction_amount, order_currency"
+_VALUES = """
+    order_status, transaction_status, verification_outcome, transaction_amount, order_currency"""
 _GREATEST_VALUES_FIRST = """
     transaction_amount DESC NULLS LAST, order_status DESC NULLS LAST,
     transaction_status DESC NULLS LAST, verification_outcome DESC NULLS LAST,
@@ -120,7 +121,8 @@ WITH uploads AS (
     SELECT *, ({_VALUES}) AS state FROM purchases
     WHERE order_id IS NOT NULL AND transaction_id IS NOT NULL AND verification_id IS NOT NULL
       AND uploaded_at IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY {_IDS}, uploaded_at ORDER BY {_GREATEST_VALUES_FIRST}) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY {_IDS}, uploaded_at ORDER BY {_GREATEST_VALUES_FIRST}) = 1
 ),
 changes AS (
     SELECT * FROM uploads

@@ -76,8 +76,10 @@ WITH checks AS (
     LEFT JOIN orders_processed p USING (order_id) LEFT JOIN orders_eur t USING (order_id)
 )
 SELECT * FROM checks WHERE finding IS NOT NULL
-UNION ALL SELECT order_id, 'stray_ledger' FROM orders_processed ANTI JOIN source_orders USING (order_id)
-UNION ALL SELECT order_id, 'stray_target' FROM orders_eur ANTI JOIN source_orders USING (order_id)
+UNION ALL
+SELECT order_id, 'stray_ledger' FROM orders_processed ANTI JOIN source_orders USING (order_id)
+UNION ALL
+SELECT order_id, 'stray_target' FROM orders_eur ANTI JOIN source_orders USING (order_id)
 """
 
 CONTROL_TOTALS = """
@@ -90,7 +92,8 @@ held AS (
            sum(original_amount) AS amount
     FROM orders_eur GROUP BY ALL
 )
-SELECT order_day, currency, coalesce(sent.n, 0) AS source_count, coalesce(held.n, 0) AS target_count,
+SELECT order_day, currency,
+       coalesce(sent.n, 0) AS source_count, coalesce(held.n, 0) AS target_count,
        coalesce(sent.amount, 0)::DECIMAL(20,2) AS source_amount,
        coalesce(held.amount, 0)::DECIMAL(20,2) AS target_amount,
        source_count = target_count AND source_amount = target_amount AS balanced

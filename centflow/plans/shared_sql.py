@@ -26,7 +26,8 @@ def rates(base: str = "EUR") -> str:
     own = "1" if base == "EUR" else f"(SELECT rate FROM fallback_rates WHERE currency = '{base}')"
     return f"""
 bodies AS (
-    SELECT response_id, fetched_at, CASE WHEN json_valid(body) THEN body::JSON -> 'rates' END AS rates
+    SELECT response_id, fetched_at,
+           CASE WHEN json_valid(body) THEN body::JSON -> 'rates' END AS rates
     FROM rate_responses WHERE http_status = 200
 ),
 entries AS MATERIALIZED (

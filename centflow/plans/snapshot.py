@@ -29,6 +29,7 @@ INPUT_SCHEMAS = {
     "purchases": schemas.PURCHASES.ddl,
 }
 
+MART_SOURCE_TABLES = ("mart_orders", "mart_transactions", "mart_verifications")
 _ORDER_TABLES = (schemas.SOURCE.name, schemas.LEDGER.name, schemas.TARGET.name)
 
 
@@ -61,8 +62,7 @@ class Snapshot:
 
     def mart_sources(self) -> MartSources:
         """The three tables that the mart is built from."""
-        names = ("mart_orders", "mart_transactions", "mart_verifications")
-        return MartSources(*map(self.read, names))
+        return MartSources(*map(self.read, MART_SOURCE_TABLES))
 
     def new_location(self) -> str:
         """An empty location for tables."""

@@ -1,6 +1,7 @@
 """The streaming jobs, fed with a snapshot in increments and restarted after each."""
 
 from datetime import datetime, timedelta
+from functools import partial
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +11,7 @@ from centflow.functions.money import total
 from centflow.functions.times import epoch_micros
 from centflow.orders.generation import Generator
 from centflow.orders.ledger import with_ledger_state
-from centflow.plans.snapshot import INPUT_SCHEMAS, RUN_TIME, Snapshot
+from centflow.plans.snapshot import INPUT_SCHEMAS, MART_SOURCE_TABLES, RUN_TIME, Snapshot
 from centflow.sources.table import Table
 from centflow.streaming import orders, overdue, purchases, totals
 from centflow.streaming.replay import Replay, run_replays
@@ -21,12 +22,12 @@ _SOURCE_ORDERS_PER_GENERATED = 400
 
 
 def stream_generate_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Emit a batch of synthetic orders for every good catalog response, and return all as stored."""
+    """Emit a batch of synthetic orders for every good catalog response, and return them all."""
     snapshot = Snapshot(spark, folder)
     table, generator = snapshot.new_table(orders.GENERATED_ORDERS), _generator(snapshot)
     polls = _replay(snapshot, "currency_responses", F.col("response_id"))
-    schedule = _until_used_up(table.location)
-    run_replays([polls], lambda: [orders.generate_per_poll(table, polls.stream, generator, schedule)])
+    start = partial(orders.generate_per_poll, table, polls.stream, generator)
+    run_replays([polls], start, _until_used_up(table.location))
     return table.reopened().read()
 
 
@@ -36,9 +37,9 @@ def stream_transfer_orders(spark: SparkSession, folder: str, now: datetime = RUN
     store = snapshot.store_copy()
     version = store.target().version
     transfers = orders.RecurringTransfer(store, snapshot.rate_feed, clock=lambda: now)
-    arriving = _replay(snapshot, "source_orders", epoch_micros("created_at"))
-    schedule = _until_used_up(store.source_location)
-    run_replays([arriving], lambda: [transfers.follow(arriving.stream, schedule)])
+    placed = _replay(snapshot, "source_orders", epoch_micros("created_at"))
+    start = partial(transfers.follow, placed.stream)
+    run_replays([placed], start, _until_used_up(store.source_location))
     return store.target().written_since(version)
 
 
@@ -50,10 +51,8 @@ def run_schedules_together(spark: SparkSession, folder: str, now: datetime = RUN
     transfers = orders.RecurringTransfer(store, snapshot.rate_feed, clock=lambda: now)
     polls = _replay(snapshot, "currency_responses", F.col("response_id"), increments=2)
     schedule = Schedule(f"{store.source_location}/checkpoints", retry_delay=timedelta(seconds=1))
-    run_replays(
-        [polls],
-        lambda: orders.generate_and_transfer(polls.stream, generator, schedule, transfers, schedule),
-    )
+    start = partial(orders.generate_and_transfer, polls.stream, generator, schedule, transfers)
+    run_replays([polls], start, schedule)
     transfers.sweep(schedule).awaitTermination()
 
     given = before.read().selectExpr("order_id", "'given' AS origin")
@@ -72,8 +71,8 @@ def stream_ingest_orders(spark: SparkSession, folder: str, now: datetime = RUN_T
     snapshot = Snapshot(spark, folder)
     store = snapshot.store_copy()
     messages = _replay(snapshot, "incoming_orders", F.col("message_id"))
-    schedule = _until_used_up(store.source_location)
-    run_replays([messages], lambda: [orders.ingest(store, messages.stream, schedule, lambda: now)])
+    start = partial(orders.ingest, store, messages.stream, clock=lambda: now)
+    run_replays([messages], start, _until_used_up(store.source_location))
     return store.beside_source(orders.RECEIPTS).read()
 
 
@@ -81,9 +80,9 @@ def stream_latest_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Keep each currency's last good EUR rate current as responses land, and return the table."""
     snapshot = Snapshot(spark, folder)
     location = snapshot.new_location()
-    landing = _replay(snapshot, "rate_responses", F.col("response_id"))
-    schedule = _until_used_up(location)
-    run_replays([landing], lambda: totals.track_latest_rates(landing.stream, location, schedule))
+    responses = _replay(snapshot, "rate_responses", F.col("response_id"))
+    start = partial(totals.track_latest_rates, responses.stream, location)
+    run_replays([responses], start, _until_used_up(location))
     return Table(spark, location, totals.LATEST_RATES).read()
 
 
@@ -91,12 +90,9 @@ def stream_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Keep EUR totals per order day and currency as orders arrive, and return the table."""
     snapshot = Snapshot(spark, folder)
     location = snapshot.new_location()
-    arriving = _replay(snapshot, "source_orders", epoch_micros("created_at"))
-    schedule = _until_used_up(location)
-    run_replays(
-        [arriving],
-        lambda: [totals.track_revenue(arriving.stream, snapshot.rate_feed, location, schedule)],
-    )
+    placed = _replay(snapshot, "source_orders", epoch_micros("created_at"))
+    start = partial(totals.track_revenue, placed.stream, snapshot.rate_feed, location)
+    run_replays([placed], start, _until_used_up(location))
     return Table(spark, location, totals.RUNNING_REVENUE).read()
 
 
@@ -106,22 +102,19 @@ def stream_overdue_orders(spark: SparkSession, folder: str, now: datetime = RUN_
     location = snapshot.new_location()
     placed = _replay(snapshot, "source_orders", epoch_micros("created_at"))
     marks = _replay(snapshot, "orders_processed", epoch_micros("processed_at"))
-    schedule = _until_used_up(location)
-    run_replays(
-        [placed, marks],
-        lambda: [overdue.watch_overdue(placed.stream, marks.stream, location, schedule, lambda: now)],
-    )
+    start = partial(overdue.watch_overdue, placed.stream, marks.stream, location, clock=lambda: now)
+    run_replays([placed, marks], start, _until_used_up(location))
     return Table(spark, location, overdue.OVERDUE_ORDERS).read()
 
 
 def stream_purchases_delta(spark: SparkSession, folder: str) -> DataFrame:
     """Link the mart's three sources as they arrive, and return the new and stale chains."""
     snapshot = Snapshot(spark, folder)
-    location, mart = snapshot.new_location(), snapshot.read("purchases")
-    names = ("mart_orders", "mart_transactions", "mart_verifications")
-    replays = [_replay(snapshot, name, epoch_micros("updated_at")) for name in names]
-    streams, schedule = [replay.stream for replay in replays], _until_used_up(location)
-    run_replays(replays, lambda: [purchases.emit_due_chains(*streams, mart, location, schedule)])
+    location = snapshot.new_location()
+    replays = [_replay(snapshot, name, epoch_micros("updated_at")) for name in MART_SOURCE_TABLES]
+    streams = [replay.stream for replay in replays]
+    start = partial(purchases.emit_due_chains, *streams, snapshot.read("purchases"), location)
+    run_replays(replays, start, _until_used_up(location))
     return Table(spark, location, purchases.DUE_CHAINS).read()
 
 

@@ -75,7 +75,7 @@ def transfer_orders_strict(spark: SparkSession, folder: str, now: datetime = RUN
 def transfer_orders_restart(
     spark: SparkSession, folder: str, now: datetime = RUN_TIME
 ) -> DataFrame:
-    """Stop a transfer after its target write, rerun it at newer rates, and show each order's fate."""
+    """Stop a transfer after its target write, rerun it at newer rates, and show each order."""
     snapshot = Snapshot(spark, folder)
     store, feed = snapshot.store_copy(), snapshot.rate_feed()
     orders = pending(store.source().read(), store.ledger().read())
@@ -149,7 +149,7 @@ def retry_rejected_orders(spark: SparkSession, folder: str, now: datetime = RUN_
 def reprice_fallback_orders(
     spark: SparkSession, folder: str, now: datetime = RUN_TIME
 ) -> DataFrame:
-    """Correct rows that were booked at the fallback despite a recent quote, and show the changes."""
+    """Correct rows booked at the fallback despite a recent quote, and show the changes."""
     snapshot = Snapshot(spark, folder)
     store = snapshot.store_copy()
     version = store.target().version

@@ -59,7 +59,7 @@ def write_rate_history(responses: DataFrame, location: str) -> Table:
 
 @scratch_scope()
 def write_daily_rates(responses: DataFrame, location: str) -> Table:
-    """Store each currency's open, high, low and close per day, from its first quote to the last day.
+    """Store each currency's open, high, low and close for every day since its first quote.
 
     A day without quotes repeats the last close, so that a join by day always finds a rate.
     """

@@ -17,11 +17,14 @@ from centflow.errors import SettingsError
 from centflow.functions.money import divide_to_cents, rate_forms
 from centflow.functions.times import from_epoch_seconds, instant_sql
 from centflow.operators.joins import lookup_join
-from centflow.rates.responses import latest_responses, rebased_rates
+from centflow.rates.responses import latest_responses
 from centflow.schemas import EUR
+from centflow.sources.literals import literal_rows
 
 REJECTIONS = ("no_rate", "zero_rate", "overflow")
 
+_LIVE_SCHEMA = "currency string, rate double"
+
 
 @dataclass(frozen=True)
 class PriceList:
@@ -62,11 +65,12 @@ class RateFeed:
         Without a usable response this fails. The fallback fills gaps; it does not cover outages.
         """
         [latest] = latest_responses(self.responses, 1, base)
-        live = rebased_rates(self.only(latest.response_id).responses, base).selectExpr(
+        quoted = {currency: rate for currency, rate in latest.rates.items() if rate}
+        live = literal_rows(self.responses.sparkSession, quoted.items(), _LIVE_SCHEMA).selectExpr(
             "currency", "'live' AS rate_source", "rate", f"{instant_sql(now)} AS rate_date"
         )
-        rates = prefer_live(live, self.fallback_rates(base), ["currency"])
-        return PriceList(rates, latest.entries + self.fallback_count)
+        unquoted = self.fallback_rates(base).where(~F.col("currency").isin(*quoted))
+        return PriceList(live.union(unquoted), len(quoted) + self.fallback_count)
 
     def only(self, response_id: int) -> Self:
         """The feed with just one of its responses, for pricing as of that response."""
@@ -100,14 +104,6 @@ class RateFeed:
         )
 
 
-def prefer_live(live: DataFrame, fallback: DataFrame, key: list[str]) -> DataFrame:
-    """One row per key: the live one unless its rate is zero, else the fallback."""
-    offered = live.where("rate <> 0").unionByName(fallback)
-    rest = F.struct(*offered.drop(*key).columns)
-    chosen = offered.groupBy(key).agg(F.max_by(rest, F.expr("rate_source = 'live'")).alias("best"))
-    return chosen.select(*key, "best.*")
-
-
 def with_rate_forms(rates: DataFrame) -> DataFrame:
     """Prepare a table with a ``rate`` column for ``apply_rate``."""
     return rates.withColumns(rate_forms(F.col("rate")))

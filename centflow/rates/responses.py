@@ -1,8 +1,8 @@
 """Exchange rates, from the landed answers to rate requests.
 
-The service quotes every currency against one of its own choosing. A response is usable if its status
-is 200 and its body is a complete JSON object whose ``rates`` give our base currency a positive
-number. Dividing by that number turns its entries into units per one unit of the base.
+The service quotes every currency against one of its own choosing. A response is usable if its
+status is 200 and its body is a complete JSON object whose ``rates`` give our base currency a
+positive number. Dividing by that number turns its entries into units per one unit of the base.
 """
 
 from pyspark.sql import DataFrame, Row
@@ -33,7 +33,7 @@ _REASON = """
 
 
 def judge_responses(responses: DataFrame, base: str = EUR) -> DataFrame:
-    """Add the parsed ``rates``, the ``base_rate`` and, if a response is unusable, the ``reason``."""
+    """Add the parsed ``rates``, the ``base_rate`` and, where unusable, the ``reason``."""
     # Filters cannot be pushed through the explode, so each body is parsed only once.
     parsed = F.explode(F.array(parse_document(F.col("body"), RATES_SCHEMA)))
     documents = responses.withColumn("document", parsed)
@@ -53,16 +53,17 @@ def unusable_responses(responses: DataFrame, base: str = EUR) -> DataFrame:
 
 
 def latest_responses(responses: DataFrame, count: int, base: str = EUR) -> list[Row]:
-    """The ``response_id`` and number of ``entries`` of the latest usable responses, latest first.
+    """The ``count`` latest usable responses, latest first. Fails if there is none.
 
-    Fails if there is none.
+    Each has its ``response_id`` and its rebased ``rates`` by code, None for what is not a number.
     """
-    usable = usable_responses(responses, base)
-    listed = usable.select("fetched_at", "response_id", F.size("rates").alias("entries"))
-    latest = listed.orderBy(F.desc("fetched_at"), F.desc("response_id")).take(count)
-    if not latest:
+    newest_first = F.desc("fetched_at"), F.desc("response_id")
+    latest = usable_responses(responses, base).orderBy(*newest_first).limit(count)
+    rebased = F.transform_values("rates", lambda _, value: as_number(value) / F.col("base_rate"))
+    found = latest.select("response_id", rebased.alias("rates")).collect()
+    if not found:
         raise NoUsableResponseError(f"no rate response gives {base} a positive rate")
-    return latest
+    return found
 
 
 def rebased_rates(responses: DataFrame, base: str = EUR) -> DataFrame:

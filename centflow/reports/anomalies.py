@@ -27,8 +27,10 @@ def resubmissions(source: DataFrame, within: timedelta = timedelta(minutes=10))
     orders = source.withColumn("customer", customer_of("customer_email"))
     orders = orders.where("customer <> ''").select(*same, *order)
     hot = find_hot_keys(orders, same)
-    timed = in_sequence(orders, same, order, {"previous": "order_date"}, {"next": "order_date"}, hot)
-    follows = F.coalesce(F.expr("order_date - previous") <= F.lit(within), F.lit(False))
+    timed = in_sequence(
+        orders, same, order, before={"last": "order_date"}, after={"next": "order_date"}, hot=hot
+    )
+    follows = F.coalesce(F.expr("order_date - last") <= F.lit(within), F.lit(False))
     followed = F.coalesce(F.expr("next - order_date") <= F.lit(within), F.lit(False))
     members = timed.where(follows | followed).select(
         *orders.columns,
@@ -36,7 +38,9 @@ def resubmissions(source: DataFrame, within: timedelta = timedelta(minutes=10))
         F.when(~follows, F.struct("position", "order_id")).alias("opens"),
         F.when(~followed, F.col("position")).alias("closes"),
     )
-    spanned = in_sequence(members, same, order, {"opened": "opens"}, {"closed": "closes"}, hot)
+    spanned = in_sequence(
+        members, same, order, before={"opened": "opens"}, after={"closed": "closes"}, hot=hot
+    )
     return spanned.withColumn("first", F.coalesce("opens", "opened")).selectExpr(
         "order_id",
         "first.order_id AS first_order_id",

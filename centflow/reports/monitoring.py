@@ -49,7 +49,7 @@ def describe(table: Table) -> DataFrame:
 def rate_outlook(
     source: DataFrame, ledger: DataFrame, catalog_responses: DataFrame, prices: PriceList
 ) -> DataFrame:
-    """For every code in use, listed or priced: the rate it would get and the orders waiting on it."""
+    """For every known code: the rate that it would get, and the orders that wait for it."""
     orders = with_ledger_state(source.select("order_id", "currency"), ledger)
     in_use = orders.groupBy("currency").agg(F.expr(f"count_if({IS_PENDING}) AS pending_orders"))
     catalog = latest_catalog(catalog_responses)
@@ -116,7 +116,8 @@ def hourly_backlog(
     hour = period_number(epoch_micros("time") - epoch_micros("start"), MICROS_PER_HOUR)
     # Everything before the first hour is gathered in hour -1, as the opening balance.
     dated = events.where(hour < hours).select(F.greatest(hour, F.lit(-1)), "arrived", "cleared")
-    quiet = source.sparkSession.range(hours).selectExpr("id AS hour", "0 AS arrived", "0 AS cleared")
+    calendar = source.sparkSession.range(hours)
+    quiet = calendar.selectExpr("id AS hour", "0 AS arrived", "0 AS cleared")
     counts = quiet.union(dated).groupBy("hour").agg(
         F.sum("arrived").alias("arrived"), F.sum("cleared").alias("cleared")
     )

@@ -13,7 +13,7 @@ _DISAGREEMENTS = {
     "stray_ledger": "placed IS NULL AND mark IS NOT NULL",
     "stray_target": "placed IS NULL AND booked IS NOT NULL",
     "lost": "placed IS NOT NULL AND mark.processed AND booked IS NULL",
-    "unmarked": "placed IS NOT NULL AND booked IS NOT NULL AND (mark IS NULL OR NOT mark.processed)",
+    "unmarked": "isnotnull(placed) AND isnotnull(booked) AND (mark IS NULL OR NOT mark.processed)",
     "parked": "placed IS NOT NULL AND mark IS NOT NULL AND mark.processed IS NULL",
     "email_differs": "placed.customer_email <> booked.customer_email",
     "date_differs": "placed.order_date <> booked.order_date",
@@ -45,7 +45,9 @@ def control_totals(source: DataFrame, ledger: DataFrame, target: DataFrame) -> D
     """Per day and currency, what the ledger calls transferred beside what the target holds."""
     done = source.join(ledger.where("processed"), "order_id", "left_semi")
     sent = done.selectExpr("order_date", "currency", "amount AS sent")
-    held = target.selectExpr("order_date", "original_currency AS currency", "original_amount AS held")
+    held = target.selectExpr(
+        "order_date", "original_currency AS currency", "original_amount AS held"
+    )
     totals = stack([sent, held]).groupBy(day_of("order_date").alias("order_day"), "currency").agg(
         F.count("sent").alias("source_count"),
         F.count("held").alias("target_count"),

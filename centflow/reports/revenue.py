@@ -36,10 +36,10 @@ def rollup(booked: DataFrame) -> DataFrame:
     finest = booked.groupBy(
         day_of("order_date").alias("order_day"), F.col("original_currency").alias("currency")
     ).agg(F.count("*").alias("orders"), total("amount_eur").alias("revenue"))
-    grain = "element_at(array('day_currency', 'day', 'month', 'total'), bit_count(grouping_id()) + 1)"
+    grain = F.lit(["day_currency", "day", "month", "total"])[F.bit_count(F.grouping_id())]
     grains = finest.withColumn("order_month", month_of("order_day"))
     sums = grains.rollup("order_month", "order_day", "currency").agg(
-        F.expr(grain).alias("grain"),
+        grain.alias("grain"),
         F.sum("orders").alias("order_count"),
         total("revenue").alias("revenue_eur"),
     )
@@ -47,7 +47,7 @@ def rollup(booked: DataFrame) -> DataFrame:
 
 
 def add_to_daily_revenue(daily: Table, booked: DataFrame, increment_no: int) -> bool:
-    """Add newly transferred orders to the stored daily totals, rewriting only the days they fall on.
+    """Add newly transferred orders to the stored daily totals, rewriting only their days.
 
     Increments are numbered upwards. One that was applied before is ignored, and False is returned.
     """
@@ -64,13 +64,13 @@ def add_to_daily_revenue(daily: Table, booked: DataFrame, increment_no: int) ->
         "coalesce(revenue_eur, 0) + added_eur AS revenue_eur",
         f"{increment_no}L AS last_increment",
     )
-    daily.merge(upsert=restated, step=step)
+    daily.merge(upsert=restated, note=step)
     return True
 
 
 def latest_restatement(daily: Table) -> DataFrame:
     """The stored daily totals, with what the latest increment added to each day."""
-    touched = f"last_increment = {daily.last_step(_INCREMENTS) or 0}"
+    touched = f"last_increment = {daily.notes.get(_INCREMENTS, 0)}"
     return daily.read().selectExpr(
         "order_day",
         "order_count",

@@ -47,7 +47,7 @@ def sketch_customers(sketches: Table, source: DataFrame) -> None:
 
 
 def customer_reach(sketches: DataFrame, days: int = 30) -> DataFrame:
-    """Estimated distinct customers of each day with orders, and of the ``days`` that end with it."""
+    """Estimated distinct customers of each day with orders, and of the ``days`` up to it."""
     own = sketches.select(
         "order_day", "order_count", F.hll_sketch_estimate("customers").alias("day_customers")
     )

@@ -10,8 +10,11 @@ HOT_KEY_ROWS = "spark.centflow.hotKeyRows"
 
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Joins skip the sorting of UUIDs wherever the measured partitions fit a hash table.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Recording the Python call site of every column costs more than most increments take to run.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Recurring jobs run the same few hundred stages again and again; these keep them compiled.

@@ -8,6 +8,8 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from centflow.sources.literals import literal_rows
+
 
 class Folder:
     """The few file operations that the DataFrame API lacks."""
@@ -84,6 +86,8 @@ class Written:
     @cached_property
     def rows(self) -> DataFrame:
         """The rows as read back."""
+        if not self.count:
+            return literal_rows(self.folder.spark, [], self.schema)
         return self.folder.spark.read.schema(self.schema).parquet(self.folder.path)
 
 

@@ -1,6 +1,6 @@
 """A handful of Python values, such as a job's counts, as a DataFrame."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +8,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
-def literal_rows(spark: SparkSession, rows: Sequence[Sequence], ddl: str) -> DataFrame:
+def literal_rows(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """Rows of tuples with the given schema.
 
     Going through Arrow makes them part of the plan, where a plain list would need Python workers.

@@ -8,13 +8,15 @@ version file names it::
     <location>/<table>/versions/0000000003.json
 
 Files are never changed afterwards, so a DataFrame keeps showing the version it was read from and a
-lost task recomputes the same rows. An update or delete writes only the rows it concerns.
+lost task recomputes the same rows. An update or delete writes only the rows it concerns, and a read
+applies it with one anti join.
 """
 
 import json
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, timedelta
-from typing import NamedTuple, Self
+from typing import Any, NamedTuple, Self
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,16 +32,18 @@ from centflow.sources.literals import literal_rows
 
 MONTH = "order_month"
 
+# A name and a small JSON value that a writer leaves on a table, together with its rows.
+Note = tuple[str, Any]
+
 
 class Step(NamedTuple):
-    """The ``number``-th write of a named writer. A table remembers it, to recognise a replay."""
+    """A note that this was the ``number``-th write of a writer, by which a replay is recognised."""
 
     writer: str
     number: int
 
 
-@dataclass(frozen=True)
-class _Part:
+class _Part(NamedTuple):
     """One folder of a table. ``changes`` of its rows update or delete rows of earlier versions."""
 
     folder: str
@@ -47,6 +51,15 @@ class _Part:
     changes: int
 
 
+@dataclass(frozen=True)
+class _Content:
+    """Which files make up a table. Each complete rewrite starts a new ``generation``."""
+
+    parts: tuple[_Part, ...] = ()
+    adopted: str | None = None
+    generation: str = field(default_factory=lambda: uuid4().hex)
+
+
 class Table:
     """A table as it was when opened, plus the writes made through this object.
 
@@ -55,18 +68,19 @@ class Table:
     """
 
     def __init__(self, spark: SparkSession, location: str, spec: TableSpec):
-        self.spark = spark
-        self.location = location
+        self.spark, self.location, self.spec = spark, location, spec
         self.path = f"{location.rstrip('/')}/{spec.name}"
+        self.version = 0
+        self.notes: dict[str, Any] = {}
+        self._content = _Content(generation="unwritten")
         self._data = Folder(spark, f"{self.path}/data")
         self._versions = Folder(spark, f"{self.path}/versions")
-        latest = self._versions.last_name("*.json")
-        stored = json.loads(self._versions.read_text(latest)) if latest else {}
-        self.spec = TableSpec.from_dict(stored["spec"]) if stored else spec
-        self.version: int = stored.get("version", 0)
-        self._adopted: str | None = stored.get("adopted")
-        self._parts = [_Part(**part) for part in stored.get("parts", [])]
-        self._steps: dict[str, int] = stored.get("steps", {})
+        if latest := self._versions.last_name("*.json"):
+            stored = json.loads(self._versions.read_text(latest))
+            self.spec = TableSpec.from_dict(stored["spec"])
+            self.version, self.notes = stored["version"], stored["notes"]
+            parts = tuple(_Part(*part) for part in stored["parts"])
+            self._content = _Content(parts, stored["adopted"], stored["generation"])
 
     @classmethod
     def at(cls, spark: SparkSession, path: str) -> Self:
@@ -82,7 +96,7 @@ class Table:
         if self.version == 0:
             if adopt and self.spec.monthly_by:
                 raise SettingsError("a table divided by month cannot adopt files; append the rows")
-            self._publish([], adopt, None)
+            self._publish(_Content(adopted=adopt), None)
         return self
 
     def require(self) -> Self:
@@ -97,40 +111,45 @@ class Table:
 
     def has_applied(self, step: Step) -> bool:
         """Whether this step, or a later one of its writer, has taken effect."""
-        return step.writer in self._steps and self._steps[step.writer] >= step.number
+        return step.writer in self.notes and self.notes[step.writer] >= step.number
 
-    def last_step(self, writer: str) -> int | None:
-        """The number of the writer's latest step."""
-        return self._steps.get(writer)
+    @property
+    def bookmark(self) -> str:
+        """A name for the present version that stays meaningful in later sessions."""
+        return f"{self._content.generation}@{self.version}"
+
+    def version_at(self, bookmark: str | None) -> int | None:
+        """The bookmarked version, or None if the table has since been rewritten or made anew."""
+        generation, _, version = (bookmark or "").partition("@")
+        return int(version) if generation == self._content.generation else None
 
     def read(self) -> DataFrame:
         """The current rows. A table that was never written is empty."""
-        return self._current().selectExpr(*self.spec.columns)
+        return self._rows(self._content).selectExpr(*self.spec.columns)
 
     def read_range(self, start: datetime, end: datetime) -> DataFrame:
         """The rows of a monthly table from ``start`` up to ``end``, from just their months."""
         if not self.spec.monthly_by:
             raise SettingsError(f"{self.path} is not divided by month")
-        time = F.col(self.spec.monthly_by)
         last = end - timedelta(microseconds=1)
-        months = F.col(MONTH).between(start.date().replace(day=1), last.date())
-        in_range = self._current().where(months & time.between(instant(start), instant(last)))
-        return in_range.select(*self.spec.columns, MONTH)
+        months = F.col(MONTH).between(month_of(instant(start)), month_of(instant(last)))
+        times = F.col(self.spec.monthly_by).between(instant(start), instant(last))
+        return self._rows(self._content).where(months & times).select(*self.spec.columns, MONTH)
 
     def written_since(self, version: int) -> DataFrame:
-        """The current rows that were inserted or updated after ``version``."""
-        parts = [part for part in self._parts if part.version > version]
-        return self._without_replaced(self._scan(parts), parts).selectExpr(*self.spec.columns)
+        """The current rows that were inserted, updated or rewritten after ``version``."""
+        parts = tuple(part for part in self._content.parts if part.version > version)
+        return self._rows(_Content(parts)).selectExpr(*self.spec.columns)
 
     def append(
         self,
         rows: DataFrame,
         now: datetime | None = None,
-        step: Step | None = None,
+        note: Note | None = None,
         **metrics: Column,
     ) -> Written:
         """Add rows whose keys the caller knows to be new. Omitted columns take their defaults."""
-        return self._write(self._tagged(rows, now, "NULL"), True, step, metrics)
+        return self._write(self._content, self._conformed(rows, now), note, metrics)
 
     def insert_absent(
         self, rows: DataFrame, at_most: int, now: datetime | None = None, **metrics: Column
@@ -144,7 +163,7 @@ class Table:
         self,
         upsert: DataFrame | None = None,
         delete: DataFrame | None = None,
-        step: Step | None = None,
+        note: Note | None = None,
         known_new: str = "false",
     ) -> Written:
         """In one write, remove the stored rows with a key of either input and add ``upsert``.
@@ -155,63 +174,66 @@ class Table:
         """
         changes = []
         if upsert is not None:
-            changes.append(self._tagged(upsert, None, f"if({known_new}, NULL, 'upsert')"))
+            changes.append(self._conformed(upsert, change=f"if({known_new}, NULL, 'upsert')"))
         if delete is not None:
             changes.append(delete.selectExpr(*self.spec.key, "'delete' AS _change"))
         upserted = F.expr("count_if(_change IS DISTINCT FROM 'delete')")
-        return self._write(stack(changes), True, step, {"upserted": upserted})
+        return self._write(self._content, stack(changes), note, {"upserted": upserted})
 
-    def replace(self, rows: DataFrame, step: Step | None = None, **metrics: Column) -> Written:
+    def replace(self, rows: DataFrame, note: Note | None = None) -> Written:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
-        return self._write(self._tagged(rows, None, "NULL"), False, step, metrics)
+        return self._write(_Content(), self._conformed(rows), note, {})
 
-    def compact(self) -> Written:
-        """Rewrite the table as one folder, so that reads have no changes left to apply."""
-        return self.replace(self.read())
+    def compact(self, from_folders: int = 0) -> None:
+        """Rewrite the table as one folder, if it has ``from_folders``, to make reads cheaper."""
+        if len(self._content.parts) >= from_folders:
+            self.replace(self.read())
 
     def unused_folders(self) -> list[str]:
         """Folders that this version does not read: replaced, failed or still being written.
 
         Removing them is left to the owner's retention rules, since older readers may need them.
         """
-        used = {part.folder for part in self._parts}
+        used = {part.folder for part in self._content.parts}
         return [f"{self._data.path}/{name}" for name in self._data.names() if name not in used]
 
-    def _current(self) -> DataFrame:
-        return self._without_replaced(self._scan(self._parts, self._adopted), self._parts)
+    def _rows(self, content: _Content) -> DataFrame:
+        """The stored rows without those that a later write of the same content changed."""
+        rows = self._scan(content)
+        changing = tuple(part for part in content.parts if part.changes)
+        if not changing:
+            return rows
+        keys = [f"{name} AS _changed_{name}" for name in self.spec.key]
+        changes = self._scan(_Content(changing)).where("_change IS NOT NULL")
+        changed = changes.selectExpr(*keys, "_version AS _changed_in").distinct()
+        changed = broadcast_if_small(changed, sum(part.changes for part in changing))
+        same_key = [
+            f"{column.name} {'=' if column.required else '<=>'} _changed_{column.name}"
+            for column in self.spec.fields
+            if column.name in self.spec.key
+        ]
+        outdated = F.expr(" AND ".join([*same_key, "coalesce(_version, 0) < _changed_in"]))
+        return rows.where("_change IS DISTINCT FROM 'delete'").join(changed, outdated, "left_anti")
 
-    def _scan(self, parts: list[_Part], adopted: str | None = None) -> DataFrame:
+    def _scan(self, content: _Content) -> DataFrame:
         schema = f"{self.spec.ddl}, _change string, _version bigint"
         reader = self.spark.read
         if self.spec.monthly_by:
             schema += f", write string, {MONTH} date"
             reader = reader.option("basePath", self._data.path)
-        paths = [f"{self._data.path}/{part.folder}" for part in parts]
-        paths += [adopted] if adopted else []
+        paths = [f"{self._data.path}/{part.folder}" for part in content.parts]
+        paths += [content.adopted] if content.adopted else []
         if not paths:
             return literal_rows(self.spark, [], schema)
         return reader.schema(schema).parquet(*paths)
 
-    def _without_replaced(self, rows: DataFrame, parts: list[_Part]) -> DataFrame:
-        changing = [part for part in parts if part.changes]
-        if not changing:
-            return rows
-        renamed = [f"{name} AS _later_{name}" for name in (*self.spec.key, "_version")]
-        later = self._scan(changing).where("_change IS NOT NULL").selectExpr(*renamed).distinct()
-        later = broadcast_if_small(later, sum(part.changes for part in changing))
-        same_key = [
-            f"{field.name} {'=' if field.required else '<=>'} _later_{field.name}"
-            for field in self.spec.fields
-            if field.name in self.spec.key
-        ]
-        replaced = F.expr(" AND ".join([*same_key, "coalesce(_version, 0) < _later__version"]))
-        return rows.where("_change IS DISTINCT FROM 'delete'").join(later, replaced, "left_anti")
-
-    def _tagged(self, rows: DataFrame, now: datetime | None, change: str) -> DataFrame:
+    def _conformed(
+        self, rows: DataFrame, now: datetime | None = None, change: str = "NULL"
+    ) -> DataFrame:
         return rows.selectExpr(*conforming(rows, self.spec, now), f"string({change}) AS _change")
 
     def _write(
-        self, rows: DataFrame, keep_stored: bool, step: Step | None, metrics: dict[str, Column]
+        self, onto: _Content, rows: DataFrame, note: Note | None, metrics: dict[str, Column]
     ) -> Written:
         version = self.version + 1
         rows = rows.selectExpr("*", f"{version}L AS _version")
@@ -224,25 +246,19 @@ class Table:
         folder = FreshFolder(self.spark, self._data.path, "write=")
         metrics = metrics | {"_changes": F.count("_change")}
         written = folder.write(rows, metrics, MONTH if time else None)
-        parts = list(self._parts) if keep_stored else []
         if written.count:
-            parts.append(_Part(folder.name, version, written.metrics["_changes"]))
+            part = _Part(folder.name, version, written.metrics["_changes"])
+            onto = replace(onto, parts=(*onto.parts, part))
         else:
             folder.remove()
-        if written.count or step or not keep_stored:
-            self._publish(parts, self._adopted if keep_stored else None, step)
+        if note or onto != self._content:
+            self._publish(onto, note)
         return written
 
-    def _publish(self, parts: list[_Part], adopted: str | None, step: Step | None) -> None:
+    def _publish(self, content: _Content, note: Note | None) -> None:
         version = self.version + 1
-        steps = self._steps | ({step.writer: step.number} if step else {})
-        stored = {
-            "version": version,
-            "spec": asdict(self.spec),
-            "adopted": adopted,
-            "parts": [asdict(part) for part in parts],
-            "steps": steps,
-        }
+        notes = self.notes | dict([note] if note else [])
+        stored = {"version": version, "spec": asdict(self.spec), "notes": notes} | asdict(content)
         if not self._versions.publish_text(f"{version:010d}.json", json.dumps(stored)):
             raise ConcurrentWriteError(f"{self.path} changed after version {self.version} was read")
-        self.version, self._parts, self._adopted, self._steps = version, parts, adopted, steps
+        self.version, self.notes, self._content = version, notes, content

@@ -77,7 +77,8 @@ class RecurringTransfer:
         ticks = reader.options(rowsPerBatch=1, numPartitions=1).load()
 
         def transfer_pending(_tick: DataFrame, step: Step) -> None:
-            self.on_report(step, transfer(self.store, self.read_feed(), self.clock(), self.on_error))
+            report = transfer(self.store, self.read_feed(), self.clock(), self.on_error)
+            self.on_report(step, report)
 
         return schedule.start("sweep", ticks, transfer_pending)
 
@@ -86,14 +87,14 @@ def generate_per_poll(
     table: Table, catalog_responses: DataFrame, generator: Generator, schedule: Schedule
 ) -> StreamingQuery:
     """Append a batch for every good catalog response, in its currencies and at its time."""
-    polls = catalogs(catalog_responses).selectExpr("response_id", "fetched_at AS created_at", "codes")
+    polls = catalogs(catalog_responses).drop("names").withColumnRenamed("fetched_at", "created_at")
     slots = repeat_rows(polls, F.lit(generator.batch_size))
     orders = generator.orders(slots, ["response_id", "created_at", "copy_no"])
 
     def append_once(rows: DataFrame, step: Step) -> None:
         latest = table.reopened()
         if not latest.has_applied(step):
-            logger.info("generated %d orders", latest.append(rows, step=step).count)
+            logger.info("generated %d orders", latest.append(rows, note=step).count)
 
     return schedule.start("generate", orders, append_once)
 
@@ -123,8 +124,8 @@ def ingest(
     """Add each new valid order to the source once, and give every message a receipt.
 
     A message is ``invalid``, a ``repeat`` of an order that an earlier message brought, ``known`` if
-    the source had its order from elsewhere, or ``inserted``. Receipts are written before the source:
-    a replay keeps the outcomes already given and inserts whatever they still owe.
+    the source had its order from elsewhere, or ``inserted``. Receipts are written before the
+    source, so a replay keeps the outcomes already given and inserts whatever they still owe.
     """
 
     def ingest_increment(rows: DataFrame, _step: Step) -> None:
@@ -144,7 +145,8 @@ def _with_outcome(messages: Written, source: DataFrame, receipts: DataFrame) ->
 
     valid = messages.rows.where("reason IS NULL")
     keys = valid.groupBy("key").agg(F.min("message_id").alias("first_message"))
-    brought = receipts.where("outcome = 'inserted'").selectExpr("order_id AS key", "true AS brought")
+    inserted = receipts.where("outcome = 'inserted'")
+    brought = inserted.selectExpr("order_id AS key", "true AS brought")
     keys = probe(probe(keys, stored_keys(source), "key"), brought, "key")
     answered = receipts.selectExpr("message_id", "outcome AS receipt")
     rows = probe(messages.rows, answered, "message_id")

@@ -88,15 +88,13 @@ def emit_due_chains(
     held = {"record", *SEEN_ORDERS.columns, *SEEN_TRANSACTIONS.columns, *WAITING.columns}
 
     def link_increment(rows: DataFrame, _step: Step) -> None:
-        counters = {kind: F.expr(f"count_if(record = '{kind}')") for kind in streams}
-        arrived = stage(rows.distinct(), **counters)
-        counts = arrived.metrics
+        arrived = stage(rows.distinct())
         new = {kind: arrived.rows.where(f"record = '{kind}'") for kind in streams}
         seen_orders, seen_transactions = table(SEEN_ORDERS), table(SEEN_TRANSACTIONS)
         uploads = first_uploads(purchases)
-        dated = probe_join(new["order"], counts["order"], uploads, ["order_id"], "left", NO_HOT_KEYS)
-        seen_orders.insert_absent(dated, counts["order"])
-        seen_transactions.insert_absent(new["transaction"], counts["transaction"])
+        dated = probe_join(new["order"], arrived.count, uploads, ["order_id"], "left", NO_HOT_KEYS)
+        seen_orders.insert_absent(dated, arrived.count)
+        seen_transactions.insert_absent(new["transaction"], arrived.count)
 
         waiting = table(WAITING)
         unlinked = waiting.read().union(new["verification"].select(WAITING.columns))

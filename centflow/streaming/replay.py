@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from centflow.sources.scratch import new_folder
-from centflow.streaming.schedule import await_all, landed
+from centflow.streaming.schedule import Schedule, await_all, landed
 
 
 class Replay:
@@ -33,9 +33,13 @@ class Replay:
             self._waiting.move(name, self._landing)
 
 
-def run_replays(replays: Sequence[Replay], start: Callable[[], Sequence[StreamingQuery]]) -> None:
+def run_replays(
+    replays: Sequence[Replay],
+    start: Callable[[Schedule], StreamingQuery | list[StreamingQuery]],
+    schedule: Schedule,
+) -> None:
     """Land one increment after another, each time starting the job and letting it finish."""
     for number in range(max(replay.increments for replay in replays)):
         for replay in replays:
             replay.land(number)
-        await_all(start())
+        await_all(start(schedule))

@@ -2,7 +2,7 @@
 
 import logging
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -65,9 +65,9 @@ class Schedule:
                 time.sleep(self.retry_delay.total_seconds())
 
 
-def await_all(queries: Sequence[StreamingQuery]) -> None:
+def await_all(queries: StreamingQuery | list[StreamingQuery]) -> None:
     """Wait until all queries have ended. If one fails, stop the others and raise its error."""
-    running = list(queries)
+    running = queries if isinstance(queries, list) else [queries]
     try:
         while running:
             running = [query for query in running if not query.awaitTermination(timeout=1)]

@@ -1,6 +1,7 @@
 """Small tables kept current by a stream: the latest rates and the daily revenue."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from centflow.reports.revenue import priced_by_day
 from centflow.schemas import TIME, TableSpec, plain_fields
 from centflow.sources.scratch import stage
 from centflow.sources.table import Step, Table
-from centflow.streaming.schedule import IncrementJob, Schedule
+from centflow.streaming.schedule import Schedule
 
 LATEST_RATES = TableSpec(
     "latest_rates",
@@ -36,6 +37,8 @@ RUNNING_REVENUE = TableSpec(
     ),
 )
 
+_FOLDERS_BEFORE_COMPACTION = 32
+
 
 def track_latest_rates(
     responses: DataFrame, location: str, schedule: Schedule
@@ -46,13 +49,15 @@ def track_latest_rates(
     """
     spark = responses.sparkSession
 
-    def upsert_into(spec: TableSpec) -> IncrementJob:
-        return lambda rows, _step: Table(spark, location, spec).merge(upsert=rows)
+    def upsert(spec: TableSpec, rows: DataFrame, _step: Step) -> None:
+        table = Table(spark, location, spec)
+        table.merge(upsert=rows)
+        table.compact(_FOLDERS_BEFORE_COMPACTION)
 
     latest, unusable = latest_quotes(responses), unusable_responses(responses)
     return [
-        schedule.start("latest_rates", latest, upsert_into(LATEST_RATES), "update"),
-        schedule.start("unusable_rates", unusable, upsert_into(UNUSABLE_RESPONSES)),
+        schedule.start("latest_rates", latest, partial(upsert, LATEST_RATES), "update"),
+        schedule.start("unusable_rates", unusable, partial(upsert, UNUSABLE_RESPONSES)),
     ]
 
 
@@ -73,6 +78,7 @@ def track_revenue(
         added = stage(priced_by_day(rows, read_feed().price_list(utc_now()))).rows
         both = table.read().join(added, key, "left_semi").unionByName(added)
         sums = [F.sum(name).alias(name) for name in added.drop(*key).columns]
-        table.merge(upsert=both.groupBy(key).agg(*sums), step=step)
+        table.merge(upsert=both.groupBy(key).agg(*sums), note=step)
+        table.compact(_FOLDERS_BEFORE_COMPACTION)
 
     return schedule.start("revenue", orders, add_increment)

@@ -127,7 +127,7 @@ def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
 def by_order(rows: DataFrame, *columns: str) -> dict:
     """The given columns by order number; a single column is not wrapped in a tuple."""
     found = rows_of(rows, "order_id", *columns)
-    numbered = {int(key[:8], 16): rest[0] if len(rest) == 1 else tuple(rest) for key, *rest in found}
+    numbered = {int(row[0][:8], 16): row[1] if len(columns) == 1 else row[1:] for row in found}
     assert len(numbered) == len(found), "an order occurs twice"
     return numbered
 

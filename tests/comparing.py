@@ -22,7 +22,7 @@ def run_sql(sql: str, folder: str | Path, **extra: pa.Table) -> pa.Table:
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
-    """Both have the same columns, types and rows, in any order. Doubles may differ in last digits."""
+    """Both have the same columns, types and rows, in any order. Doubles match to 12 digits."""
     assert _columns(actual) == _columns(expected), f"{actual.schema} != {expected.schema}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} != {expected.num_rows} rows"
     for ours, theirs in zip(_sorted_rows(actual), _sorted_rows(expected)):

@@ -8,24 +8,19 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from centflow.plans.snapshot import Snapshot
-from centflow.session import BROADCAST_ROWS, HOT_KEY_ROWS, build_session
+from centflow.session import build_session
 from centflow.sources.literals import literal_rows
 from centflow.sources.table import Table
 from tests.building import Stopped, write_snapshot
+from tests.settings import AS_IF_HUGE, changed_settings
 
-# Makes a few rows take the paths that billions would: nothing is broadcast unless its size is
-# proven, a key with three rows is hot, and small partitions are not merged.
-AS_IF_HUGE = {
-    BROADCAST_ROWS: "0",
-    HOT_KEY_ROWS: "3",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
+_JVM_FOR_TINY_JOBS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC"
 
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     """A session in a time zone with daylight saving, on which no result may depend."""
+    os.environ.setdefault("SPARK_SUBMIT_OPTS", _JVM_FOR_TINY_JOBS)
     session = build_session(
         {
             "spark.master": "local[4]",
@@ -49,19 +44,8 @@ def data_dir() -> Path:
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
     """Change session settings until the test ends."""
-    before = {}
-
-    def change(settings: dict[str, str]) -> None:
-        for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as undo:
+        yield lambda settings: undo.enter_context(changed_settings(spark, settings))
 
 
 @pytest.fixture

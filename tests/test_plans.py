@@ -1,5 +1,8 @@
 """Every plan whose result SQL can state, against that SQL."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -16,6 +19,7 @@ from centflow.plans.index import PLANS
 from tests.awkward import AWKWARD_ROWS
 from tests.building import fallback, physical_plan, write_snapshot
 from tests.comparing import assert_same_rows, run_sql
+from tests.settings import AS_IF_HUGE, changed_settings
 
 STATED_BY = {
     "initialize_tables": loading_sql.TABLE_DESCRIPTIONS,
@@ -110,18 +114,39 @@ def check(spark, name: str, folder: str) -> None:
         assert_same_rows(actual, run_sql(STATED_BY[name], folder))
 
 
-@pytest.mark.parametrize("name", STATED_BY)
-def test_plan_returns_what_its_sql_states(spark, tables, name):
-    check(spark, name, tables)
+@pytest.fixture(scope="class")
+def checks(request, spark) -> Iterator[dict[str, Future]]:
+    """Check a class's selected plans a few at a time, since each leaves most cores idle."""
+    folder = request.getfixturevalue(request.cls.snapshot)
+    tests = [item for item in request.session.items if item.cls is request.cls]
+    names = [test.callspec.params["name"] for test in tests]
+    with changed_settings(spark, request.cls.settings):
+        pool = ThreadPoolExecutor(max_workers=4)
+        yield {name: pool.submit(check, spark, name, folder) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
+class TestOnAwkwardRows:
+    snapshot, settings = "tables", {}
+
+    @pytest.mark.parametrize("name", STATED_BY)
+    def test_plan_returns_what_its_sql_states(self, checks, name):
+        checks[name].result()
 
 
 @pytest.mark.exhaustive
-@pytest.mark.parametrize("name", PLANS)
-def test_plan_returns_the_same_on_the_paths_for_huge_tables(spark, tables, huge, name):
-    check(spark, name, tables)
+class TestOnThePathsForHugeTables:
+    snapshot, settings = "tables", AS_IF_HUGE
+
+    @pytest.mark.parametrize("name", PLANS)
+    def test_plan_returns_the_same(self, checks, name):
+        checks[name].result()
 
 
 @pytest.mark.exhaustive
-@pytest.mark.parametrize("name", PLANS)
-def test_plan_copes_with_empty_tables(spark, only_rates, name):
-    check(spark, name, only_rates)
+class TestOnEmptyTables:
+    snapshot, settings = "only_rates", {}
+
+    @pytest.mark.parametrize("name", PLANS)
+    def test_plan_copes(self, checks, name):
+        checks[name].result()

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from centflow import schemas
 from centflow.errors import CentflowError
 from centflow.functions.times import utc_now
-from centflow.mart import upkeep
+from centflow.mart import changes, upkeep
 from centflow.mart.chains import MartSources
 from centflow.orders import backlog, intake, repairs
 from centflow.orders.database_transfer import OrderDatabases, transfer_between_databases
@@ -79,7 +79,6 @@ _DATABASES = {
     "--source-options": {"type": _json_file, "default": {}, "help": "JSON file of JDBC options"},
     "--target-options": {"type": _json_file, "default": {}, "help": "JSON file of JDBC options"},
     "--orders-table": {"default": schemas.SOURCE.name, "help": "name of the order table"},
-    "--quarantine": {"help": "location for unpriceable orders (default: they fail the run)"},
     **_BASE,
 }
 
@@ -140,14 +139,25 @@ def _load_and_transfer(spark: SparkSession, args: Namespace) -> object:
     return load_and_transfer(store, _incoming(spark, args), feed, args.now, args.on_error)
 
 
-@_command("transfer-databases", _DATABASES | _RATES | _NOW)
-def _transfer_databases(spark: SparkSession, args: Namespace) -> object:
-    """Transfer between two relational databases, creating their tables if they are missing."""
-    source = Database(spark, args.source_url, args.source_options)
-    target = Database(spark, args.target_url, args.target_options)
-    databases = OrderDatabases(source, target, args.base, args.orders_table)
-    databases.create_tables()
-    return transfer_between_databases(databases, _feed(spark, args), args.now, args.quarantine)
+@_command("database-generate", _DATABASES | _GENERATOR | _NOW)
+def _database_generate(spark: SparkSession, args: Namespace) -> object:
+    """Insert one batch of synthetic orders into the source database, in one transaction."""
+    catalog = _read(spark, args.catalog, schemas.RESPONSES_SCHEMA)
+    batch, databases = _generator(args).batch(catalog, args.now), _databases(spark, args)
+    return databases.source.insert_absent(databases.orders_spec, batch)
+
+
+@_command(
+    "database-transfer",
+    _DATABASES
+    | _RATES
+    | {"--quarantine": {"help": "location for unpriceable orders (default: they fail the run)"}}
+    | _NOW,
+)
+def _database_transfer(spark: SparkSession, args: Namespace) -> object:
+    """Transfer the pending orders from the source database to the target database."""
+    feed = _feed(spark, args)
+    return transfer_between_databases(_databases(spark, args), feed, args.now, args.quarantine)
 
 
 @_command("drain", _STORE | _RATES | {"--portion": _needed("orders per commit", type=int)} | _NOW)
@@ -191,15 +201,18 @@ def _stream_load(spark: SparkSession, args: Namespace) -> None:
 @_command(
     "stream-transfer",
     _STORE
-    | {"--landing": _needed("folder in which Parquet files of source orders land")}
+    | {"--landing": {"help": "folder in which files of orders land (default: use the source)"}}
     | _RATES
     | _on_error(OnError.QUARANTINE)
     | _EVERY,
 )
 def _stream_transfer(spark: SparkSession, args: Namespace) -> None:
-    """Transfer orders as their files land."""
-    orders = landed(spark, args.landing, schemas.SOURCE.ddl)
-    await_all(_transfers(spark, args).follow(orders, _schedule(args, args.every)))
+    """Keep transferring orders as they reach the source, or as their files land."""
+    transfers, schedule = _transfers(spark, args), _schedule(args, args.every)
+    if args.landing:
+        await_all(transfers.follow(landed(spark, args.landing, schemas.SOURCE.ddl), schedule))
+    else:
+        await_all(transfers.sweep(schedule))
 
 
 @_command(
@@ -227,6 +240,13 @@ def _mart_rebuild(spark: SparkSession, args: Namespace) -> object:
     return upkeep.rebuild(mart, _mart_sources(spark, args), args.now)
 
 
+@_command("mart-delta", _MART | {"--output": _needed("new folder for the result")})
+def _mart_delta(spark: SparkSession, args: Namespace) -> None:
+    """Write out the source rows that are missing from the purchases mart or newer than it."""
+    mart = Table(spark, args.mart, schemas.PURCHASES).require()
+    changes.delta(_mart_sources(spark, args), mart.read()).write.parquet(args.output)
+
+
 @_command("mart-refresh", _MART | _NOW)
 def _mart_refresh(spark: SparkSession, args: Namespace) -> object:
     """Merge new and changed orders into the purchases mart."""
@@ -299,6 +319,15 @@ def _store(spark: SparkSession, args: Namespace) -> OrderStore:
     return OrderStore(spark, args.source, args.target, args.base)
 
 
+def _databases(spark: SparkSession, args: Namespace) -> OrderDatabases:
+    """Both databases, with their tables created if they were missing."""
+    source = Database(spark, args.source_url, args.source_options)
+    target = Database(spark, args.target_url, args.target_options)
+    databases = OrderDatabases(source, target, args.base, args.orders_table)
+    databases.create_tables()
+    return databases
+
+
 def _feed(spark: SparkSession, args: Namespace) -> RateFeed:
     responses = _read(spark, args.rates, schemas.RESPONSES_SCHEMA)
     return RateFeed(responses, _read(spark, args.fallback, schemas.FALLBACK_RATES_SCHEMA))

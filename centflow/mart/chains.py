@@ -6,6 +6,7 @@ is a salted join.
 """
 
 from collections.abc import Callable
+from copy import copy
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from centflow.operators.copies import count_copies, repeat_rows
 from centflow.operators.joins import HotKeys, find_hot_keys, salted_join
+from centflow.operators.probes import narrowed
 
 # What the mart records of a chain, in the order in which ties between uploads are broken.
 CHAIN_VALUES = (
@@ -62,6 +64,15 @@ class MartSources:
         orders = per_order(self.orders()) if per_order else self.orders()
         return self._link(orders, self.transactions(), self.verifications())
 
+    def chains_of(self, order_ids: DataFrame, at_most: int) -> DataFrame:
+        """The chains of ``at_most`` orders. Other records are dropped as they are read."""
+        chosen = copy(self)
+        chosen.order_rows = narrowed(self.order_rows, order_ids, at_most, ["order_id"])
+        paid = narrowed(self.transaction_rows, order_ids, at_most, ["order_id"])
+        checks = narrowed(self.verification_rows, paid, paid.count(), ["transaction_id"])
+        chosen.transaction_rows, chosen.verification_rows = paid, checks
+        return chosen.chains(lambda orders: orders.join(order_ids, "order_id"))
+
     def joined_rows(self, per_order: OrderStep, keep: str) -> DataFrame:
         """The chains that meet the condition ``keep``, once for each combination of source rows.
 

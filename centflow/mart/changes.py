@@ -145,7 +145,9 @@ def broken_links(sources: MartSources) -> DataFrame:
             transactions, sources.order_rows, "order_id", sources.hot_orders
         ),
         ("transaction", "no_verification"): lacking(
-            transactions, sources.verification_rows, "transaction_id"
+            sources.transaction_rows.dropDuplicates(["transaction_id"]),
+            sources.verification_rows,
+            "transaction_id",
         ),
         ("verification", "no_transaction"): lacking(
             sources.verifications(),

@@ -11,6 +11,7 @@ from centflow.functions.times import instant
 from centflow.mart.chains import CHAIN_VALUES, MartSources
 from centflow.mart.changes import IS_DUE, chains_against_mart, vanished_chains
 from centflow.operators.joins import find_hot_keys, lookup_join
+from centflow.operators.probes import narrowed
 from centflow.operators.sequences import in_sequence
 from centflow.schemas import CHAIN_IDS, PURCHASES, TIME, Field, TableSpec, plain_fields
 from centflow.sources.scratch import scratch_scope, stage
@@ -65,13 +66,12 @@ def refresh(mart: Table, sources: MartSources, now: datetime) -> RefreshReport:
     """
     stored = mart.read()
     due = stage(chains_against_mart(sources, stored).where(IS_DUE).select("order_id").distinct())
-
-    def of_due_orders(rows: DataFrame) -> DataFrame:
-        return lookup_join(rows, due.rows, due.count, ["order_id"])
-
-    outdated = of_due_orders(stored.select(*CHAIN_IDS)).groupBy(*CHAIN_IDS).count()
-    outdated = stage(outdated, copies=F.expr("coalesce(sum(count), 0)"))
-    current = sources.chains(of_due_orders).withColumn("uploaded_at", instant(now))
+    nearby = narrowed(stored, due.rows, due.count, ["order_id"]).groupBy(*CHAIN_IDS).count()
+    outdated = stage(
+        lookup_join(nearby, due.rows, due.count, ["order_id"]),
+        copies=F.expr("coalesce(sum(count), 0)"),
+    )
+    current = sources.chains_of(due.rows, due.count).withColumn("uploaded_at", instant(now))
     written = mart.merge(upsert=current, delete=outdated.rows)
     report = RefreshReport(due.count, outdated.metrics["copies"], written.metrics["upserted"])
     logger.info("refresh at %s: %s", now, report)

@@ -1,4 +1,8 @@
-"""Looking up a batch in a table that may be thousands of times larger."""
+"""Looking up a batch in a table that may be thousands of times larger.
+
+An ordinary join would shuffle years of history for every hourly increment. Here the batch's keys
+travel to the table instead, and only the rows that they select go any further.
+"""
 
 from collections.abc import Sequence
 
@@ -9,6 +13,22 @@ from centflow.operators import bloom
 from centflow.operators.joins import HotKeys, is_small, salted_join
 
 
+def narrowed(stored: DataFrame, batch: DataFrame, at_most: int, on: Sequence[str]) -> DataFrame:
+    """Drop stored rows that no row of a batch of ``at_most`` matches, without shuffling any.
+
+    A small batch broadcasts its keys, and just the matches remain. One that is up to fifty times
+    larger broadcasts a Bloom filter, and a few other rows remain too. Beyond that all rows do.
+    """
+    keys = batch.select(*on)
+    if is_small(batch, at_most):
+        return stored.join(F.broadcast(keys), list(on), "left_semi")
+    shards = bloom.shards_for(at_most)
+    if not is_small(batch, shards * bloom.ROWS_PER_SHARD):
+        return stored
+    summary = bloom.build_filter(keys, on, shards)
+    return bloom.might_contain(stored, on, summary, shards, "_in").where("_in").drop("_in")
+
+
 def probe_join(
     batch: DataFrame,
     at_most: int,
@@ -19,17 +39,10 @@ def probe_join(
 ) -> DataFrame:
     """Join a batch of ``at_most`` rows to a table of any size that has one row per key.
 
-    An ordinary join would shuffle years of history for every hourly increment. Instead a small
-    batch sends its keys to the table and gets back at most as many rows. A batch some fifty times
-    larger can still send a Bloom filter of its keys, so that only rows passing it are shuffled.
-    Beyond that both sides are. ``how`` and ``hot`` are as in ``salted_join``.
+    ``how`` and ``hot`` are as in ``salted_join``.
     """
-    keys = batch.select(*on)
+    matches = narrowed(stored, batch, at_most, on)
     if is_small(batch, at_most):
-        matches = stored.join(F.broadcast(keys), list(on), "left_semi")
+        # Keys are unique in the table, so there are no more matches than rows in the batch.
         return batch.join(F.broadcast(matches), list(on), how)
-    shards = bloom.shards_for(at_most)
-    if is_small(batch, shards * bloom.ROWS_PER_SHARD):
-        summary = bloom.build_filter(keys, on, shards)
-        stored = bloom.might_contain(stored, on, summary, shards, "_in").where("_in").drop("_in")
-    return salted_join(batch, stored, on, how, hot)
+    return salted_join(batch, matches, on, how, hot)

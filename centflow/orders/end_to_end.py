@@ -32,6 +32,8 @@ def load_and_transfer(
     missing = [name for name, value in settings.items() if value is None]
     if missing:
         raise SettingsError(f"missing settings: {', '.join(missing)}")
+    if on_error not in OnError:
+        raise SettingsError(f"on_error must be one of {', '.join(OnError)}")
     store.create_tables()
     intake = load_new_orders(store, incoming, now)
     return EndToEndReport(intake, transfer(store, feed, now, on_error))

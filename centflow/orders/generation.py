@@ -58,6 +58,14 @@ class Generator:
             }
         ).drop("codes")
 
+    def batch(self, catalog_responses: DataFrame, now: datetime) -> DataFrame:
+        """The batch of the moment ``now``, in the currencies of the latest catalog."""
+        spark, codes = catalog_responses.sparkSession, current_codes(catalog_responses)
+        tasks = max(spark.sparkContext.defaultParallelism, self.batch_size // _TASK_SIZE)
+        slots = spark.range(self.batch_size, numPartitions=tasks)
+        slots = slots.withColumns({"created_at": instant(now), "codes": F.lit(codes)})
+        return self.orders(slots, ["created_at", "id"])
+
 
 def generate_batch(
     source: Table, catalog_responses: DataFrame, generator: Generator, now: datetime
@@ -66,11 +74,7 @@ def generate_batch(
 
     The batch goes in whole or not at all. A retry finds all of its keys stored and adds nothing.
     """
-    codes = F.lit(current_codes(catalog_responses))
-    tasks = max(source.spark.sparkContext.defaultParallelism, generator.batch_size // _TASK_SIZE)
-    slots = source.spark.range(generator.batch_size, numPartitions=tasks)
-    slots = slots.withColumns({"created_at": instant(now), "codes": codes})
-    batch = generator.orders(slots, ["created_at", "id"])
+    batch = generator.batch(catalog_responses, now)
     added = source.append(batch).count if _is_new(batch, generator.batch_size, source) else 0
     logger.info("generated %d orders at %s", added, now)
     return added

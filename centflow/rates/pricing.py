@@ -31,11 +31,12 @@ class PriceList:
     """The rate of every known currency for one run.
 
     ``rates`` has one row per currency, with ``rate_source``, ``rate`` and ``rate_date``, and
-    ``at_most`` so many rows.
+    ``at_most`` so many rows. ``quoted_as_zero`` are the codes whose live rate was passed over.
     """
 
     rates: DataFrame
     at_most: int
+    quoted_as_zero: tuple[str, ...]
 
     def convert(
         self, rows: DataFrame, amount: str = "amount", currency: str = "currency"
@@ -70,7 +71,8 @@ class RateFeed:
             "currency", "'live' AS rate_source", "rate", f"{instant_sql(now)} AS rate_date"
         )
         unquoted = self.fallback_rates(base).where(~F.col("currency").isin(*quoted))
-        return PriceList(live.union(unquoted), len(quoted) + self.fallback_count)
+        zeros = tuple(currency for currency, rate in latest.rates.items() if rate == 0)
+        return PriceList(live.union(unquoted), len(quoted) + self.fallback_count, zeros)
 
     def only(self, response_id: int) -> Self:
         """The feed with just one of its responses, for pricing as of that response."""

@@ -19,11 +19,12 @@ from centflow.orders.ledger import IS_PENDING, pending, with_ledger_state
 from centflow.rates.catalog import latest_catalog
 from centflow.rates.pricing import PriceList, RateFeed
 from centflow.rates.responses import latest_quotes
+from centflow.sources.literals import literal_rows
 from centflow.sources.table import Table
 
 _QUANTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
 # A quantile's rank is off by at most the number of values divided by this.
-_QUANTILE_ACCURACY = 2000
+_QUANTILE_ACCURACY = 1000
 
 
 def describe(table: Table) -> DataFrame:
@@ -54,14 +55,13 @@ def rate_outlook(
     in_use = orders.groupBy("currency").agg(F.expr(f"count_if({IS_PENDING}) AS pending_orders"))
     catalog = latest_catalog(catalog_responses)
     listed = catalog.selectExpr("explode(codes) AS currency", "true AS listed")
-    codes = prices.rates.join(listed, "currency", "full").join(in_use, "currency", "full")
-    return codes.selectExpr(
-        "currency",
-        "listed IS NOT NULL AS in_catalog",
-        "coalesce(rate_source, 'no_rate') AS rate_source",
-        "nullif(rate, 0) AS rate",
-        "if(rate <> 0, rate_date, NULL) AS rate_date",
-        "coalesce(pending_orders, 0) AS pending_orders",
+    zeros = literal_rows(source.sparkSession, zip(prices.quoted_as_zero), "currency string")
+    return stack([prices.rates, listed, zeros, in_use]).groupBy("currency").agg(
+        F.expr("count(listed) > 0 AS in_catalog"),
+        F.expr("coalesce(max(rate_source), 'no_rate') AS rate_source"),
+        F.expr("max(nullif(rate, 0)) AS rate"),
+        F.expr("max(if(rate <> 0, rate_date, NULL)) AS rate_date"),
+        F.expr("coalesce(sum(pending_orders), 0) AS pending_orders"),
     )
 
 

@@ -48,6 +48,10 @@ class TableSpec:
         """The schema as Spark's readers take it."""
         return ", ".join(f"{field.name} {field.type}" for field in self.fields)
 
+    def field(self, name: str) -> Field:
+        """The column of that name."""
+        return self.fields[self.columns.index(name)]
+
     @classmethod
     def from_dict(cls, stored: dict) -> Self:
         """The inverse of ``dataclasses.asdict``."""

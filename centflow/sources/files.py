@@ -29,6 +29,10 @@ class Folder:
     def _entry(self, name: str):
         return self._path_class(f"{self.path}/{name}")
 
+    def absolute_path(self) -> str:
+        """The path with its scheme, so that it means the same in any session."""
+        return self._file_system.makeQualified(self._path_class(self.path)).toString()
+
     def names(self, pattern: str = "*") -> list[str]:
         """The names of the entries that match a glob pattern, sorted."""
         found = self._file_system.globStatus(self._entry(pattern)) or []

@@ -96,7 +96,8 @@ class Table:
         if self.version == 0:
             if adopt and self.spec.monthly_by:
                 raise SettingsError("a table divided by month cannot adopt files; append the rows")
-            self._publish(_Content(adopted=adopt), None)
+            adopted = Folder(self.spark, adopt).absolute_path() if adopt else None
+            self._publish(_Content(adopted=adopted), None)
         return self
 
     def require(self) -> Self:

@@ -32,7 +32,9 @@ from centflow.streaming.schedule import Schedule
 logger = logging.getLogger(__name__)
 
 GENERATED_ORDERS = TableSpec(
-    "generated_orders", key=SOURCE.key, fields=SOURCE.fields + plain_fields(response_id="bigint")
+    "generated_orders",
+    key=SOURCE.key,
+    fields=plain_fields(**{each.name: each.type for each in SOURCE.fields}, response_id="bigint"),
 )
 
 RECEIPTS = TableSpec(
@@ -59,7 +61,7 @@ class RecurringTransfer:
     def follow(self, orders: DataFrame, schedule: Schedule) -> StreamingQuery:
         """Transfer the orders of a stream as they arrive, without reading earlier ones again.
 
-        Orders that were quarantined or requeued are left to a ``sweep`` or a batch transfer.
+        The stream does not come back to orders that were quarantined or requeued.
         """
 
         def transfer_increment(rows: DataFrame, step: Step) -> None:
@@ -86,8 +88,13 @@ class RecurringTransfer:
 def generate_per_poll(
     table: Table, catalog_responses: DataFrame, generator: Generator, schedule: Schedule
 ) -> StreamingQuery:
-    """Append a batch for every good catalog response, in its currencies and at its time."""
+    """Append a batch for every good catalog response, in its currencies and at its time.
+
+    A response with a code that is too long for the table gives no batch.
+    """
     polls = catalogs(catalog_responses).drop("names").withColumnRenamed("fetched_at", "created_at")
+    if longest := table.spec.field("currency").max_length:
+        polls = polls.where(F.forall("codes", lambda code: F.length(code) <= longest))
     slots = repeat_rows(polls, F.lit(generator.batch_size))
     orders = generator.orders(slots, ["response_id", "created_at", "copy_no"])
 

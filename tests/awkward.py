@@ -34,7 +34,7 @@ RATE_RESPONSES = [
     rates(9001, SKIPPED_TIME, LOW=1e-6, OLD=3),
     rates(9002, MAY, LOW=2e-6, FBK=5),
     rates(9003, MAY + 300 * HOUR, LOW=5e-5),
-    rates(9005, LATE, LOW=1e-6, **_EDGE_RATES),
+    rates(9005, LATE, LOW=1e-6, NIL=0, **_EDGE_RATES),
     rates(9004, LATE, TIE=0.5, GON=2),
     rates(9006, LATE + TICK, EUR=0, TIE=1.6),
     rates(9007, LATE + TICK, EUR="1", USD=None),

@@ -18,6 +18,7 @@ from centflow.plans import (
 from centflow.plans.index import PLANS
 from tests.awkward import AWKWARD_ROWS
 from tests.building import fallback, physical_plan, write_snapshot
+from tests.colliding import colliding_tables
 from tests.comparing import assert_same_rows, run_sql
 from tests.settings import AS_IF_HUGE, changed_settings
 
@@ -105,6 +106,12 @@ def only_rates(spark, tmp_path_factory) -> str:
     return write_snapshot(tmp_path_factory.mktemp("tables"), rows)
 
 
+@pytest.fixture(scope="module")
+def colliding(spark, tmp_path_factory) -> str:
+    """Random tables that are full of ties."""
+    return write_snapshot(tmp_path_factory.mktemp("tables"), colliding_tables(seed=1))
+
+
 def check(spark, name: str, folder: str) -> None:
     result = PLANS[name](spark, folder)
     plan = physical_plan(result)
@@ -143,6 +150,15 @@ class TestOnThePathsForHugeTables:
         checks[name].result()
 
 
+@pytest.mark.exhaustive
+class TestOnRandomRows:
+    snapshot, settings = "colliding", {}
+
+    @pytest.mark.parametrize("name", PLANS)
+    def test_plan_returns_what_its_sql_states(self, checks, name):
+        checks[name].result()
+
+
 @pytest.mark.exhaustive
 class TestOnEmptyTables:
     snapshot, settings = "only_rates", {}

@@ -18,7 +18,11 @@ class ConcurrentWriteError(CentflowError):
 
 
 class ConstraintError(CentflowError):
-    """A batch breaks the constraints of its table and was not written."""
+    """A batch breaks the constraints of its table and was not stored."""
+
+    def __init__(self, table: str, rows: int, violations: dict[str, int]):
+        self.violations = violations
+        super().__init__(f"{table} refused a batch of {rows} rows ({_listed(violations)})")
 
 
 class NoUsableResponseError(CentflowError):
@@ -32,5 +36,10 @@ class UnpriceableOrdersError(CentflowError):
         self.pending = pending
         self.reasons = reasons
         self.unpriceable = sum(reasons.values())
-        listed = ", ".join(f"{reason}: {count}" for reason, count in reasons.items())
-        super().__init__(f"{self.unpriceable} of {pending} pending orders have no price ({listed})")
+        super().__init__(
+            f"{self.unpriceable} of {pending} pending orders have no price ({_listed(reasons)})"
+        )
+
+
+def _listed(counts: dict[str, int]) -> str:
+    return ", ".join(f"{name}: {count}" for name, count in counts.items())

@@ -27,9 +27,9 @@ PURCHASES_HISTORY = TableSpec(
     "purchases_history",
     key=(*CHAIN_IDS, "version_no"),
     fields=(
-        *(field for field in PURCHASES.fields if field.name in CHAIN_IDS),
+        *PURCHASES.fields_named(*CHAIN_IDS),
         Field("version_no", "int"),
-        *(field for field in PURCHASES.fields if field.name in CHAIN_VALUES),
+        *PURCHASES.fields_named(*CHAIN_VALUES),
         *plain_fields(valid_from=TIME, valid_to=TIME),
     ),
 )

@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from centflow.functions.times import instant_sql, utc_now
+from centflow.operators.joins import stack
+from centflow.operators.probes import narrowed
 from centflow.schemas import NOW, Field, TableSpec
 
 
@@ -44,8 +46,28 @@ def row_violations(spec: TableSpec, columns: list[str]) -> Column:
         if field.name in columns
         for rule, breaks in _rules(field)
     ]
-    listed = F.concat_ws(",", *broken)
-    return F.when(listed != "", listed)
+    return F.nullif(F.concat_ws(",", *broken), F.lit(""))
+
+
+def count_violations(
+    batch: DataFrame, at_most: int, stored: DataFrame, spec: TableSpec
+) -> dict[str, int]:
+    """How many rows of a batch are ``invalid``, or have a ``duplicate_key`` or an ``existing_key``.
+
+    Only what occurs is listed, so a batch that may be added to the stored rows gives nothing.
+    """
+    key = list(spec.key)
+    offered = batch.select(*key, row_violations(spec, spec.columns).isNotNull().alias("invalid"))
+    both = stack([offered, narrowed(stored.select(key), batch, at_most, key)])
+    keys = both.groupBy(key).agg(
+        F.expr("count(invalid) AS offers"),
+        F.expr("count_if(invalid) AS invalid"),
+        F.expr("count_if(invalid IS NULL) AS stored"),
+    )
+    counts = keys.where("offers > 0").selectExpr(
+        "sum(invalid) AS invalid", "sum(offers - 1) AS duplicate_key", "sum(stored) AS existing_key"
+    )
+    return {name: count for name, count in counts.first().asDict().items() if count}
 
 
 def _rules(field: Field) -> Iterator[tuple[str, Column]]:

@@ -50,5 +50,5 @@ def interval_join(
     located = points.withColumn("_at", at).withColumn("_cell", F.expr(cell("_at")))
     inside = F.expr("_at >= coalesce(_start, _at) AND (_end IS NULL OR _at < _end)")
     at_most = _CELLS_PER_INTERVAL * staged.count
-    joined = lookup_join(located, listed, at_most, [*on, "_cell"], how, inside)
+    joined = lookup_join(located, listed, at_most, [*on, "_cell"], how, condition=inside)
     return joined.drop("_at", "_cell", "_start", "_end")

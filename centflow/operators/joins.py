@@ -88,12 +88,13 @@ def lookup_join(
     at_most: int,
     on: Sequence[str],
     how: str = "inner",
+    hot: HotKeys | DataFrame | None = None,
     condition: Column | None = None,
 ) -> DataFrame:
     """Join a lookup table of ``at_most`` rows: by broadcast if it is small, else salted."""
     if is_small(lookup, at_most):
         return _join(rows, F.broadcast(lookup), on, how, condition)
-    return salted_join(rows, lookup, on, how, condition=condition)
+    return salted_join(rows, lookup, on, how, hot, condition)
 
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:

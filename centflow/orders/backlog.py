@@ -1,4 +1,4 @@
-"""Two ways to work off a large backlog: in bounded portions, or as the schedule would have."""
+"""Working off a large backlog in bounded portions."""
 
 from datetime import datetime
 
@@ -6,23 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from centflow.errors import SettingsError
-from centflow.functions.money import TOTAL, capacity_needed, divisor_capacity
-from centflow.functions.times import epoch_micros
-from centflow.operators.first_fit import first_fit
-from centflow.operators.intervals import interval_join
-from centflow.operators.joins import lookup_join
+from centflow.functions.money import TOTAL
 from centflow.operators.sequences import in_sequence
-from centflow.orders.ledger import IS_PENDING, mark_processed, pending, with_ledger_state
-from centflow.orders.transfer import QUARANTINE, as_target_rows, commit_batch, price_batch
-from centflow.rates.pricing import RateFeed, apply_rate, with_rate_forms
-from centflow.rates.responses import rebased_rates, usable_responses
-from centflow.schemas import ORDER_COLUMNS, TIME, Field, TableSpec, amount_column, plain_fields
-from centflow.sources.files import Written
+from centflow.orders.ledger import pending
+from centflow.orders.transfer import QUARANTINE, TransferReport, commit_batch, price_batch
+from centflow.rates.pricing import RateFeed
+from centflow.schemas import TIME, Field, TableSpec, plain_fields
 from centflow.sources.scratch import scratch_scope, stage
 from centflow.sources.store import OrderStore
-from centflow.sources.table import Step
+from centflow.sources.table import Step, Table
 
-_BEFORE_ALL_TIME = -(2**62)
+_PORTIONS = "portions"
 
 
 def drain_log_spec(base: str) -> TableSpec:
@@ -58,75 +52,13 @@ def drain(store: OrderStore, feed: RateFeed, now: datetime, portion_size: int) -
         orders = queue.rows.where(F.col("position").between(done + 1, done + portion_size))
         with scratch_scope():
             report = commit_batch(store, ledger, price_batch(orders, prices, now))
-        step = Step("drain", log.notes.get("drain", 0) + 1)
-        counts = (step.number, report.pending, report.inserted, report.skipped, report.rejected)
-        figures = map(F.lit, (*counts, report.inserted_amount))
-        entry = orders.agg(*figures, F.min("order_date"), F.max("order_date"))
-        log.append(entry.toDF(*log.spec.columns), note=step)
+        _log_portion(log, orders, report)
     return log.read()
 
 
-def replay_schedule(store: OrderStore, feed: RateFeed) -> DataFrame:
-    """Load the backlog as if a transfer had run on every usable rate response.
-
-    An order gets the rates and the time of the first run that saw it and could price it; an order
-    without ``created_at`` is seen by all. The runs are worked out together, in one pass over the
-    orders. Returns each pending order that the target lacked, with its run and price if it got one.
-    """
-    ledger, target = store.ledger(), store.target()
-    waiting = with_ledger_state(store.source().read(), ledger.read()).where(IS_PENDING)
-    waiting = waiting.join(target.read(), "order_id", "left_anti")
-    replayed = stage(_price_at_first_run(waiting, feed, store.base)).rows
-    loaded = replayed.where("converted IS NOT NULL")
-    stamped = loaded.withColumn("created_at", F.col("transferred_at"))
-    target.append(as_target_rows(stamped, store.base))
-    mark_processed(ledger, loaded, "transferred_at")
-    return replayed.selectExpr(
-        "order_id",
-        "response_id",
-        "transferred_at",
-        "rate_source",
-        "exchange_rate",
-        f"converted AS {amount_column(store.base)}",
-    )
-
-
-def _price_at_first_run(orders: DataFrame, feed: RateFeed, base: str) -> DataFrame:
-    usable = usable_responses(feed.responses, base).select("response_id", "fetched_at")
-    numbered = in_sequence(
-        usable, [], ["fetched_at", "response_id"], before={"previous_run": "fetched_at"}
-    )
-    runs = stage(numbered.withColumnRenamed("position", "slot"))
-    offers = stage(_rates_by_run(runs, feed, base))
-
-    arrival = F.coalesce(epoch_micros("created_at"), F.lit(_BEFORE_ALL_TIME))
-    turns = runs.rows.selectExpr("slot AS earliest", "previous_run", "fetched_at")
-    start, end = epoch_micros("previous_run") + 1, epoch_micros("fetched_at") + 1
-    seen = interval_join(orders, arrival, turns, start, end, how="left")
-
-    # A small rate makes large amounts overflow, so such an order waits for a run with a higher one.
-    capacities = offers.rows.withColumn("capacity", divisor_capacity(F.col("divisor")))
-    sized = seen.withColumn("size", capacity_needed(F.col("amount")))
-    placed = first_fit(sized, capacities, "currency").select(*ORDER_COLUMNS, "ledger_state", "slot")
-    joined = lookup_join(placed, offers.rows, offers.count, ["currency", "slot"], "left")
-    run = ["response_id", "transferred_at", "rate_source", "exchange_rate", "rate_date"]
-    return apply_rate(joined, "amount").select(*ORDER_COLUMNS, "ledger_state", "converted", *run)
-
-
-def _rates_by_run(runs: Written, feed: RateFeed, base: str) -> DataFrame:
-    """The rate that each run, numbered by ``slot``, has for each currency that it can price."""
-    live = rebased_rates(feed.responses, base).where("rate <> 0")
-    live = lookup_join(live, runs.rows.drop("fetched_at"), runs.count, ["response_id"]).selectExpr(
-        "slot", "currency", "struct('live' AS rate_source, rate, fetched_at AS rate_date) AS live"
-    )
-    fallback = feed.fallback_rates(base).selectExpr(
-        f"explode(sequence(0L, {runs.count}L)) AS slot",
-        "currency",
-        "struct(rate_source, rate, rate_date) AS fallback",
-    )
-    both = live.join(fallback, ["slot", "currency"], "full")
-    chosen = both.withColumn("chosen", F.coalesce("live", "fallback"))
-    rates = with_rate_forms(chosen.select("slot", "currency", "chosen.*"))
-    storable = rates.where("rate <> 0 AND exchange_rate IS NOT NULL")
-    times = runs.rows.selectExpr("slot", "response_id", "fetched_at AS transferred_at")
-    return lookup_join(storable, times, runs.count, ["slot"])
+def _log_portion(log: Table, orders: DataFrame, report: TransferReport) -> None:
+    number = log.notes.get(_PORTIONS, 0) + 1
+    counts = (report.pending, report.inserted, report.skipped, report.rejected)
+    figures = [F.lit(figure) for figure in (number, *counts, report.inserted_amount)]
+    entry = orders.agg(*figures, F.min("order_date"), F.max("order_date"))
+    log.append(entry.toDF(*log.spec.columns), note=Step(_PORTIONS, number))

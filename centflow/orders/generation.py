@@ -11,11 +11,7 @@ from centflow.errors import ConstraintError, SettingsError
 from centflow.functions.draws import Draws
 from centflow.functions.money import from_cents
 from centflow.functions.times import instant
-from centflow.operators.constraints import row_violations
-from centflow.operators.joins import NO_HOT_KEYS
-from centflow.operators.probes import probe_join
 from centflow.rates.catalog import current_codes
-from centflow.schemas import ORDER_COLUMNS
 from centflow.sources.table import Table
 
 logger = logging.getLogger(__name__)
@@ -74,28 +70,16 @@ def generate_batch(
 
     The batch goes in whole or not at all. A retry finds all of its keys stored and adds nothing.
     """
-    batch = generator.batch(catalog_responses, now)
-    added = source.append(batch).count if _is_new(batch, generator.batch_size, source) else 0
+    try:
+        added = source.insert(generator.batch(catalog_responses, now)).count
+    except ConstraintError as error:
+        if error.violations != {"existing_key": generator.batch_size}:
+            raise
+        added = 0
     logger.info("generated %d orders at %s", added, now)
     return added
 
 
-def _is_new(batch: DataFrame, size: int, source: Table) -> bool:
-    """Whether the batch is still to be stored. Fails if it breaks a constraint of the table."""
-    invalid = F.count(row_violations(source.spec, ORDER_COLUMNS)).alias("invalid")
-    keys = batch.groupBy("order_id").agg(invalid)
-    stored = source.read().selectExpr("order_id", "true AS stored")
-    probed = probe_join(keys, size, stored, ["order_id"], "left", NO_HOT_KEYS)
-    counts = ("count(*) AS keys", "sum(invalid) AS invalid", "count(stored) AS stored")
-    found = probed.selectExpr(*counts).first()
-    if found["invalid"] or found["keys"] < size or 0 < found["stored"] < size:
-        raise ConstraintError(
-            f"of {size} orders, {found['invalid']} are invalid, {size - found['keys']} repeat a key"
-            f" and {found['stored']} have a key that {source.spec.name} holds"
-        )
-    return found["stored"] < size
-
-
 def _address(draws: Draws) -> Column:
     def pick(name: str, words: str) -> Column:
         return draws.choice(name, F.split(F.lit(words), " "))

@@ -11,7 +11,7 @@ from centflow.errors import UnpriceableOrdersError
 from centflow.functions.money import TOTAL
 from centflow.functions.text import mended_code
 from centflow.operators.joins import stack
-from centflow.orders import backlog, repairs
+from centflow.orders import backlog, catch_up, repairs
 from centflow.orders.end_to_end import load_and_transfer
 from centflow.orders.ledger import pending, with_ledger_state
 from centflow.orders.transfer import QUARANTINE, OnError, load_target, price_batch, transfer
@@ -91,7 +91,7 @@ def transfer_orders_restart(
 def transfer_orders_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """Load the backlog as the hourly schedule would have, and show which run took each order."""
     snapshot = Snapshot(spark, folder)
-    return backlog.replay_schedule(snapshot.store_copy(), snapshot.rate_feed())
+    return catch_up.replay_schedule(snapshot.store_copy(), snapshot.rate_feed())
 
 
 def orders_end_to_end(spark: SparkSession, folder: str, now: datetime = RUN_TIME) -> DataFrame:

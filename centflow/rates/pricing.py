@@ -116,9 +116,10 @@ def apply_rate(joined: DataFrame, amount: str, stores_rate: bool = True) -> Data
 
     With ``stores_rate``, a rate too large for the ``exchange_rate`` column is an overflow too.
     """
-    converted = divide_to_cents(F.col(amount), F.col("divisor"), F.col("rough_divisor"))
+    rough_divisor = F.col("rough_divisor")
     if stores_rate:
-        converted = F.when(F.isnotnull("exchange_rate"), converted)
+        rough_divisor = F.when(F.isnotnull("exchange_rate"), rough_divisor)
+    converted = divide_to_cents(F.col(amount), F.col("divisor"), rough_divisor)
     status = """
         CASE WHEN rate_source IS NULL THEN 'no_rate'
              WHEN converted IS NULL AND rate_source <> 'zero_rate' THEN 'overflow'

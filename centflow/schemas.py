@@ -48,9 +48,9 @@ class TableSpec:
         """The schema as Spark's readers take it."""
         return ", ".join(f"{field.name} {field.type}" for field in self.fields)
 
-    def field(self, name: str) -> Field:
-        """The column of that name."""
-        return self.fields[self.columns.index(name)]
+    def fields_named(self, *names: str) -> tuple[Field, ...]:
+        """Some of the columns, in the table's order."""
+        return tuple(field for field in self.fields if field.name in names)
 
     @classmethod
     def from_dict(cls, stored: dict) -> Self:

@@ -82,7 +82,7 @@ class Folder:
 class Written:
     """Rows that were written to Parquet, and what was measured on the way."""
 
-    folder: Folder
+    folder: "FreshFolder"
     schema: str
     count: int
     metrics: dict[str, Any]

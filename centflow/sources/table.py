@@ -21,9 +21,9 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from centflow.errors import ConcurrentWriteError, MissingTableError, SettingsError
+from centflow.errors import ConcurrentWriteError, ConstraintError, MissingTableError, SettingsError
 from centflow.functions.times import instant, month_of
-from centflow.operators.constraints import conforming
+from centflow.operators.constraints import conforming, count_violations
 from centflow.operators.joins import NO_HOT_KEYS, broadcast_if_small, stack
 from centflow.operators.probes import probe_join
 from centflow.schemas import TableSpec
@@ -150,7 +150,18 @@ class Table:
         **metrics: Column,
     ) -> Written:
         """Add rows whose keys the caller knows to be new. Omitted columns take their defaults."""
-        return self._write(self._content, self._conformed(rows, now), note, metrics)
+        return self._commit(self._content, self._write(self._conformed(rows, now), metrics), note)
+
+    def insert(self, rows: DataFrame, now: datetime | None = None) -> Written:
+        """Add all rows, or raise ``ConstraintError`` and add none if one breaks a constraint.
+
+        The rows are checked as written, so they are computed once and need not be repeatable.
+        """
+        written = self._write(self._conformed(rows, now), {})
+        if violations := count_violations(written.rows, written.count, self.read(), self.spec):
+            written.folder.remove()
+            raise ConstraintError(self.spec.name, written.count, violations)
+        return self._commit(self._content, written, None)
 
     def insert_absent(
         self, rows: DataFrame, at_most: int, now: datetime | None = None, **metrics: Column
@@ -178,12 +189,12 @@ class Table:
             changes.append(self._conformed(upsert, change=f"if({known_new}, NULL, 'upsert')"))
         if delete is not None:
             changes.append(delete.selectExpr(*self.spec.key, "'delete' AS _change"))
-        upserted = F.expr("count_if(_change IS DISTINCT FROM 'delete')")
-        return self._write(self._content, stack(changes), note, {"upserted": upserted})
+        metrics = {"upserted": F.expr("count_if(_change IS DISTINCT FROM 'delete')")}
+        return self._commit(self._content, self._write(stack(changes), metrics), note)
 
     def replace(self, rows: DataFrame, note: Note | None = None) -> Written:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
-        return self._write(_Content(), self._conformed(rows), note, {})
+        return self._commit(_Content(), self._write(self._conformed(rows), {}), note)
 
     def compact(self, from_folders: int = 0) -> None:
         """Rewrite the table as one folder, if it has ``from_folders``, to make reads cheaper."""
@@ -210,8 +221,7 @@ class Table:
         changed = broadcast_if_small(changed, sum(part.changes for part in changing))
         same_key = [
             f"{column.name} {'=' if column.required else '<=>'} _changed_{column.name}"
-            for column in self.spec.fields
-            if column.name in self.spec.key
+            for column in self.spec.fields_named(*self.spec.key)
         ]
         outdated = F.expr(" AND ".join([*same_key, "coalesce(_version, 0) < _changed_in"]))
         return rows.where("_change IS DISTINCT FROM 'delete'").join(changed, outdated, "left_anti")
@@ -233,11 +243,9 @@ class Table:
     ) -> DataFrame:
         return rows.selectExpr(*conforming(rows, self.spec, now), f"string({change}) AS _change")
 
-    def _write(
-        self, onto: _Content, rows: DataFrame, note: Note | None, metrics: dict[str, Column]
-    ) -> Written:
-        version = self.version + 1
-        rows = rows.selectExpr("*", f"{version}L AS _version")
+    def _write(self, rows: DataFrame, metrics: dict[str, Column]) -> Written:
+        """Write the files of the next version. No reader sees them before they are committed."""
+        rows = rows.selectExpr("*", f"{self.version + 1}L AS _version")
         time = self.spec.monthly_by
         if time:
             # Ranges of time and key keep tasks even however large one month is, and give each
@@ -246,12 +254,14 @@ class Table:
             rows = rows.sortWithinPartitions(MONTH, time)
         folder = FreshFolder(self.spark, self._data.path, "write=")
         metrics = metrics | {"_changes": F.count("_change")}
-        written = folder.write(rows, metrics, MONTH if time else None)
+        return folder.write(rows, metrics, MONTH if time else None)
+
+    def _commit(self, onto: _Content, written: Written, note: Note | None) -> Written:
         if written.count:
-            part = _Part(folder.name, version, written.metrics["_changes"])
+            part = _Part(written.folder.name, self.version + 1, written.metrics["_changes"])
             onto = replace(onto, parts=(*onto.parts, part))
         else:
-            folder.remove()
+            written.folder.remove()
         if note or onto != self._content:
             self._publish(onto, note)
         return written

@@ -93,8 +93,9 @@ def generate_per_poll(
     A response with a code that is too long for the table gives no batch.
     """
     polls = catalogs(catalog_responses).drop("names").withColumnRenamed("fetched_at", "created_at")
-    if longest := table.spec.field("currency").max_length:
-        polls = polls.where(F.forall("codes", lambda code: F.length(code) <= longest))
+    [currency] = table.spec.fields_named("currency")
+    if currency.max_length:
+        polls = polls.where(F.forall("codes", lambda code: F.length(code) <= currency.max_length))
     slots = repeat_rows(polls, F.lit(generator.batch_size))
     orders = generator.orders(slots, ["response_id", "created_at", "copy_no"])
 

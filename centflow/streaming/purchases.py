@@ -14,8 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 from centflow.functions.money import AMOUNT
 from centflow.mart.chains import CHAIN_VALUES, prefixed
 from centflow.mart.changes import CHANGE_KIND, CHANGED_AT, IS_DUE, first_uploads
-from centflow.operators.joins import NO_HOT_KEYS, lookup_join, stack
-from centflow.operators.probes import probe_join
+from centflow.operators.joins import lookup_join, stack
+from centflow.operators.probes import narrowed
 from centflow.schemas import CHAIN_IDS, PURCHASES, TIME, TableSpec, plain_fields
 from centflow.sources.scratch import stage
 from centflow.sources.table import Step, Table
@@ -25,9 +25,9 @@ DUE_CHAINS = TableSpec(
     "due_chains",
     key=("verification_id",),
     fields=(
-        *(field for field in PURCHASES.fields if field.name in CHAIN_IDS),
+        *PURCHASES.fields_named(*CHAIN_IDS),
         *plain_fields(change_kind="string", changed_at=TIME),
-        *(field for field in PURCHASES.fields if field.name in CHAIN_VALUES),
+        *PURCHASES.fields_named(*CHAIN_VALUES),
     ),
 )
 
@@ -35,12 +35,7 @@ SEEN_ORDERS = TableSpec(
     "seen_orders",
     key=("order_id",),
     fields=plain_fields(
-        order_id="bigint",
-        order_status="string",
-        order_currency="string",
-        order_updated_at=TIME,
-        in_mart="boolean",
-        first_upload=TIME,
+        order_id="bigint", order_status="string", order_currency="string", order_updated_at=TIME
     ),
 )
 
@@ -78,7 +73,7 @@ def emit_due_chains(
 ) -> StreamingQuery:
     """Write each chain of three streams to ``DUE_CHAINS`` once, if it is new or stale in the mart.
 
-    Every write skips keys that are stored already, so copies and replays add nothing.
+    A chain that is stored already is skipped, so copies and replays add nothing.
     """
     table = partial(Table, orders.sparkSession, location)
     streams = {"order": orders, "transaction": transactions, "verification": verifications}
@@ -87,34 +82,40 @@ def emit_due_chains(
     )
     held = {"record", *SEEN_ORDERS.columns, *SEEN_TRANSACTIONS.columns, *WAITING.columns}
 
-    def link_increment(rows: DataFrame, _step: Step) -> None:
-        arrived = stage(rows.distinct())
-        new = {kind: arrived.rows.where(f"record = '{kind}'") for kind in streams}
-        seen_orders, seen_transactions = table(SEEN_ORDERS), table(SEEN_TRANSACTIONS)
-        uploads = first_uploads(purchases)
-        dated = probe_join(new["order"], arrived.count, uploads, ["order_id"], "left", NO_HOT_KEYS)
-        seen_orders.insert_absent(dated, arrived.count)
-        seen_transactions.insert_absent(new["transaction"], arrived.count)
-
+    def link_increment(rows: DataFrame, step: Step) -> None:
+        arrived = stage(rows.distinct()).rows
+        new = {kind: arrived.where(f"record = '{kind}'") for kind in streams}
+        seen_orders = _remember(table(SEEN_ORDERS), new["order"], step)
+        seen_transactions = _remember(table(SEEN_TRANSACTIONS), new["transaction"], step)
         waiting = table(WAITING)
         unlinked = waiting.read().union(new["verification"].select(WAITING.columns))
-        chains = stage(_linked(unlinked, seen_transactions.read(), seen_orders.read()))
-        due = chains.rows.where(f"complete AND {IS_DUE}").selectExpr(
+        chains = stage(_linked(unlinked, seen_transactions, seen_orders, purchases))
+        due = chains.rows.where(f"order_id IS NOT NULL AND {IS_DUE}").selectExpr(
             "*", f"{CHANGE_KIND} AS change_kind", f"{CHANGED_AT} AS changed_at"
         )
         table(DUE_CHAINS).insert_absent(due, chains.count)
-        waiting.replace(chains.rows.where("complete IS NULL"))
+        waiting.replace(chains.rows.where("order_id IS NULL"))
 
     narrow = records.select([name for name in records.columns if name in held])
     return schedule.start("due_chains", narrow, link_increment)
 
 
-def _linked(verifications: DataFrame, transactions: DataFrame, orders: DataFrame) -> DataFrame:
-    """Each linkable verification with its chain so far; ``complete`` is true if that is whole."""
-    linkable = verifications.dropna(subset="transaction_id")
-    at_most = linkable.count()
-    named = linkable.select("transaction_id").distinct()
-    paid = probe_join(named, at_most, transactions, ["transaction_id"], "inner", NO_HOT_KEYS)
-    known = orders.selectExpr("*", "true AS complete")
-    links = probe_join(paid, at_most, known, ["order_id"], "inner", hot=transactions)
-    return lookup_join(linkable.distinct(), links, at_most, ["transaction_id"], "left")
+def _remember(seen: Table, records: DataFrame, step: Step) -> DataFrame:
+    """Add an increment's records to those seen before, and return them all. Some may be copies."""
+    if not seen.has_applied(step):
+        seen.append(records, note=step)
+    return seen.read()
+
+
+def _linked(
+    verifications: DataFrame, transactions: DataFrame, orders: DataFrame, purchases: DataFrame
+) -> DataFrame:
+    """Each verification that names a transaction, with the rest of its chain if that is whole."""
+    checks = verifications.dropna(subset="transaction_id")
+    count = checks.count()
+    paid = narrowed(transactions, checks, count, ["transaction_id"]).distinct()
+    placed = narrowed(orders, paid, count, ["order_id"]).dropDuplicates(["order_id"])
+    uploads = first_uploads(narrowed(purchases, paid, count, ["order_id"]))
+    dated = placed.join(uploads, "order_id", "left")
+    links = lookup_join(paid, dated, count, ["order_id"], hot=transactions)
+    return lookup_join(checks.distinct(), links, count, ["transaction_id"], "left", hot=checks)

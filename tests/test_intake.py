@@ -117,8 +117,8 @@ def test_a_batch_is_generated_once_and_whole(snapshot):
     source, responses = snapshot.store_copy().source(), snapshot.read("currency_responses")
     times = (NOW, NOW, NOW + HOUR)
     assert [generate_batch(source, responses, Generator(5), time) for time in times] == [5, 0, 5]
-    with pytest.raises(ConstraintError, match="5 have a key"):
+    with pytest.raises(ConstraintError, match="existing_key: 5"):
         generate_batch(source, responses, Generator(6), NOW)
-    with pytest.raises(ConstraintError, match="5 are invalid"):
+    with pytest.raises(ConstraintError, match="invalid: 5"):
         generate_batch(source, responses.where("response_id = 1"), Generator(5), MAY)
     assert source.read().count() == 11

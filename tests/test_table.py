@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
-from centflow.errors import ConcurrentWriteError, MissingTableError, SettingsError
+from centflow.errors import ConcurrentWriteError, ConstraintError, MissingTableError, SettingsError
 from centflow.schemas import LEDGER, SOURCE, TableSpec, plain_fields
 from centflow.sources import scratch
 from centflow.sources.store import OrderStore
@@ -105,6 +105,16 @@ def test_a_null_in_a_required_column_fails_the_whole_write(spark, tmp_path, fram
     assert ledger.reopened().read().isEmpty()
 
 
+def test_an_insert_counts_every_broken_constraint_and_stores_nothing(spark, tmp_path, frame):
+    ledger = Table(spark, str(tmp_path), LEDGER)
+    ledger.insert(frame("order_id string", [(order_id(1),)]))
+    keys = [order_id(1), order_id(2), order_id(2), order_id(2), order_id(3), "no uuid"]
+    with pytest.raises(ConstraintError) as refusal:
+        ledger.insert(frame("order_id string", [(key,) for key in keys]))
+    assert refusal.value.violations == {"invalid": 1, "duplicate_key": 2, "existing_key": 1}
+    assert (ledger.reopened().read().count(), ledger.unused_folders()) == (1, [])
+
+
 def test_a_range_read_opens_no_other_month(snapshot_of):
     days = [datetime(2025, 3, 31, 23, 59, 59, 999999), datetime(2025, 4, 1), datetime(2025, 5, 1)]
     snapshot = snapshot_of(source_orders=[order(n, order_date=day) for n, day in enumerate(days)])

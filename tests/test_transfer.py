@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from centflow.errors import UnpriceableOrdersError
-from centflow.orders import backlog, repairs
+from centflow.orders import backlog, catch_up, repairs
 from centflow.orders.ledger import mark_loaded_orders, pending, register_unseen_orders
 from centflow.orders.selection import pending_in
 from centflow.orders.transfer import QUARANTINE, OnError, TransferReport, transfer
@@ -205,9 +205,15 @@ def test_a_replayed_schedule_books_and_marks_each_order_at_its_own_run(snapshot_
         rate_responses=[rates(1, MAY, LOW=1e-6), rates(2, MAY + HOUR, LOW=1e-5)],
     )
     store = snapshot.store_copy()
-    backlog.replay_schedule(store, snapshot.rate_feed())
+    catch_up.replay_schedule(store, snapshot.rate_feed())
     assert marked(store) == {1: MAY, 2: MAY + HOUR}
     assert by_order(store.target().read(), "amount_eur", "rate_date", "created_at") == {
         1: (5, MAY, MAY),
         2: (50_000_000, MAY + HOUR, MAY + HOUR),
     }
+
+
+def test_without_a_usable_response_a_replayed_schedule_loads_nothing(store, feed):
+    replayed = catch_up.replay_schedule(store, feed.only(99))
+    assert by_order(replayed, "amount_eur") == dict.fromkeys([UNSEEN, QUEUED, MISSPELT, UNKNOWN])
+    assert marked(store) == {LOST: MAY}

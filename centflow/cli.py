@@ -1,6 +1,7 @@
 """The command line: one command per job. Arguments are checked before Spark is started."""
 
 import argparse
+import inspect
 import json
 import logging
 import sys
@@ -9,6 +10,7 @@ from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from centflow import schemas
@@ -263,6 +265,12 @@ def _mart_prune(spark: SparkSession, args: Namespace) -> None:
     gone.groupBy("reason").sum("mart_rows").show()
 
 
+@_command("mart-shrink", {"--mart": _MART["--mart"]})
+def _mart_shrink(spark: SparkSession, args: Namespace) -> object:
+    """Keep only the latest upload of each chain in the purchases mart."""
+    return upkeep.keep_latest_uploads(Table(spark, args.mart, schemas.PURCHASES).require())
+
+
 @_command("compact", {"table": {"help": "path of a stored table: <location>/<name>"}})
 def _compact(spark: SparkSession, args: Namespace) -> object:
     """Rewrite a stored table as one folder, and list the folders that it no longer reads."""
@@ -276,12 +284,15 @@ def _compact(spark: SparkSession, args: Namespace) -> object:
     {
         "name": {"choices": list(PLANS), "metavar": "NAME", "help": ", ".join(PLANS)},
         "--tables": _needed("folder with a snapshot of the input tables"),
+        "--as-of": {"type": datetime.fromisoformat, "help": "run time, for plans that have one"},
         "--output": {"help": "new folder for the whole result (default: print its first rows)"},
     },
 )
 def _plan(spark: SparkSession, args: Namespace) -> None:
     """Run a report, or try a job, on a snapshot that is left unchanged."""
-    result = PLANS[args.name](spark, args.tables)
+    plan = PLANS[args.name]
+    timed = args.as_of and "now" in inspect.signature(plan).parameters
+    result = plan(spark, args.tables, now=args.as_of) if timed else plan(spark, args.tables)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -303,7 +314,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("centflow").setLevel(logging.INFO)
     try:
         result = args.job(spark or build_session(), args)
-    except CentflowError as error:
+    except (CentflowError, AnalysisException) as error:
         print(f"centflow: {error}", file=sys.stderr)
         return 1
     if result is not None:

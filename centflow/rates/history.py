@@ -1,21 +1,22 @@
 """How rates moved over time, and what an order was worth when it was placed.
 
-Windows here run over one currency's quotes. Their number is set by the request schedule, some ten
-thousand a year, and does not grow with the orders, which are never sorted or grouped by currency.
+Orders meet quotes through an interval join, so they are never sorted or grouped by currency.
 """
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from centflow.functions.money import TOTAL, total
 from centflow.functions.times import day_of, epoch_micros, instant
 from centflow.operators.intervals import interval_join
-from centflow.operators.joins import lookup_join
+from centflow.operators.joins import NO_HOT_KEYS, lookup_join
+from centflow.operators.sequences import in_sequence
 from centflow.rates.pricing import RateFeed, apply_rate, with_rate_forms
 from centflow.rates.responses import UNUSABLE_RESPONSES, quotes, rebased_rates, unusable_responses
 from centflow.schemas import TIME, TableSpec, plain_fields
+from centflow.session import hot_key_rows
 from centflow.sources.scratch import scratch_scope, stage
 from centflow.sources.table import Table
 
@@ -46,6 +47,7 @@ DAILY_RATES = TableSpec(
 )
 
 _QUOTES_BEHIND_USUAL_RATE = 5
+_QUOTES_PER_BLOCK = 1000
 
 
 def write_rate_history(responses: DataFrame, location: str) -> Table:
@@ -95,7 +97,7 @@ def with_quote_in_force(rows: DataFrame, time: str, responses: DataFrame, how: s
     periods = with_rate_forms(_quote_periods(responses)).withColumn("rate_source", F.lit("live"))
     start, end = epoch_micros("fetched_at"), epoch_micros("replaced_at")
     joined = interval_join(rows, epoch_micros(time), periods, start, end, ["currency"], how)
-    return joined.drop("replaced_at")
+    return joined.drop("position", "replaced_at")
 
 
 def price_when_placed(orders: DataFrame, feed: RateFeed) -> DataFrame:
@@ -144,10 +146,7 @@ def jumps(responses: DataFrame, booked: DataFrame, tolerance: float = 0.2) -> Da
 
     Each has the number and the EUR sum of the orders booked while it was in force.
     """
-    count = _QUOTES_BEHIND_USUAL_RATE
-    earlier = [F.lag("rate", back).over(_quote_order()) for back in range(1, count + 1)]
-    usual = F.when(earlier[-1].isNotNull(), F.sort_array(F.array(*earlier))[count // 2])
-    compared = _quote_periods(responses).withColumn("usual_rate", usual)
+    compared = _with_usual_rate(_quote_periods(responses))
     moved = F.expr("abs(rate - usual_rate)") > F.col("usual_rate") * tolerance
     flagged = stage(compared.where(moved)).rows
     orders = booked.selectExpr("original_currency AS currency", "rate_date", "amount_eur")
@@ -167,10 +166,20 @@ def jumps(responses: DataFrame, booked: DataFrame, tolerance: float = 0.2) -> Da
     )
 
 
-def _quote_order() -> WindowSpec:
-    return Window.partitionBy("currency").orderBy("fetched_at", "response_id")
-
-
 def _quote_periods(responses: DataFrame) -> DataFrame:
-    """Every quote with ``replaced_at``, the time of its currency's next one."""
-    return quotes(responses).withColumn("replaced_at", F.lead("fetched_at").over(_quote_order()))
+    """Every quote with its ``position`` in its currency, and when it was ``replaced_at``."""
+    # A currency has at most one quote per response, and counting those needs no parsing.
+    hot = NO_HOT_KEYS if responses.count() < hot_key_rows(responses.sparkSession) else None
+    order, after = ["fetched_at", "response_id"], {"replaced_at": "fetched_at"}
+    return in_sequence(quotes(responses), ["currency"], order, after=after, hot=hot)
+
+
+def _with_usual_rate(periods: DataFrame) -> DataFrame:
+    """Add the median of the quotes just before, from windows over overlapping blocks of quotes."""
+    count, size = _QUOTES_BEHIND_USUAL_RATE, _QUOTES_PER_BLOCK
+    blocks = F.expr(f"explode(sequence(position div {size}, (position + {count}) div {size}))")
+    window = Window.partitionBy("currency", "block").orderBy("position")
+    earlier = [F.lag("rate", back).over(window) for back in range(1, count + 1)]
+    usual = F.when(earlier[-1].isNotNull(), F.sort_array(F.array(*earlier))[count // 2])
+    compared = periods.withColumn("block", blocks).withColumn("usual_rate", usual)
+    return compared.where(f"block = position div {size}").drop("block")

@@ -27,7 +27,7 @@ from centflow.sources.files import Written
 from centflow.sources.scratch import stage
 from centflow.sources.store import OrderStore
 from centflow.sources.table import Step, Table
-from centflow.streaming.schedule import Schedule
+from centflow.streaming.schedule import Schedule, ticks
 
 logger = logging.getLogger(__name__)
 
@@ -75,14 +75,12 @@ class RecurringTransfer:
 
     def sweep(self, schedule: Schedule) -> StreamingQuery:
         """Transfer everything that is pending in the stored source at each tick of the schedule."""
-        reader = self.store.spark.readStream.format("rate-micro-batch")
-        ticks = reader.options(rowsPerBatch=1, numPartitions=1).load()
 
         def transfer_pending(_tick: DataFrame, step: Step) -> None:
             report = transfer(self.store, self.read_feed(), self.clock(), self.on_error)
             self.on_report(step, report)
 
-        return schedule.start("sweep", ticks, transfer_pending)
+        return schedule.start("sweep", ticks(self.store.spark), transfer_pending)
 
 
 def generate_per_poll(

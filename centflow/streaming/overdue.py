@@ -2,7 +2,8 @@
 
 A ledger row may come before its order or any time after, so no watermark can say when to forget
 either. Instead an order is forgotten when it is settled: once both it and its mark as transferred
-have been seen. The watch list therefore grows with the backlog, not with the history.
+have been seen. The watch list therefore grows with the backlog, not with the history. This
+relies on each order arriving once, as it does from the source table.
 """
 
 from datetime import datetime, timedelta
@@ -16,7 +17,7 @@ from centflow.operators.joins import stack
 from centflow.schemas import ORDER_ID, TIME, TableSpec, plain_fields
 from centflow.sources.scratch import stage
 from centflow.sources.table import Step, Table
-from centflow.streaming.schedule import Schedule
+from centflow.streaming.schedule import Schedule, ticks
 
 OVERDUE_ORDERS = TableSpec(
     "overdue_orders",
@@ -45,7 +46,7 @@ def watch_overdue(
     """Keep a table of the orders that were not transferred within ``allowance`` of their arrival.
 
     An overdue order is ``waiting`` until its transfer is seen, and then ``late``, or withdrawn if
-    the transfer turns out to have been in time. Deadlines are checked at every increment.
+    the transfer turns out to have been in time. Deadlines are checked even when nothing arrives.
     """
     spark = orders.sparkSession
     deadline = (F.col("created_at") + F.lit(allowance)).alias("deadline")
@@ -58,14 +59,15 @@ def watch_overdue(
         watched = Table(spark, location, WATCH_LIST)
         if watched.has_applied(step):
             return
-        judged = stage(_judge(stack([watched.read(), events]), clock())).rows
+        known = stack([watched.read(), events.where("tick IS NULL")])
+        judged = stage(_judge(known, clock())).rows
         changed = judged.where("state IS DISTINCT FROM reported")
         Table(spark, location, OVERDUE_ORDERS).merge(
             upsert=changed.where("state IS NOT NULL"), delete=changed.where("state IS NULL")
         )
         watched.replace(judged.where("NOT (placed AND done)"), step)
 
-    return schedule.start("overdue", stack([placed, marks]), check_increment)
+    return schedule.start("overdue", stack([placed, marks, ticks(spark)]), check_increment)
 
 
 def _judge(known: DataFrame, now: datetime) -> DataFrame:

@@ -22,6 +22,12 @@ def landed(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(folder)
 
 
+def ticks(spark: SparkSession) -> DataFrame:
+    """A stream with one row for every trigger, for jobs that must run even when nothing lands."""
+    reader = spark.readStream.format("rate-micro-batch")
+    return reader.options(rowsPerBatch=1, numPartitions=1).load().selectExpr("value AS tick")
+
+
 @dataclass(frozen=True)
 class Schedule:
     """When a streaming job runs, and where it notes how far it has come.

@@ -6,7 +6,7 @@ import pytest
 
 from centflow.cli import main
 from centflow.sources.table import Table
-from tests.building import by_order, catalog, land, message, order, rates, record
+from tests.building import MAY, by_order, catalog, land, message, order, rates, record
 
 SHORTHANDS = {
     "STORE": "--source OUT/source --target OUT/target",
@@ -56,14 +56,17 @@ def test_generation_needs_the_tables_and_reports_its_count(run, capsys):
     assert capsys.readouterr().out == "7\n"
 
 
-def test_the_mart_is_built_and_then_current(run, capsys):
-    assert [run("mart-rebuild MART"), run("mart-refresh MART")] == [0, 0]
-    assert "orders_refreshed=0" in capsys.readouterr().out
+def test_a_mart_built_before_a_change_is_refreshed(spark, run, tmp_path, capsys):
+    lines = ["mart-rebuild MART --now 2025-01-01", "mart-delta MART --output OUT/delta"]
+    assert [run(line) for line in (*lines, "mart-refresh MART")] == [0, 0, 0]
+    assert spark.read.parquet(f"{tmp_path}/delta").count() == 1
+    assert "orders_refreshed=1" in capsys.readouterr().out
 
 
-def test_a_plan_writes_its_result(spark, run, tmp_path):
-    assert run("plan pending_orders --tables IN --output OUT/pending") == 0
-    assert by_order(spark.read.parquet(f"{tmp_path}/pending"), "ledger_state") == {9: "absent"}
+def test_a_plan_writes_its_result_and_never_overwrites_one(spark, run, tmp_path):
+    line = "plan convert_orders --tables IN --as-of 2025-05-01 --output OUT/priced"
+    assert [run(line), run(line)] == [0, 1]
+    assert by_order(spark.read.parquet(f"{tmp_path}/priced"), "rate_date") == {9: MAY}
 
 
 def test_a_missing_setting_is_refused_before_anything_is_written(run, tmp_path):

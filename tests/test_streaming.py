@@ -140,7 +140,10 @@ def test_overdue_orders_are_revised_and_settled_ones_forgotten(site):
     streams = site.stream(SOURCE.name), site.stream(LEDGER.name)
     start = partial(overdue.watch_overdue, *streams, site.location, clock=lambda: NOW)
     placed = [order(number) for number in (1, 2, 3, 4)]
-    site.run(start, source_orders=placed, orders_processed=[mark(5, True, NOW), mark(1, False)])
+    early = partial(start, clock=lambda: MAY + HOUR)
+    site.run(early, source_orders=placed, orders_processed=[mark(5, True, NOW), mark(1, False)])
+    assert site.read(overdue.OVERDUE_ORDERS).isEmpty()
+    site.run(start)
     waiting = by_order(site.read(overdue.OVERDUE_ORDERS), "state")
     assert waiting == dict.fromkeys([1, 2, 3, 4], "waiting")
 

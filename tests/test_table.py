@@ -3,6 +3,7 @@
 from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -145,3 +146,12 @@ def test_a_scope_removes_only_what_was_staged_inside(spark):
         assert inside.count == inside.rows.count() == 3
     assert inside.folder.path.startswith(scratch.shared_folder(spark))
     assert outside.folder.names() and not inside.folder.names()
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    cluster = SimpleNamespace(sparkContext=context, conf={})
+    with pytest.raises(SettingsError, match=scratch.CHECKPOINT_DIR):
+        scratch.shared_folder(cluster)
+    cluster.conf[scratch.CHECKPOINT_DIR] = "hdfs:///shared/"
+    assert scratch.shared_folder(cluster) == "hdfs:///shared"

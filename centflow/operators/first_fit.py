@@ -24,6 +24,7 @@ def first_fit(items: DataFrame, slots: DataFrame, key: str) -> DataFrame:
             _offers("slot"), F.max("capacity").alias("capacity")
         )
     )
+    slot_count = blocks.count * _SLOTS_PER_BLOCK
     in_block = blocks.rows.drop("capacity")
     peaks = blocks.rows.groupBy(key).agg(_offers("_block"))
 
@@ -31,7 +32,7 @@ def first_fit(items: DataFrame, slots: DataFrame, key: str) -> DataFrame:
         """Give items without a slot the least number from ``start`` on that is offered and fits."""
         fitting = f"offer -> if(offer.no >= {start} AND offer.capacity >= size, offer.no, NULL)"
         first = F.expr(f"if(slot IS NULL, array_min(transform(_offers, {fitting})), NULL)")
-        joined = lookup_join(rows, offers, blocks.count, offers.drop("_offers").columns, "left")
+        joined = lookup_join(rows, offers, slot_count, offers.drop("_offers").columns, "left")
         return joined.withColumn(result, first).drop("_offers")
 
     rows = items.withColumns({"_block": _block_of("earliest"), "slot": F.lit(None).cast("bigint")})

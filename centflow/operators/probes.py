@@ -14,14 +14,18 @@ from centflow.operators.joins import HotKeys, is_small, salted_join
 
 
 def narrowed(stored: DataFrame, batch: DataFrame, at_most: int, on: Sequence[str]) -> DataFrame:
-    """Drop stored rows that no row of a batch of ``at_most`` matches, without shuffling any.
+    """The stored rows that a batch of ``at_most`` rows may match, found without a shuffle.
 
-    A small batch broadcasts its keys, and just the matches remain. One that is up to fifty times
-    larger broadcasts a Bloom filter, and a few other rows remain too. Beyond that all rows do.
+    A small batch broadcasts eight bytes of hash per key, however long the key, and hardly any row
+    but the matches remains. One that is up to fifty times larger broadcasts a Bloom filter, which
+    lets one other row in 200 through. Beyond that all rows remain.
     """
-    keys = batch.select(*on)
+    # Equal numbers of different types have different hashes.
+    types = dict(stored.dtypes)
+    keys = batch.selectExpr(*(f"try_cast({name} AS {types[name]}) AS {name}" for name in on))
     if is_small(batch, at_most):
-        return stored.join(F.broadcast(keys), list(on), "left_semi")
+        wanted = F.broadcast(keys.select(F.xxhash64(*on).alias("_wanted")))
+        return stored.join(wanted, F.xxhash64(*on) == F.col("_wanted"), "left_semi")
     shards = bloom.shards_for(at_most)
     if not is_small(batch, shards * bloom.ROWS_PER_SHARD):
         return stored
@@ -43,6 +47,6 @@ def probe_join(
     """
     matches = narrowed(stored, batch, at_most, on)
     if is_small(batch, at_most):
-        # Keys are unique in the table, so there are no more matches than rows in the batch.
+        # Keys are unique in the table, so each row of the batch brings back one match at most.
         return batch.join(F.broadcast(matches), list(on), how)
     return salted_join(batch, matches, on, how, hot)

@@ -10,7 +10,7 @@ from centflow.operators.intervals import interval_join
 from centflow.operators.joins import lookup_join
 from centflow.operators.sequences import in_sequence
 from centflow.orders.ledger import IS_PENDING, mark_processed, with_ledger_state
-from centflow.orders.transfer import as_target_rows
+from centflow.orders.transfer import QUARANTINE, as_target_rows
 from centflow.rates.pricing import RateFeed, apply_rate, with_rate_forms
 from centflow.rates.responses import rebased_rates, usable_responses
 from centflow.schemas import ORDER_COLUMNS, amount_column
@@ -35,6 +35,9 @@ def replay_schedule(store: OrderStore, feed: RateFeed) -> DataFrame:
     loaded = replayed.where("converted IS NOT NULL")
     stamped = loaded.withColumn("created_at", F.col("transferred_at"))
     target.append(as_target_rows(stamped, store.base))
+    quarantine = store.beside_source(QUARANTINE)
+    if quarantine.version:
+        quarantine.merge(delete=quarantine.read().join(loaded, "order_id", "left_semi"))
     mark_processed(ledger, loaded, "transferred_at")
     return replayed.selectExpr(
         "order_id",

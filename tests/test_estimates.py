@@ -11,15 +11,25 @@ from centflow.models import segments, verification, volume
 from centflow.plans import estimates, reports
 from centflow.plans.snapshot import Snapshot
 from centflow.reports import revenue, summaries
-from tests.building import NOW, booked, rows_of
+from tests.building import NOW, booked, rows_of, write_snapshot
+from tests.colliding import colliding_tables
 from tests.comparing import run_sql
 
 
 @pytest.fixture(scope="module")
-def tables(data_dir) -> str:
+def sample(data_dir) -> str:
+    """Tables with enough history to learn from."""
     return str(data_dir / "sf0.01")
 
 
+@pytest.fixture(scope="module", params=["sample", "odd"])
+def tables(request, spark, sample, tmp_path_factory) -> str:
+    """The sample tables, and small random ones with nulls, ties and copies."""
+    if request.param == "sample":
+        return sample
+    return write_snapshot(tmp_path_factory.mktemp("tables"), colliding_tables(seed=2))
+
+
 def test_customer_estimates_are_within_five_percent(spark, tables):
     exact = run_sql(
         """
@@ -69,7 +79,8 @@ def test_the_key_summary_is_small_and_misses_no_loaded_order(spark, tables):
     source, _, target = snapshot.order_tables()
     summary = snapshot.new_table(summaries.LOADED_KEYS)
     report = summaries.summarise_loaded_keys(summary, target)
-    assert 0 < report.size_in_bytes <= 4 * report.keys
+    one_shard_file = 5000
+    assert 0 < report.size_in_bytes <= max(4 * report.keys, one_shard_file)
     loaded = {key for (key,) in rows_of(target, "order_id")}
     answers = summaries.maybe_loaded(source, summary).collect()
     counts = Counter((key in loaded, maybe) for key, maybe in answers)
@@ -95,8 +106,8 @@ def test_a_revenue_increment_rewrites_only_its_days_and_counts_once(snapshot_of)
     assert rows_of(rewritten, "order_day", "order_count", "revenue_eur") == [(NOW.date(), 2, 10)]
 
 
-def test_the_forecast_beats_each_currencys_mean(spark, tables):
-    forecast = estimates.forecast_order_volume(spark, tables).toArrow()
+def test_the_forecast_beats_each_currencys_mean(spark, sample):
+    forecast = estimates.forecast_order_volume(spark, sample).toArrow()
     [errors] = run_sql(
         """
         WITH training AS (SELECT * FROM source_orders WHERE created_at < TIMESTAMP '2025-05-18'),
@@ -111,7 +122,7 @@ def test_the_forecast_beats_each_currencys_mean(spark, tables):
                )) AS true_counts
         FROM forecast JOIN means USING (currency)
         """,
-        tables,
+        sample,
         forecast=forecast,
     ).to_pylist()
     assert errors["complete"] and errors["true_counts"]
@@ -132,9 +143,9 @@ def test_the_forecast_recovers_rhythm_and_growth_without_seeing_later_days(frame
 
 
 @pytest.mark.parametrize("separate_points", [10**6, 0], ids=["points", "grid"])
-def test_segments_are_compact_and_settled(spark, tables, monkeypatch, separate_points):
+def test_segments_are_compact_and_settled(spark, sample, monkeypatch, separate_points):
     monkeypatch.setattr(segments, "_SEPARATE_POINTS", separate_points)
-    customers = estimates.customer_segments(spark, tables).collect()
+    customers = estimates.customer_segments(spark, sample).collect()
     features = [(c.recency_days, math.log(c.order_count), math.log(c.spend_eur)) for c in customers]
     points = (features - np.mean(features, axis=0)) / np.std(features, axis=0)
     assigned = np.array([customer.segment for customer in customers])
@@ -155,8 +166,8 @@ def area_under_roc(scores: list[float], failed: list[bool]) -> float:
     return (np.sign(scores[failed][:, None] - scores[~failed]).mean() + 1) / 2
 
 
-def test_the_failure_model_ranks_better_than_past_rates_by_kind_and_channel(spark, tables):
-    scores = estimates.verification_failure_model(spark, tables).toArrow()
+def test_the_failure_model_ranks_better_than_past_rates_by_kind_and_channel(spark, sample):
+    scores = estimates.verification_failure_model(spark, sample).toArrow()
     compared = run_sql(
         """
         WITH decided AS (
@@ -175,7 +186,7 @@ def test_the_failure_model_ranks_better_than_past_rates_by_kind_and_channel(spar
         )
         SELECT * FROM later FULL JOIN scores ON id = verification_id
         """,
-        tables,
+        sample,
         scores=scores,
     ).to_pydict()
     failed, probabilities = compared["failed"], compared["failure_probability"]
@@ -194,3 +205,20 @@ def test_the_failure_model_scores_null_and_unseen_inputs(frame, tmp_path):
     verification.fit(frame(schema, history), str(tmp_path))
     scored = verification.score(frame(schema, unusual), str(tmp_path))
     assert [0 < value < 1 for (value,) in rows_of(scored, "failure_probability")] == [True, True]
+
+
+def test_outcomes_of_the_scored_verifications_never_affect_a_score(spark, snapshot_of):
+    rows = colliding_tables(seed=2)
+    opposite = {"passed": "failed", "failed": "passed"}
+    flipped = [
+        check | {"outcome": opposite.get(check["outcome"])}
+        if (check["created_at"] or NOW) >= datetime(2025, 5, 10)
+        else check
+        for check in rows["mart_verifications"]
+    ]
+    snapshots = snapshot_of(**rows), snapshot_of(**rows | {"mart_verifications": flipped})
+    scores, flipped_scores = (
+        rows_of(estimates.verification_failure_model(spark, snapshot.folder).drop("failed"))
+        for snapshot in snapshots
+    )
+    assert scores and scores == flipped_scores

@@ -15,6 +15,8 @@ from centflow.functions.times import instant
 from centflow.orders import intake
 from centflow.orders.end_to_end import load_and_transfer
 from centflow.orders.generation import Generator, generate_batch
+from centflow.plans.loading import generate_orders
+from centflow.plans.streams import stream_generate_orders
 from centflow.schemas import SOURCE
 from tests.building import HOUR, MAY, NOW, by_order, catalog, message, order, order_id, rows_of
 
@@ -113,6 +115,18 @@ def test_generation_depends_on_the_seed_and_not_on_the_split(spark):
     assert NOW - generated(1, tasks=1)[0][0] < timedelta(days=1)
 
 
+def test_the_generating_plans_size_their_batches_by_the_source(spark, snapshot_of):
+    failed = catalog(2, "error") | {"http_status": 500}
+    snapshot = snapshot_of(
+        source_orders=[order(number) for number in range(401)],
+        currency_responses=[catalog(1, "AAA"), failed, catalog(3, "", at=MAY + HOUR), catalog(4)],
+    )
+    batch = generate_orders(spark, snapshot.folder)
+    assert rows_of(batch, "currency", "created_at") == [("", NOW)] * 401
+    streamed = stream_generate_orders(spark, snapshot.folder)
+    assert rows_of(streamed, "response_id", "currency") == [(1, "AAA")] * 2 + [(3, "")] * 2
+
+
 def test_a_batch_is_generated_once_and_whole(snapshot):
     source, responses = snapshot.store_copy().source(), snapshot.read("currency_responses")
     times = (NOW, NOW, NOW + HOUR)

@@ -65,7 +65,7 @@ def test_a_lookup_is_broadcast_only_up_to_the_bound(spark, huge, configure):
 )
 def test_each_way_to_probe_equals_a_plain_join(spark, huge, configure, bound, filtered, shuffled):
     configure({BROADCAST_ROWS: str(bound)})
-    batch = spark.range(300).selectExpr("nullif(id div 2 * 50, 100) AS key", "id")
+    batch = spark.range(300).selectExpr("int(nullif(id div 2 * 50, 100)) AS key", "id")
     stored = spark.range(5000).selectExpr("id AS key", "-id AS value")
     probed = probe_join(batch, 300, stored, ["key"], "left", NO_HOT_KEYS)
     plan = physical_plan(probed)

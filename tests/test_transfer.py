@@ -217,3 +217,9 @@ def test_without_a_usable_response_a_replayed_schedule_loads_nothing(store, feed
     replayed = catch_up.replay_schedule(store, feed.only(99))
     assert by_order(replayed, "amount_eur") == dict.fromkeys([UNSEEN, QUEUED, MISSPELT, UNKNOWN])
     assert marked(store) == {LOST: MAY}
+
+
+def test_a_replayed_schedule_releases_quarantined_orders_that_it_can_price(store, feed):
+    transfer(store, feed, NOW, OnError.QUARANTINE)
+    catch_up.replay_schedule(store, feed)
+    assert (amounts(store)[UNKNOWN], quarantined(store)) == (1, {MISSPELT: "no_rate"})

@@ -90,6 +90,16 @@ def test_sequences_equal_a_sort_in_python(frame, draw, any_size, key):
     assert rows_of(found, "n", "position", "a", "z") == [(n, *expected[n]) for n in range(300)]
 
 
+def test_split_joins_and_windows_give_the_same_rows_after_losing_their_shuffles(spark, huge):
+    many = spark.range(500).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
+    joined = salted_join(many, spark.range(500).toDF("key"), ["key"])
+    numbered = in_sequence(joined, ["key"], ["id"], before={"previous": "id"})
+    first = sorted(numbered.collect())
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert len(first) == 500 and sorted(numbered.collect()) == first
+
+
 def test_interval_join_equals_testing_every_pair(frame, draw, any_size):
     spans = [(skewed(draw, 3), n, draw.randint(-50, 500)) for n in range(60)]
     spans = [(key, n, start, start + draw.choice([0, 1, 5, 90])) for key, n, start in spans]

@@ -101,7 +101,9 @@ class SortedRuns:
                 f"CREATE TABLE {name} ({self._schema}) USING parquet CLUSTERED BY ({self._key})"
                 f" SORTED BY ({self._key}) INTO {self._buckets} BUCKETS LOCATION '{location}'"
             )
-            return self._spark.table(name)
+            # Spark 4.1 plans a union of runs bucket by bucket, but runs it that way only on rows,
+            # not on the column batches of bare scans. The filter makes the scans give rows.
+            return self._spark.table(name).where(f"{self._key} IS NOT NULL")
 
     @contextmanager
     def _passing_table(self) -> Iterator[str]:

@@ -33,7 +33,7 @@ def keyed(docs: DataFrame, **derived: Column) -> DataFrame:
     return docs.select(
         doc_id.alias("doc_id"),
         text.alias("text"),
-        F.struct(doc_id.alias("id"), content.alias("content")).alias("doc_key"),
+        F.struct(doc_id, content).cast(DOC_KEY_TYPE).alias("doc_key"),
         F.struct("*").alias("document"),
         *(column.alias(name) for name, column in derived.items()),
     )

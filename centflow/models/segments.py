@@ -1,6 +1,7 @@
 """Customer segments by recency, frequency and spend, found with k-means."""
 
 from datetime import date
+from math import ceil, sqrt
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -24,10 +25,8 @@ SEGMENT_MODEL = TableSpec(
 
 _FEATURES = ("double(recency_days)", "ln(order_count)", "ln(spend_eur)")
 _STARTS = 3
-# Beyond this many customers, those in one cell of a grid are fitted as one weighted point.
-_SEPARATE_POINTS = 50_000
-_CELLS_PER_DEVIATION = 16
-_FIT_PARTITIONS = 4
+# The number of tasks is the root of the customers over this: 32 for a million, 1,000 for a billion.
+_CUSTOMERS_OF_ONE_TASK = 1000
 # Sums of doubles differ in their last digits from run to run. Fewer digits are repeatable.
 _DIGITS = 9
 
@@ -80,17 +79,14 @@ def _scaled(means: list[float], scales: list[float]) -> list[Column]:
 
 
 def _weighted_points(profiles: DataFrame, features: list[Column], customers: int) -> DataFrame:
-    """Sum all customers up into weighted points, so that no iteration has to read them again.
+    """Every distinct feature point, weighted by its number of customers.
 
-    Features of variance 1 occupy a limited part of the grid however many customers there are. The
-    points are laid out in a fixed way, because k-means draws its start by position.
+    k-means draws its start by position, so the layout depends on the table and on no setting.
     """
-    many = customers > _SEPARATE_POINTS
-    cell = [F.floor(feature * _CELLS_PER_DEVIATION) if many else feature for feature in features]
-    mean = F.array([F.round(F.avg(feature), _DIGITS) for feature in features])
-    cells = profiles.groupBy(F.array(cell)).agg(mean.alias("mean"), F.count("*").alias("weight"))
-    ordered = cells.repartition(_FIT_PARTITIONS, "mean").sortWithinPartitions("mean")
-    return ordered.select(array_to_vector("mean").alias("features"), "weight")
+    tasks = ceil(sqrt(customers / _CUSTOMERS_OF_ONE_TASK))
+    points = profiles.groupBy(F.array(features).alias("point")).agg(F.count("*").alias("weight"))
+    ordered = points.repartition(tasks, "point").sortWithinPartitions("point")
+    return ordered.select(array_to_vector("point").alias("features"), "weight")
 
 
 def _best_centres(points: DataFrame, segments: int, seed: int) -> list[list[float]]:

@@ -30,8 +30,6 @@ VOLUME_MODEL = TableSpec(
 
 # At this many training orders, a currency's own pattern and the common one weigh the same.
 _PRIOR_ORDERS = 20_000
-# With less history than this, a change in volume is more likely noise than growth.
-_DAYS_TO_LEARN_GROWTH = 21
 
 
 @dataclass(frozen=True)
@@ -112,6 +110,7 @@ def _patterns(series: DataFrame) -> DataFrame:
     """Per currency and weekday: the level relative to the daily mean, and the relative growth.
 
     Growth is the least-squares slope within weekdays, so a week's shape is not taken for a trend.
+    It is damped by F / (F + 1) for its F statistic, so a short or noisy history is trusted less.
     Sums over days are of whole numbers, which keeps the result independent of the row order.
     """
     numbered = series.selectExpr("*", "weekday(day) AS weekday", "bigint(unix_date(day)) AS t")
@@ -121,15 +120,21 @@ def _patterns(series: DataFrame) -> DataFrame:
         F.expr("sum(t) / count(*) AS centre_day"),
         F.expr("sum(orders * t) - sum(orders) * (sum(t) / count(*)) AS rise"),
         F.expr("sum(orders) * (sum(t * t) / count(*) - pow(sum(t) / count(*), 2)) AS run"),
+        F.expr("sum(pow(orders, 2)) - pow(sum(orders), 2) / count(*) AS scatter"),
     )
     week = Window.partitionBy("currency").orderBy("weekday")
     week = week.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     total, days, rise, run = (F.sum(name).over(week) for name in ("orders", "days", "rise", "run"))
+    slope = F.try_divide(rise, run)
+    along, across = (F.expr(f"sum(orders / days * {name})").over(week) for name in ("rise", "run"))
+    explained = F.greatest(slope * (2 * along - slope * across), F.lit(0.0))
+    noise = F.greatest(F.sum("scatter").over(week) - explained, F.lit(0.0))
+    signal = explained * (days - F.count("*").over(week) - 1)
     return weekdays.withColumns(
         {
             "total": total,
             "daily_mean": total / days,
             "rhythm": F.expr("orders / days") / (total / days),
-            "growth": F.when(days >= _DAYS_TO_LEARN_GROWTH, rise / run).otherwise(0.0),
+            "growth": F.coalesce(slope * F.try_divide(signal, signal + noise), F.lit(0.0)),
         }
     )

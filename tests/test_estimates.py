@@ -7,7 +7,7 @@ from datetime import date, datetime
 import numpy as np
 import pytest
 
-from centflow.models import segments, verification, volume
+from centflow.models import verification, volume
 from centflow.plans import estimates, reports
 from centflow.plans.snapshot import Snapshot
 from centflow.reports import revenue, summaries
@@ -142,10 +142,10 @@ def test_the_forecast_recovers_rhythm_and_growth_without_seeing_later_days(frame
     assert predicted == pytest.approx([orders_on(day) for day in range(25, 32)], rel=0.01)
 
 
-@pytest.mark.parametrize("separate_points", [10**6, 0], ids=["points", "grid"])
-def test_segments_are_compact_and_settled(spark, sample, monkeypatch, separate_points):
-    monkeypatch.setattr(segments, "_SEPARATE_POINTS", separate_points)
+def test_segments_are_compact_settled_and_repeatable(spark, sample, configure):
     customers = estimates.customer_segments(spark, sample).collect()
+    configure({"spark.sql.shuffle.partitions": "7"})
+    assert sorted(estimates.customer_segments(spark, sample).collect()) == sorted(customers)
     features = [(c.recency_days, math.log(c.order_count), math.log(c.spend_eur)) for c in customers]
     points = (features - np.mean(features, axis=0)) / np.std(features, axis=0)
     assigned = np.array([customer.segment for customer in customers])

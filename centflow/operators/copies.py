@@ -3,14 +3,22 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from centflow.operators.joins import hashable_columns
 from centflow.session import shuffle_partitions
 
 _COPIES_PER_CHUNK = 10_000
+_MICROSECONDS = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+_EXACT_TIMES = {"timestampFormat": f"{_MICROSECONDS}XXX", "timestampNTZFormat": _MICROSECONDS}
 
 
 def count_copies(rows: DataFrame, name: str) -> DataFrame:
     """Each distinct row once, with the number of its copies in column ``name``."""
-    return rows.groupBy(*rows.columns).agg(F.count("*").alias(name))
+    plain = hashable_columns(rows)
+    others = [column for column in rows.columns if column not in plain]
+    as_text = [F.to_json(F.struct(column), _EXACT_TIMES) for column in others]
+    values = [F.first(column).alias(column) for column in others]
+    counted = rows.groupBy(*plain, *as_text).agg(F.count("*").alias(name), *values)
+    return counted.select(*rows.columns, name)
 
 
 def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:

@@ -1,8 +1,10 @@
 """Joins that stay balanced when one key holds much of a table, and broadcasts of checked size."""
 
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from math import log2
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,39 +12,61 @@ from pyspark.sql import functions as F
 from centflow.session import broadcast_rows, hot_key_rows, shuffle_partitions
 
 _SIGHTINGS_OF_A_HOT_KEY = 100
-_MOST_HOT_KEYS = 1000
-_SALTS_PER_PARTITION = 4
+_FEWEST_LISTED_KEYS, _MOST_LISTED_KEYS = 1000, 50_000
+_SALTS_AT_THE_THRESHOLD = 8
+_MOST_SALTS_PER_PARTITION = 4
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Hashes of the keys that have too many rows for one task."""
+    """Hashes of the keys that have too many rows for one task, and the salts that each needs."""
 
-    hashes: tuple[int, ...]
+    hashes: tuple[int, ...] = ()
+    salts: tuple[int, ...] = ()
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
 
     def include(self, key: Sequence[str]) -> Column:
         """Whether a row's key is hot. A null key can be hot like any other."""
-        listed = ", ".join(f"{value}L" for value in self.hashes)
-        return F.expr(f"xxhash64({', '.join(key)}) IN ({listed})")
+        return _hashes_to(key, self.hashes)
 
+    def salts_of(self, key: Sequence[str]) -> Column:
+        """Over how many places the rows of a key are spread: 1 unless it is hot."""
+        alike = defaultdict(list)
+        for hashed, salts in zip(self.hashes, self.salts):
+            alike[salts].append(hashed)
+        cases = (F.when(_hashes_to(key, hashes), salts) for salts, hashes in alike.items())
+        return F.coalesce(*cases, F.lit(1))
 
-NO_HOT_KEYS = HotKeys(())
+
+NO_HOT_KEYS = HotKeys()
 
 
 def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys:
-    """Estimate which keys are hot, reading only the key columns.
+    """Estimate which keys are hot, and how hot, reading only the key columns.
 
     The estimate decides which task a row goes to and nothing else: results are the same whatever it
-    says. A key beyond the heaviest thousand holds less than a thousandth of the rows.
+    says. As many keys are listed as there are partitions, up to a bound for the plan's size, so a
+    key that is left out has fewer rows than an average partition. Salts follow a key's weight, in
+    powers of two.
     """
-    threshold = hot_key_rows(rows.sparkSession)
+    threshold, partitions = hot_key_rows(rows.sparkSession), shuffle_partitions(rows.sparkSession)
     share = min(1.0, _SIGHTINGS_OF_A_HOT_KEY / threshold)
+
+    def salts(sightings: int) -> int:
+        wanted = _SALTS_AT_THE_THRESHOLD * sightings / (threshold * share)
+        return min(2 ** round(log2(wanted)), _MOST_SALTS_PER_PARTITION * partitions)
+
     seen = rows.sample(fraction=share, seed=0).groupBy(F.xxhash64(*key).alias("hash")).count()
     heaviest = seen.where(F.col("count") >= threshold * share).orderBy(F.desc("count"))
-    return HotKeys(tuple(row["hash"] for row in heaviest.take(_MOST_HOT_KEYS)))
+    found = dict(heaviest.take(min(max(partitions, _FEWEST_LISTED_KEYS), _MOST_LISTED_KEYS)))
+    return HotKeys(tuple(found), tuple(map(salts, found.values())))
+
+
+def hashable_columns(rows: DataFrame) -> list[str]:
+    """The columns that Spark can hash and group by, which those with maps or variants are not."""
+    return [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
 
 
 def is_small(rows: DataFrame, at_most: int) -> bool:
@@ -65,19 +89,18 @@ def salted_join(
 ) -> DataFrame:
     """Join a table in which keys may be hot to one with few rows per key.
 
-    Rows of a hot key are scattered by a hash of their content, which a repeated task reproduces,
-    and their partners are sent to every place they can land. Exact copies land together, so count
-    or drop them first. ``how`` is inner, left, left_semi or left_anti. ``hot`` gives the hot keys,
+    Rows of a hot key are scattered by a hash of their content and their input partition, which
+    spreads even exact copies and which a repeated task reproduces. Their partners are sent to every
+    place they can land. ``how`` is inner, left, left_semi or left_anti. ``hot`` gives the hot keys,
     or an earlier form of ``many`` from which they are cheaper to estimate.
     """
     if not isinstance(hot, HotKeys):
         hot = find_hot_keys(many if hot is None else hot, on)
     if not hot:
         return _join(many, few, on, how, condition)
-    is_hot = hot.include(on)
-    salts = _SALTS_PER_PARTITION * shuffle_partitions(many.sparkSession)
-    own_salt = F.when(is_hot, F.pmod(F.hash(*many.columns), F.lit(salts))).otherwise(0)
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
+    salts = hot.salts_of(on)
+    own_salt = F.pmod(F.hash(F.spark_partition_id(), *hashable_columns(many)), salts)
+    every_salt = F.sequence(F.lit(0), salts - 1)
     many, few = many.withColumn("_salt", own_salt), few.withColumn("_salt", F.explode(every_salt))
     return _join(many, few, [*on, "_salt"], how, condition).drop("_salt")
 
@@ -102,6 +125,11 @@ def stack(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
 
 
+def _hashes_to(key: Sequence[str], hashes: Iterable[int]) -> Column:
+    listed = ", ".join(f"{value}L" for value in hashes)
+    return F.expr(f"xxhash64({', '.join(key)}) IN ({listed})")
+
+
 def _join(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str, condition: Column | None
 ) -> DataFrame:

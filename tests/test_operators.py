@@ -18,7 +18,7 @@ from centflow.operators.medians import weighted_median
 from centflow.operators.probes import probe_join
 from centflow.operators.sampling import stratified_sample
 from centflow.operators.sequences import in_sequence
-from centflow.session import BROADCAST_ROWS
+from centflow.session import BROADCAST_ROWS, HOT_KEY_ROWS
 from tests.building import physical_plan, rows_of
 
 
@@ -53,6 +53,18 @@ def test_a_hot_key_is_found_and_spread_over_the_tasks(spark, configure):
     assert largest_task_share(salted_join(many, few, ["key"])) < 0.45
 
 
+def test_salts_follow_the_weight_of_each_key(spark, configure):
+    configure({HOT_KEY_ROWS: "100", "spark.sql.shuffle.partitions": "500"})
+    rows = spark.range(3400).selectExpr("if(id < 3200, 0, if(id < 3300, 1, id)) AS key")
+    salts = rows.select("key", find_hot_keys(rows, ["key"]).salts_of(["key"])).where("key <= 3300")
+    assert sorted(set(salts.collect())) == [(0, 256), (1, 8), (3300, 1)]
+
+
+def test_exact_copies_of_one_row_are_spread_too(spark, huge):
+    copies = spark.range(0, 3200, numPartitions=32).selectExpr("id div 3200 AS key")
+    assert largest_task_share(salted_join(copies, spark.range(5).toDF("key"), ["key"])) < 0.6
+
+
 def test_a_lookup_is_broadcast_only_up_to_the_bound(spark, huge, configure):
     configure({BROADCAST_ROWS: "10"})
     rows, lookup = spark.range(5), spark.range(10)
@@ -153,7 +165,8 @@ def test_weighted_median_is_exact(frame, draw, width):
     assert rows_of(medians) == sorted((k, statistics.median(v), len(v)) for k, v in values.items())
 
 
-def test_claims_equal_serving_one_claimant_after_another(frame, draw, any_size):
+def test_claims_equal_serving_one_claimant_after_another(frame, draw, any_size, monkeypatch):
+    monkeypatch.setattr("centflow.operators.claims._CLAIMS_PER_RANGE", 10)
     wishes = {n: {f"k{draw.randint(0, 50)}" for _ in range(draw.randint(1, 3))} for n in range(40)}
     wishes[41] = {f"large{n}" for n in range(150)}
     wishes[42] = wishes[41] | {"after"}
@@ -168,7 +181,14 @@ def test_claims_equal_serving_one_claimant_after_another(frame, draw, any_size):
     assert rows_of(refused_claimants(frame("claimant bigint, key string", claims))) == refused
 
 
-def test_a_long_chain_of_overlaps_alternates(spark):
+def test_plain_resends_are_settled_without_the_sweep(spark, monkeypatch):
+    monkeypatch.delattr("centflow.operators.claims._swept_winners")
+    claims = spark.range(60).selectExpr("id div 2 AS claimant", "id % 20 AS key")
+    assert rows_of(refused_claimants(claims)) == [(n,) for n in range(10, 30)]
+
+
+def test_a_long_chain_of_overlaps_alternates_across_ranges(spark, monkeypatch):
+    monkeypatch.setattr("centflow.operators.claims._CLAIMS_PER_RANGE", 2000)
     claims = spark.range(3000).selectExpr("id AS claimant", "explode(array(id, id + 1)) AS key")
     assert rows_of(refused_claimants(claims)) == [(n,) for n in range(1, 3000, 2)]
 

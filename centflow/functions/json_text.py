@@ -13,12 +13,18 @@ _NUMBER_TYPES = ("BIGINT", "DOUBLE", "DECIMAL")
 def parse_document(text: Column, schema: str) -> Column:
     """Read one complete JSON document as ``schema``; null if it is cut or followed by anything.
 
-    The parser stops at the end of the first value and ignores the rest, so the text is wrapped in
-    an object whose last member can only be reached if the text was a single value.
+    The parser stops at the end of the first value and ignores the rest. So the text is put into an
+    array before its own digest, which comes second only if the text was a single value. A text
+    cannot forge that ending, since it cannot hold its own digest.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit('{"document":'), text, F.lit(',"whole":true}')))
-    parsed = F.try_variant_get(wrapped, "$", f"struct<document: {schema}, whole: boolean>")
-    return F.get(F.filter(F.array(parsed), lambda found: found["whole"]), 0)["document"]
+    seal = F.sha2(text, 256)
+
+    def unwrapped(pair: Column) -> Column:
+        is_sealed = F.try_variant_get(pair, "$[1]", "string") == seal
+        return F.when(is_sealed, F.try_variant_get(pair, "$[0]", schema))
+
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')))
+    return F.transform(F.array(wrapped), unwrapped)[0]
 
 
 def as_number(value: Column) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from centflow.errors import SettingsError
 from centflow.functions.money import divide_to_cents, rate_forms
-from centflow.functions.times import from_epoch_seconds, instant_sql
+from centflow.functions.times import from_epoch_seconds, instant, instant_sql
 from centflow.operators.joins import lookup_join
 from centflow.rates.responses import latest_responses
 from centflow.schemas import EUR
@@ -74,6 +74,10 @@ class RateFeed:
         zeros = tuple(currency for currency, rate in latest.rates.items() if rate == 0)
         return PriceList(live.union(unquoted), len(quoted) + self.fallback_count, zeros)
 
+    def known_at(self, moment: datetime) -> Self:
+        """The feed without the responses that were fetched after a moment."""
+        return replace(self, responses=self.responses.where(F.col("fetched_at") <= instant(moment)))
+
     def only(self, response_id: int) -> Self:
         """The feed with just one of its responses, for pricing as of that response."""
         return replace(self, responses=self.responses.where(F.col("response_id") == response_id))

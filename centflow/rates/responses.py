@@ -22,6 +22,8 @@ UNUSABLE_RESPONSES = TableSpec(
     ),
 )
 
+_PARSED_FIRST = 100
+
 _REASON = """
     CASE WHEN http_status IS NULL THEN 'no_answer'
          WHEN http_status <> 200 THEN 'error_status'
@@ -56,11 +58,18 @@ def latest_responses(responses: DataFrame, count: int, base: str = EUR) -> list[
     """The ``count`` latest usable responses, latest first. Fails if there is none.
 
     Each has its ``response_id`` and its rebased ``rates`` by code, None for what is not a number.
+    Only the newest bodies are parsed, unless an outage has left too few of them usable.
     """
     newest_first = F.desc("fetched_at"), F.desc("response_id")
-    latest = usable_responses(responses, base).orderBy(*newest_first).limit(count)
     rebased = F.transform_values("rates", lambda _, value: as_number(value) / F.col("base_rate"))
-    found = latest.select("response_id", rebased.alias("rates")).collect()
+
+    def latest_of(some: DataFrame) -> list[Row]:
+        latest = usable_responses(some, base).orderBy(*newest_first).limit(count)
+        return latest.select("response_id", rebased.alias("rates")).collect()
+
+    found = latest_of(responses.orderBy(*newest_first).limit(_PARSED_FIRST))
+    if len(found) < count:
+        found = latest_of(responses)
     if not found:
         raise NoUsableResponseError(f"no rate response gives {base} a positive rate")
     return found

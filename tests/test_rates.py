@@ -7,7 +7,7 @@ import pytest
 from centflow.errors import NoUsableResponseError, SettingsError
 from centflow.rates.catalog import current_codes
 from centflow.rates.history import write_rate_history
-from centflow.rates.responses import UNUSABLE_RESPONSES
+from centflow.rates.responses import UNUSABLE_RESPONSES, latest_responses
 from centflow.sources.table import Table
 from tests.building import (
     FALLBACK_TIME,
@@ -41,6 +41,25 @@ def test_unusable_responses_are_set_aside_with_their_reason(spark, snapshot_of):
     assert rows_of(set_aside, "response_id", "reason") == list(enumerate(FAILED_RESPONSES, 11))
 
 
+@pytest.mark.parametrize("ending", [',"x":1', ',"whole":true}', ',"0"]', "]", ",", "{}"])
+def test_a_body_with_anything_after_its_object_is_never_used(snapshot_of, ending):
+    def spoilt(answer: dict) -> dict:
+        return answer | {"body": answer["body"] + ending}
+
+    snapshot = snapshot_of(
+        rate_responses=[rates(1), spoilt(rates(2, USD=100))],
+        currency_responses=[catalog(1, "USD"), spoilt(catalog(2, "BAD"))],
+    )
+    assert latest_responses(snapshot.read("rate_responses"), 2) == [(1, {"EUR": 1, "USD": 2})]
+    assert current_codes(snapshot.read("currency_responses")) == ["USD"]
+
+
+def test_the_latest_response_is_found_behind_a_long_outage(snapshot_of):
+    failed = [response(n, None, NOW, status=500) for n in range(10, 400)]
+    responses = snapshot_of(rate_responses=[rates(1), rates(2), *failed]).read("rate_responses")
+    assert [row.response_id for row in latest_responses(responses, 1)] == [2]
+
+
 def test_each_order_gets_its_own_rate_and_rate_date(snapshot_of):
     codes = ["OLD", "USD", "NIL", "ZER", "usd", "LOW"]
     snapshot = snapshot_of(

@@ -13,6 +13,10 @@ class MissingTableError(CentflowError):
     """A job was pointed at a location whose tables have not been created."""
 
 
+class MissingColumnError(CentflowError):
+    """A table lacks a column that the job depends on."""
+
+
 class ConcurrentWriteError(CentflowError):
     """Another run changed a table after this one opened it. The job can simply be run again."""
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from centflow.operators.copies import count_copies, repeat_rows
-from centflow.operators.joins import HotKeys, find_hot_keys, salted_join
+from centflow.operators.joins import HotKeys, find_hot_keys, hashable_columns, salted_join
 from centflow.operators.probes import narrowed
 
 # What the mart records of a chain, in the order in which ties between uploads are broken.
@@ -87,13 +87,14 @@ class MartSources:
         return repeat_rows(chains, F.expr(" * ".join(counts))).drop("copy_no", *counts)
 
     def _has_hot_copies(self) -> bool:
-        # Copies share their link, so a table without a hot link has no hot id either.
-        suspects = {"order_id": self.order_rows}
-        if self.hot_orders:
-            suspects["transaction_id"] = self.transaction_rows
-        if self.hot_transactions:
-            suspects["verification_id"] = self.verification_rows
-        return any(find_hot_keys(rows, [own_id]) for own_id, rows in suspects.items())
+        # Copies share their link, so a table without a hot link has no hot copies either.
+        linked = (
+            (self.transaction_rows, self.hot_orders),
+            (self.verification_rows, self.hot_transactions),
+        )
+        return bool(find_hot_keys(self.order_rows, ["order_id"])) or any(
+            find_hot_keys(rows, hashable_columns(rows)) for rows, hot_links in linked if hot_links
+        )
 
     def _link(
         self, orders: DataFrame, transactions: DataFrame, verifications: DataFrame
@@ -104,8 +105,8 @@ class MartSources:
 
 def prefixed(rows: DataFrame, prefix: str) -> DataFrame:
     """Rename all columns but the link to the parent record, so that names are unique in a chain."""
-    links = ("order_id", "transaction_id")
-    return rows.toDF(*(name if name in links else f"{prefix}_{name}" for name in rows.columns))
+    link = {"transaction": "order_id", "verification": "transaction_id"}.get(prefix)
+    return rows.toDF(*(name if name == link else f"{prefix}_{name}" for name in rows.columns))
 
 
 def _once(rows: DataFrame, own_id: str, parent_id: str, hot_parents: HotKeys) -> DataFrame:

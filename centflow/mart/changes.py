@@ -9,6 +9,7 @@ cannot multiply anything. A comparison with a null time is false.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from centflow.errors import MissingColumnError
 from centflow.functions.times import MICROS_PER_HOUR, day_of, epoch_micros
 from centflow.mart.chains import CHAIN_VALUES, MartSources, OrderStep
 from centflow.operators.joins import NO_HOT_KEYS, HotKeys, find_hot_keys, salted_join, stack
@@ -21,6 +22,13 @@ IS_STALE = f"coalesce({CHANGED_AT} > first_upload, false)"
 IS_DUE = f"({IS_NEW} OR {IS_STALE})"
 CHANGE_KIND = f"if({IS_NEW}, 'new', 'stale')"
 
+_NEEDED_COLUMNS = {
+    "order": {"id", "updated_at"},
+    "transaction": {"id", "order_id", "updated_at"},
+    "verification": {"transaction_id", "updated_at"},
+    "purchase": {"order_id", "uploaded_at"},
+}
+
 
 def first_uploads(purchases: DataFrame) -> DataFrame:
     """One row per order in the mart, with ``in_mart`` true and its ``first_upload``."""
@@ -50,6 +58,19 @@ def delta(sources: MartSources, purchases: DataFrame, keep: str = IS_DUE) -> Dat
     )
 
 
+def delta_of_tables(
+    orders: DataFrame, transactions: DataFrame, verifications: DataFrame, purchases: DataFrame
+) -> DataFrame:
+    """``delta`` for tables of any shape. Only the links and the times must be there.
+
+    Every source column comes through with its table's prefix, whatever its name or type.
+    """
+    tables = dict(zip(_NEEDED_COLUMNS, (orders, transactions, verifications, purchases)))
+    *sources, mart = (_with_plain_names(rows, kind) for kind, rows in tables.items())
+    names = [f"{kind}_{name}" for kind in list(tables)[:-1] for name in tables[kind].columns]
+    return delta(MartSources(*sources), mart).toDF(*names)
+
+
 def change_reasons(sources: MartSources, purchases: DataFrame) -> DataFrame:
     """For each order with a due chain: why it is due, and how many of its chains are."""
     order = ["order_id", "in_mart", "first_upload", "order_updated_at"]
@@ -169,3 +190,11 @@ def broken_links(sources: MartSources) -> DataFrame:
 
 def _joining_uploads(purchases: DataFrame) -> OrderStep:
     return lambda orders: orders.join(first_uploads(purchases), "order_id", "left")
+
+
+def _with_plain_names(rows: DataFrame, kind: str) -> DataFrame:
+    """Number the columns that only pass through, so that no name can be misread."""
+    needed, names = _NEEDED_COLUMNS[kind], [name.lower() for name in rows.columns]
+    if missing := needed - set(names):
+        raise MissingColumnError(f"the {kind}s have no {' and no '.join(sorted(missing))}")
+    return rows.toDF(*(name if name in needed else f"column_{n}" for n, name in enumerate(names)))

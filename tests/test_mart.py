@@ -2,7 +2,9 @@
 
 import pytest
 
+from centflow.errors import MissingColumnError
 from centflow.mart import changes, upkeep
+from centflow.plans.snapshot import MART_SOURCE_TABLES
 from centflow.schemas import PURCHASES
 from tests.building import HOUR, MAY, NOW, Stopped, physical_plan, record, rows_of, upload
 
@@ -88,3 +90,26 @@ def test_compacting_again_changes_nothing(snapshot):
     compacted = rows_of(mart.read())
     assert upkeep.keep_latest_uploads(mart) == upkeep.CompactionReport(5, 5)
     assert rows_of(mart.read()) == compacted
+
+
+def test_any_further_column_comes_through_and_links_nothing(snapshot, any_size):
+    extras = (
+        "map('k', array(1)) AS `odd. name`",
+        "TIMESTAMP_NTZ '2030-01-01' AS uploaded_at",
+        "false AS in_mart",
+    )
+    orders, transactions, verifications = map(snapshot.read, MART_SOURCE_TABLES)
+    own = (
+        orders.union(orders).selectExpr("*", "-1 AS transaction_id", *extras),
+        transactions.selectExpr("*", "-1 AS transaction_id", *extras),
+        verifications.selectExpr("transaction_id", "updated_at", "-1 AS order_id", *extras),
+    )
+    mart = snapshot.read("purchases").select("order_id", "uploaded_at")
+    result = changes.delta_of_tables(*own, mart)
+    usual = rows_of(changes.delta(snapshot.mart_sources(), mart), "order_id", "transaction_id")
+    assert rows_of(result, "order_id", "transaction_id") == sorted(usual * 2)
+    row = result.first()
+    assert len(row) == sum(len(rows.columns) for rows in own)
+    assert (row["order_odd. name"], row["verification_order_id"]) == ({"k": [1]}, -1)
+    with pytest.raises(MissingColumnError, match="purchases have no uploaded_at"):
+        changes.delta_of_tables(*own, mart.drop("uploaded_at"))

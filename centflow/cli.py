@@ -8,6 +8,7 @@ import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
+from functools import partial
 from pathlib import Path
 
 from pyspark.errors import AnalysisException
@@ -18,8 +19,12 @@ from centflow.errors import CentflowError
 from centflow.functions.times import utc_now
 from centflow.mart import changes, upkeep
 from centflow.mart.chains import MartSources
-from centflow.orders import backlog, intake, repairs
-from centflow.orders.database_transfer import OrderDatabases, transfer_between_databases
+from centflow.orders import backlog, housekeeping, intake, repairs
+from centflow.orders.database_transfer import (
+    OrderDatabases,
+    append_batches_to_database,
+    transfer_between_databases,
+)
 from centflow.orders.end_to_end import load_and_transfer
 from centflow.orders.generation import Generator, generate_batch
 from centflow.orders.transfer import OnError, transfer
@@ -28,7 +33,8 @@ from centflow.rates.pricing import RateFeed
 from centflow.session import build_session
 from centflow.sources.database import Database
 from centflow.sources.store import OrderStore
-from centflow.sources.table import Table
+from centflow.sources.table import Table, read_any
+from centflow.streaming.ledger_changes import LedgerFollower, track_reopenings
 from centflow.streaming.orders import RecurringTransfer, generate_and_transfer, ingest
 from centflow.streaming.schedule import Schedule, await_all, landed
 
@@ -56,7 +62,8 @@ _STORE = {
     "--target": _needed("location of the target"),
     **_BASE,
 }
-_NOW = {"--now": {"type": datetime.fromisoformat, "help": "run time in UTC (default: the clock)"}}
+_NOW_HELP = "run time in UTC; rates fetched later are left out (default: the clock)"
+_NOW = {"--now": {"type": datetime.fromisoformat, "help": _NOW_HELP}}
 _RATES = {
     "--rates": _needed("Parquet data with the landed rate responses"),
     "--fallback": _needed("Parquet data with the fallback rates"),
@@ -68,13 +75,18 @@ _GENERATOR = {
     "--max-age-days": {"type": int, "default": 7, "help": "most whole days an order is back-dated"},
     "--seed": {"type": int, "default": 1, "help": "seed of the random draws"},
 }
-_EVERY = {"--every": {"type": _minutes, "help": "minutes between runs (default: until used up)"}}
-_MART = {
-    "--mart": _needed("location of the mart"),
+_EVERY = {
+    "--every": {"type": _minutes, "help": "minutes between runs (default: until used up)"},
+    "--increment-bytes": {"type": int, "help": "landed bytes per increment (default: all)"},
+}
+_CHANGES = {"--changes": _needed("folder in which files of ledger changes land")}
+_OUTPUT = {"--output": _needed("new folder for the result")}
+_MART_SOURCES = {
     "--orders": _needed("Parquet data with the mart's orders"),
     "--transactions": _needed("Parquet data with their transactions"),
     "--verifications": _needed("Parquet data with their verifications"),
 }
+_MART = {"--mart": _needed("location of the mart")} | _MART_SOURCES
 _DATABASES = {
     "--source-url": _needed("JDBC URL of the database with the orders and the ledger"),
     "--target-url": _needed("JDBC URL of the database with the target"),
@@ -143,10 +155,18 @@ def _load_and_transfer(spark: SparkSession, args: Namespace) -> object:
 
 @_command("database-generate", _DATABASES | _GENERATOR | _NOW)
 def _database_generate(spark: SparkSession, args: Namespace) -> object:
-    """Insert one batch of synthetic orders into the source database, in one transaction."""
+    """Insert one batch of synthetic orders into the source database, whole or not at all."""
     catalog = _read(spark, args.catalog, schemas.RESPONSES_SCHEMA)
     batch, databases = _generator(args).batch(catalog, args.now), _databases(spark, args)
-    return databases.source.insert_absent(databases.orders_spec, batch)
+    return databases.source.insert(databases.orders_spec, batch)
+
+
+@_command("database-load-batches", _DATABASES | _INCOMING | _OUTPUT | _NOW)
+def _database_load_batches(spark: SparkSession, args: Namespace) -> None:
+    """Append order batches to the source database, each whole or not at all; write the outcomes."""
+    databases, incoming = _databases(spark, args), _incoming(spark, args)
+    judged = append_batches_to_database(databases.source, incoming, args.now, databases.orders_spec)
+    judged.outcomes.rows.write.parquet(args.output)
 
 
 @_command(
@@ -193,10 +213,50 @@ def _reprice(spark: SparkSession, args: Namespace) -> object:
     return repairs.reprice_fallback_rows(_store(spark, args), _feed(spark, args), args.now)
 
 
+@_command("repair-rate-dates", _STORE | _RATES)
+def _repair_rate_dates(spark: SparkSession, args: Namespace) -> None:
+    """Correct the dates of live EUR rates that were stamped with the fallback's date."""
+    repairs.repair_rate_dates(_store(spark, args), _feed(spark, args))
+
+
+@_command("archive", _STORE | {"--before": _needed("cut-off in UTC", type=datetime.fromisoformat)})
+def _archive(spark: SparkSession, args: Namespace) -> object:
+    """Move the settled orders that were created before a cut-off out of source and ledger."""
+    return housekeeping.archive_settled(_store(spark, args), args.before)
+
+
+@_command("compact-store", _STORE)
+def _compact_store(spark: SparkSession, args: Namespace) -> object:
+    """Compact source, ledger and target, and report their files and rows before and after."""
+    return "\n".join(map(str, housekeeping.compact_store(_store(spark, args))))
+
+
+@_command("stream-ledger", _STORE | _CHANGES | _RATES | _EVERY)
+def _stream_ledger(spark: SparkSession, args: Namespace) -> None:
+    """Apply ledger changes as their files land, and transfer after each hour that had any."""
+    follower = LedgerFollower(_store(spark, args), lambda: _feed(spark, args))
+    await_all(follower.follow(_ledger_changes(spark, args), _schedule(args, args.every)))
+
+
+@_command(
+    "stream-reopened",
+    _CHANGES
+    | {"--orders": _needed("table or Parquet data with the source orders")}
+    | {"--ledger": _needed("table or Parquet data with the ledger before any of the changes")}
+    | {"--location": _needed("location for the table of reopened orders")}
+    | _EVERY,
+)
+def _stream_reopened(spark: SparkSession, args: Namespace) -> None:
+    """Keep a table of the orders that ledger changes have made pending again."""
+    tables = partial(read_any, spark, args.orders), read_any(spark, args.ledger)
+    schedule = Schedule(f"{args.location}/checkpoints", args.every)
+    await_all(track_reopenings(_ledger_changes(spark, args), *tables, args.location, schedule))
+
+
 @_command("stream-load", _STORE | _INCOMING | _EVERY)
 def _stream_load(spark: SparkSession, args: Namespace) -> None:
     """Load raw order messages into the source as their files land."""
-    messages = landed(spark, args.incoming, schemas.INCOMING_ORDERS.ddl)
+    messages = landed(spark, args.incoming, schemas.INCOMING_ORDERS.ddl, args.increment_bytes)
     await_all(ingest(_store(spark, args), messages, _schedule(args, args.every)))
 
 
@@ -212,7 +272,8 @@ def _stream_transfer(spark: SparkSession, args: Namespace) -> None:
     """Keep transferring orders as they reach the source, or as their files land."""
     transfers, schedule = _transfers(spark, args), _schedule(args, args.every)
     if args.landing:
-        await_all(transfers.follow(landed(spark, args.landing, schemas.SOURCE.ddl), schedule))
+        placed = landed(spark, args.landing, schemas.SOURCE.ddl, args.increment_bytes)
+        await_all(transfers.follow(placed, schedule))
     else:
         await_all(transfers.sweep(schedule))
 
@@ -242,11 +303,11 @@ def _mart_rebuild(spark: SparkSession, args: Namespace) -> object:
     return upkeep.rebuild(mart, _mart_sources(spark, args), args.now)
 
 
-@_command("mart-delta", _MART | {"--output": _needed("new folder for the result")})
+@_command("mart-delta", _MART_SOURCES | {"--purchases": _needed("the mart's path")} | _OUTPUT)
 def _mart_delta(spark: SparkSession, args: Namespace) -> None:
     """Write out the source rows that are missing from the purchases mart or newer than it."""
-    mart = Table(spark, args.mart, schemas.PURCHASES).require()
-    changes.delta(_mart_sources(spark, args), mart.read()).write.parquet(args.output)
+    paths = (args.orders, args.transactions, args.verifications, args.purchases)
+    changes.delta_of_tables(*(read_any(spark, path) for path in paths)).write.parquet(args.output)
 
 
 @_command("mart-refresh", _MART | _NOW)
@@ -307,8 +368,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         for flag, option in options.items():
             command.add_argument(flag, **option)
-        command.set_defaults(job=job, now=utc_now())
+        command.set_defaults(job=job, now=None)
     args = parser.parse_args(argv)
+    args.now_given, args.now = args.now is not None, args.now or utc_now()
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("centflow").setLevel(logging.INFO)
@@ -341,13 +403,18 @@ def _databases(spark: SparkSession, args: Namespace) -> OrderDatabases:
 
 def _feed(spark: SparkSession, args: Namespace) -> RateFeed:
     responses = _read(spark, args.rates, schemas.RESPONSES_SCHEMA)
-    return RateFeed(responses, _read(spark, args.fallback, schemas.FALLBACK_RATES_SCHEMA))
+    feed = RateFeed(responses, _read(spark, args.fallback, schemas.FALLBACK_RATES_SCHEMA))
+    return feed.known_at(args.now) if args.now_given else feed
 
 
 def _incoming(spark: SparkSession, args: Namespace) -> DataFrame:
     return _read(spark, args.incoming, schemas.INCOMING_ORDERS.ddl)
 
 
+def _ledger_changes(spark: SparkSession, args: Namespace) -> DataFrame:
+    return landed(spark, args.changes, schemas.LEDGER_CHANGES.ddl, args.increment_bytes)
+
+
 def _generator(args: Namespace) -> Generator:
     return Generator(args.batch_size, args.max_age_days, args.seed)
 

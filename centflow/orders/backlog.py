@@ -6,17 +6,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from centflow.errors import SettingsError
-from centflow.functions.money import TOTAL
+from centflow.functions.money import AMOUNT, STORED_RATE, TOTAL, total
 from centflow.operators.sequences import in_sequence
-from centflow.orders.ledger import pending
-from centflow.orders.transfer import QUARANTINE, TransferReport, commit_batch, price_batch
+from centflow.orders.ledger import IS_PENDING, pending, with_ledger_state
+from centflow.orders.transfer import QUARANTINE, commit_batch, stage_batch
 from centflow.rates.pricing import RateFeed
-from centflow.schemas import TIME, Field, TableSpec, plain_fields
+from centflow.schemas import ORDER_COLUMNS, SOURCE, TIME, Field, TableSpec, plain_fields
 from centflow.sources.scratch import scratch_scope, stage
 from centflow.sources.store import OrderStore
 from centflow.sources.table import Step, Table
 
 _PORTIONS = "portions"
+_OPENED = "opened"
+
+# The portion in hand. ``known`` is true for orders that the target had before it was opened.
+OPEN_PORTION = TableSpec(
+    "drain_portion",
+    key=SOURCE.key,
+    fields=(
+        *SOURCE.fields_named(*ORDER_COLUMNS),
+        *plain_fields(status="string", converted=AMOUNT, exchange_rate=STORED_RATE),
+        *plain_fields(rate_date=TIME, known="boolean"),
+    ),
+)
 
 
 def drain_log_spec(base: str) -> TableSpec:
@@ -37,28 +49,47 @@ def drain_log_spec(base: str) -> TableSpec:
 def drain(store: OrderStore, feed: RateFeed, now: datetime, portion_size: int) -> DataFrame:
     """Transfer the backlog oldest first, ``portion_size`` orders at a time, and return the log.
 
-    Each portion is committed before the next starts, so a stop loses at most one, and calling this
-    again goes on from the stored tables. Orders that are quarantined stay pending but are not taken
-    again, which is why the job ends. The backlog is sorted once, not once per portion.
+    Each portion is stored with its prices before any table changes, and is committed and logged
+    before the next starts. After a stop, calling this again first finishes that portion as it was
+    priced, so tables and log end as they would have. Orders that are quarantined stay pending but
+    are not taken again, which is why the job ends. The backlog is sorted only once.
     """
     if portion_size < 1:
         raise SettingsError("the portion size must be at least 1")
-    ledger, log = store.ledger(), store.beside_target(drain_log_spec(store.base))
+    log, portion = map(store.beside_target, (drain_log_spec(store.base), OPEN_PORTION))
     prices = feed.price_list(now, store.base)
-    waiting = pending(store.source().read(), ledger.read())
+    _finish(store, portion, log)
+    waiting = pending(store.source().read(), store.ledger().read())
     waiting = waiting.join(store.beside_source(QUARANTINE).read(), "order_id", "left_anti")
     queue = stage(in_sequence(waiting, [], ["order_date", "order_id"]))
     for done in range(0, queue.count, portion_size):
         orders = queue.rows.where(F.col("position").between(done + 1, done + portion_size))
-        with scratch_scope():
-            report = commit_batch(store, ledger, price_batch(orders, prices, now))
-        _log_portion(log, orders, report)
+        loaded = store.target().lookup(orders, portion_size).selectExpr("order_id", "true AS known")
+        opened = {"number": log.notes.get(_PORTIONS, 0) + 1, "at": now.isoformat()}
+        portion.replace(prices.convert(orders).join(loaded, "order_id", "left"), (_OPENED, opened))
+        _finish(store, portion, log)
     return log.read()
 
 
-def _log_portion(log: Table, orders: DataFrame, report: TransferReport) -> None:
-    number = log.notes.get(_PORTIONS, 0) + 1
-    counts = (report.pending, report.inserted, report.skipped, report.rejected)
-    figures = [F.lit(figure) for figure in (number, *counts, report.inserted_amount)]
-    entry = orders.agg(*figures, F.min("order_date"), F.max("order_date"))
-    log.append(entry.toDF(*log.spec.columns), note=Step(_PORTIONS, number))
+@scratch_scope()
+def _finish(store: OrderStore, portion: Table, log: Table) -> None:
+    """Commit whatever of the stored portion is still pending, and log all of it, unless done."""
+    opened = portion.notes.get(_OPENED)
+    if opened is None or log.has_applied(step := Step(_PORTIONS, opened["number"])):
+        return
+    ledger, orders = store.ledger(), portion.read()
+    stated = with_ledger_state(orders, ledger.lookup(orders, orders.count()))
+    batch = stage_batch(stated.where(IS_PENDING), datetime.fromisoformat(opened["at"]))
+    commit_batch(store, ledger, batch)
+    added = F.when(F.isnull("known"), F.col("converted"))
+    entry = orders.agg(
+        F.lit(step.number),
+        F.count("*"),
+        F.count(added),
+        F.count("converted") - F.count(added),
+        F.count_if(F.isnull("converted")),
+        total(added),
+        F.min("order_date"),
+        F.max("order_date"),
+    )
+    log.append(entry.toDF(*log.spec.columns), note=step)

@@ -7,10 +7,9 @@ parked. An order is pending if it is queued or has no ledger row.
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from centflow.functions.times import instant_sql
-from centflow.operators.joins import NO_HOT_KEYS
-from centflow.operators.probes import probe_join
 from centflow.schemas import ORDER_COLUMNS
 from centflow.sources.store import OrderStore
 from centflow.sources.table import Note, Table
@@ -18,28 +17,19 @@ from centflow.sources.table import Note, Table
 IS_PENDING = "ledger_state IN ('absent', 'false')"
 
 
-def with_ledger_state(
-    orders: DataFrame, ledger: DataFrame, at_most: int | None = None
-) -> DataFrame:
-    """Add ``processed_at`` and ``ledger_state``: absent, false, true or parked.
-
-    If the orders are known to number ``at_most``, a small batch does not shuffle the ledger.
-    """
+def with_ledger_state(orders: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Add ``processed_at`` and ``ledger_state``: absent, false, true or parked."""
     states = ledger.selectExpr(
         "order_id", "processed_at", "coalesce(string(processed), 'parked') AS state"
     )
-    if at_most is None:
-        joined = orders.join(states, "order_id", "left")
-    else:
-        joined = probe_join(orders, at_most, states, ["order_id"], "left", NO_HOT_KEYS)
-    return joined.selectExpr(
+    return orders.join(states, "order_id", "left").selectExpr(
         *orders.columns, "processed_at", "coalesce(state, 'absent') AS ledger_state"
     )
 
 
-def pending(orders: DataFrame, ledger: DataFrame, at_most: int | None = None) -> DataFrame:
+def pending(orders: DataFrame, ledger: DataFrame) -> DataFrame:
     """The orders that a transfer would take, with their ``ledger_state``."""
-    stated = with_ledger_state(orders.select(ORDER_COLUMNS), ledger, at_most)
+    stated = with_ledger_state(orders.select(ORDER_COLUMNS), ledger)
     return stated.where(IS_PENDING).drop("processed_at")
 
 
@@ -61,6 +51,17 @@ def requeue(ledger: Table, orders: DataFrame) -> int:
     return _set_state(ledger, orders, "false", "NULL")
 
 
+def apply_changes(ledger: Table, changes: DataFrame, note: Note | None = None) -> int:
+    """Apply logged edits in one write, and return the number of orders that they concern.
+
+    An order's last change, by ``changed_at`` and then ``change_id``, removes its row if it is
+    ``deleted`` and otherwise inserts or replaces it. Repeated changes make no difference.
+    """
+    edit = F.struct("changed_at", "change_id", "deleted", "processed", "processed_at")
+    last = changes.groupBy("order_id").agg(F.max(edit).alias("edit")).select("order_id", "edit.*")
+    return ledger.merge(last.where("NOT deleted"), last.where("deleted"), note).count
+
+
 def register_unseen_orders(store: OrderStore) -> int:
     """Give every source order without a ledger row one, by id alone. The defaults queue it."""
     ledger = store.ledger()

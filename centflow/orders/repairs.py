@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from centflow.functions.money import AMOUNT, STORED_RATE
 from centflow.functions.text import mended_code
-from centflow.functions.times import instant_sql
+from centflow.functions.times import epoch_micros, instant_sql
+from centflow.operators.intervals import interval_join
 from centflow.orders.ledger import mark_processed, park, pending, requeue, with_ledger_state
 from centflow.orders.transfer import (
     QUARANTINE,
@@ -18,8 +19,9 @@ from centflow.orders.transfer import (
     price_batch,
     update_quarantine,
 )
-from centflow.rates.history import with_quote_in_force
+from centflow.rates.history import stored_rate_periods, with_quote_in_force
 from centflow.rates.pricing import RateFeed, apply_rate
+from centflow.reports.reconciliation import conversion_findings
 from centflow.schemas import ORDER_ID, TARGET, TIME, TableSpec, plain_fields
 from centflow.sources.scratch import scratch_scope, stage
 from centflow.sources.store import OrderStore
@@ -73,7 +75,7 @@ def retry_quarantine(store: OrderStore, feed: RateFeed, now: datetime) -> Transf
     """
     ledger, quarantine = store.ledger(), store.beside_source(QUARANTINE)
     held = stage(quarantine.read())
-    orders = pending(held.rows, ledger.read(), held.count).withColumns(
+    orders = pending(held.rows, ledger.lookup(held.rows, held.count)).withColumns(
         {"given_currency": F.col("currency"), "currency": mended_code("currency")}
     )
     batch = price_batch(orders, feed.price_list(now, store.base), now)
@@ -109,3 +111,32 @@ def reprice_fallback_rows(
         target.merge(upsert=repriced.rows.withColumnsRenamed(new_values))
     logger.info("repriced %d orders", repriced.count)
     return repriced.count
+
+
+def repair_rate_dates(store: OrderStore, feed: RateFeed) -> DataFrame:
+    """Give EUR rows whose live rate carries the fallback's date the date of that rate's response.
+
+    That is the latest usable response, up to the row's transfer, that quoted the stored rate. All
+    rows change in one write. Returns each suspect ``order_id`` with the ``response_id`` that
+    explains it, or with null if none does and the row was left as it is.
+    """
+    target = store.beside_target(TARGET).require()
+    findings = conversion_findings(target.read(), feed.fallback_rates())
+    found = stage(findings.where("finding = 'wrong_rate_date'"))
+    nearby = target.matching(found.rows, found.count)
+    periods = stored_rate_periods(feed.responses).withColumnRenamed("currency", "original_currency")
+    traced = stage(
+        interval_join(
+            nearby.join(found.rows, "order_id", "left_semi"),
+            epoch_micros("transferred_at"),
+            periods,
+            epoch_micros("fetched_at"),
+            epoch_micros("quoted_again_at"),
+            ["original_currency", "exchange_rate"],
+            "left",
+        )
+    )
+    explained = traced.rows.where("response_id IS NOT NULL")
+    repaired = target.merge(upsert=explained.withColumn("rate_date", F.col("fetched_at")))
+    logger.info("repaired %d of %d rate dates", repaired.count, traced.count)
+    return traced.rows.select("order_id", "response_id")

@@ -1,41 +1,74 @@
 """Finding the pending orders without joining the whole history on every run.
 
-When a transfer has finished, every order that it could see has a ledger row or is in the
-quarantine. It notes on the ledger, in the same write as its marks, which table versions that holds
-for. The next run then only has to look at orders that were added, requeued or quarantined. If a
-table has changed in any other way, the note no longer fits and the whole source is examined.
+When a transfer has finished, every order that it could see has a ledger row that settles it, or is
+in the quarantine. It notes on the ledger, in the same write as its marks, which table versions that
+holds for. An order can then be pending only if it was written or held back since, was in the
+quarantine, or had its ledger row reset or deleted. If a table has changed in a way that its writes
+do not tell, such as a rewrite or a new file in an adopted folder, the whole source is examined.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from centflow.operators.joins import NO_HOT_KEYS, stack
-from centflow.operators.probes import probe_join
+from centflow.functions.times import instant
+from centflow.operators.joins import stack
 from centflow.orders.ledger import pending
 from centflow.schemas import ORDER_COLUMNS
 from centflow.sources.scratch import stage
 from centflow.sources.table import Note, Table
 
 _SWEPT = "swept"
+_ARRIVED_BY = "arrived_by"
+
+
+class Selection:
+    """The pending orders of three opened tables, but for those created after ``arrived_by``."""
+
+    def __init__(
+        self, source: Table, ledger: Table, quarantine: Table, arrived_by: datetime | None = None
+    ):
+        self.source, self.ledger, self.quarantine = source, ledger, quarantine
+        self._arrived_by = arrived_by
 
+    def pending(self) -> DataFrame:
+        """The orders, found from what changed since the last transfer where that is known."""
+        swept = self.ledger.notes.get(_SWEPT, {})
+        versions = [table.version_at(swept.get(table.spec.name)) for table in self._tables()]
+        if None in versions:
+            return pending(self._arrived(self.source.read()), self.ledger.read())
+        source_then, ledger_then, quarantine_then = versions
+        unsettled = [self.source.written_since(source_then)]
+        if held_back_from := swept.get(_ARRIVED_BY):
+            since = instant(datetime.fromisoformat(held_back_from))
+            unsettled.append(self.source.read().where(F.col("created_at") > since))
+        reopened = stage(self._reopened_ids(ledger_then, quarantine_then))
+        if reopened.count:
+            unsettled.append(self.source.matching(reopened.rows, reopened.count))
+        orders = self._arrived(stack(unsettled)).select(ORDER_COLUMNS)
+        candidates = stage(orders.distinct())
+        return pending(candidates.rows, self.ledger.lookup(candidates.rows, candidates.count))
 
-def sweep_note(source: Table, ledger: Table, quarantine: Table) -> Note:
-    """What a transfer of all of ``source`` leaves on the ledger once the quarantine is written."""
-    return _SWEPT, {table.spec.name: table.bookmark for table in (source, ledger, quarantine)}
+    def note(self) -> Note:
+        """What to leave on the ledger once all the orders are marked or quarantined."""
+        bookmarks = {table.spec.name: table.bookmark for table in self._tables()}
+        return _SWEPT, bookmarks | {_ARRIVED_BY: self._arrived_by and self._arrived_by.isoformat()}
 
+    def _tables(self) -> tuple[Table, ...]:
+        return self.source, self.ledger, self.quarantine
 
-def pending_in(source: Table, ledger: Table, quarantine: Table) -> DataFrame:
-    """The pending orders, found from what changed since the last transfer where that is known."""
-    swept = ledger.notes.get(_SWEPT, {})
-    source_then, ledger_then, quarantine_then = (
-        table.version_at(swept.get(table.spec.name)) for table in (source, ledger, quarantine)
-    )
-    if source_then is None or ledger_then is None or quarantine_then != quarantine.version:
-        return pending(source.read(), ledger.read())
+    def _reopened_ids(self, ledger_then: int, quarantine_then: int) -> DataFrame:
+        reasons = (
+            self.ledger.written_since(ledger_then).where("NOT processed"),
+            self.ledger.deleted_since(ledger_then),
+            self.quarantine.read(),
+            self.quarantine.deleted_since(quarantine_then),
+        )
+        return stack(rows.select("order_id") for rows in reasons)
 
-    open_orders = [source.written_since(source_then), quarantine.read()]
-    requeued = ledger.written_since(ledger_then).where("NOT processed").select("order_id")
-    if count := requeued.count():
-        found = probe_join(requeued, count, source.read(), ["order_id"], "inner", NO_HOT_KEYS)
-        open_orders.append(found)
-    candidates = stage(stack(open_orders).select(ORDER_COLUMNS).dropDuplicates(["order_id"]))
-    return pending(candidates.rows, ledger.read(), candidates.count)
+    def _arrived(self, orders: DataFrame) -> DataFrame:
+        if self._arrived_by is None:
+            return orders
+        created_at = F.col("created_at")
+        return orders.where(created_at.isNull() | (created_at <= instant(self._arrived_by)))

@@ -1,11 +1,15 @@
-"""The transfer between two relational databases that are filled from a snapshot."""
+"""Jobs on relational databases that are filled from a snapshot."""
 
 from contextlib import AbstractContextManager, nullcontext
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from centflow.orders.database_transfer import OrderDatabases, transfer_between_databases
+from centflow.orders.database_transfer import (
+    OrderDatabases,
+    append_batches_to_database,
+    transfer_between_databases,
+)
 from centflow.orders.ledger import pending
 from centflow.plans.snapshot import RUN_TIME, Snapshot
 from centflow.schemas import LEDGER, SOURCE, TARGET
@@ -32,13 +36,29 @@ def transfer_orders_database(
         first.insert_absent(SOURCE, source)
         first.insert_absent(LEDGER, ledger)
         second.insert_absent(TARGET, target)
-        transfer_between_databases(databases, snapshot.rate_feed(), now, snapshot.new_location())
+        transfer_between_databases(databases, snapshot.rate_feed(now), now, snapshot.new_location())
         marks = first.read(f"SELECT * FROM {LEDGER.name} WHERE processed", "order_id")
         booked = second.read(f"SELECT * FROM {TARGET.name}", "order_id")
         taken = booked.join(pending(source, ledger), "order_id", "left_semi")
         return stage(taken.drop("created_at", "transferred_at").join(marks, "order_id")).rows
 
 
+def append_batches_database(
+    spark: SparkSession, folder: str, now: datetime = RUN_TIME
+) -> DataFrame:
+    """Append the incoming batches to a source database, and show its orders with their batch.
+
+    The database is the one of ``SOURCE_URL``, or else an embedded one.
+    """
+    snapshot = Snapshot(spark, folder)
+    with _trial_database(spark, SOURCE_URL) as database:
+        database.create_table(SOURCE)
+        database.insert_absent(SOURCE, snapshot.read(SOURCE.name))
+        judged = append_batches_to_database(database, snapshot.read("incoming_orders"), now)
+        stored = stage(database.read(f"SELECT * FROM {SOURCE.name}", "order_id"))
+    return stored.rows.join(judged.committed().select("order_id", "batch_id"), "order_id", "left")
+
+
 def _trial_database(spark: SparkSession, url_setting: str) -> AbstractContextManager[Database]:
     url = spark.conf.get(url_setting, None)
     return nullcontext(Database(spark, url)) if url else embedded_database(spark)

@@ -1,11 +1,12 @@
-"""Creating the order tables and filling the source and the ledger."""
+"""Creating the order tables, filling the source and the ledger, and keeping them small."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from centflow.operators.joins import stack
-from centflow.orders import intake, ledger
+from centflow.orders import housekeeping, intake, ledger
 from centflow.orders.generation import Generator, generate_batch
 from centflow.plans.snapshot import RUN_TIME, Snapshot
 from centflow.reports.monitoring import describe
@@ -94,3 +95,49 @@ def date_partitioned_orders(
             )
         )
     return stack(ranges)
+
+
+def compact_order_store(spark: SparkSession, folder: str, writes: int = 6) -> DataFrame:
+    """Fill the tables and change the ledger in many writes, compact them, and show each order."""
+    snapshot = Snapshot(spark, folder)
+    store = snapshot.empty_store()
+    store.create_tables()
+    shares = [F.pmod(F.xxhash64("order_id"), F.lit(writes)) == number for number in range(writes)]
+    tables = {"source": store.source, "ledger": store.ledger, "target": store.target}
+    for table, rows in zip(tables.values(), snapshot.order_tables()):
+        for share in shares:
+            table().append(rows.where(share))
+    for share in shares:
+        ledger.apply_changes(store.ledger(), snapshot.read("ledger_changes").where(share))
+    housekeeping.compact_store(store)
+
+    orders, marks, booked = (
+        table().read().withColumn(f"in_{name}", F.lit(True)) for name, table in tables.items()
+    )
+    booked = booked.select("order_id", "in_target", "amount_eur", "transferred_at")
+    return (
+        orders.join(marks, "order_id", "full")
+        .join(booked, "order_id", "full")
+        .selectExpr(
+            "order_id",
+            *(f"in_{name} IS NOT NULL AS in_{name}" for name in tables),
+            *("order_date", "amount", "currency", "processed", "processed_at"),
+            *("amount_eur", "transferred_at"),
+        )
+    )
+
+
+def archive_settled_orders(
+    spark: SparkSession, folder: str, created_before: datetime = datetime(2025, 5, 1)
+) -> DataFrame:
+    """Move old settled orders to the archive, and show every order from where it then lies."""
+    store = Snapshot(spark, folder).store_copy()
+    housekeeping.archive_settled(store, created_before)
+    places = {
+        "archive": store.beside_source(housekeeping.ARCHIVE).read(),
+        "source": store.source().read().join(store.ledger().read(), "order_id", "left"),
+    }
+    return stack(
+        rows.selectExpr("order_id", f"'{place}' AS location", "* EXCEPT (order_id)")
+        for place, rows in places.items()
+    )

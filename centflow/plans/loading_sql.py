@@ -1,6 +1,6 @@
 """DuckDB queries that state what the plans in ``loading`` return."""
 
-from centflow.plans.shared_sql import MESSAGES, NOW
+from centflow.plans.shared_sql import MESSAGES, NOW, changed_ledger
 
 _COLUMN_COUNTS = " UNION ALL ".join(
     f"""
@@ -99,3 +99,25 @@ SELECT table_name, order_id, date_trunc('month', order_date)::DATE AS order_mont
        amount, currency
 FROM dated WHERE order_date >= TIMESTAMP '2025-04-10' AND order_date < TIMESTAMP '2025-05-05'
 """
+
+ORDERS_AFTER_LEDGER_CHANGES = f"""
+WITH {changed_ledger("orders_processed")}
+SELECT order_id, o.order_id IS NOT NULL AS in_source, p.order_id IS NOT NULL AS in_ledger,
+       t.order_id IS NOT NULL AS in_target, o.order_date, amount, currency, processed, processed_at,
+       amount_eur, transferred_at
+FROM source_orders o
+FULL JOIN changed_ledger p USING (order_id)
+FULL JOIN orders_eur t USING (order_id)
+"""
+
+ORDERS_AFTER_ARCHIVING = """
+SELECT order_id,
+       if(processed AND created_at < TIMESTAMP '2025-05-01' AND EXISTS (
+           SELECT * FROM orders_eur t
+           WHERE t.order_id = o.order_id AND t.customer_email = o.customer_email
+             AND t.order_date = o.order_date AND original_amount = amount
+             AND original_currency = currency
+       ), 'archive', 'source') AS location,
+       o.* EXCLUDE (order_id), processed, processed_at
+FROM source_orders o LEFT JOIN orders_processed USING (order_id)
+"""

@@ -98,4 +98,4 @@ def purchases_history(spark: SparkSession, folder: str) -> DataFrame:
 def purchases_revenue_eur(spark: SparkSession, folder: str, now: datetime = RUN_TIME) -> DataFrame:
     """Report verified payments in EUR per day and channel."""
     snapshot = Snapshot(spark, folder)
-    return verified_payments(snapshot.mart_sources(), snapshot.rate_feed().price_list(now))
+    return verified_payments(snapshot.mart_sources(), snapshot.rate_feed(now).price_list(now))

@@ -35,14 +35,14 @@ def effective_rates(spark: SparkSession, folder: str, now: datetime = RUN_TIME)
     """Show the rate that each currency would get now, and how many pending orders depend on it."""
     snapshot = Snapshot(spark, folder)
     source, ledger, _ = snapshot.order_tables()
-    prices = snapshot.rate_feed().price_list(now)
+    prices = snapshot.rate_feed(now).price_list(now)
     return rate_outlook(source, ledger, snapshot.read("currency_responses"), prices)
 
 
 def convert_orders(spark: SparkSession, folder: str, now: datetime = RUN_TIME) -> DataFrame:
     """Price every order in EUR at the latest rates, or say why it has no price."""
     snapshot = Snapshot(spark, folder)
-    priced = snapshot.rate_feed().price_list(now).convert(snapshot.read("source_orders"))
+    priced = snapshot.rate_feed(now).price_list(now).convert(snapshot.read("source_orders"))
     return priced.selectExpr(
         "order_id",
         "amount AS original_amount",
@@ -59,7 +59,7 @@ def convert_orders_other_base(
 ) -> DataFrame:
     """Price every order in another base currency, rebasing both live and fallback rates."""
     snapshot = Snapshot(spark, folder)
-    priced = snapshot.rate_feed().price_list(now, base).convert(snapshot.read("source_orders"))
+    priced = snapshot.rate_feed(now).price_list(now, base).convert(snapshot.read("source_orders"))
     amount = priced["converted"].alias(amount_column(base))
     return priced.select("order_id", "status", amount, "exchange_rate")
 

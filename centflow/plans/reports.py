@@ -32,7 +32,7 @@ def restate_daily_revenue(
 def revalue_orders(spark: SparkSession, folder: str, now: datetime = RUN_TIME) -> DataFrame:
     """Report the exchange gain or loss on booked orders per month and currency."""
     snapshot = Snapshot(spark, folder)
-    return revenue.revaluation(snapshot.read("orders_eur"), snapshot.rate_feed().price_list(now))
+    return revenue.revaluation(snapshot.read("orders_eur"), snapshot.rate_feed(now).price_list(now))
 
 
 def top_customers(spark: SparkSession, folder: str) -> DataFrame:

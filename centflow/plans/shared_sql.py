@@ -80,6 +80,35 @@ def priced(name: str, orders: str, now: str = NOW, recency: int = 1) -> str:
 )"""
 
 
+def priced_at_run(name: str, orders: str) -> str:
+    """Define ``name`` as the rows of ``orders``, each priced as of its own ``run_at``."""
+    return f"""
+{name}_runs AS (
+    SELECT run_at, arg_min(response_id, recency) AS response_id
+    FROM (SELECT DISTINCT run_at FROM {orders}) JOIN usable ON fetched_at <= run_at GROUP BY run_at
+),
+{name} AS (
+    SELECT o.*, coalesce(nullif(live.rate, 0), fallback.rate) AS used_rate,
+           CASE WHEN {stored_rate("used_rate")} IS NOT NULL
+                THEN {converted("amount", "used_rate")} END AS converted
+    FROM {orders} o JOIN {name}_runs run USING (run_at)
+    LEFT JOIN rebased live ON live.response_id = run.response_id AND live.currency = o.currency
+    LEFT JOIN fallback ON fallback.currency = o.currency
+)"""
+
+
+def changed_ledger(ledger: str) -> str:
+    """Define ``changed_ledger`` as ``ledger`` after all logged changes."""
+    return f"""
+changed_ledger AS (
+    SELECT * FROM {ledger} WHERE order_id NOT IN (SELECT order_id FROM ledger_changes)
+    UNION ALL
+    SELECT order_id, processed, processed_at FROM ledger_changes
+    QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY changed_at DESC, change_id DESC) = 1
+        AND NOT deleted
+)"""
+
+
 RATES = rates()
 
 PENDING = """

@@ -18,6 +18,7 @@ RUN_TIME = datetime(2025, 6, 1)
 INPUT_SCHEMAS = {
     "source_orders": schemas.SOURCE.ddl,
     "orders_processed": schemas.LEDGER.ddl,
+    "ledger_changes": schemas.LEDGER_CHANGES.ddl,
     "orders_eur": schemas.TARGET.ddl,
     "incoming_orders": schemas.INCOMING_ORDERS.ddl,
     "rate_responses": schemas.RESPONSES_SCHEMA,
@@ -56,9 +57,10 @@ class Snapshot:
         """Source, ledger and target."""
         return tuple(map(self.read, _ORDER_TABLES))
 
-    def rate_feed(self) -> RateFeed:
-        """The rate responses and the fallback rates."""
-        return RateFeed(self.read("rate_responses"), self.read("fallback_rates"))
+    def rate_feed(self, now: datetime = RUN_TIME) -> RateFeed:
+        """The rates. A plan that is given a run time of its own sees no later response."""
+        feed = RateFeed(self.read("rate_responses"), self.read("fallback_rates"))
+        return feed if now == RUN_TIME else feed.known_at(now)
 
     def mart_sources(self) -> MartSources:
         """The three tables that the mart is built from."""

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from centflow.functions.money import total
 from centflow.functions.times import epoch_micros
+from centflow.operators.joins import stack
 from centflow.orders.generation import Generator
 from centflow.orders.ledger import with_ledger_state
 from centflow.plans.snapshot import INPUT_SCHEMAS, MART_SOURCE_TABLES, RUN_TIME, Snapshot
 from centflow.sources.table import Table
-from centflow.streaming import orders, overdue, purchases, totals
+from centflow.streaming import ledger_changes, orders, overdue, purchases, totals
 from centflow.streaming.replay import Replay, run_replays
 from centflow.streaming.schedule import Schedule
 
@@ -36,7 +37,7 @@ def stream_transfer_orders(spark: SparkSession, folder: str, now: datetime = RUN
     snapshot = Snapshot(spark, folder)
     store = snapshot.store_copy()
     version = store.target().version
-    transfers = orders.RecurringTransfer(store, snapshot.rate_feed, clock=lambda: now)
+    transfers = orders.RecurringTransfer(store, partial(snapshot.rate_feed, now), clock=lambda: now)
     placed = _replay(snapshot, "source_orders", epoch_micros("created_at"))
     start = partial(transfers.follow, placed.stream)
     run_replays([placed], start, _until_used_up(store.source_location))
@@ -48,7 +49,7 @@ def run_schedules_together(spark: SparkSession, folder: str, now: datetime = RUN
     snapshot = Snapshot(spark, folder)
     store, generator = snapshot.store_copy(), _generator(snapshot)
     before = store.source()
-    transfers = orders.RecurringTransfer(store, snapshot.rate_feed, clock=lambda: now)
+    transfers = orders.RecurringTransfer(store, partial(snapshot.rate_feed, now), clock=lambda: now)
     polls = _replay(snapshot, "currency_responses", F.col("response_id"), increments=2)
     schedule = Schedule(f"{store.source_location}/checkpoints", retry_delay=timedelta(seconds=1))
     start = partial(orders.generate_and_transfer, polls.stream, generator, schedule, transfers)
@@ -66,6 +67,41 @@ def run_schedules_together(spark: SparkSession, folder: str, now: datetime = RUN
     )
 
 
+def stream_ledger_resets(spark: SparkSession, folder: str) -> DataFrame:
+    """Follow the ledger's changes with hourly transfers, and show the orders changed or marked."""
+    snapshot = Snapshot(spark, folder)
+    store = snapshot.store_copy()
+    changes = _replay(snapshot, "ledger_changes", epoch_micros("changed_at"))
+    schedule = _until_used_up(store.source_location)
+
+    def complete_until() -> datetime:
+        return datetime.max if changes.has_landed else datetime.min
+
+    follower = ledger_changes.LedgerFollower(store, snapshot.rate_feed, complete_until)
+    run_replays([changes], partial(follower.follow, changes.stream), schedule)
+    logs = (ledger_changes.SCHEDULED_CHANGES, ledger_changes.MARKINGS)
+    touched = stack(store.beside_source(spec).read() for spec in logs).groupBy("order_id")
+    booked = store.target().read().select("order_id", "amount_eur", "transferred_at")
+    return (
+        touched.agg(F.count("marked_at").alias("times_marked"))
+        .join(store.source().read(), "order_id", "left_semi")
+        .join(store.ledger().read(), "order_id", "left")
+        .join(booked, "order_id", "left")
+    )
+
+
+def stream_reopened_orders(spark: SparkSession, folder: str, now: datetime = RUN_TIME) -> DataFrame:
+    """Watch the ledger's changes in the order of the log, and return the orders they reopened."""
+    snapshot = Snapshot(spark, folder)
+    location = snapshot.new_location()
+    tables = partial(snapshot.read, "source_orders"), snapshot.read("orders_processed")
+    changes = _replay(snapshot, "ledger_changes", F.col("change_id"))
+    start = partial(ledger_changes.track_reopenings, changes.stream, *tables, location)
+    run_replays([changes], start, _until_used_up(location))
+    reopened = Table(spark, location, ledger_changes.REOPENED_ORDERS)
+    return ledger_changes.with_overdue(reopened.read(), now)
+
+
 def stream_ingest_orders(spark: SparkSession, folder: str, now: datetime = RUN_TIME) -> DataFrame:
     """Validate and load incoming messages as they arrive, and return the outcome of each."""
     snapshot = Snapshot(spark, folder)

@@ -1,9 +1,88 @@
 """DuckDB queries that state what the plans in ``streams`` return once their input is used up."""
 
-from centflow.plans.shared_sql import CHAINS, MESSAGES, NOW, ONE_TRANSFER, RATES, priced
+from centflow.plans.shared_sql import (
+    CHAINS,
+    MESSAGES,
+    NOW,
+    ONE_TRANSFER,
+    RATES,
+    priced,
+    priced_at_run,
+)
 
 ADDED_TARGET_ROWS = f"WITH {ONE_TRANSFER} SELECT * FROM added"
 
+ORDERS_AFTER_HOURLY_RUNS = f"""
+WITH {RATES},
+states AS (
+    SELECT *, lead(since, 1, 'infinity') OVER (PARTITION BY order_id ORDER BY since, change_id)
+                  AS until
+    FROM (
+        SELECT order_id, '-infinity'::TIMESTAMP AS since, 0 AS change_id,
+               p.order_id IS NULL AS deleted, processed, processed_at
+        FROM source_orders LEFT JOIN orders_processed p USING (order_id)
+        UNION
+        SELECT order_id, changed_at, change_id, deleted, processed, processed_at FROM ledger_changes
+    )
+),
+runs AS (
+    SELECT DISTINCT date_trunc('hour', changed_at) + INTERVAL 1 HOUR AS run_at FROM ledger_changes
+),
+attempts AS (
+    SELECT order_id, amount, currency, until, run_at
+    FROM states JOIN source_orders USING (order_id) JOIN runs ON since < run_at AND run_at <= until
+    WHERE (deleted OR NOT processed) AND coalesce(created_at <= run_at, true)
+),
+{priced_at_run("results", "attempts")},
+marks AS (
+    SELECT order_id, count(*) AS times, max(marked_at) FILTER (until = 'infinity') AS lasting
+    FROM (SELECT order_id, until, min(run_at) AS marked_at FROM results
+          WHERE converted IS NOT NULL GROUP BY ALL)
+    GROUP BY order_id
+),
+target AS (
+    SELECT order_id, amount_eur, transferred_at FROM orders_eur
+    UNION ALL
+    SELECT order_id, arg_min(converted, run_at), min(run_at)
+    FROM results ANTI JOIN orders_eur USING (order_id) WHERE converted IS NOT NULL GROUP BY order_id
+)
+SELECT order_id, coalesce(times, 0) AS times_marked,
+       CASE WHEN lasting IS NOT NULL THEN true WHEN NOT deleted THEN processed END AS processed,
+       coalesce(lasting, if(deleted, NULL, processed_at)) AS processed_at,
+       amount_eur, transferred_at
+FROM states SEMI JOIN source_orders USING (order_id)
+LEFT JOIN marks USING (order_id) LEFT JOIN target USING (order_id)
+WHERE until = 'infinity' AND (isfinite(since) OR times > 0)
+"""
+
+REOPENED_ORDERS = f"""
+WITH states AS (
+    SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY changed_at NULLS FIRST, change_id)
+                  AS turn,
+           CASE WHEN deleted OR NOT processed THEN 'pending' WHEN processed THEN 'done'
+                ELSE 'parked' END AS state
+    FROM (
+        SELECT order_id, changed_at, change_id, deleted, processed
+        FROM ledger_changes SEMI JOIN source_orders USING (order_id)
+        UNION SELECT order_id, NULL, NULL, false, processed FROM orders_processed
+    )
+),
+reopened AS (
+    SELECT order_id, count(*) AS reopenings, max(later.turn) AS turn,
+           max(later.changed_at) AS reopened_at
+    FROM states later JOIN states earlier USING (order_id)
+    WHERE later.turn = earlier.turn + 1 AND later.state = 'pending' AND earlier.state <> 'pending'
+    GROUP BY order_id
+),
+described AS (
+    SELECT order_id, reopenings, reopened_at,
+           min(changed_at) FILTER (states.turn > reopened.turn AND state <> 'pending') AS closed_at,
+           arg_max(state, states.turn) AS state
+    FROM reopened JOIN states USING (order_id) GROUP BY order_id, reopenings, reopened_at
+)
+SELECT *, coalesce(closed_at, {NOW}) > reopened_at + INTERVAL 2 HOURS AS overdue FROM described
+"""
+
 MESSAGE_OUTCOMES = f"""
 WITH {MESSAGES}
 SELECT message_id, key AS order_id,

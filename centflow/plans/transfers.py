@@ -6,19 +6,22 @@ from datetime import datetime, timedelta
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from centflow.errors import UnpriceableOrdersError
 from centflow.functions.money import TOTAL
 from centflow.functions.text import mended_code
+from centflow.functions.times import instant
 from centflow.operators.joins import stack
 from centflow.orders import backlog, catch_up, repairs
 from centflow.orders.end_to_end import load_and_transfer
-from centflow.orders.ledger import pending, with_ledger_state
+from centflow.orders.ledger import apply_changes, pending, with_ledger_state
 from centflow.orders.transfer import QUARANTINE, OnError, load_target, price_batch, transfer
 from centflow.plans.snapshot import RUN_TIME, Snapshot
 from centflow.rates.pricing import RateFeed
 from centflow.rates.responses import latest_responses
 from centflow.reports.monitoring import transfer_outlook
+from centflow.schemas import LEDGER, SOURCE, TARGET
 from centflow.sources.literals import literal_rows
 from centflow.sources.scratch import scratch_scope
 from centflow.sources.store import OrderStore
@@ -43,13 +46,13 @@ def ledger_left_join(spark: SparkSession, folder: str) -> DataFrame:
 def transfer_preview(spark: SparkSession, folder: str, now: datetime = RUN_TIME) -> DataFrame:
     """Count what the next transfer would insert, skip and reject, without writing anything."""
     snapshot = Snapshot(spark, folder)
-    return transfer_outlook(*snapshot.order_tables(), snapshot.rate_feed().price_list(now))
+    return transfer_outlook(*snapshot.order_tables(), snapshot.rate_feed(now).price_list(now))
 
 
 def batch_counts(spark: SparkSession, folder: str, now: datetime = RUN_TIME) -> DataFrame:
     """Transfer all pending orders and return the counts that the run reports."""
     snapshot = Snapshot(spark, folder)
-    report = transfer(snapshot.store_copy(), snapshot.rate_feed(), now, OnError.QUARANTINE)
+    report = transfer(snapshot.store_copy(), snapshot.rate_feed(now), now, OnError.QUARANTINE)
     schema = f"attempted bigint, inserted bigint, rejected bigint, inserted_eur {TOTAL}"
     return literal_rows(spark, [astuple(report)], schema)
 
@@ -58,14 +61,51 @@ def transfer_orders(spark: SparkSession, folder: str, now: datetime = RUN_TIME)
     """Transfer all pending orders, quarantining those without a price, and return the target."""
     snapshot = Snapshot(spark, folder)
     store = snapshot.store_copy()
-    transfer(store, snapshot.rate_feed(), now, OnError.QUARANTINE)
+    transfer(store, snapshot.rate_feed(now), now, OnError.QUARANTINE)
     return store.target().read()
 
 
+def transfer_orders_incremental(
+    spark: SparkSession,
+    folder: str,
+    now: datetime = RUN_TIME,
+    earlier_run: datetime = datetime(2025, 5, 31, 22),
+    new_from: datetime = datetime(2025, 5, 31),
+) -> DataFrame:
+    """Transfer, then add the newer orders and the ledger's changes, and show the next run's work.
+
+    Each order that this run takes has the ``cause`` of its being pending, and its ``outcome``.
+    """
+    snapshot = Snapshot(spark, folder)
+    store, feed, orders = snapshot.empty_store(), snapshot.rate_feed(), snapshot.read(SOURCE.name)
+    store.create_tables(adopt={spec.name: snapshot.path(spec.name) for spec in (LEDGER, TARGET)})
+    is_new = F.coalesce(F.col("created_at") >= instant(new_from), F.lit(False))
+    store.source().append(orders.where(~is_new))
+    transfer(store, feed.known_at(earlier_run), earlier_run, OnError.QUARANTINE)
+    store.source().append(orders.where(is_new))
+    apply_changes(store.ledger(), snapshot.read("ledger_changes"))
+
+    taken = pending(store.source().read(), store.ledger().read()).select("order_id")
+    retried = store.beside_source(QUARANTINE).read().selectExpr("order_id", "'retry' AS cause")
+    causes = retried.union(orders.where(is_new).selectExpr("order_id", "'new'"))
+    loaded = store.target().read().selectExpr("order_id", "'skipped' AS known")
+    transfer(store, feed.known_at(now), now, OnError.QUARANTINE)
+    described = taken.join(causes, "order_id", "left").join(loaded, "order_id", "left")
+    return _with_reason(_as_stored(described, store), store).selectExpr(
+        "order_id",
+        "coalesce(cause, 'reset') AS cause",
+        "coalesce(reason, known, 'inserted') AS outcome",
+        "amount_eur",
+        "transferred_at",
+        "processed",
+        "processed_at",
+    )
+
+
 def transfer_orders_strict(spark: SparkSession, folder: str, now: datetime = RUN_TIME) -> DataFrame:
     """Run the transfer in fail mode, park what stops it, run it twice more, and count each run."""
     snapshot = Snapshot(spark, folder)
-    store, feed = snapshot.store_copy(), snapshot.rate_feed()
+    store, feed = snapshot.store_copy(), snapshot.rate_feed(now)
     runs = [_strict_run(1, store, feed, now)]
     repairs.park_unpriceable_orders(store, feed, now)
     runs += [_strict_run(run_no, store, feed, now) for run_no in (2, 3)]
@@ -77,7 +117,7 @@ def transfer_orders_restart(
 ) -> DataFrame:
     """Stop a transfer after its target write, rerun it at newer rates, and show each order."""
     snapshot = Snapshot(spark, folder)
-    store, feed = snapshot.store_copy(), snapshot.rate_feed()
+    store, feed = snapshot.store_copy(), snapshot.rate_feed(now)
     orders = pending(store.source().read(), store.ledger().read())
     earlier_feed = feed.only(latest_responses(feed.responses, 2)[-1].response_id)
     with scratch_scope():
@@ -97,9 +137,9 @@ def transfer_orders_hourly(spark: SparkSession, folder: str) -> DataFrame:
 def orders_end_to_end(spark: SparkSession, folder: str, now: datetime = RUN_TIME) -> DataFrame:
     """Take the incoming orders from an empty location to the target, twice, and show each order."""
     snapshot = Snapshot(spark, folder)
-    store = snapshot.empty_store()
+    store, feed = snapshot.empty_store(), snapshot.rate_feed(now)
     for run_time in (now, now + _UNTIL_NEXT_RUN):
-        load_and_transfer(store, snapshot.read("incoming_orders"), snapshot.rate_feed(), run_time)
+        load_and_transfer(store, snapshot.read("incoming_orders"), feed, run_time)
     orders = store.source().read().select("order_id", "amount", "currency")
     return _as_stored(orders, store).select(
         *orders.columns, "processed", "processed_at", "amount_eur", "rate_date"
@@ -112,7 +152,7 @@ def drain_backlog(
     """Work off the backlog oldest first in separately committed portions, and return their log."""
     snapshot = Snapshot(spark, folder)
     size = max(1, ceil(pending_orders(spark, folder).count() / portions))
-    return backlog.drain(snapshot.store_copy(), snapshot.rate_feed(), now, size)
+    return backlog.drain(snapshot.store_copy(), snapshot.rate_feed(now), now, size)
 
 
 def reload_lost_orders(spark: SparkSession, folder: str, now: datetime = RUN_TIME) -> DataFrame:
@@ -120,7 +160,7 @@ def reload_lost_orders(spark: SparkSession, folder: str, now: datetime = RUN_TIM
     snapshot = Snapshot(spark, folder)
     store = snapshot.store_copy()
     lost = repairs.requeue_lost_orders(store)
-    transfer(store, snapshot.rate_feed(), now, OnError.QUARANTINE)
+    transfer(store, snapshot.rate_feed(now), now, OnError.QUARANTINE)
     return _with_reason(_as_stored(lost, store), store).selectExpr(
         "order_id",
         "coalesce(reason, 'reloaded') AS outcome",
@@ -133,7 +173,7 @@ def reload_lost_orders(spark: SparkSession, folder: str, now: datetime = RUN_TIM
 def retry_rejected_orders(spark: SparkSession, folder: str, now: datetime = RUN_TIME) -> DataFrame:
     """Transfer, retry the quarantine with mended codes, and show what became of its orders."""
     snapshot = Snapshot(spark, folder)
-    store, feed = snapshot.store_copy(), snapshot.rate_feed()
+    store, feed = snapshot.store_copy(), snapshot.rate_feed(now)
     transfer(store, feed, now, OnError.QUARANTINE)
     rejected = store.beside_source(QUARANTINE).read().select(
         "order_id", "reason", mended_code("currency")
@@ -153,13 +193,28 @@ def reprice_fallback_orders(
     snapshot = Snapshot(spark, folder)
     store = snapshot.store_copy()
     version = store.target().version
-    repairs.reprice_fallback_rows(store, snapshot.rate_feed(), now)
+    repairs.reprice_fallback_rows(store, snapshot.rate_feed(now), now)
     log = store.beside_target(repairs.CORRECTIONS).read()
     return log.join(store.target().written_since(version), "order_id").select(
         "order_id", "old_amount_eur", "amount_eur", "exchange_rate", "rate_date"
     )
 
 
+def repair_rate_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Correct the dates of live rates that carry the fallback's, and show each suspect row."""
+    snapshot = Snapshot(spark, folder)
+    store = snapshot.store_copy()
+    traced = repairs.repair_rate_dates(store, snapshot.rate_feed())
+    return traced.join(store.target().read(), "order_id").selectExpr(
+        "order_id",
+        "if(response_id IS NULL, 'untraced', 'repaired') AS outcome",
+        "response_id",
+        "rate_date",
+        "exchange_rate",
+        "amount_eur",
+    )
+
+
 def _as_stored(orders: DataFrame, store: OrderStore) -> DataFrame:
     """Add each order's target row and ledger row, where it has them."""
     booked = orders.join(store.target().read(), "order_id", "left")

@@ -7,8 +7,10 @@ from centflow.plans.shared_sql import (
     ONE_TRANSFER,
     PENDING,
     RATES,
+    changed_ledger,
     converted,
     priced,
+    priced_at_run,
     stored_rate,
 )
 
@@ -40,6 +42,44 @@ FROM batch LEFT JOIN added USING (order_id)
 
 TARGET_AFTER_TRANSFER = f"WITH {ONE_TRANSFER} SELECT * FROM target"
 
+SECOND_RUN_ORDERS = f"""
+WITH {RATES}, {PENDING},
+earlier AS (
+    SELECT *, TIMESTAMP '2025-05-31 22:00:00' AS run_at FROM pending
+    WHERE created_at IS NULL OR created_at < TIMESTAMP '2025-05-31'
+),
+{priced_at_run("first_run", "earlier")},
+first_marks AS (SELECT * FROM first_run WHERE converted IS NOT NULL),
+marked_ledger AS (
+    SELECT * FROM orders_processed ANTI JOIN first_marks USING (order_id)
+    UNION ALL SELECT order_id, true, run_at FROM first_marks
+),
+{changed_ledger("marked_ledger")},
+later AS (
+    SELECT *, {NOW} AS run_at FROM source_orders
+    WHERE order_id NOT IN (SELECT order_id FROM changed_ledger WHERE processed IS NOT FALSE)
+),
+{priced_at_run("second_run", "later")}
+SELECT order_id,
+       CASE WHEN second.created_at >= TIMESTAMP '2025-05-31' THEN 'new'
+            WHEN order_id IN (SELECT order_id FROM first_run WHERE converted IS NULL) THEN 'retry'
+            ELSE 'reset' END AS cause,
+       CASE WHEN second.used_rate IS NULL THEN 'no_rate'
+            WHEN second.used_rate = 0 THEN 'zero_rate'
+            WHEN second.converted IS NULL THEN 'overflow'
+            WHEN coalesce(given.amount_eur, first.converted) IS NULL THEN 'inserted'
+            ELSE 'skipped' END AS outcome,
+       coalesce(given.amount_eur, first.converted, second.converted) AS amount_eur,
+       CASE WHEN given.order_id IS NOT NULL THEN given.transferred_at
+            WHEN outcome = 'inserted' THEN {NOW} ELSE first.run_at END AS transferred_at,
+       if(second.converted IS NULL, processed, true) AS processed,
+       if(second.converted IS NULL, processed_at, {NOW}) AS processed_at
+FROM second_run AS second
+LEFT JOIN first_marks AS first USING (order_id)
+LEFT JOIN orders_eur given USING (order_id)
+LEFT JOIN changed_ledger USING (order_id)
+"""
+
 STRICT_RUNS = f"""
 WITH {ONE_TRANSFER},
 counts AS (
@@ -179,3 +219,18 @@ SELECT order_id, old_amount_eur, {converted("original_amount", "rate")} AS amoun
        {stored_rate("rate")} AS exchange_rate, fetched_at AS rate_date
 FROM requoted WHERE amount_eur IS NOT NULL AND exchange_rate IS NOT NULL
 """
+
+TRACED_RATE_DATES = f"""
+WITH {RATES},
+suspects AS (
+    SELECT booked.* FROM orders_eur booked LEFT JOIN fallback ON currency = original_currency
+    WHERE exchange_rate > 0 AND rate_date IN (SELECT as_of FROM fallback)
+      AND exchange_rate IS DISTINCT FROM {stored_rate("rate")}
+)
+SELECT order_id, if(response_id IS NULL, 'untraced', 'repaired') AS outcome, response_id,
+       coalesce(fetched_at, rate_date) AS rate_date, exchange_rate, amount_eur
+FROM suspects LEFT JOIN rebased
+  ON currency = original_currency AND {stored_rate("rate")} = exchange_rate
+ AND fetched_at <= transferred_at
+QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY fetched_at DESC, response_id DESC) = 1
+"""

@@ -100,6 +100,13 @@ def with_quote_in_force(rows: DataFrame, time: str, responses: DataFrame, how: s
     return joined.drop("position", "replaced_at")
 
 
+def stored_rate_periods(responses: DataFrame) -> DataFrame:
+    """Every quote as its six-place ``exchange_rate``, and when that was ``quoted_again_at``."""
+    key, order = ["currency", "exchange_rate"], ["fetched_at", "response_id"]
+    rounded = stage(with_rate_forms(quotes(responses)).select(*key, *order)).rows
+    return in_sequence(rounded, key, order, after={"quoted_again_at": "fetched_at"})
+
+
 def price_when_placed(orders: DataFrame, feed: RateFeed) -> DataFrame:
     """Convert each order at the quote in force on its ``order_date``, or else at the fallback."""
     quoted = with_quote_in_force(orders, "order_date", feed.responses, "left")

@@ -86,6 +86,19 @@ LEDGER = TableSpec(
     fields=(ORDER_ID, Field("processed", "boolean", default="false"), Field("processed_at", TIME)),
 )
 
+LEDGER_CHANGES = TableSpec(
+    "ledger_changes",
+    key=("change_id",),
+    fields=plain_fields(
+        change_id="bigint",
+        order_id="string",
+        changed_at=TIME,
+        deleted="boolean",
+        processed="boolean",
+        processed_at=TIME,
+    ),
+)
+
 
 def amount_column(base: str) -> str:
     """The name of the column that holds amounts converted to ``base``."""

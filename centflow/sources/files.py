@@ -47,6 +47,11 @@ class Folder:
         """The size of all files below the folder."""
         return self._file_system.getContentSummary(self._path_class(self.path)).getLength()
 
+    def listing_digest(self) -> str:
+        """A text that changes whenever a file below the folder is added, removed or rewritten."""
+        files = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
+        return str(files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0])
+
     def create(self) -> None:
         """Create the folder if it is missing."""
         self._file_system.mkdirs(self._path_class(self.path))

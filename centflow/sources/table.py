@@ -9,12 +9,15 @@ version file names it::
 
 Files are never changed afterwards, so a DataFrame keeps showing the version it was read from and a
 lost task recomputes the same rows. An update or delete writes only the rows it concerns, and a read
-applies it with one anti join.
+applies it with one anti join. Folders of like size are folded together as they pile up.
 """
 
 import json
+from collections.abc import Callable
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, timedelta
+from functools import cached_property
+from math import inf, log
 from typing import Any, NamedTuple, Self
 from uuid import uuid4
 
@@ -24,14 +27,18 @@ from pyspark.sql import functions as F
 from centflow.errors import ConcurrentWriteError, ConstraintError, MissingTableError, SettingsError
 from centflow.functions.times import instant, month_of
 from centflow.operators.constraints import conforming, count_violations
-from centflow.operators.joins import NO_HOT_KEYS, broadcast_if_small, stack
-from centflow.operators.probes import probe_join
+from centflow.operators.joins import NO_HOT_KEYS, broadcast_if_small, lookup_join, stack
+from centflow.operators.probes import narrowed
 from centflow.schemas import TableSpec
 from centflow.sources.files import Folder, FreshFolder, Written
 from centflow.sources.literals import literal_rows
 
 MONTH = "order_month"
 
+_FOLDED_AT_ONCE = 8
+_ROWS_PER_FILE = 2_000_000
+_CHANGES_WORTH_COMPACTING = 10_000
+
 # A name and a small JSON value that a writer leaves on a table, together with its rows.
 Note = tuple[str, Any]
 
@@ -44,11 +51,16 @@ class Step(NamedTuple):
 
 
 class _Part(NamedTuple):
-    """One folder of a table. ``changes`` of its rows update or delete rows of earlier versions."""
+    """A folder with ``rows`` of versions up to ``version``; ``changes`` replace earlier rows."""
 
     folder: str
     version: int
     changes: int
+    rows: int = 1
+
+    @property
+    def size_class(self) -> int:
+        return int(log(self.rows, _FOLDED_AT_ONCE))
 
 
 @dataclass(frozen=True)
@@ -59,6 +71,10 @@ class _Content:
     adopted: str | None = None
     generation: str = field(default_factory=lambda: uuid4().hex)
 
+    @property
+    def changes(self) -> int:
+        return sum(part.changes for part in self.parts)
+
 
 class Table:
     """A table as it was when opened, plus the writes made through this object.
@@ -117,17 +133,36 @@ class Table:
     @property
     def bookmark(self) -> str:
         """A name for the present version that stays meaningful in later sessions."""
-        return f"{self._content.generation}@{self.version}"
+        return f"{self._foundation()}@{self.version}"
 
     def version_at(self, bookmark: str | None) -> int | None:
-        """The bookmarked version, or None if the table has since been rewritten or made anew."""
-        generation, _, version = (bookmark or "").partition("@")
-        return int(version) if generation == self._content.generation else None
+        """The bookmarked version, or None unless its later writes are all that has changed.
+
+        They are not if the table was rewritten or made anew, or if its adopted files are others.
+        Those are listed once, on the first call, so call this before reading what is bookmarked.
+        """
+        foundation, _, version = (bookmark or "").partition("@")
+        return int(version) if foundation == self._foundation() else None
 
     def read(self) -> DataFrame:
         """The current rows. A table that was never written is empty."""
         return self._rows(self._content).selectExpr(*self.spec.columns)
 
+    def matching(self, batch: DataFrame, at_most: int) -> DataFrame:
+        """The current rows that a batch of ``at_most`` rows may match by a unique key.
+
+        The batch's keys filter both the rows and their updates as they are scanned, so a small
+        batch shuffles no history, however much has been updated.
+        """
+        rows = self._rows(
+            self._content, lambda scan: narrowed(scan, batch, at_most, self.spec.key), at_most
+        )
+        return rows.selectExpr(*self.spec.columns)
+
+    def lookup(self, batch: DataFrame, at_most: int) -> DataFrame:
+        """The ``matching`` rows for a join to the batch: broadcast if the batch is small."""
+        return broadcast_if_small(self.matching(batch, at_most), at_most)
+
     def read_range(self, start: datetime, end: datetime) -> DataFrame:
         """The rows of a monthly table from ``start`` up to ``end``, from just their months."""
         if not self.spec.monthly_by:
@@ -139,8 +174,13 @@ class Table:
 
     def written_since(self, version: int) -> DataFrame:
         """The current rows that were inserted, updated or rewritten after ``version``."""
-        parts = tuple(part for part in self._content.parts if part.version > version)
-        return self._rows(_Content(parts)).selectExpr(*self.spec.columns)
+        later = self._rows(self._since(version)).where(f"_version > {version}")
+        return later.selectExpr(*self.spec.columns)
+
+    def deleted_since(self, version: int) -> DataFrame:
+        """The keys that were deleted after ``version``. They may repeat, or have come back."""
+        deletes = self._scan(self._since(version)).where("_change = 'delete'")
+        return deletes.where(f"_version > {version}").selectExpr(*self.spec.key)
 
     def append(
         self,
@@ -167,8 +207,7 @@ class Table:
         self, rows: DataFrame, at_most: int, now: datetime | None = None, **metrics: Column
     ) -> Written:
         """Add those of ``at_most`` rows with distinct keys whose key the table lacks."""
-        key = list(self.spec.key)
-        absent = probe_join(rows, at_most, self.read().select(key), key, "left_anti", NO_HOT_KEYS)
+        absent = rows.join(self.lookup(rows, at_most), list(self.spec.key), "left_anti")
         return self.append(absent, now, **metrics)
 
     def merge(
@@ -196,10 +235,27 @@ class Table:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
         return self._commit(_Content(), self._write(self._conformed(rows), {}), note)
 
-    def compact(self, from_folders: int = 0) -> None:
-        """Rewrite the table as one folder, if it has ``from_folders``, to make reads cheaper."""
-        if len(self._content.parts) >= from_folders:
-            self.replace(self.read())
+    def leave_note(self, note: Note) -> None:
+        """Leave a note without writing any row."""
+        self._publish(self._content, note)
+
+    def compact(self) -> None:
+        """Rewrite the current rows as one folder of as few files as their number calls for.
+
+        A table that is like that already is left alone. Adopted files are copied, and their folder
+        is not read afterwards.
+        """
+        rows, content = self.read(), self._content
+        files = _files_for(rows.count())
+        is_tidy = len(content.parts) <= 1 and not content.changes and not content.adopted
+        if not is_tidy or (not self.spec.monthly_by and len(rows.inputFiles()) > files):
+            self.replace(rows.coalesce(files))
+
+    def compact_if_outdated(self) -> None:
+        """Compact once a third of the written rows are changes, which pays for the rewrite."""
+        written = sum(part.rows for part in self._content.parts)
+        if self._content.changes >= max(written / 3, _CHANGES_WORTH_COMPACTING):
+            self.compact()
 
     def unused_folders(self) -> list[str]:
         """Folders that this version does not read: replaced, failed or still being written.
@@ -209,22 +265,41 @@ class Table:
         used = {part.folder for part in self._content.parts}
         return [f"{self._data.path}/{name}" for name in self._data.names() if name not in used]
 
-    def _rows(self, content: _Content) -> DataFrame:
+    def _foundation(self) -> str:
+        return self._content.generation + (self._adopted_digest if self._content.adopted else "")
+
+    @cached_property
+    def _adopted_digest(self) -> str:
+        return Folder(self.spark, self._content.adopted).listing_digest()
+
+    def _since(self, version: int) -> _Content:
+        return _Content(tuple(part for part in self._content.parts if part.version > version))
+
+    def _rows(
+        self,
+        content: _Content,
+        narrow: Callable[[DataFrame], DataFrame] = lambda scan: scan,
+        most_keys: float = inf,
+    ) -> DataFrame:
         """The stored rows without those that a later write of the same content changed."""
-        rows = self._scan(content)
-        changing = tuple(part for part in content.parts if part.changes)
-        if not changing:
+        rows = narrow(self._scan(content))
+        if not content.changes:
             return rows
-        keys = [f"{name} AS _changed_{name}" for name in self.spec.key]
-        changes = self._scan(_Content(changing)).where("_change IS NOT NULL")
-        changed = changes.selectExpr(*keys, "_version AS _changed_in").distinct()
-        changed = broadcast_if_small(changed, sum(part.changes for part in changing))
-        same_key = [
-            f"{column.name} {'=' if column.required else '<=>'} _changed_{column.name}"
-            for column in self.spec.fields_named(*self.spec.key)
-        ]
-        outdated = F.expr(" AND ".join([*same_key, "coalesce(_version, 0) < _changed_in"]))
-        return rows.where("_change IS DISTINCT FROM 'delete'").join(changed, outdated, "left_anti")
+        # A required key is unique. Any other may be null or hot, and is joined as a salted struct.
+        is_unique = all(column.required for column in self.spec.fields_named(*self.spec.key))
+        key = list(self.spec.key) if is_unique else ["_key"]
+        added = {} if is_unique else {"_key": F.struct(*self.spec.key)}
+        changing = _Content(tuple(part for part in content.parts if part.changes))
+        changes = narrow(self._scan(changing).where("_change IS NOT NULL")).withColumns(added)
+        return lookup_join(
+            rows.where("_change IS DISTINCT FROM 'delete'").withColumns(added),
+            changes.groupBy(key).agg(F.max("_version").alias("_changed_in")),
+            min(content.changes, most_keys),
+            key,
+            "left_anti",
+            NO_HOT_KEYS if is_unique else None,
+            F.expr("coalesce(_version, 0) < _changed_in"),
+        )
 
     def _scan(self, content: _Content) -> DataFrame:
         schema = f"{self.spec.ddl}, _change string, _version bigint"
@@ -246,6 +321,9 @@ class Table:
     def _write(self, rows: DataFrame, metrics: dict[str, Column]) -> Written:
         """Write the files of the next version. No reader sees them before they are committed."""
         rows = rows.selectExpr("*", f"{self.version + 1}L AS _version")
+        return self._write_folder(rows, metrics)
+
+    def _write_folder(self, rows: DataFrame, metrics: dict[str, Column]) -> Written:
         time = self.spec.monthly_by
         if time:
             # Ranges of time and key keep tasks even however large one month is, and give each
@@ -258,14 +336,28 @@ class Table:
 
     def _commit(self, onto: _Content, written: Written, note: Note | None) -> Written:
         if written.count:
-            part = _Part(written.folder.name, self.version + 1, written.metrics["_changes"])
-            onto = replace(onto, parts=(*onto.parts, part))
+            onto = replace(onto, parts=self._with_part(onto.parts, written))
         else:
             written.folder.remove()
         if note or onto != self._content:
             self._publish(onto, note)
         return written
 
+    def _with_part(self, parts: tuple[_Part, ...], written: Written) -> tuple[_Part, ...]:
+        """Add a folder, and fold it together with those of its size once there are enough.
+
+        Rows keep their versions, so folding changes nothing that can be read. The folders stay
+        logarithmic in number, and large ones are never rewritten for the sake of small ones.
+        """
+        changes = written.metrics["_changes"]
+        new = _Part(written.folder.name, self.version + 1, changes, written.count)
+        alike = tuple(part for part in (*parts, new) if part.size_class == new.size_class)
+        if len(alike) < _FOLDED_AT_ONCE:
+            return (*parts, new)
+        rows = self._scan(_Content(alike)).select(*self.spec.columns, "_change", "_version")
+        folded = self._write_folder(rows.coalesce(_files_for(sum(part.rows for part in alike))), {})
+        return self._with_part(tuple(part for part in parts if part not in alike), folded)
+
     def _publish(self, content: _Content, note: Note | None) -> None:
         version = self.version + 1
         notes = self.notes | dict([note] if note else [])
@@ -273,3 +365,13 @@ class Table:
         if not self._versions.publish_text(f"{version:010d}.json", json.dumps(stored)):
             raise ConcurrentWriteError(f"{self.path} changed after version {self.version} was read")
         self.version, self.notes, self._content = version, notes, content
+
+
+def read_any(spark: SparkSession, path: str) -> DataFrame:
+    """The rows at a path, which holds either a ``Table`` or plain Parquet data of any columns."""
+    is_table = Folder(spark, f"{path.rstrip('/')}/versions").last_name("*.json")
+    return Table.at(spark, path).read() if is_table else spark.read.parquet(path)
+
+
+def _files_for(row_count: int) -> int:
+    return row_count // _ROWS_PER_FILE + 1

@@ -15,14 +15,14 @@ from pyspark.sql.streaming import StreamingQuery
 from centflow.functions.times import Clock, utc_now
 from centflow.operators.copies import repeat_rows
 from centflow.operators.joins import NO_HOT_KEYS, lookup_join
-from centflow.operators.probes import probe_join
+from centflow.operators.probes import narrowed, probe_join
 from centflow.orders.generation import Generator
 from centflow.orders.intake import as_orders, check_messages, set_invalid_aside, stored_keys
 from centflow.orders.ledger import pending
 from centflow.orders.transfer import OnError, TransferReport, commit_batch, price_batch, transfer
 from centflow.rates.catalog import catalogs
 from centflow.rates.pricing import RateFeed
-from centflow.schemas import SOURCE, TableSpec, plain_fields
+from centflow.schemas import ORDER_COLUMNS, SOURCE, TIME, TableSpec, plain_fields
 from centflow.sources.files import Written
 from centflow.sources.scratch import stage
 from centflow.sources.store import OrderStore
@@ -37,6 +37,12 @@ GENERATED_ORDERS = TableSpec(
     fields=plain_fields(**{each.name: each.type for each in SOURCE.fields}, response_id="bigint"),
 )
 
+REFUSED_POLLS = TableSpec(
+    "refused_polls",
+    key=("response_id",),
+    fields=plain_fields(response_id="bigint", fetched_at=TIME, reason="string"),
+)
+
 RECEIPTS = TableSpec(
     "message_receipts",
     key=("message_id",),
@@ -61,13 +67,15 @@ class RecurringTransfer:
     def follow(self, orders: DataFrame, schedule: Schedule) -> StreamingQuery:
         """Transfer the orders of a stream as they arrive, without reading earlier ones again.
 
-        The stream does not come back to orders that were quarantined or requeued.
+        Orders that were quarantined or requeued are left to ``sweep``, or to ``LedgerFollower``.
         """
 
         def transfer_increment(rows: DataFrame, step: Step) -> None:
             now, ledger = self.clock(), self.store.ledger()
             prices = self.read_feed().price_list(now, self.store.base)
-            waiting = pending(rows, ledger.read(), rows.count()).dropDuplicates(["order_id"])
+            arrived = stage(rows.select(ORDER_COLUMNS))
+            known = ledger.lookup(arrived.rows, arrived.count)
+            waiting = pending(arrived.rows, known).dropDuplicates(["order_id"])
             batch = price_batch(waiting, prices, now, self.on_error)
             self.on_report(step, commit_batch(self.store, ledger, batch))
 
@@ -88,21 +96,29 @@ def generate_per_poll(
 ) -> StreamingQuery:
     """Append a batch for every good catalog response, in its currencies and at its time.
 
-    A response with a code that is too long for the table gives no batch.
+    A batch is stored whole or not at all, so a response with a code that is too long for the table
+    is refused. It is logged as an error and kept, with those codes, in ``REFUSED_POLLS``.
     """
-    polls = catalogs(catalog_responses).drop("names").withColumnRenamed("fetched_at", "created_at")
     [currency] = table.spec.fields_named("currency")
-    if currency.max_length:
-        polls = polls.where(F.forall("codes", lambda code: F.length(code) <= currency.max_length))
-    slots = repeat_rows(polls, F.lit(generator.batch_size))
-    orders = generator.orders(slots, ["response_id", "created_at", "copy_no"])
+    too_long = F.filter("codes", lambda code: F.length(code) > F.lit(currency.max_length))
+    named = F.concat(F.lit("currency:too_long: "), F.array_join(too_long, ", "))
+    reason = F.when(F.size(too_long) > 0, named)
 
     def append_once(rows: DataFrame, step: Step) -> None:
         latest = table.reopened()
-        if not latest.has_applied(step):
-            logger.info("generated %d orders", latest.append(rows, note=step).count)
+        if latest.has_applied(step):
+            return
+        polls = stage(rows.withColumn("reason", reason), refused=F.count("reason"))
+        if count := polls.metrics["refused"]:
+            refused = Table(table.spark, table.location, REFUSED_POLLS)
+            refused.insert_absent(polls.rows.where("reason IS NOT NULL"), count)
+            logger.error("%d catalog responses gave no orders; see %s", count, refused.path)
+        accepted = polls.rows.where("reason IS NULL").withColumnRenamed("fetched_at", "created_at")
+        slots = repeat_rows(accepted, F.lit(generator.batch_size))
+        orders = generator.orders(slots, ["response_id", "created_at", "copy_no"])
+        logger.info("generated %d orders", latest.append(orders, note=step).count)
 
-    return schedule.start("generate", orders, append_once)
+    return schedule.start("generate", catalogs(catalog_responses).drop("names"), append_once)
 
 
 def generate_and_transfer(
@@ -149,7 +165,7 @@ def _with_outcome(messages: Written, source: DataFrame, receipts: DataFrame) ->
     def probe(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
         return probe_join(rows, messages.count, stored, [key], "left", NO_HOT_KEYS)
 
-    valid = messages.rows.where("reason IS NULL")
+    valid, receipts = messages.rows.where("reason IS NULL"), _receipts_about(messages, receipts)
     keys = valid.groupBy("key").agg(F.min("message_id").alias("first_message"))
     inserted = receipts.where("outcome = 'inserted'")
     brought = inserted.selectExpr("order_id AS key", "true AS brought")
@@ -165,3 +181,15 @@ def _with_outcome(messages: Written, source: DataFrame, receipts: DataFrame) ->
         END AS outcome
     """
     return lookup_join(rows, keys, messages.count, ["key"], "left").selectExpr("*", outcome)
+
+
+def _receipts_about(messages: Written, receipts: DataFrame) -> DataFrame:
+    """The receipts of these messages, and those that brought their orders, from a single scan."""
+
+    def subjects(order_id: str) -> str:
+        return f"explode(array_compact(array(string(message_id), {order_id}))) AS subject"
+
+    wanted = messages.rows.selectExpr(subjects("key"))
+    listed = receipts.selectExpr("*", subjects("if(outcome = 'inserted', order_id, NULL)"))
+    found = narrowed(listed, wanted, 2 * messages.count, ["subject"])
+    return stage(found.drop("subject").distinct()).rows

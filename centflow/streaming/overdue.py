@@ -47,6 +47,7 @@ def watch_overdue(
 
     An overdue order is ``waiting`` until its transfer is seen, and then ``late``, or withdrawn if
     the transfer turns out to have been in time. Deadlines are checked even when nothing arrives.
+    Only orders with news or a deadline just passed are judged and written.
     """
     spark = orders.sparkSession
     deadline = (F.col("created_at") + F.lit(allowance)).alias("deadline")
@@ -59,24 +60,36 @@ def watch_overdue(
         watched = Table(spark, location, WATCH_LIST)
         if watched.has_applied(step):
             return
-        known = stack([watched.read(), events.where("tick IS NULL")])
-        judged = stage(_judge(known, clock())).rows
-        changed = judged.where("state IS DISTINCT FROM reported")
+        now, arrived = clock(), stage(events.where("tick IS NULL"))
+        unreported = watched.read().where("state IS NULL AND NOT parked")
+        fallen_due = unreported.where(f"deadline < {instant_sql(now)}")
+        held = stack([fallen_due, watched.matching(arrived.rows, arrived.count)])
+        judged = stage(_judge(stack([held.withColumn("held", F.lit(True)), arrived.rows]), now))
+        if not judged.count:
+            return
+        changed = judged.rows.where("state IS DISTINCT FROM reported")
         Table(spark, location, OVERDUE_ORDERS).merge(
             upsert=changed.where("state IS NOT NULL"), delete=changed.where("state IS NULL")
         )
-        watched.replace(judged.where("NOT (placed AND done)"), step)
+        watched.merge(
+            upsert=judged.rows.where("NOT (placed AND done)"),
+            delete=judged.rows.where("placed AND done AND held"),
+            note=step,
+            known_new="NOT held",
+        )
+        watched.compact_if_outdated()
 
     return schedule.start("overdue", stack([placed, marks, ticks(spark)]), check_increment)
 
 
 def _judge(known: DataFrame, now: datetime) -> DataFrame:
     """Combine what is known of each order, with its ``state`` now and the one last ``reported``."""
+    flags = ("placed", "done", "parked", "held")
     orders = known.groupBy("order_id").agg(
         F.expr("max(deadline) AS deadline"),
         F.expr("max(if(done, processed_at, NULL)) AS processed_at"),
         F.expr("if(count(state) > 0, 'waiting', NULL) AS reported"),
-        *(F.expr(f"count_if({flag}) > 0 AS {flag}") for flag in ("placed", "done", "parked")),
+        *(F.expr(f"count_if({flag}) > 0 AS {flag}") for flag in flags),
     )
     state = f"""
         CASE WHEN deadline IS NULL OR deadline >= {instant_sql(now)} THEN NULL

@@ -2,7 +2,8 @@
 
 A join of streams without a watermark would keep all three in executor state for ever, with all
 transactions of one order in one task. Here the few columns needed of orders and transactions are
-kept in tables, and a verification waits in a third only until its chain is complete.
+kept in tables, and a verification waits in a third only until its chain is complete. It is looked
+at again only when its transaction, or that transaction's order, arrives.
 """
 
 from functools import partial
@@ -17,6 +18,7 @@ from centflow.mart.changes import CHANGE_KIND, CHANGED_AT, IS_DUE, first_uploads
 from centflow.operators.joins import lookup_join, stack
 from centflow.operators.probes import narrowed
 from centflow.schemas import CHAIN_IDS, PURCHASES, TIME, TableSpec, plain_fields
+from centflow.sources.files import Written
 from centflow.sources.scratch import stage
 from centflow.sources.table import Step, Table
 from centflow.streaming.schedule import Schedule
@@ -83,18 +85,27 @@ def emit_due_chains(
     held = {"record", *SEEN_ORDERS.columns, *SEEN_TRANSACTIONS.columns, *WAITING.columns}
 
     def link_increment(rows: DataFrame, step: Step) -> None:
-        arrived = stage(rows.distinct()).rows
-        new = {kind: arrived.where(f"record = '{kind}'") for kind in streams}
+        arrived = stage(rows.distinct())
+        new = {kind: arrived.rows.where(f"record = '{kind}'") for kind in streams}
         seen_orders = _remember(table(SEEN_ORDERS), new["order"], step)
         seen_transactions = _remember(table(SEEN_TRANSACTIONS), new["transaction"], step)
+        adopted = narrowed(seen_transactions, new["order"], arrived.count, ["order_id"])
+        parents = stage(stack([new["transaction"], adopted]).select("transaction_id"))
         waiting = table(WAITING)
-        unlinked = waiting.read().union(new["verification"].select(WAITING.columns))
-        chains = stage(_linked(unlinked, seen_transactions, seen_orders, purchases))
+        woken = narrowed(waiting.read(), parents.rows, parents.count, ["transaction_id"])
+        fresh = new["verification"].select(WAITING.columns)
+        checks = stack([fresh, woken.withColumn("waited", F.lit(True))])
+        checks = stage(checks.dropna(subset="transaction_id"))
+        chains = stage(_linked(checks, seen_transactions, seen_orders, purchases))
         due = chains.rows.where(f"order_id IS NOT NULL AND {IS_DUE}").selectExpr(
-            "*", f"{CHANGE_KIND} AS change_kind", f"{CHANGED_AT} AS changed_at"
+            "* EXCEPT (waited)", f"{CHANGE_KIND} AS change_kind", f"{CHANGED_AT} AS changed_at"
         )
-        table(DUE_CHAINS).insert_absent(due, chains.count)
-        waiting.replace(chains.rows.where("order_id IS NULL"))
+        table(DUE_CHAINS).insert_absent(due.distinct(), chains.count)
+        waiting.merge(
+            upsert=chains.rows.where("order_id IS NULL AND waited IS NULL"),
+            delete=chains.rows.where("order_id IS NOT NULL AND waited"),
+        )
+        waiting.compact_if_outdated()
 
     narrow = records.select([name for name in records.columns if name in held])
     return schedule.start("due_chains", narrow, link_increment)
@@ -108,14 +119,13 @@ def _remember(seen: Table, records: DataFrame, step: Step) -> DataFrame:
 
 
 def _linked(
-    verifications: DataFrame, transactions: DataFrame, orders: DataFrame, purchases: DataFrame
+    verifications: Written, transactions: DataFrame, orders: DataFrame, purchases: DataFrame
 ) -> DataFrame:
-    """Each verification that names a transaction, with the rest of its chain if that is whole."""
-    checks = verifications.dropna(subset="transaction_id")
-    count = checks.count()
+    """Each verification, with the rest of its chain if that is whole."""
+    checks, count = verifications.rows, verifications.count
     paid = narrowed(transactions, checks, count, ["transaction_id"]).distinct()
     placed = narrowed(orders, paid, count, ["order_id"]).dropDuplicates(["order_id"])
     uploads = first_uploads(narrowed(purchases, paid, count, ["order_id"]))
     dated = placed.join(uploads, "order_id", "left")
     links = lookup_join(paid, dated, count, ["order_id"], hot=transactions)
-    return lookup_join(checks.distinct(), links, count, ["transaction_id"], "left", hot=checks)
+    return lookup_join(checks, links, count, ["transaction_id"], "left")

@@ -18,7 +18,7 @@ class Replay:
 
     def __init__(self, rows: DataFrame, schema: str, arrival: Column, increments: int = 3):
         spark = rows.sparkSession
-        self.increments = increments
+        self.increments, self.has_landed = increments, False
         self._waiting, self._landing = new_folder(spark, "replay"), new_folder(spark, "landing")
         shares = [number / increments for number in range(1, increments)]
         cuts = rows.agg(F.percentile_approx(arrival, shares)).first()[0] if shares else None
@@ -28,9 +28,10 @@ class Replay:
         self.stream = landed(spark, self._landing.path, schema)
 
     def land(self, number: int) -> None:
-        """Let an increment appear in ``stream``."""
+        """Let an increment appear in ``stream``. After the last one, the table ``has_landed``."""
         for name in self._waiting.names(f"increment={number}"):
             self._waiting.move(name, self._landing)
+        self.has_landed = number + 1 >= self.increments
 
 
 def run_replays(

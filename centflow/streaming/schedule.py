@@ -17,9 +17,18 @@ logger = logging.getLogger(__name__)
 IncrementJob = Callable[[DataFrame, Step], object]
 
 
-def landed(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """The Parquet files that appear anywhere below a folder, as a stream with a declared schema."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(folder)
+def landed(
+    spark: SparkSession, folder: str, schema: str, increment_bytes: int | None = None
+) -> DataFrame:
+    """The Parquet files that appear anywhere below a folder, as a stream with a declared schema.
+
+    With ``increment_bytes`` a backlog is worked off in increments of about that size, so that a
+    failure repeats only one of them. Every file is still read.
+    """
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    if increment_bytes:
+        reader = reader.option("maxBytesPerTrigger", increment_bytes)
+    return reader.parquet(folder)
 
 
 def ticks(spark: SparkSession) -> DataFrame:

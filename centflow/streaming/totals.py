@@ -37,8 +37,6 @@ RUNNING_REVENUE = TableSpec(
     ),
 )
 
-_FOLDERS_BEFORE_COMPACTION = 32
-
 
 def track_latest_rates(
     responses: DataFrame, location: str, schedule: Schedule
@@ -52,7 +50,7 @@ def track_latest_rates(
     def upsert(spec: TableSpec, rows: DataFrame, _step: Step) -> None:
         table = Table(spark, location, spec)
         table.merge(upsert=rows)
-        table.compact(_FOLDERS_BEFORE_COMPACTION)
+        table.compact_if_outdated()
 
     latest, unusable = latest_quotes(responses), unusable_responses(responses)
     return [
@@ -79,6 +77,6 @@ def track_revenue(
         both = table.read().join(added, key, "left_semi").unionByName(added)
         sums = [F.sum(name).alias(name) for name in added.drop(*key).columns]
         table.merge(upsert=both.groupBy(key).agg(*sums), note=step)
-        table.compact(_FOLDERS_BEFORE_COMPACTION)
+        table.compact_if_outdated()
 
     return schedule.start("revenue", orders, add_increment)

@@ -11,6 +11,7 @@ from tests.building import (
     NOW,
     booked,
     catalog,
+    change,
     fallback,
     mark,
     message,
@@ -41,6 +42,7 @@ RATE_RESPONSES = [
     response(9008, json.dumps({"rates": {"EUR": 1, "USD": 9}}) + " and more", LATE + TICK),
     response(9009, json.dumps({"rates": [1, 2]}), LATE + TICK),
     response(9010, json.dumps([{"rates": {"EUR": 1}}]), LATE + TICK),
+    response(9011, json.dumps({"rates": {"EUR": 1, "USD": 100}}) + ',"x":1', LATE + TICK),
 ]
 
 CURRENCY_RESPONSES = [
@@ -48,6 +50,7 @@ CURRENCY_RESPONSES = [
     catalog(9000, "OLD", at=NOW - TICK),
     response(9002, "{}", NOW),
     response(9003, '["EUR"]', NOW),
+    response(9004, '{"BAD": "Bad"},"x":1', NOW),
 ]
 
 _RESENT = {"customer_email": " Ñandú@Example.com ", "amount": "7.00"}
@@ -89,6 +92,17 @@ LEDGER = [
     mark(90, False),
 ]
 
+LEDGER_CHANGES = [
+    change(FIRST_ID + 1, 17, NOW - HOUR, True),
+    *[change(FIRST_ID + 2, 17, NOW - HOUR, True, deleted=True)] * 2,
+    change(FIRST_ID + 3, 17, NOW - HOUR - TICK, False),
+    change(FIRST_ID + 4, 20, NOW - 2 * HOUR, False),
+    change(FIRST_ID + 5, 19, NOW - 2 * HOUR - TICK, False),
+    change(FIRST_ID + 6, 10, LATE, None),
+    change(FIRST_ID + 7, 13, LATE, False),
+    change(FIRST_ID + 8, 91, LATE, False),
+]
+
 _AT_FALLBACK = {"original_currency": "FBK", "exchange_rate": Decimal(4), "rate_date": FALLBACK_TIME}
 
 TARGET = [
@@ -148,6 +162,7 @@ AWKWARD_ROWS = {
     "fallback_rates": fallback(FBK=4.0, ZR=0.0, TXT=8.0),
     "source_orders": SOURCE_ORDERS,
     "orders_processed": LEDGER,
+    "ledger_changes": LEDGER_CHANGES,
     "orders_eur": TARGET,
     "incoming_orders": INCOMING,
     "mart_orders": MART_ORDERS,

@@ -47,6 +47,12 @@ def mark(number: int, processed: bool | None, at: datetime | None = None) -> dic
     return {"order_id": order_id(number), "processed": processed, "processed_at": at}
 
 
+def change(change_id: int, number: int, at: datetime, processed: bool | None, **more) -> dict:
+    """A logged change of a ledger row."""
+    logged = {"change_id": change_id, "changed_at": at, "deleted": False}
+    return mark(number, processed, at if processed else None) | logged | more
+
+
 def booked(number: int, amount_eur: str = "5.00", **changes) -> dict:
     """A target row for ``order(number)``."""
     return order(number) | {

@@ -76,6 +76,11 @@ def _order_tables(dice: _Dice) -> dict[str, list[dict]]:
         state = {"processed": dice.pick(True, False, None), "processed_at": dice.often(dice.time())}
         return {"order_id": order_id(number)} | state
 
+    def change(number: int) -> dict:
+        at = NOW + timedelta(minutes=dice.choice(_MINUTES[:7]), microseconds=dice.pick(0, 1, -1))
+        logged = {"change_id": number, "changed_at": at, "deleted": dice.random() < 0.2}
+        return mark(dice.randint(560, 610)) | logged
+
     def booked(placed: dict) -> dict:
         return placed | {
             "original_amount": placed["amount"],
@@ -98,6 +103,7 @@ def _order_tables(dice: _Dice) -> dict[str, list[dict]]:
     return {
         "source_orders": source,
         "orders_processed": [mark(number) for number in dice.sample(range(620), 350)],
+        "ledger_changes": dice.with_copies([change(number) for number in range(150)]),
         "orders_eur": [booked(placed) for placed in copied],
         "incoming_orders": dice.with_copies([message(number) for number in range(300)]),
     }

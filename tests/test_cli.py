@@ -5,13 +5,15 @@ from pathlib import Path
 import pytest
 
 from centflow.cli import main
-from centflow.sources.table import Table
-from tests.building import MAY, by_order, catalog, land, message, order, rates, record
+from centflow.sources.database import embedded_database
+from centflow.sources.table import Table, read_any
+from tests.building import HOUR, MAY, by_order, catalog, change, land, message, order, rates, record
 
 SHORTHANDS = {
     "STORE": "--source OUT/source --target OUT/target",
     "RATES": "--rates IN/rate_responses.parquet --fallback IN/fallback_rates.parquet",
-    "MART": "--mart OUT --orders IN/mart_orders.parquet"
+    "MART": "--mart OUT SOURCES",
+    "SOURCES": "--orders IN/mart_orders.parquet"
     " --transactions IN/mart_transactions.parquet --verifications IN/mart_verifications.parquet",
 }
 
@@ -22,7 +24,7 @@ def run(spark, snapshot_of, tmp_path):
     snapshot = snapshot_of(
         source_orders=[order(9)],
         incoming_orders=[message(1, 1, 1), message(2, 1, 2, currency="usd")],
-        rate_responses=[rates()],
+        rate_responses=[rates(1, MAY - HOUR, USD=10), rates(2)],
         currency_responses=[catalog(1, "EUR")],
         mart_orders=[record(1)],
         mart_transactions=[record(1, order_id=1)],
@@ -57,9 +59,11 @@ def test_generation_needs_the_tables_and_reports_its_count(run, capsys):
 
 
 def test_a_mart_built_before_a_change_is_refreshed(spark, run, tmp_path, capsys):
-    lines = ["mart-rebuild MART --now 2025-01-01", "mart-delta MART --output OUT/delta"]
-    assert [run(line) for line in (*lines, "mart-refresh MART")] == [0, 0, 0]
-    assert spark.read.parquet(f"{tmp_path}/delta").count() == 1
+    assert run("mart-rebuild MART --now 2025-01-01") == 0
+    for output, mart in {"stale": "OUT/purchases", "new": "IN/purchases.parquet"}.items():
+        assert run(f"mart-delta SOURCES --purchases {mart} --output OUT/{output}") == 0
+        assert spark.read.parquet(f"{tmp_path}/{output}").count() == 1
+    assert run("mart-refresh MART") == 0
     assert "orders_refreshed=1" in capsys.readouterr().out
 
 
@@ -69,6 +73,45 @@ def test_a_plan_writes_its_result_and_never_overwrites_one(spark, run, tmp_path)
     assert by_order(spark.read.parquet(f"{tmp_path}/priced"), "rate_date") == {9: MAY}
 
 
+def test_a_past_run_time_uses_no_later_rate(spark, run, tmp_path):
+    past = "2025-04-30T23:59"
+    assert run(f"plan convert_orders --tables IN --as-of {past} --output OUT/priced") == 0
+    assert by_order(spark.read.parquet(f"{tmp_path}/priced"), "amount_eur") == {9: 1}
+    load = "load-and-transfer STORE RATES --incoming IN/incoming_orders.parquet"
+    assert run(f"{load} --now {past}") == 0
+    assert by_order(read_any(spark, f"{tmp_path}/target/orders_eur"), "amount_eur") == {1: 1}
+
+
+def test_ledger_changes_are_followed_and_settled_orders_archived(spark, run, tmp_path):
+    parked_and_reset = [change(1, 1, MAY, None), change(2, 1, MAY, False)]
+    land(tmp_path / "changes", "ledger_changes", parked_and_reset)
+    lines = [
+        "init STORE",
+        "load STORE --incoming IN/incoming_orders.parquet --now 2025-04-01",
+        "stream-ledger STORE RATES --changes OUT/changes",
+        "stream-reopened --changes OUT/changes --orders OUT/source/source_orders"
+        " --ledger IN/orders_processed.parquet --location OUT/watch",
+        "repair-rate-dates STORE RATES",
+        "archive STORE --before 2025-05-01",
+        "compact-store STORE",
+    ]
+    assert [run(line) for line in lines] == [0] * len(lines)
+    assert by_order(read_any(spark, f"{tmp_path}/watch/reopened_orders"), "reopenings") == {1: 1}
+    archive = read_any(spark, f"{tmp_path}/source/archived_orders")
+    assert by_order(archive, "processed_at") == {1: MAY + HOUR}
+
+
+def test_a_generated_batch_with_a_known_key_leaves_the_database_as_it_was(spark, run, capsys):
+    with embedded_database(spark) as database:
+        line = (
+            f"database-generate --source-url {database.url} --target-url {database.url}"
+            " --catalog IN/currency_responses.parquet --now 2025-06-01 --batch-size"
+        )
+        assert [run(f"{line} {size}") for size in (1, 5)] == [0, 1]
+        assert "existing_key: 1" in capsys.readouterr().err
+        assert database.read("SELECT * FROM source_orders", "order_id").count() == 1
+
+
 def test_a_missing_setting_is_refused_before_anything_is_written(run, tmp_path):
     with pytest.raises(SystemExit):
         run("load-and-transfer STORE RATES")

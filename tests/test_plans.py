@@ -30,11 +30,14 @@ STATED_BY = {
     "upsert_ledger": loading_sql.LEDGER_AFTER_MARKING,
     "ledger_defaults": loading_sql.LEDGER_WITH_DEFAULTS,
     "date_partitioned_orders": loading_sql.ORDERS_IN_DATE_RANGE,
+    "compact_order_store": loading_sql.ORDERS_AFTER_LEDGER_CHANGES,
+    "archive_settled_orders": loading_sql.ORDERS_AFTER_ARCHIVING,
     "pending_orders": transfers_sql.PENDING_ORDERS,
     "ledger_left_join": transfers_sql.ORDER_STATES,
     "transfer_preview": transfers_sql.TRANSFER_PREVIEW,
     "batch_counts": transfers_sql.TRANSFER_COUNTS,
     "transfer_orders": transfers_sql.TARGET_AFTER_TRANSFER,
+    "transfer_orders_incremental": transfers_sql.SECOND_RUN_ORDERS,
     "transfer_orders_strict": transfers_sql.STRICT_RUNS,
     "transfer_orders_restart": transfers_sql.ORDERS_AFTER_RESTART,
     "transfer_orders_hourly": transfers_sql.FIRST_ABLE_RUNS,
@@ -43,7 +46,9 @@ STATED_BY = {
     "reload_lost_orders": transfers_sql.RELOADED_ORDERS,
     "retry_rejected_orders": transfers_sql.RETRIED_ORDERS,
     "reprice_fallback_orders": transfers_sql.REPRICED_ORDERS,
+    "repair_rate_dates": transfers_sql.TRACED_RATE_DATES,
     "transfer_orders_database": databases_sql.TRANSFERRED_ORDERS,
+    "append_batches_database": databases_sql.SOURCE_AFTER_BATCHES,
     "currency_catalog": rates_sql.CATALOG_HISTORY,
     "rate_snapshots": rates_sql.RATE_HISTORY,
     "daily_rates": rates_sql.DAILY_RATES,
@@ -79,6 +84,8 @@ STATED_BY = {
     "purchases_history": purchases_sql.CHAIN_VERSIONS,
     "purchases_revenue_eur": purchases_sql.VERIFIED_PAYMENTS,
     "stream_transfer_orders": streams_sql.ADDED_TARGET_ROWS,
+    "stream_ledger_resets": streams_sql.ORDERS_AFTER_HOURLY_RUNS,
+    "stream_reopened_orders": streams_sql.REOPENED_ORDERS,
     "stream_ingest_orders": streams_sql.MESSAGE_OUTCOMES,
     "stream_latest_rates": streams_sql.LATEST_QUOTES,
     "stream_daily_revenue": streams_sql.REVENUE_BY_DAY,
@@ -86,6 +93,17 @@ STATED_BY = {
     "stream_purchases_delta": streams_sql.DUE_CHAINS,
 }
 
+MAIN_JOBS = {
+    "append_order_batches",
+    "insert_absent_orders",
+    "transfer_orders",
+    "transfer_orders_incremental",
+    "stream_transfer_orders",
+    "purchases_delta",
+    "purchases_refresh",
+    "purchases_deleted_rows",
+}
+
 
 @pytest.fixture(scope="module")
 def tables(spark, data_dir, tmp_path_factory) -> str:
@@ -141,11 +159,14 @@ class TestOnAwkwardRows:
         checks[name].result()
 
 
-@pytest.mark.exhaustive
+def main_jobs_always(name: str):
+    return pytest.param(name, marks=() if name in MAIN_JOBS else pytest.mark.exhaustive)
+
+
 class TestOnThePathsForHugeTables:
     snapshot, settings = "tables", AS_IF_HUGE
 
-    @pytest.mark.parametrize("name", PLANS)
+    @pytest.mark.parametrize("name", list(map(main_jobs_always, PLANS)))
     def test_plan_returns_the_same(self, checks, name):
         checks[name].result()
 

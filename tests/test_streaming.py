@@ -2,7 +2,7 @@
 
 import time
 from collections.abc import Callable
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import partial
 from pathlib import Path
 
@@ -13,9 +13,9 @@ from centflow.orders.generation import Generator
 from centflow.plans.snapshot import INPUT_SCHEMAS
 from centflow.plans.streams import run_schedules_together
 from centflow.rates.responses import UNUSABLE_RESPONSES
-from centflow.schemas import LEDGER, SOURCE, TableSpec
+from centflow.schemas import LEDGER, SOURCE, TARGET, TableSpec
 from centflow.sources.table import Table
-from centflow.streaming import orders, overdue, purchases, totals
+from centflow.streaming import ledger_changes, orders, overdue, purchases, totals
 from centflow.streaming.schedule import Schedule, await_all, landed
 from tests.building import (
     HOUR,
@@ -23,10 +23,12 @@ from tests.building import (
     NOW,
     by_order,
     catalog,
+    change,
     land,
     mark,
     message,
     order,
+    order_id,
     rates,
     record,
     rows_of,
@@ -42,9 +44,9 @@ class Site:
         self.location = str(root / "tables")
         self.schedule = Schedule(str(root / "checkpoints"), retries=0)
 
-    def stream(self, name: str):
+    def stream(self, name: str, increment_bytes: int | None = None):
         (self.root / name).mkdir(parents=True, exist_ok=True)
-        return landed(self.spark, str(self.root / name), INPUT_SCHEMAS[name])
+        return landed(self.spark, str(self.root / name), INPUT_SCHEMAS[name], increment_bytes)
 
     def run(self, start: Callable, **arriving: list[dict]) -> None:
         """Land rows, then start a job on the site's schedule and let it use them up."""
@@ -55,6 +57,9 @@ class Site:
     def read(self, spec: TableSpec):
         return Table(self.spark, self.location, spec).read()
 
+    def data_files(self, spec: TableSpec) -> set[Path]:
+        return set(Path(self.location, spec.name).rglob("*.parquet"))
+
     def forget_last_commit(self) -> None:
         """Leave the checkpoints as if the job had stopped just after its last write."""
         for commits in self.root.glob("checkpoints/*/commits"):
@@ -88,6 +93,28 @@ def test_generation_is_the_same_however_the_stream_is_cut(spark, tmp_path):
     assert generated("cut", [polls[2:], polls[:2]]) == whole
 
 
+def test_a_poll_with_a_code_that_is_too_long_is_kept_with_its_reason(site, caplog):
+    source, polls = Table(site.spark, site.location, SOURCE), site.stream("currency_responses")
+    start = partial(orders.generate_per_poll, source, polls, Generator(2))
+    site.run(start, currency_responses=[catalog(1, "USD", "USDT"), catalog(2, "EUR")])
+    assert rows_of(site.read(SOURCE), "currency") == [("EUR",)] * 2
+    assert rows_of(site.read(orders.REFUSED_POLLS)) == [(1, MAY, "currency:too_long: USDT")]
+    assert "1 catalog responses gave no orders" in caplog.text
+
+
+def test_a_paced_backlog_is_transferred_whole_in_small_increments(site, snapshot_of):
+    snapshot, reports = snapshot_of(rate_responses=[rates()]), []
+    store = snapshot.store_copy()
+    transfers = orders.RecurringTransfer(
+        store, snapshot.rate_feed, on_report=lambda step, report: reports.append(report.inserted)
+    )
+    for number in range(3):
+        land(site.root / SOURCE.name, SOURCE.name, [order(number)])
+    site.run(partial(transfers.follow, site.stream(SOURCE.name, increment_bytes=1)))
+    assert reports == [1, 1, 1]
+    assert by_order(store.target().read(), "amount_eur") == {0: 5, 1: 5, 2: 5}
+
+
 def test_each_increment_is_transferred_once_at_the_rates_of_its_time(site, snapshot_of):
     snapshot = snapshot_of(rate_responses=[rates(1), rates(2, USD=10)])
     store, feed, reports = snapshot.store_copy(), snapshot.rate_feed(), []
@@ -155,6 +182,11 @@ def test_overdue_orders_are_revised_and_settled_ones_forgotten(site):
     assert states == {2: "late", 4: "waiting", 5: "late"}
     assert set(by_order(site.read(overdue.WATCH_LIST))) == {3, 4}
 
+    specs = (overdue.WATCH_LIST, overdue.OVERDUE_ORDERS)
+    before_idle_tick = list(map(site.data_files, specs))
+    site.run(start)
+    assert list(map(site.data_files, specs)) == before_idle_tick
+
 
 def test_a_chain_waits_for_its_parts_and_is_emitted_once(site, snapshot_of, stop_before_writing):
     mart = snapshot_of(purchases=[upload((1, 1, 1), MAY)]).read("purchases")
@@ -173,6 +205,74 @@ def test_a_chain_waits_for_its_parts_and_is_emitted_once(site, snapshot_of, stop
     assert site.read(purchases.WAITING).isEmpty()
 
 
+def test_a_waiting_verification_is_not_rewritten_until_its_order_comes(site, snapshot_of):
+    streams = [site.stream(f"mart_{name}") for name in ("orders", "transactions", "verifications")]
+    mart = snapshot_of().read("purchases")
+    start = partial(purchases.emit_due_chains, *streams, mart, site.location)
+    checks = [record(1, transaction_id=1), record(2, transaction_id=404)]
+    site.run(start, mart_verifications=checks)
+    files = site.data_files(purchases.WAITING)
+    site.run(start, mart_transactions=[record(1, order_id=1)])
+    assert site.data_files(purchases.WAITING) == files
+    site.run(start, mart_orders=[record(1)])
+    assert rows_of(site.read(purchases.DUE_CHAINS), "verification_id") == [(1,)]
+    assert rows_of(site.read(purchases.WAITING), "verification_id") == [(2,)]
+
+
+@pytest.mark.parametrize(
+    ("table", "earlier_writes"), [(TARGET.name, 0), (LEDGER.name, 1), (LEDGER.name, 2)]
+)
+def test_resets_are_retaken_hourly_whatever_the_cuts_and_stops(
+    site, snapshot_of, stop_before_writing, table, earlier_writes
+):
+    first, second = MAY + HOUR, MAY + 2 * HOUR
+    snapshot = snapshot_of(
+        source_orders=[order(1), order(2), order(3, created_at=second), order(4, created_at=NOW)],
+        rate_responses=[rates(1), rates(2, second, USD=10)],
+    )
+    store = snapshot.store_copy()
+
+    def start(complete_until: datetime):
+        follower = ledger_changes.LedgerFollower(store, snapshot.rate_feed, lambda: complete_until)
+        return partial(follower.follow, site.stream("ledger_changes"))
+
+    queued = change(1, 2, MAY, False)
+    site.run(start(MAY), ledger_changes=[change(0, 1, MAY - 9 * HOUR, False), queued])
+    stop_before_writing(table, after=earlier_writes)
+    with pytest.raises(StreamingQueryException, match="Stopped"):
+        later = [change(2, 2, MAY, None), change(3, 1, first, True, deleted=True)]
+        site.run(start(MAY), ledger_changes=later)
+    site.run(start(second), ledger_changes=[queued])
+    markings = rows_of(store.beside_source(ledger_changes.MARKINGS).read())
+    assert markings == [(order_id(1), first), (order_id(1), second), (order_id(3), second)]
+    target = by_order(store.target().read(), "amount_eur", "transferred_at")
+    assert target == {1: (5, first), 3: (1, second)}
+    assert by_order(store.ledger().read(), "processed_at") == {1: second, 2: None, 3: second}
+
+
+def test_late_changes_revise_the_reopenings(site, snapshot_of, any_size):
+    snapshot = snapshot_of(source_orders=[order(1), order(2)], orders_processed=[mark(1, True)])
+    source, ledger, _ = snapshot.order_tables()
+    changes = site.stream("ledger_changes")
+    start = partial(ledger_changes.track_reopenings, changes, lambda: source, ledger, site.location)
+
+    def reopened() -> dict:
+        rows = ledger_changes.with_overdue(site.read(ledger_changes.REOPENED_ORDERS), NOW)
+        return by_order(rows, *rows.columns[1:])
+
+    resets = [change(n, n, MAY, False) for n in (1, 2, 3)]
+    site.run(start, ledger_changes=[*resets, change(4, 1, NOW, True)])
+    assert reopened() == {1: (1, MAY, NOW, "done", True)}
+    site.forget_last_commit()
+    late = [change(5, 1, MAY + 2 * HOUR, None)]
+    late += [change(5 + n, n, MAY - HOUR, None) for n in (2, 3)]
+    site.run(start, ledger_changes=late + resets)
+    assert reopened() == {
+        1: (1, MAY, MAY + 2 * HOUR, "done", False),
+        2: (1, MAY, None, "pending", True),
+    }
+
+
 def test_the_schedules_leave_no_priceable_order_behind(spark, snapshot_of):
     snapshot = snapshot_of(
         source_orders=[order(1), order(2, currency="???")],

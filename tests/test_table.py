@@ -10,6 +10,7 @@ from pyspark.errors import PySparkException
 
 from centflow.errors import ConcurrentWriteError, ConstraintError, MissingTableError, SettingsError
 from centflow.schemas import LEDGER, SOURCE, TableSpec, plain_fields
+from centflow.session import BROADCAST_ROWS
 from centflow.sources import scratch
 from centflow.sources.store import OrderStore
 from centflow.sources.table import Step, Table
@@ -28,7 +29,7 @@ def notes(frame):
     return lambda *rows: frame(NOTES.ddl, list(rows))
 
 
-def test_writes_apply_in_order_and_compaction_keeps_the_rows(table, notes):
+def test_writes_apply_in_order_and_compaction_keeps_the_rows(table, notes, any_size):
     table.append(notes((1, "a"), (2, "b"), (3, "c"), (None, "d")))
     table.merge(upsert=notes((1, "new"), (4, "e")), delete=notes((1, ""), (2, ""), (None, "")))
     table.append(notes((2, "back")))
@@ -43,6 +44,46 @@ def test_writes_apply_in_order_and_compaction_keeps_the_rows(table, notes):
     assert len(table.unused_folders()) == 4
 
 
+def test_many_small_writes_leave_few_folders_and_the_same_rows(spark, table, notes):
+    history = table.append(spark.range(100, 1100).selectExpr("id", "'old' AS note")).folder.name
+    for n in range(20):
+        table.merge(upsert=notes((n % 7, str(n))), delete=notes((100 + n, "")))
+    rows = table.reopened().read()
+    folders = {Path(file).parent.name for file in rows.inputFiles()}
+    assert history in folders and len(folders) == 1 + 2 + 4
+    assert rows_of(rows.where("id < 121")) == sorted((n % 7, str(n)) for n in range(13, 20)) + [
+        (120, "old")
+    ]
+    assert rows_of(table.written_since(16), "note") == [(str(n),) for n in range(15, 20)]
+    assert rows_of(table.deleted_since(16)) == [(100 + n,) for n in range(15, 20)]
+
+
+def test_folded_months_can_still_be_read_alone(snapshot_of):
+    orders = [order(month, order_date=datetime(2025, month, 2)) for month in range(1, 9)]
+    snapshot = snapshot_of(source_orders=orders)
+    source = snapshot.new_table(replace(SOURCE, monthly_by="order_date"))
+    for month in range(1, 9):
+        source.append(snapshot.read(SOURCE.name).where(f"month(order_date) = {month}"))
+    april = source.read_range(datetime(2025, 4, 1), datetime(2025, 5, 1))
+    assert (len(source.unused_folders()), set(by_order(april))) == (8, {4})
+
+
+def test_a_small_lookup_shuffles_no_history_however_many_updates_there_are(
+    spark, tmp_path, frame, huge, configure
+):
+    configure({BROADCAST_ROWS: "2"})
+    ledger = Table(spark, str(tmp_path), LEDGER)
+    for processed in (None, False, True):
+        ledger.merge(frame(LEDGER.ddl, [(order_id(n), processed, None) for n in range(9)]))
+    batch = frame("order_id string", [(order_id(3),)])
+    found = batch.join(ledger.lookup(batch, 1), "order_id")
+    plan = physical_plan(found)
+    assert "SortMergeJoin" in physical_plan(ledger.read()) and "SortMergeJoin" not in plan
+    for below_a_shuffle in plan.split(" Exchange")[1:]:
+        assert "LeftSemi" in below_a_shuffle.partition("FileScan")[0]
+    assert by_order(found, "processed") == {3: True}
+
+
 def test_a_reader_keeps_its_version(table, notes):
     table.append(notes((1, "old")))
     earlier = table.read()

@@ -1,6 +1,7 @@
 """The transfer and its repairs: what they write, and what happens if they stop or are repeated."""
 
 from dataclasses import replace
+from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
 
@@ -10,8 +11,7 @@ from pyspark.sql import DataFrame
 from centflow.errors import UnpriceableOrdersError
 from centflow.orders import backlog, catch_up, repairs
 from centflow.orders.ledger import mark_loaded_orders, pending, register_unseen_orders
-from centflow.orders.selection import pending_in
-from centflow.orders.transfer import QUARANTINE, OnError, TransferReport, transfer
+from centflow.orders.transfer import QUARANTINE, OnError, TransferReport, select_pending, transfer
 from centflow.schemas import LEDGER, SOURCE, TARGET
 from centflow.sources.store import OrderStore
 from tests.building import (
@@ -106,7 +106,7 @@ def test_a_stopped_transfer_is_finished_by_the_next(store, feed, stop_before_wri
 
 def test_a_later_run_finds_all_pending_orders_from_what_changed(store, feed, snapshot_of):
     def selected() -> DataFrame:
-        return pending_in(store.source(), store.ledger(), store.beside_source(QUARANTINE))
+        return select_pending(store).pending()
 
     transfer(store, feed, NOW, OnError.QUARANTINE)
     store.source().append(snapshot_of(source_orders=[order(8)]).read(SOURCE.name))
@@ -186,14 +186,45 @@ def test_repricing_logs_the_old_values_once_even_across_a_stop(snapshot_of, stop
     assert by_order(log, "old_amount_eur", "old_rate_date") == {1: (5, FALLBACK_TIME)}
 
 
-def test_a_stopped_drain_resumes_and_ends_as_one_transfer_would(store, feed, stop_before_writing):
-    stop_before_writing(LEDGER.name, after=1)
+def test_rate_dates_are_traced_to_the_latest_response_that_explains_them(snapshot_of):
+    def misdated(number: int, at: datetime | None) -> dict:
+        return booked(number, rate_date=FALLBACK_TIME, transferred_at=at)
+
+    quoted = [2.0000004, 1.9999995, 2.0000005, 2]
+    snapshot = snapshot_of(
+        orders_eur=[misdated(1, MAY), misdated(2, MAY + 2 * HOUR), misdated(3, None), booked(4)],
+        rate_responses=[rates(n, MAY + n * HOUR, USD=rate) for n, rate in enumerate(quoted)],
+        fallback_rates=fallback(USD=3.0),
+    )
+    store, feed = snapshot.store_copy(), snapshot.rate_feed()
+    runs = [by_order(repairs.repair_rate_dates(store, feed), "response_id") for _ in range(2)]
+    assert runs == [{1: 0, 2: 1, 3: None}, {3: None}]
+    dates = by_order(store.target().read(), "rate_date")
+    assert dates == {1: MAY, 2: MAY + HOUR, 3: FALLBACK_TIME, 4: MAY}
+
+
+@pytest.mark.parametrize(
+    ("table", "earlier_writes"),
+    [
+        (backlog.OPEN_PORTION.name, 1),
+        (TARGET.name, 0),
+        (QUARANTINE.name, 0),
+        (LEDGER.name, 0),
+        (LEDGER.name, 1),
+        ("drain_log", 1),
+    ],
+)
+def test_a_stopped_drain_ends_with_the_same_log_and_tables(
+    store, feed, stop_before_writing, table, earlier_writes
+):
+    stop_before_writing(table, after=earlier_writes)
     with pytest.raises(Stopped):
         backlog.drain(store, feed, NOW, portion_size=2)
-    assert marked(store) == {UNSEEN: NOW, QUEUED: NOW, LOST: MAY}
-
-    log = backlog.drain(store, feed, NOW, portion_size=2)
-    assert rows_of(log, "round_no", "inserted", "skipped") == [(1, 2, 0), (2, 0, 1)]
+    assert rows_of(backlog.drain(store, feed, NOW, portion_size=2)) == [
+        (1, 2, 2, 0, 0, 10, MAY, MAY),
+        (2, 2, 0, 1, 1, 0, MAY, MAY),
+        (3, 1, 0, 0, 1, 0, MAY, MAY),
+    ]
     assert amounts(store) == {UNSEEN: 5, QUEUED: 5, UNMARKED: Decimal("1.11")}
     assert marked(store) == {UNSEEN: NOW, QUEUED: NOW, UNMARKED: NOW, LOST: MAY}
     assert quarantined(store) == {MISSPELT: "no_rate", UNKNOWN: "no_rate"}

@@ -17,7 +17,8 @@ from centflow.sources.files import FreshFolder, Written
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-_staged_in_scope: ContextVar[list[FreshFolder] | None] = ContextVar("staged", default=None)
+# What each open scope has to remove, from the outermost scope to the innermost.
+_scopes: ContextVar[tuple[list[FreshFolder], ...]] = ContextVar("scopes", default=())
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,11 +40,12 @@ def new_folder(spark: SparkSession, purpose: str) -> FreshFolder:
 
 def stage(rows: DataFrame, **metrics: Column) -> Written:
     """Compute rows once and keep them, with their count and the given aggregates."""
-    folder = new_folder(rows.sparkSession, "stage")
-    scope = _staged_in_scope.get()
-    if scope is not None:
-        scope.append(folder)
-    return folder.write(rows, metrics)
+    return _scoped_folder(rows.sparkSession, _scopes.get()).write(rows, metrics)
+
+
+def stage_result(rows: DataFrame) -> Written:
+    """Stage what a scope hands back. It outlasts that scope, and goes with the one around it."""
+    return _scoped_folder(rows.sparkSession, _scopes.get()[:-1]).write(rows, {})
 
 
 @contextmanager
@@ -53,10 +55,17 @@ def scratch_scope() -> Iterator[None]:
     Rows staged outside any scope stay, because a lazy result may still have to read them.
     """
     staged: list[FreshFolder] = []
-    token = _staged_in_scope.set(staged)
+    token = _scopes.set((*_scopes.get(), staged))
     try:
         yield
     finally:
-        _staged_in_scope.reset(token)
+        _scopes.reset(token)
         for folder in staged:
             folder.remove()
+
+
+def _scoped_folder(spark: SparkSession, scopes: tuple[list[FreshFolder], ...]) -> FreshFolder:
+    folder = new_folder(spark, "stage")
+    if scopes:
+        scopes[-1].append(folder)
+    return folder

@@ -189,6 +189,14 @@ def test_a_scope_removes_only_what_was_staged_inside(spark):
     assert outside.folder.names() and not inside.folder.names()
 
 
+def test_a_result_outlasts_its_own_scope_but_not_the_next(spark):
+    with scratch.scratch_scope():
+        with scratch.scratch_scope():
+            result = scratch.stage_result(spark.range(3))
+        assert result.rows.count() == 3
+    assert not result.folder.names()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     cluster = SimpleNamespace(sparkContext=context, conf={})

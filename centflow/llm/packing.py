@@ -12,6 +12,7 @@ from centflow.llm.expressions import bind
 from centflow.llm.tier_packing import fill_windows, step_groups
 from centflow.llm.tokenizing import ID_BYTES, tokenize
 from centflow.operators.joins import find_hot_keys
+from centflow.session import shuffle_partitions
 
 # A task holds about as much for one row as for this many bytes of its text.
 _ROW_OVERHEAD_BYTES = 128
@@ -52,7 +53,8 @@ def pack(
         return _placed(held, tiers, step_tokens)
 
     added = ", ".join(f"{name} long" for name in _PLACEMENT)
-    by_shard = dealt.repartitionById(shards, "shard").groupBy("shard")
+    tasks = min(shards, shuffle_partitions(docs.sparkSession))
+    by_shard = dealt.repartitionById(tasks, "shard").groupBy("shard")
     return by_shard.applyInArrow(place, f"{dealt.schema.toDDL()}, {added}").selectExpr(
         "doc_id",
         "start + skip AS start",
@@ -69,8 +71,8 @@ def pack(
 def assemble(pieces: DataFrame) -> DataFrame:
     """One row per sequence, as a trainer reads it.
 
-    Returns ``step_id``, ``sequence_id``, ``window``, the ``lengths`` of its pieces for the attention
-    mask, and its ``ids``, padded with id 0 to the window.
+    Returns ``step_id``, ``sequence_id``, ``window``, the ``lengths`` of its pieces for the
+    attention mask, and its ``ids``, padded with id 0 to the window.
     """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "ids"))).alias("pieces")
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))

@@ -25,9 +25,9 @@ _MODEL_FILE = "model.json"
 class Training:
     """How a classifier is fitted.
 
-    The sample is bounded, as it is fitted on one machine. It is the first ``max_documents`` labelled
-    documents in a seeded random order, as far as they stay within ``max_passages``. A document that
-    alone would take over a tenth of those is not sampled. Scoring has no bounds.
+    The sample is bounded, as it is fitted on one machine. It is the first ``max_documents``
+    labelled documents in a seeded random order, as far as they stay within ``max_passages``. A
+    document that alone would take over a tenth of those is not sampled. Scoring has no bounds.
     """
 
     max_documents: int = 5000
@@ -59,7 +59,7 @@ class QualityClassifier:
         return rows.join(scores, "doc_key").select("doc_id", "score", "document")
 
     def explain(self, docs: DataFrame) -> DataFrame:
-        """Per passage: ``doc_id``, ``passage_no``, its ``attention`` logit and its own ``logit``."""
+        """Per passage: ``doc_id``, ``passage_no``, its ``attention`` and its own ``logit``."""
         return self._read(keyed(docs)).selectExpr("doc_key.id AS doc_id", "* EXCEPT (doc_key)")
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -73,7 +73,8 @@ class QualityClassifier:
     def load(cls, spark: SparkSession, path: str) -> "QualityClassifier":
         """The classifier that ``save`` stored."""
         stored = json.loads(Folder(spark, path).read_text(_MODEL_FILE))
-        return cls(attention.GatedAttention(*map(np.array, stored["model"])), stored["passage_chars"])
+        model = attention.GatedAttention(*map(np.array, stored["model"]))
+        return cls(model, stored["passage_chars"])
 
     def _read(self, rows: DataFrame) -> DataFrame:
         model = self.model
@@ -117,8 +118,10 @@ def _sampled_passages(docs: DataFrame, labels: DataFrame, training: Training) ->
     """At most ``max_passages`` rows of ``turn``, ``label``, ``passage_no`` and ``passage``."""
     rows = keyed(docs)
     known = labels.where("label IS NOT NULL").groupBy("doc_id").agg(F.avg("label").alias("label"))
-    present = known.join(rows.select("doc_id").distinct(), "doc_id")
-    in_turn = present.orderBy(Draws(training.seed, ["doc_id"]).bits("sample"))
+    present = stage(known.join(rows.select("doc_id").distinct(), "doc_id"))
+    # There is about one document to a lot, so ample rows reach the sort and the rest never move.
+    lot = Draws(training.seed, ["doc_id"]).between("sample", 0, present.count)
+    in_turn = present.rows.where(lot < 2 * training.max_documents + 100).orderBy(lot, "doc_id")
     picked = broadcast_if_small(in_turn.limit(training.max_documents), training.max_documents)
     turn = Draws(training.seed, ["doc_key"]).bits("turn").alias("turn")
     passages = _passages(training.passage_chars).alias("passages")
@@ -148,4 +151,5 @@ def _encoded(
                 result = result.append_column(name, values)
             yield result
 
-    return passages.mapInArrow(encode, f"{passages.drop('passage').schema.toDDL()}, {derived_schema}")
+    kept_schema = passages.drop("passage").schema.toDDL()
+    return passages.mapInArrow(encode, f"{kept_schema}, {derived_schema}")

@@ -11,7 +11,7 @@ _SLICE_BYTES = 2 << 20
 
 
 def small_slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about 2 MB of ``column``, plus one row, to bound working memory."""
+    """The same rows in batches of about 2 MB of ``column``, plus one row, to bound memory."""
     for batch in batches:
         ends = np.cumsum(pc.binary_length(batch[column]).to_numpy())
         firsts = np.flatnonzero(np.diff(ends // _SLICE_BYTES, prepend=-1))

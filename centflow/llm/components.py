@@ -1,7 +1,7 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020).
 
-In each pass every node joins the neighbour, or itself, with the smallest hash. That removes at least
-a quarter of the nodes on average, whatever the graph's shape, so even a long chain takes few passes.
+In each pass every node joins the neighbour, or itself, with the smallest hash. On average that
+removes at least a quarter of the nodes of any graph, so even a long chain takes few passes.
 """
 
 from pyspark.sql import DataFrame
@@ -36,9 +36,10 @@ def _without_loops(links: DataFrame) -> DataFrame:
 
 
 def _heads(edges: Written, seed: int) -> Written:
-    first = F.least(*(F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("n")) for end in "ab"))
+    ranked = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in "ab")
+    first = F.least(*ranked)
     offers = edges.rows.select(F.explode(F.array("a", "b")).alias("node"), first.alias("first"))
-    heads = offers.groupBy("node").agg(F.min("first")["n"].alias("component"))
+    heads = offers.groupBy("node").agg(F.min("first")["node"].alias("component"))
     return stage(in_few_files(heads, 2 * edges.count))
 
 

@@ -13,9 +13,6 @@ These rules hold for all operators:
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from centflow.sources.files import Written
-from centflow.sources.scratch import new_folder
-
 DOC_KEY_TYPE = "struct<id: bigint, content: bigint>"
 
 _NARROW_ROWS_PER_FILE = 100_000
@@ -56,8 +53,3 @@ def rewritten(results: DataFrame) -> DataFrame:
 def in_few_files(rows: DataFrame, at_most: int) -> DataFrame:
     """Narrow rows of a known greatest number, in no more tasks than that number calls for."""
     return rows.coalesce(at_most // _NARROW_ROWS_PER_FILE + 1)
-
-
-def keep_result(rows: DataFrame) -> Written:
-    """Write rows to the shared folder so that they outlast the current scratch scope."""
-    return new_folder(rows.sparkSession, "result").write(rows, {})

@@ -12,23 +12,23 @@ one row in ``counters + 1``.
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from centflow.llm.documents import keep_result, keyed
+from centflow.llm.documents import keyed
 from centflow.llm.expressions import SPACES
 from centflow.llm.heavy_hitters import misra_gries
 from centflow.session import shuffle_partitions
 from centflow.sources.files import Written
-from centflow.sources.scratch import scratch_scope, stage
+from centflow.sources.scratch import scratch_scope, stage, stage_result
 
 _COUNTERS_PER_PARTITION = 4
 _FEWEST_COUNTERS = 256
-_MOST_COUNTERS = 500_000
+_MOST_COUNTERS = 100_000
 
 
 def find_copies(docs: DataFrame, counters: int | None = None) -> DataFrame:
     """Per row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
-    ``counters`` bounds the broadcast and never changes the result. By default it is such that no
-    shuffled group fills more than a quarter of an average partition.
+    ``counters`` bounds the broadcast and never changes the result. By default there are four for
+    each shuffle partition, up to 100,000, so that no shuffled group dominates its partition.
     """
     digests = _staged_digests(docs)
     rows = digests.rows.join(_frequent_winners(digests, counters), "digest", "left")
@@ -99,4 +99,4 @@ def _frequent_winners(digests: Written, counters: int | None) -> DataFrame:
         )
         .where(F.col("group_size") > max(1, digests.count // (counters + 1)))
     )
-    return F.broadcast(keep_result(verified).rows)
+    return F.broadcast(stage_result(verified).rows)

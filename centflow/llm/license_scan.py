@@ -12,13 +12,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from centflow.llm.documents import keep_result, keyed
+from centflow.llm.documents import keyed
 from centflow.llm.expressions import ascii_lower, bind, word_windows, words_of
 from centflow.llm.license_templates import PHRASES, TEMPLATES, Template
 from centflow.operators.joins import lookup_join
 from centflow.operators.probes import narrowed
 from centflow.sources.literals import literal_rows
-from centflow.sources.scratch import scratch_scope, stage
+from centflow.sources.scratch import scratch_scope, stage, stage_result
 
 # Java looks single characters up in a table, which is many times faster than testing ranges.
 _SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
@@ -94,7 +94,8 @@ def _notices(rows: DataFrame, templates: Sequence[Template], voting: Voting) ->
     """``doc_key`` and ``notices`` of the documents that have any."""
 
     def grams(words: Column) -> Column:
-        return F.posexplode(word_windows(words, voting.gram_words, lambda gram, _: F.xxhash64(*gram)))
+        hashes = word_windows(words, voting.gram_words, lambda gram, _: F.xxhash64(*gram))
+        return F.posexplode(hashes)
 
     known = _template_table(rows.sparkSession, templates, voting)
     # A text has at most one word for every two characters, which bounds both broadcasts.
@@ -111,10 +112,12 @@ def _notices(rows: DataFrame, templates: Sequence[Template], voting: Voting) ->
     verified = _verified(lookup_join(excerpts, known, most_words, ["template"]))
     notice = F.struct("start", "end", "label", "similarity")
     best = _best_of_overlapping(verified).groupBy("doc_key")
-    return keep_result(best.agg(F.sort_array(F.collect_list(notice)).alias("notices"))).rows
+    return stage_result(best.agg(F.sort_array(F.collect_list(notice)).alias("notices"))).rows
 
 
-def _template_table(spark: SparkSession, templates: Sequence[Template], voting: Voting) -> DataFrame:
+def _template_table(
+    spark: SparkSession, templates: Sequence[Template], voting: Voting
+) -> DataFrame:
     given = literal_rows(
         spark,
         [(number, each.label, each.text, each.required) for number, each in enumerate(templates)],

@@ -67,7 +67,8 @@ class LineIndex:
         )
         rows = keyed(docs).drop("text").join(granted, "doc_key", "left")
         text = F.coalesce("document.text", F.lit(""))
-        dropped = F.array_except(self._long_lines(text)["line_no"], F.coalesce("granted", F.array()))
+        long_lines = self._long_lines(text)["line_no"]
+        dropped = F.array_except(long_lines, F.coalesce("granted", F.array()))
         return rows.withColumn("dropped", dropped).select(
             "doc_id",
             F.size(lines_of(text)).cast("long").alias("n_lines"),

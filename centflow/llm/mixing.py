@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from centflow.llm.documents import keep_result, keyed
+from centflow.llm.documents import keyed
 from centflow.llm.expressions import WORD
 from centflow.llm.pivotal import choose_units
 from centflow.operators.joins import lookup_join
@@ -44,7 +44,7 @@ def plan_mix(
     """
     rows = keyed(docs, source_key=_source_key(source))
     sized = rows.select("doc_key", "source_key", F.regexp_count("text", F.lit(WORD)).alias("words"))
-    units = keep_result(
+    units = stage(
         sized.groupBy("doc_key", "source_key", "words").agg(F.sum("words").alias("unit_size"))
     ).rows
     sources = _sources(units, weights)
@@ -91,7 +91,7 @@ def _sources(units: DataFrame, weights: DataFrame) -> Written:
     described = sizes.join(given, "source_key", "left").withColumns(
         {"weight": F.greatest("weight", F.lit(0.0)), "source_no": F.monotonically_increasing_id()}
     )
-    return keep_result(described)
+    return stage(described)
 
 
 def _target(sources: Written, epochs: float, max_copies: int) -> Column:

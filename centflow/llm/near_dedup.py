@@ -13,11 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from centflow.llm.components import connected_components
-from centflow.llm.documents import DOC_KEY_TYPE, in_few_files, keep_result, keyed
+from centflow.llm.documents import DOC_KEY_TYPE, in_few_files, keyed
 from centflow.llm.expressions import ascii_lower, bind, word_windows, words_of
 from centflow.llm.vantage_trees import near_links
 from centflow.operators.joins import lookup_join
-from centflow.sources.scratch import scratch_scope, stage
+from centflow.sources.scratch import scratch_scope, stage, stage_result
 
 
 def find_near_copies(
@@ -73,7 +73,8 @@ def _majority_bits(hash_lists: pa.Array) -> pa.Array:
         plane = np.ascontiguousarray(hashes.view(np.uint8)[byte::8])
         for bit in range(8):
             votes = np.add.reduceat((plane >> bit) & 1, firsts, dtype=np.int32)
-            fingerprints[filled] |= (votes > sizes[filled] // 2).astype(np.uint64) << (8 * byte + bit)
+            is_set = (votes > sizes[filled] // 2).astype(np.uint64)
+            fingerprints[filled] |= is_set << (8 * byte + bit)
     return pa.array(fingerprints.view(np.int64))
 
 
@@ -100,4 +101,4 @@ def _grouped(
     leaders = shared.rows.groupBy("component").agg(F.min("first")["doc_key"].alias("leader"))
     led = lookup_join(shared.rows.drop("first"), leaders, shared.count, ["component"])
     grouped = lookup_join(rows.rows, led.drop("component"), shared.count, ["fingerprint"], "left")
-    return keep_result(grouped.withColumn("leader", F.coalesce("leader", "doc_key"))).rows
+    return stage_result(grouped.withColumn("leader", F.coalesce("leader", "doc_key"))).rows

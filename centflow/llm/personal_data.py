@@ -16,13 +16,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from centflow.llm.documents import keep_result, keyed
+from centflow.llm.documents import keyed
 from centflow.llm.expressions import ascii_lower, bind, total, words_of
 from centflow.llm.spans import Detector, detect, matches, placeholder, positions, replace_spans
 from centflow.operators.joins import lookup_join
 from centflow.operators.probes import narrowed
 from centflow.sources.files import Written
-from centflow.sources.scratch import scratch_scope, stage
+from centflow.sources.scratch import scratch_scope, stage, stage_result
 
 _TERM = r"[\p{L}\p{M}\p{N}]+"
 # The most general form, which every passage holds. Its count is the size of the corpus.
@@ -198,4 +198,4 @@ def _term_spans(rows: DataFrame, policy: DisclosurePolicy) -> DataFrame:
         " if(still_revealing, '', general) AS replacement)"
     )
     spans = lookup_join(hits.rows, flagged, revealing.count, ["form"], "left").groupBy("doc_key")
-    return keep_result(spans.agg(F.sort_array(F.collect_set(span)).alias("terms"))).rows
+    return stage_result(spans.agg(F.sort_array(F.collect_set(span)).alias("terms"))).rows

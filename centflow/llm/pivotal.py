@@ -2,8 +2,8 @@
 
 A unit of ``size`` that is to be chosen with probability p holds a ``mass`` of p times its size. Two
 undecided units meet, and a random one of them takes mass from the other until it is full or the
-other is empty. The odds are such that neither's expected mass changes, while their sum stays exactly
-the same. So each node of the tree decides all its units but one, which it hands to its parent.
+other is empty. The odds are such that neither's expected mass changes, and their sum stays the
+same. So each node of the tree decides all its units but one, which it hands to its parent.
 """
 
 from collections.abc import Sequence
@@ -13,9 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from centflow.functions.draws import Draws
-from centflow.llm.documents import keep_result
 from centflow.operators.joins import stack
-from centflow.sources.scratch import scratch_scope, stage
+from centflow.sources.scratch import scratch_scope, stage, stage_result
 
 _DRAW_STEPS = 1 << 53
 
@@ -46,7 +45,7 @@ def choose_units(units: DataFrame, seed: int, fan_in: int = 256) -> DataFrame:
         met = stage(nodes.drop("turn", "draw"), last_node=F.max("node"))
         if not met.metrics["last_node"]:
             chosen.append(met.rows.where("mass > 0 AND 2 * mass >= size"))
-            return keep_result(stack(chosen).select("unit")).rows
+            return stage_result(stack(chosen).select("unit")).rows
         chosen.append(met.rows.where("mass > 0 AND mass >= size"))
         undecided = met.rows.where("mass > 0 AND mass < size")
         rows = undecided.withColumn("node", F.expr(f"node DIV {fan_in}"))

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from centflow.llm.documents import keep_result, keyed
+from centflow.llm.documents import keyed
 from centflow.llm.expressions import (
     WORD,
     ascii_lower,
@@ -17,7 +17,7 @@ from centflow.llm.expressions import (
     words_of,
 )
 from centflow.operators.joins import lookup_join
-from centflow.sources.scratch import scratch_scope, stage
+from centflow.sources.scratch import scratch_scope, stage, stage_result
 
 _SYMBOL = r"[#*$%&|<>]"
 _SPACES_WITHIN_A_LINE = r"[\x20\x09\x0B-\x0D]+"
@@ -141,4 +141,4 @@ def _boilerplate(rows: DataFrame, rules: QualityRules) -> DataFrame:
     )
     removed = lookup_join(lines, frequent.rows, frequent.count, ["host", "line_hash"], "left_semi")
     per_document = F.collect_set(F.struct("line_no", "chars")).alias("removed")
-    return keep_result(removed.groupBy("doc_key").agg(per_document)).rows
+    return stage_result(removed.groupBy("doc_key").agg(per_document)).rows

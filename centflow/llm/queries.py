@@ -1,4 +1,4 @@
-"""Each corpus operator with its production settings, over a folder that holds ``documents.parquet``.
+"""Each corpus operator with its production settings, over a folder with ``documents.parquet``.
 
 The results are reports: they give counts and digests in place of the texts and token ids.
 """

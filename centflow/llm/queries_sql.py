@@ -76,7 +76,9 @@ keyed AS (
                         {_UPPER}, {_LOWER}) AS key
     FROM lines
 ),
-holders AS (SELECT key, count(DISTINCT doc_id) AS holders, max(doc_id) AS owner FROM keyed GROUP BY key),
+holders AS (
+    SELECT key, count(DISTINCT doc_id) AS holders, max(doc_id) AS owner FROM keyed GROUP BY key
+),
 judged AS (
     SELECT *, length(key) >= 20 AND holders >= 3 AND doc_id <> owner AS dropped
     FROM keyed JOIN holders USING (key)

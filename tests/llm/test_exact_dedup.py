@@ -31,7 +31,8 @@ def test_the_summary_holds_every_frequent_item(frame):
 
 @pytest.mark.parametrize("counters", [1, 3, 100])
 def test_winners_do_not_depend_on_the_path(docs_of, counters):
-    hot = [doc(n, "ab") for n in range(10, 16)] + [doc(20, "a b"), doc(21, "ab\n"), doc(None, " ab")]
+    hot = [doc(n, "ab") for n in range(10, 16)]
+    hot += [doc(20, "a b"), doc(21, "ab\n"), doc(None, " ab")]
     repeated = [doc(5, "same")] * 2
     blank = [doc(1, None), doc(2, "")]
     others = [doc(30 + n, text) for n, text in enumerate(["AB", "a\u00a0b", "c", "d", "e"])]

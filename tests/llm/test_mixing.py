@@ -39,11 +39,13 @@ def test_sources_come_within_half_a_document_of_their_target(spark, sample_folde
         assert abs(sum(row.taken for row in rows) - target) <= max(r["size"] for r in rows) / 2
         for row in rows:
             assert (row.source_size, row.target) == (sizes[source], pytest.approx(target))
-            assert row.copies <= 2 and (not row["size"] or abs(row.copies - target / sizes[source]) < 1)
+            assert row.copies <= 2
+            assert abs(row.copies - target / sizes[source]) < 1 or not row["size"]
 
 
 def test_pivoting_keeps_the_total_and_every_expectation():
-    sizes, masses, draw, trials = [1, 10, 3, 50, 7], [0.5, 1.0, 2.7, 20.0, 7.0], random.Random(1), 20_000
+    sizes, masses = [1, 10, 3, 50, 7], [0.5, 1.0, 2.7, 20.0, 7.0]
+    draw, trials = random.Random(1), 20_000
     outcomes = [pivot(sizes, masses, [draw.random() for _ in sizes]) for _ in range(trials)]
     for outcome in outcomes:
         assert abs(sum(outcome) - sum(masses)) < 1e-9

@@ -83,7 +83,8 @@ def test_a_cluster_that_no_radius_splits_still_fits_the_tasks(frame):
 
 
 def test_chains_and_hubs_are_connected(frame, any_size):
-    links = [(n, n + 1) for n in range(12)] + [(50, n) for n in range(51, 70)] + [(80, 81), (81, 80)]
+    links = [(n, n + 1) for n in range(12)] + [(50, n) for n in range(51, 70)]
+    links += [(80, 81), (81, 80)]
     labels = dict(rows_of(connected_components(frame("a long, b long", links)).rows))
     assert all(labels[a] == labels[b] for a, b in links)
     assert len(set(labels.values())) == 3

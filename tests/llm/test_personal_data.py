@@ -43,7 +43,8 @@ def plain_spans(text: str) -> list[tuple]:
 
 
 def test_entities_equal_a_plain_search(spark, sample_folder, sample_texts):
-    for doc_id, *counts, digest, spans in rows_of(queries.personal_data_spans(spark, sample_folder)):
+    found = queries.personal_data_spans(spark, sample_folder)
+    for doc_id, *counts, digest, spans in rows_of(found):
         expected = plain_spans(sample_texts[doc_id])
         assert counts == [sum(span[0] == kind for span in expected) for kind in RULES]
         assert digest == plain.sha256(plain.listed(expected))
@@ -76,14 +77,16 @@ def test_revealing_terms_are_generalised_or_removed(docs_of, any_size):
     def cleaned(policy: DisclosurePolicy) -> list[str]:
         return [text for _, text in rows_of(sanitise(docs, policy), "doc_id", "clean_text")]
 
-    # Of 309 passages, three have the address. Quimby is in five: ln(309 / 5) / ln(309 / 3) = 0.8898.
+    # Of 309 passages, 3 have the address and 5 have Quimby: ln(309 / 5) / ln(309 / 3) = 0.8898.
     policy = DisclosurePolicy(max_disclosure=0.889)
     texts = cleaned(policy)
     assert texts[0] == "Note a: the doctor qu* of , [email]"
-    assert texts[3:6] == [f"qu* {'the ' * 900}[email]", "Quimby alone", "Only copies name Wexford, [email]"]
+    assert texts[3] == f"qu* {'the ' * 900}[email]"
+    assert texts[4:6] == ["Quimby alone", "Only copies name Wexford, [email]"]
     assert texts[8:] == others
     assert cleaned(replace(policy, everywhere=True))[4] == "qu* alone"
-    assert cleaned(replace(policy, max_disclosure=0.89))[0] == "Note a: the doctor Quimby of , [email]"
+    lenient = replace(policy, max_disclosure=0.89)
+    assert cleaned(lenient)[0] == "Note a: the doctor Quimby of , [email]"
 
 
 def test_an_entity_in_every_passage_reveals_nothing(docs_of):

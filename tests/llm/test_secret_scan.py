@@ -31,7 +31,8 @@ ORDINARY = [
 ]
 RULES = {
     "assign": (
-        r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        "(?ai)(password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         lambda match: len(match[2]) >= 6,
     ),
     "access": ("AKIA[A-Z0-9]+", lambda match: len(match[0]) >= 20),

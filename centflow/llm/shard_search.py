@@ -1,15 +1,24 @@
-"""The lower levels of a vantage-point tree: what a task does with one shard of fingerprints."""
+"""Growing and searching a vantage-point tree over the fingerprints that one task holds."""
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
 # A split is made if the two branches together leave at most this share of the pairs to compare.
-MOST_PAIRS_LEFT = 0.9
+_MOST_PAIRS_LEFT = 0.9
 _LEAF_POINTS = 192
 _DISTANCES_AT_ONCE = 1 << 20
 
 
+class Split(NamedTuple):
+    """A node of the tree. ``branches`` marks the points of the inner and of the outer branch."""
+
+    vantage: np.uint64
+    radius: int
+    branches: tuple[np.ndarray, np.ndarray]
+
+
 def group_leaders(points: np.ndarray, mask: int, reach: int, max_distance: int) -> np.ndarray:
     """For each unsigned fingerprint, the index of the first one that it is connected to.
 
@@ -27,21 +36,28 @@ def group_leaders(points: np.ndarray, mask: int, reach: int, max_distance: int)
     return _united(leaders, np.hstack(found)) if found else leaders
 
 
+def split(points: np.ndarray, reach: int, random: np.random.Generator) -> Split | None:
+    """Around a random one of the points, the split that leaves the fewest pairs, if any helps."""
+    vantage = random.choice(points)
+    distances = np.bitwise_count(points ^ vantage)
+    within = np.cumsum(np.bincount(distances, minlength=65 + reach)) / len(points)
+    pairs_left = within[reach:] ** 2 + (1 - within[:65]) ** 2
+    radius = int(pairs_left.argmin())
+    if pairs_left[radius] > _MOST_PAIRS_LEFT:
+        return None
+    return Split(vantage, radius, (distances <= radius + reach, distances > radius))
+
+
 def leaves(points: np.ndarray, reach: int) -> Iterator[np.ndarray]:
     """Sets of indexes such that any two points within ``reach`` are together in one of them."""
     random = np.random.default_rng(0)
     nodes = [np.arange(len(points))]
     while nodes:
         members = nodes.pop()
-        if len(members) > _LEAF_POINTS:
-            distances = np.bitwise_count(points[members] ^ points[random.choice(members)])
-            within = np.cumsum(np.bincount(distances, minlength=65 + reach)) / len(members)
-            pairs_left = within[reach:] ** 2 + (1 - within[:65]) ** 2
-            radius = int(pairs_left.argmin())
-            if pairs_left[radius] <= MOST_PAIRS_LEFT:
-                nodes += [members[distances <= radius + reach], members[distances > radius]]
-                continue
-        yield members
+        if len(members) > _LEAF_POINTS and (made := split(points[members], reach, random)):
+            nodes += [members[branch] for branch in made.branches]
+        else:
+            yield members
 
 
 def _close_pairs(points: np.ndarray, members: np.ndarray, limit: int) -> Iterator[np.ndarray]:

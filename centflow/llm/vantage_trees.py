@@ -2,9 +2,9 @@
 
 A node picks one of its fingerprints as the vantage point, and a radius. By the triangle inequality,
 two points within ``reach`` of each other differ by at most ``reach`` in their distance from it. So
-each such pair lies whole in the outer branch, beyond the radius, or in the inner one, which overlaps
-the boundary by ``reach``. Nothing is ever compared across branches. Spark splits nodes until they
-fit a task, and each task grows the tree further down in ``shard_search``.
+each such pair lies whole in the outer branch, beyond the radius, or in the inner one, which
+overlaps the boundary by ``reach``. Nothing is ever compared across branches. Spark splits nodes
+until they fit a task, and each task grows the tree further down in ``shard_search``.
 
 Distances over 64 bits crowd around 32, so with a reach of 3 every split would copy 29% of a node.
 Each tree therefore measures its own share of the bits: of two trees, one sees a pair that differs
@@ -13,11 +13,11 @@ in three bits differ in one at most. A split then copies 14%. Pairs are always v
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from centflow.llm.documents import in_few_files
-from centflow.llm.shard_search import MOST_PAIRS_LEFT, group_leaders
+from centflow.llm.shard_search import group_leaders, split
 from centflow.operators.joins import lookup_join, stack
 from centflow.session import shuffle_partitions
 from centflow.sources.files import Written
@@ -25,7 +25,11 @@ from centflow.sources.scratch import stage
 
 _SMALLEST_SHARD, _LARGEST_SHARD = 1 << 14, 1 << 21
 _POINT = ("mask", "node", "fingerprint")
-_DISTANCE = "bit_count((fingerprint ^ vantage) & mask)"
+_LEVELS_PER_PASS = 6
+_SPLITS = 2**_LEVELS_PER_PASS - 1
+_SAMPLE_POINTS = 4096
+# Branches aim a little below the shard size, or sampling errors would often cost another pass.
+_SAMPLING_MARGIN = 0.85
 
 
 def near_links(
@@ -44,7 +48,7 @@ def near_links(
         even_share = count // shuffle_partitions(fingerprints.sparkSession)
         shard_rows = min(max(even_share, _SMALLEST_SHARD), _LARGEST_SHARD)
     reach = max_distance // trees
-    masks = np.array([sum(1 << bit for bit in range(n, 64, trees)) for n in range(trees)], np.uint64)
+    masks = np.uint64([sum(1 << bit for bit in range(n, 64, trees)) for n in range(trees)])
     each_tree = F.array(*(F.lit(mask).cast("long") for mask in masks.view(np.int64).tolist()))
     roots = fingerprints.withColumn("mask", F.explode(each_tree)).withColumn("node", F.col("mask"))
 
@@ -59,52 +63,81 @@ def near_links(
 
 
 def grow_shards(points: DataFrame, count: int, reach: int, shard_rows: int) -> DataFrame:
-    """Move ``count`` points down from their ``node`` until each holds about ``shard_rows`` at most."""
+    """Send ``count`` points down from their ``node`` until each has about ``shard_rows`` at most.
+
+    A pass takes them down several levels. It chooses the splits of a crowded node on a sample of
+    it, which affects only how even the branches come out: every split is exact for all points.
+    """
     shards = []
     while True:
-        nodes = points.groupBy("node").agg(
-            F.count("*").alias("size"),
-            F.min_by("fingerprint", F.xxhash64("node", "fingerprint")).alias("vantage"),
-        )
-        crowded = stage(in_few_files(nodes.where(F.col("size") > shard_rows), count))
+        sizes = points.groupBy("node").agg(F.count("*").alias("size"))
+        crowded = stage(in_few_files(sizes.where(F.col("size") > shard_rows), count))
         if not crowded.count:
             return stack([*shards, points])
-        splits = stage(in_few_files(_splits(points, crowded, reach), count))
-        routed = lookup_join(points, splits.rows, splits.count, ["node"], "left")
-        shards.append(_tiles(routed.where("radius IS NULL"), shard_rows))
-        below = stage(in_few_files(_branches(routed.where("radius IS NOT NULL"), reach), count))
-        points, count = below.rows, below.count
-
-
-def _splits(points: DataFrame, crowded: Written, reach: int) -> DataFrame:
-    """Add to each crowded node the ``radius`` that leaves the fewest pairs, or null if none helps."""
-    node = ("node", "size", "vantage")
-    measured = lookup_join(points, crowded.rows, crowded.count, ["node"])
-    histogram = measured.groupBy(*node, F.expr(_DISTANCE).alias("radius")).count()
-    outwards = Window.partitionBy("node").orderBy("radius")
-    inner = F.sum("count").over(outwards.rangeBetween(Window.unboundedPreceding, reach))
-    outer = F.col("size") - F.sum("count").over(outwards)
-    pairs_left = (F.pow(inner, 2) + F.pow(outer, 2)) / F.pow("size", 2)
-    best = F.min(F.struct("pairs_left", "radius"))
-    radius = F.when(best["pairs_left"] <= MOST_PAIRS_LEFT, best["radius"]).alias("radius")
-    return histogram.withColumn("pairs_left", pairs_left).groupBy(*node).agg(radius)
-
-
-def _branches(routed: DataFrame, reach: int) -> DataFrame:
-    """Each point in the inner branch 0, the outer branch 1, or both."""
-    sides = F.expr(f"sequence(int({_DISTANCE} > radius + {reach}), int({_DISTANCE} > radius))")
-    sided = routed.withColumn("side", F.explode(sides))
-    return sided.withColumn("node", F.xxhash64("node", "side")).select(*_POINT)
-
-
-def _tiles(unsplit: DataFrame, shard_rows: int) -> DataFrame:
-    """Nodes that stay whole, as shards.
-
-    A crowded node that no radius splits is a dense cluster. It is cut into parts by hash, and every
-    two parts meet in a shard of their own, so that it loses no pair and still fits the tasks.
+        shards.append(lookup_join(points, crowded.rows, crowded.count, ["node"], "left_anti"))
+        subtrees = stage(in_few_files(_subtrees(points, crowded, reach, shard_rows), count))
+        routed = lookup_join(points, subtrees.rows, subtrees.count * _SPLITS, ["node"])
+        places = F.when(F.isnull("splits"), _tiles(shard_rows)).otherwise(_leaves_reached(reach))
+        moved = routed.withColumn("place", F.explode(places)).selectExpr(
+            "mask", "xxhash64(node, place) AS node", "fingerprint", "splits IS NULL AS arrived"
+        )
+        below = stage(moved, going_on=F.expr("count_if(NOT arrived)"))
+        shards.append(below.rows.where("arrived").select(*_POINT))
+        points, count = below.rows.where("NOT arrived").select(*_POINT), below.metrics["going_on"]
+
+
+def _subtrees(points: DataFrame, crowded: Written, reach: int, shard_rows: int) -> DataFrame:
+    """Each crowded ``node`` with its ``size``, and its ``splits`` unless no radius divides it.
+
+    The split in place n has its branches in places 2n + 1 and 2n + 2. A leaf's place holds null.
+    """
+
+    def subtree(sample: pa.Table) -> pa.Table:
+        mask, node, size = (sample[name][0].as_py() for name in ("mask", "node", "size"))
+        random, splits = np.random.default_rng(0), [None] * _SPLITS
+        held = {0: np.sort(sample["fingerprint"].to_numpy() & mask).view(np.uint64)}
+        few_enough = max(1, _SAMPLING_MARGIN * shard_rows * sample.num_rows / size)
+        for place in range(_SPLITS):
+            here = held.get(place, ())
+            if len(here) > few_enough and (made := split(here, reach, random)):
+                splits[place] = {"vantage": made.vantage.view(np.int64), "radius": made.radius}
+                held[2 * place + 1], held[2 * place + 2] = (here[side] for side in made.branches)
+        listed = pa.list_(pa.struct({"vantage": pa.int64(), "radius": pa.int32()}))
+        found = pa.array([splits if splits[0] else None], listed)
+        return pa.table({"node": [node], "size": [size], "splits": found})
+
+    sized = lookup_join(points, crowded.rows, crowded.count, ["node"])
+    sampled = sized.where(f"pmod(xxhash64(node, fingerprint), size) < {_SAMPLE_POINTS}")
+    schema = "node long, size long, splits array<struct<vantage: long, radius: int>>"
+    return sampled.groupBy("node").applyInArrow(subtree, schema)
+
+
+def _leaves_reached(reach: int) -> Column:
+    """The places in ``splits`` at which a point ends, by the inner branch, the outer or both."""
+
+    def branches(place: Column) -> Column:
+        made = F.col("splits")[place]
+        differing = F.col("fingerprint").bitwiseAND(F.col("mask")).bitwiseXOR(made["vantage"])
+        beyond = F.bit_count(differing) - made["radius"]
+        first, last = (2 * place + 1 + (beyond > limit).cast("int") for limit in (reach, 0))
+        return F.when(made.isNull(), F.array(place)).otherwise(F.sequence(first, last))
+
+    return F.aggregate(
+        F.sequence(F.lit(1), F.lit(_LEVELS_PER_PASS)),
+        F.array(F.lit(0)),
+        lambda places, _: F.flatten(F.transform(places, branches)),
+    )
+
+
+def _tiles(shard_rows: int) -> Column:
+    """The places of a point in a dense cluster, which is a crowded node that no radius splits.
+
+    The cluster is cut into parts by hash, and every two parts meet in a shard of their own, so that
+    it loses no pair and still fits the tasks.
     """
-    parts = F.coalesce(F.ceil(2 * F.col("size") / shard_rows), F.lit(1))
+    parts = F.ceil(2 * F.col("size") / shard_rows)
     own = F.pmod(F.xxhash64("fingerprint"), parts)
-    met = unsplit.withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
-    tile = F.xxhash64("node", F.least(own, "other"), F.greatest(own, "other"), parts)
-    return met.withColumn("node", tile).select(*_POINT)
+    return F.transform(
+        F.sequence(F.lit(0), parts - 1),
+        lambda other: F.least(own, other) * parts + F.greatest(own, other),
+    )

@@ -1,6 +1,7 @@
 """Turning texts into token ids with a ready-made vocabulary of the ``tokenizers`` library."""
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import cached_property
 from pathlib import Path
@@ -15,7 +16,8 @@ from centflow.errors import SettingsError
 from centflow.llm.batches import small_slices, utf8_bytes
 
 ID_BYTES = 4
-_MOST_REMEMBERED_BYTES = 24 << 20
+_MOST_REMEMBERED_BYTES = 100 << 20
+_BYTES_PER_ENTRY = 140
 # The second-last bytes, in UTF-8, of all white space beyond ASCII.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
 
@@ -52,44 +54,53 @@ def tokenize(rows: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
 
 
 class Encoder:
-    """Gives exactly the tokenizer's ids, but asks it only once for each distinct word.
+    """Gives exactly the tokenizer's ids, but asks it only about words that it has not seen lately.
 
-    A byte-level tokenizer never joins a space to a visible character before it. So texts can be cut
-    there and the words looked up. Tokenizers of other kinds are given whole texts.
+    A byte-level tokenizer never joins a letter to the punctuation after it, nor a visible character
+    to the white space after it, and it takes a lone line feed by itself. So texts can be cut at
+    those places and the words looked up. Tokenizers of other kinds are given whole texts.
     """
 
     def __init__(self, definition: str):
         self._definition = definition
-        self._forget()
+        self._known: dict[str, bytes] = {}
+        self._known_bytes = 0
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds between the texts."""
         data, bounds = utf8_bytes(texts)
         cuts = self._cuts(data, bounds)
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, data)))
-        if self._words.nbytes + self._ids.nbytes > _MOST_REMEMBERED_BYTES:
-            self._forget()
-        known = len(self._words)
-        # A dictionary lists values in order of first appearance, so known words keep their numbers.
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        unknown = numbered.dictionary[known:].to_pylist()
+        numbered = words.dictionary_encode()
+        distinct = self._packed_ids(numbered.dictionary.to_numpy(zero_copy_only=False).tolist())
+        packed, ends = utf8_bytes(distinct.take(numbered.indices))
+        return packed.view(np.uint32), ends[np.searchsorted(cuts, bounds)] // ID_BYTES
+
+    def _packed_ids(self, words: list[str]) -> pa.Array:
+        if self._known_bytes > _MOST_REMEMBERED_BYTES:
+            self._known, self._known_bytes = {}, 0
+        found = list(map(self._known.get, words))
+        missing = [at for at, ids in enumerate(found) if ids is None]
+        unknown = [words[at] for at in missing]
         learnt = self._tokenizer.encode_batch_fast(unknown, add_special_tokens=False)
-        ids = pa.concat_arrays([self._ids, pa.array([each.ids for each in learnt], self._ids.type)])
-        self._words, self._ids = numbered.dictionary, ids
-        found = ids.take(numbered.indices[known:])
-        return found.values.to_numpy(), found.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
-
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.large_string())
-        self._ids = pa.array([], pa.large_list(pa.uint32()))
+        for at, word, encoding in zip(missing, unknown, learnt):
+            found[at] = self._known[word] = array("I", encoding.ids).tobytes()
+            self._known_bytes += _BYTES_PER_ENTRY + len(word) + len(found[at])
+        return pa.array(found, pa.large_binary())
 
     def _cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[bounds] = True
-        if self._splits_at_spaces:
-            spaces = np.flatnonzero((data[2:] == ord(" ")) & (data[1:-1] > ord(" "))) + 2
-            after_space = (data[spaces - 1] > 0x7F) & np.isin(data[spaces - 2], _WIDE_SPACE_BYTES)
-            is_cut[spaces[~after_space]] = True
+        if self._splits_into_words:
+            before, at = data[:-1], data[1:]
+            is_visible = (data > ord(" ")) & (data < 0x7F)
+            after_letter = (before >= ord("a")) & (before <= ord("z"))
+            line_end = is_visible[:-1] & (at == ord("\n"))
+            is_cut[1:-1] |= line_end | is_visible[:-1] & (at == ord(" "))
+            is_cut[1:-1] |= after_letter & ((at == ord(".")) | (at == ord(",")))
+            is_cut[2:-1] |= line_end[:-1] & is_visible[2:]
+            ends_wide = (before[1:] > 0x7F) & ~np.isin(before[:-1], _WIDE_SPACE_BYTES, kind="sort")
+            is_cut[2:-1] |= ends_wide & (at[1:] == ord(" "))
         return np.flatnonzero(is_cut)
 
     @cached_property
@@ -100,12 +111,14 @@ class Encoder:
         return tokenizer
 
     @cached_property
-    def _splits_at_spaces(self) -> bool:
+    def _splits_into_words(self) -> bool:
         splitter = self._tokenizer.pre_tokenizer
         added = self._tokenizer.get_added_tokens_decoder().values()
         return (
             self._tokenizer.normalizer is None
             and isinstance(splitter, pre_tokenizers.ByteLevel)
             and splitter.use_regex
-            and not any(token.rstrip or " " in token.content for token in added)
+            and not splitter.add_prefix_space
+            and not any(token.lstrip or token.rstrip for token in added)
+            and not any(set(" \n.,") & set(token.content) for token in added)
         )

@@ -20,7 +20,7 @@ from centflow.llm.tokenizing import Encoder, vocabulary_file
 from tests.building import rows_of
 from tests.llm.corpus import doc, prose
 
-FRAGMENTS = [*" \n\t'sa1.é\u00a0\u0085\u1680\u2003\u205f\u3000\x1c", "  ", "ll", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t'sa1.,é\u00a0\u0085\u1680\u2003\u205f\u3000\x1c", "  ", "ll", "<|endoftext|>"]
 
 
 @cache

@@ -1,23 +1,25 @@
 """Turning texts into token ids with a ready-made vocabulary of the ``tokenizers`` library."""
 
 import os
-from array import array
 from collections.abc import Iterator
 from functools import cached_property
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, StructType
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from centflow.errors import SettingsError
 from centflow.llm.batches import small_slices, utf8_bytes
 
 ID_BYTES = 4
-_MOST_REMEMBERED_BYTES = 100 << 20
-_BYTES_PER_ENTRY = 140
+_ID_LISTS = pa.list_(pa.uint32())
+_MOST_REMEMBERED_BYTES = 48 << 20
+_WORDS_PER_REQUEST = 64
 # The second-last bytes, in UTF-8, of all white space beyond ASCII.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
 
@@ -63,45 +65,58 @@ class Encoder:
 
     def __init__(self, definition: str):
         self._definition = definition
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
+        self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds between the texts."""
+        if not self._splits_into_words:
+            found = self._ask(texts.to_pylist())
+            return found.values.to_numpy(), found.offsets.to_numpy()
         data, bounds = utf8_bytes(texts)
-        cuts = self._cuts(data, bounds)
+        cuts = _word_bounds(data, bounds)
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, data)))
         numbered = words.dictionary_encode()
-        distinct = self._packed_ids(numbered.dictionary.to_numpy(zero_copy_only=False).tolist())
-        packed, ends = utf8_bytes(distinct.take(numbered.indices))
-        return packed.view(np.uint32), ends[np.searchsorted(cuts, bounds)] // ID_BYTES
-
-    def _packed_ids(self, words: list[str]) -> pa.Array:
-        if self._known_bytes > _MOST_REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        found = list(map(self._known.get, words))
-        missing = [at for at, ids in enumerate(found) if ids is None]
-        unknown = [words[at] for at in missing]
-        learnt = self._tokenizer.encode_batch_fast(unknown, add_special_tokens=False)
-        for at, word, encoding in zip(missing, unknown, learnt):
-            found[at] = self._known[word] = array("I", encoding.ids).tobytes()
-            self._known_bytes += _BYTES_PER_ENTRY + len(word) + len(found[at])
-        return pa.array(found, pa.large_binary())
-
-    def _cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[bounds] = True
-        if self._splits_into_words:
-            before, at = data[:-1], data[1:]
-            is_visible = (data > ord(" ")) & (data < 0x7F)
-            after_letter = (before >= ord("a")) & (before <= ord("z"))
-            line_end = is_visible[:-1] & (at == ord("\n"))
-            is_cut[1:-1] |= line_end | is_visible[:-1] & (at == ord(" "))
-            is_cut[1:-1] |= after_letter & ((at == ord(".")) | (at == ord(",")))
-            is_cut[2:-1] |= line_end[:-1] & is_visible[2:]
-            ends_wide = (before[1:] > 0x7F) & ~np.isin(before[:-1], _WIDE_SPACE_BYTES, kind="sort")
-            is_cut[2:-1] |= ends_wide & (at[1:] == ord(" "))
-        return np.flatnonzero(is_cut)
+        places = self._places(numbered.dictionary)
+        found = self._ids.take(places).take(numbered.indices)
+        return found.values.to_numpy(), found.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
+
+    def _forget(self) -> None:
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], _ID_LISTS)
+
+    def _places(self, words: pa.Array) -> np.ndarray:
+        """Where each of some distinct words is remembered, after learning those that were not."""
+        if self._words.nbytes + self._ids.nbytes > _MOST_REMEMBERED_BYTES:
+            self._forget()
+        asked_as = pc.index_in(self._words, words)
+        places = np.full(len(words), -1)
+        places[asked_as.drop_null()] = pc.indices_nonzero(asked_as.is_valid())
+        unknown = np.flatnonzero(places < 0)
+        places[unknown] = len(self._words) + np.arange(len(unknown))
+        self._learn(words.take(unknown))
+        return places
+
+    def _learn(self, words: pa.Array) -> None:
+        """Words are asked for many at a time, and told apart by the bytes that their tokens span."""
+        groups = batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_REQUEST)
+        ids = self._ask(list(groups), is_pretokenized=True).values
+        token_ends = np.cumsum(self._token_bytes[ids])
+        bounds = np.searchsorted(token_ends, utf8_bytes(words)[1], side="right")
+        self._words, self._ids = (
+            pa.concat_arrays([self._words, words]),
+            pa.concat_arrays([self._ids, pa.ListArray.from_arrays(bounds, ids)]),
+        )
+
+    def _ask(self, inputs: list, is_pretokenized: bool = False) -> pa.Array:
+        found = self._tokenizer.encode_batch_fast(inputs, is_pretokenized, add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in found], _ID_LISTS)
+
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        """A byte-level vocabulary spells each byte with one character, but for its added tokens."""
+        sizes = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
+        for number, token in self._tokenizer.get_added_tokens_decoder().items():
+            sizes[number] = len(token.content.encode())
+        return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -112,13 +127,32 @@ class Encoder:
 
     @cached_property
     def _splits_into_words(self) -> bool:
-        splitter = self._tokenizer.pre_tokenizer
+        splitter, model = self._tokenizer.pre_tokenizer, self._tokenizer.model
         added = self._tokenizer.get_added_tokens_decoder().values()
         return (
             self._tokenizer.normalizer is None
             and isinstance(splitter, pre_tokenizers.ByteLevel)
             and splitter.use_regex
             and not splitter.add_prefix_space
+            and isinstance(model, models.BPE)
+            and not (model.continuing_subword_prefix or model.end_of_word_suffix)
+            and all(model.token_to_id(byte) is not None for byte in splitter.alphabet())
             and not any(token.lstrip or token.rstrip for token in added)
             and not any(set(" \n.,") & set(token.content) for token in added)
         )
+
+
+def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+    """The bounds of the texts, and the places inside them that no byte-level token spans."""
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[text_bounds] = True
+    before, at = data[:-1], data[1:]
+    is_visible = (data > ord(" ")) & (data < 0x7F)
+    after_letter = (before >= ord("a")) & (before <= ord("z"))
+    line_end = is_visible[:-1] & (at == ord("\n"))
+    is_cut[1:-1] |= line_end | is_visible[:-1] & (at == ord(" "))
+    is_cut[1:-1] |= after_letter & ((at == ord(".")) | (at == ord(",")))
+    is_cut[2:-1] |= line_end[:-1] & is_visible[2:]
+    ends_wide = (before[1:] > 0x7F) & ~np.isin(before[:-1], _WIDE_SPACE_BYTES, kind="sort")
+    is_cut[2:-1] |= ends_wide & (at[1:] == ord(" "))
+    return np.flatnonzero(is_cut)

@@ -16,7 +16,8 @@ import numpy as np
 
 _ENCODING_WIDTH = 32
 _ATTENTION_WIDTH = 16
-_BAGS_PER_STEP = 64
+# A step takes whole bags until it has reached either number.
+_BAGS_PER_STEP, _PASSAGES_PER_STEP = 64, 1024
 _LEARNING_RATE = 0.01
 _WEIGHT_DECAY = 0.05
 _MOMENTUM, _SQUARED_MOMENTUM = 0.9, 0.999
@@ -86,7 +87,9 @@ def fit(
     )
     means, squares = ([np.zeros_like(each) for each in model] for _ in range(2))
     for step in range(1, steps + 1 if bags else 0):
-        picked = random.integers(len(bags), size=_BAGS_PER_STEP)
+        drawn = random.permutation(len(bags))[:_BAGS_PER_STEP]
+        sizes = [len(bags[number]) for number in drawn]
+        picked = drawn[: np.searchsorted(np.cumsum(sizes), _PASSAGES_PER_STEP) + 1]
         gradient = model.gradient([bags[number] for number in picked], labels[picked])
         rate = _LEARNING_RATE * (1 - (step - 1) / steps)
         for weights, slope, mean, square in zip(model, gradient, means, squares):

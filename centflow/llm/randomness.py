@@ -59,11 +59,8 @@ def battery(token: Column) -> Column:
     """
 
     def tested(plain: Column, encoding: Column) -> Column:
-        alphabet = F.concat_ws("", encoding["classes"])
-        values = bind(
-            alphabet, lambda known: F.transform(F.split(plain, ""), lambda c: F.instr(known, c))
-        )
-        return bind(values, lambda bound: _p_values(bound, encoding, F.length(alphabet)))
+        values = F.transform(F.split(plain, ""), lambda each: F.instr(encoding["alphabet"], each))
+        return bind(values, lambda bound: _p_values(plain, bound, encoding))
 
     def with_combined(tests: Column) -> Column:
         each = [tests[name] for name in ("symbols", "classes", "runs", "serial")]
@@ -97,15 +94,18 @@ def chi_squared_tail(statistic: Column, freedom: Column) -> Column:
 
 def _encoding_of(token: Column) -> Column:
     def described(encoding: Encoding) -> Column:
-        classes = F.lit(list(encoding.classes)).alias("classes")
-        return F.struct(F.lit(encoding.name).alias("name"), classes)
+        return F.struct(
+            F.lit(encoding.name).alias("name"),
+            F.lit(list(encoding.classes)).alias("classes"),
+            F.lit("".join(encoding.classes)).alias("alphabet"),
+        )
 
     return F.coalesce(*(F.when(each.fits(token), described(each)) for each in ENCODINGS))
 
 
-def _p_values(values: Column, encoding: Column, base: Column) -> Column:
-    """The four tests on symbol values from 1 to ``base``."""
-    steps = F.size(values) - 1
+def _p_values(token: Column, values: Column, encoding: Column) -> Column:
+    """The four tests on a token and the values of its symbols, which count from 1."""
+    base, steps = F.length(encoding["alphabet"]), F.size(values) - 1
     neighbours = F.slice(values, 1, steps), F.slice(values, 2, steps)
 
     def over_neighbours(term: Callable[[Column], Column]) -> Column:
@@ -120,25 +120,24 @@ def _p_values(values: Column, encoding: Column, base: Column) -> Column:
     new_runs = over_neighbours(lambda product: (product < 0).cast("int"))
     runs = (2 * new_runs - steps) / F.sqrt(steps)
     serial = over_neighbours(lambda product: product) / ((base * base - 1) / 12) / F.sqrt(steps)
-    class_sizes = F.transform(encoding["classes"], lambda characters: F.length(characters))
     return F.struct(
         encoding["name"].alias("encoding"),
-        _uniformity(values, F.array_repeat(F.lit(1), base), base).alias("symbols"),
-        _uniformity(values, class_sizes, base).alias("classes"),
+        _uniformity(token, F.split(encoding["alphabet"], ""), base).alias("symbols"),
+        _uniformity(token, encoding["classes"], base).alias("classes"),
         (2 * normal_tail(F.abs(runs))).alias("runs"),
         (2 * normal_tail(F.abs(serial))).alias("serial"),
     )
 
 
-def _uniformity(values: Column, cell_sizes: Column, base: Column) -> Column:
-    """Pearson's test over cells that each take the next so many symbols of the alphabet."""
+def _uniformity(token: Column, cells: Column, base: Column) -> Column:
+    """Pearson's test over cells, which are strings that share out the ``base`` symbols."""
+    length = F.octet_length(token)
+
+    def count(symbol: Column) -> Column:
+        return length - F.octet_length(F.replace(token, symbol))
 
-    def with_cell(so_far: Column, size: Column) -> Column:
-        end = so_far["end"] + size
-        count = F.size(F.filter(values, lambda value: (value > so_far["end"]) & (value <= end)))
-        squares = so_far["squares"] + F.pow(count, 2) / size
-        return F.struct(end.alias("end"), squares.alias("squares"))
+    def weighted_square(cell: Column) -> Column:
+        return F.pow(total(F.transform(F.split(cell, ""), count)), 2) / F.length(cell)
 
-    squares = F.aggregate(cell_sizes, F.expr("struct(0 AS end, 0D AS squares)"), with_cell)
-    statistic = squares["squares"] * base / F.size(values) - F.size(values)
-    return chi_squared_tail(statistic, F.size(cell_sizes) - 1)
+    statistic = total(F.transform(cells, weighted_square), "double") * base / length - length
+    return chi_squared_tail(statistic, F.size(cells) - 1)

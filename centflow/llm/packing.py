@@ -59,15 +59,21 @@ def pack(
         "doc_id",
         "start + skip AS start",
         "length",
-        f"substring(ids, int({ID_BYTES} * skip + 1), int({ID_BYTES} * length)) AS ids",
         "doc_tokens",
         "shiftleft(bigint(shard), 32) + sequence AS sequence_id",
         "offset",
         "window",
         "shiftleft(bigint(shard), 32) + step AS step_id",
+        f"substring(ids, int({ID_BYTES} * skip + 1), int({ID_BYTES} * length)) AS ids",
     )
 
 
+def with_checksums(pieces: DataFrame) -> DataFrame:
+    """Add ``ids_crc32``, by which a reader can verify each piece."""
+    place = ("doc_id", "start", "length")
+    return pieces.select(*place, F.crc32("ids").alias("ids_crc32"), *pieces.drop(*place).columns)
+
+
 def assemble(pieces: DataFrame) -> DataFrame:
     """One row per sequence, as a trainer reads it.
 

@@ -14,7 +14,7 @@ from centflow.llm.license_scan import scan_licenses
 from centflow.llm.line_dedup import dedup_lines
 from centflow.llm.mixing import cyclic_weights, plan_mix
 from centflow.llm.near_dedup import find_near_copies
-from centflow.llm.packing import pack
+from centflow.llm.packing import pack, with_checksums
 from centflow.llm.quality_classifier import train
 from centflow.llm.quality_rules import assess
 from centflow.llm.spans import Detector, listed
@@ -57,12 +57,8 @@ def license_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    return piece_checksums(pack(read_documents(spark, folder), vocabulary_file(VOCABULARY)))
-
-
-def piece_checksums(pieces: DataFrame) -> DataFrame:
-    """Packed pieces with the CRC-32 of their ids in place of the ids."""
-    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+    pieces = pack(read_documents(spark, folder), vocabulary_file(VOCABULARY))
+    return with_checksums(pieces).drop("ids")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -82,9 +82,13 @@ def test_shards_do_not_depend_on_the_input_layout(docs_of):
     assert rows_of(assemble(pieces), "sequence_id", "ids") == padded
 
 
-def test_a_row_that_is_repeated_very_often_is_spread(docs_of, huge):
+def test_a_very_frequent_row_is_spread_alike_after_a_lost_shuffle(spark, docs_of, huge):
     docs = docs_of([doc(7, "the same words")] * 400)
-    pieces = pack(docs, vocabulary_file(queries.VOCABULARY), shard_bytes=15_000).collect()
+    packed = pack(docs, vocabulary_file(queries.VOCABULARY), shard_bytes=15_000)
+    pieces = packed.collect()
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert packed.collect() == pieces
     assert sum(piece.length for piece in pieces) == 400 * 4
     assert max(Counter(piece.sequence_id >> 32 for piece in pieces).values()) < 150
 

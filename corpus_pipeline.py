@@ -5,16 +5,19 @@ tables. All but the last return rows with the columns that they were given, extr
 empty table passes through as an empty table; ``centflow.llm.documents`` has the other shared rules.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from centflow.llm.documents import rewritten
 from centflow.llm.exact_dedup import drop_copies
 from centflow.llm.mixing import apply_mix, cyclic_weights, plan_mix
 from centflow.llm.near_dedup import drop_near_copies
-from centflow.llm.packing import pack
+from centflow.llm.packing import pack, with_checksums
 from centflow.llm.quality_rules import assess
-from centflow.llm.queries import EPOCHS, SOURCE_WEIGHTS, VOCABULARY, piece_checksums, read_documents
+from centflow.llm.queries import EPOCHS, SOURCE_WEIGHTS, VOCABULARY, read_documents
 from centflow.llm.tokenizing import vocabulary_file
+from centflow.session import build_session
 from centflow.sources.scratch import new_folder, scratch_scope
 
 
@@ -39,8 +42,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row, copies included, and return where each piece lies."""
-    return piece_checksums(pack(docs, vocabulary_file(VOCABULARY)))
+    """Pack every row, copies included, and return each piece's place and token ids."""
+    return with_checksums(pack(docs, vocabulary_file(VOCABULARY)))
 
 
 STAGES = [
@@ -63,3 +66,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.remove()
         docs, previous = spark.read.parquet(folder.path), folder
     return docs
+
+
+def main() -> None:
+    """Pack the documents of a folder into training sequences."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("folder", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    args = parser.parse_args()
+    run(build_session(), args.folder).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

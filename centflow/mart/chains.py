@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from centflow.operators.copies import count_copies, repeat_rows
 from centflow.operators.joins import HotKeys, find_hot_keys, hashable_columns, salted_join
 from centflow.operators.probes import narrowed
+from centflow.sources.scratch import stage
 
 # What the mart records of a chain, in the order in which ties between uploads are broken.
 CHAIN_VALUES = (
@@ -68,9 +69,9 @@ class MartSources:
         """The chains of ``at_most`` orders. Other records are dropped as they are read."""
         chosen = copy(self)
         chosen.order_rows = narrowed(self.order_rows, order_ids, at_most, ["order_id"])
-        paid = narrowed(self.transaction_rows, order_ids, at_most, ["order_id"])
-        checks = narrowed(self.verification_rows, paid, paid.count(), ["transaction_id"])
-        chosen.transaction_rows, chosen.verification_rows = paid, checks
+        paid = stage(narrowed(self.transaction_rows, order_ids, at_most, ["order_id"]))
+        checks = narrowed(self.verification_rows, paid.rows, paid.count, ["transaction_id"])
+        chosen.transaction_rows, chosen.verification_rows = paid.rows, checks
         return chosen.chains(lambda orders: orders.join(order_ids, "order_id"))
 
     def joined_rows(self, per_order: OrderStep, keep: str) -> DataFrame:

@@ -16,8 +16,8 @@ def first_fit(items: DataFrame, slots: DataFrame, key: str) -> DataFrame:
     ``slot`` and ``capacity``. A slot is not used up. The result is null where no slot fits.
 
     Pairing items with all later slots would multiply them. Instead slots are packed into blocks of
-    32, and an item looks into its own block, then at the greatest capacity of each later block, and
-    then into the first block that promises a fit. That is three lookups of one row each.
+    32, and an item looks into its own block. Only if nothing fits there does it get the greatest
+    capacity of each later block, and look into the first that promises a fit.
     """
     blocks = stage(
         slots.groupBy(key, _block_of("slot").alias("_block")).agg(
@@ -26,7 +26,7 @@ def first_fit(items: DataFrame, slots: DataFrame, key: str) -> DataFrame:
     )
     slot_count = blocks.count * _SLOTS_PER_BLOCK
     in_block = blocks.rows.drop("capacity")
-    peaks = blocks.rows.groupBy(key).agg(_offers("_block"))
+    peaks = blocks.rows.groupBy(key).agg(_offers("_block"), F.lit(True).alias("_unplaced"))
 
     def search(rows: DataFrame, offers: DataFrame, start: str, result: str) -> DataFrame:
         """Give items without a slot the least number from ``start`` on that is offered and fits."""
@@ -37,7 +37,8 @@ def first_fit(items: DataFrame, slots: DataFrame, key: str) -> DataFrame:
 
     rows = items.withColumns({"_block": _block_of("earliest"), "slot": F.lit(None).cast("bigint")})
     rows = search(rows, in_block, "earliest", result="slot")
-    rows = search(rows, peaks, "_block + 1", result="_block")
+    rows = rows.withColumn("_unplaced", F.isnull("slot"))
+    rows = search(rows, peaks, "_block + 1", result="_block").drop("_unplaced")
     rows = search(rows, in_block, "earliest", result="_later")
     return rows.withColumn("slot", F.coalesce("slot", "_later")).drop("_block", "_later")
 

@@ -4,6 +4,8 @@ A written result outlives any executor, cuts the lineage, is read column by colu
 an exact row count on which a later broadcast can be decided.
 """
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -29,7 +31,9 @@ def shared_folder(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not runs_on_one_machine(spark):
         raise SettingsError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="centflow-"))
+    temporary = tempfile.mkdtemp(prefix="centflow-")
+    atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+    context.setCheckpointDir(temporary)
     return context.getCheckpointDir()
 
 

@@ -141,10 +141,11 @@ def check(spark, name: str, folder: str) -> None:
 
 @pytest.fixture(scope="class")
 def checks(request, spark) -> Iterator[dict[str, Future]]:
-    """Check a class's selected plans a few at a time, since each leaves most cores idle."""
+    """Check a class's selected plans a few at a time, the slow streams first."""
     folder = request.getfixturevalue(request.cls.snapshot)
     tests = [item for item in request.session.items if item.cls is request.cls]
     names = [test.callspec.params["name"] for test in tests]
+    names.sort(key=lambda name: not name.startswith("stream"))
     with changed_settings(spark, request.cls.settings):
         pool = ThreadPoolExecutor(max_workers=4)
         yield {name: pool.submit(check, spark, name, folder) for name in names}

@@ -13,7 +13,6 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from centflow.errors import ConcurrentWriteError
-from centflow.operators.joins import stack
 from centflow.session import shuffle_partitions
 from centflow.sources.files import Folder, FreshFolder
 from centflow.sources.literals import literal_rows
@@ -58,7 +57,7 @@ class SortedRuns:
     def anti_join(self, rows: DataFrame, stored: Column) -> DataFrame:
         """The rows for whose key no run holds a row that meets the condition ``stored``."""
         for run in self.runs:
-            keys = self._read(run).where(stored).select(self._key)
+            keys = self._read([run]).where(stored).select(self._key)
             rows = rows.join(keys.hint("merge"), self._key, "left_anti")
         return rows
 
@@ -70,7 +69,7 @@ class SortedRuns:
         runs, level = [*self.runs, self._write(rows, 0)], 0
         while len(full := [run for run in runs if run.level == level]) >= self._runs_per_level:
             level += 1
-            merged = self._write(self._merge(stack(map(self._read, full))), level)
+            merged = self._write(self._merge(self._read(full)), level)
             runs = [*(run for run in runs if run not in full), merged]
         batches = self.batches + 1
         state = {"batches": batches, "buckets": self._buckets, "runs": list(map(asdict, runs))}
@@ -82,8 +81,7 @@ class SortedRuns:
 
     def read(self) -> DataFrame:
         """All runs merged into one."""
-        parts = list(map(self._read, self.runs)) or [literal_rows(self._spark, [], self._schema)]
-        return self._merge(stack(parts))
+        return self._merge(self._read(self.runs))
 
     def _write(self, rows: DataFrame, level: int) -> Run:
         folder = FreshFolder(self._spark, self._folder.path, f"level-{level}-")
@@ -94,16 +92,21 @@ class SortedRuns:
         self._written_here[run] = folder
         return run
 
-    def _read(self, run: Run) -> DataFrame:
-        location = f"{self._folder.path}/{run.folder}".replace("'", r"\'")
+    def _read(self, runs: list[Run]) -> DataFrame:
+        """Runs as one bucketed table, in which a task reads the same bucket of each.
+
+        A union would not do: Spark 4.1 can plan one bucket by bucket and then only concatenate.
+        """
+        if not runs:
+            return literal_rows(self._spark, [], self._schema)
+        folders = ",".join(run.folder for run in runs)
+        location = f"{self._folder.path}/{{{folders}}}".replace("'", r"\'")
         with self._passing_table() as name:
             self._spark.sql(
                 f"CREATE TABLE {name} ({self._schema}) USING parquet CLUSTERED BY ({self._key})"
                 f" SORTED BY ({self._key}) INTO {self._buckets} BUCKETS LOCATION '{location}'"
             )
-            # Spark 4.1 plans a union of runs bucket by bucket, but runs it that way only on rows,
-            # not on the column batches of bare scans. The filter makes the scans give rows.
-            return self._spark.table(name).where(f"{self._key} IS NOT NULL")
+            return self._spark.table(name)
 
     @contextmanager
     def _passing_table(self) -> Iterator[str]:

@@ -96,7 +96,7 @@ class Encoder:
         return places
 
     def _learn(self, words: pa.Array) -> None:
-        """Words are asked for many at a time, and told apart by the bytes that their tokens span."""
+        """Words are asked for many at a time, and told apart by the bytes their tokens span."""
         groups = batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_REQUEST)
         ids = self._ask(list(groups), is_pretokenized=True).values
         token_ends = np.cumsum(self._token_bytes[ids])

@@ -4,6 +4,7 @@
 parked. An order is pending if it is queued or has no ledger row.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -57,11 +58,17 @@ def apply_changes(ledger: Table, changes: DataFrame, note: Note | None = None) -
     An order's last change, by ``changed_at`` and then ``change_id``, removes its row if it is
     ``deleted`` and otherwise inserts or replaces it. Repeated changes make no difference.
     """
-    edit = F.struct("changed_at", "change_id", "deleted", "processed", "processed_at")
-    last = changes.groupBy("order_id").agg(F.max(edit).alias("edit")).select("order_id", "edit.*")
+    last = last_changes(changes)
     return ledger.merge(last.where("NOT deleted"), last.where("deleted"), note).count
 
 
+def last_changes(changes: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Each order's last change, or its last ``per`` value of some further columns."""
+    edit = F.struct("changed_at", "change_id", "deleted", "processed", "processed_at")
+    last = changes.groupBy("order_id", *per).agg(F.max(edit).alias("edit"))
+    return last.select("order_id", *per, "edit.*")
+
+
 def register_unseen_orders(store: OrderStore) -> int:
     """Give every source order without a ledger row one, by id alone. The defaults queue it."""
     ledger = store.ledger()

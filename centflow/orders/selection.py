@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from centflow.functions.times import instant
 from centflow.operators.joins import stack
-from centflow.orders.ledger import pending
+from centflow.orders.ledger import IS_PENDING, with_ledger_state
 from centflow.schemas import ORDER_COLUMNS
 from centflow.sources.scratch import stage
 from centflow.sources.table import Note, Table
@@ -34,21 +34,24 @@ class Selection:
 
     def pending(self) -> DataFrame:
         """The orders, found from what changed since the last transfer where that is known."""
+        return self.candidates().where(IS_PENDING).select(*ORDER_COLUMNS, "ledger_state")
+
+    def candidates(self, also: DataFrame | None = None) -> DataFrame:
+        """Source rows with their ``ledger_state``: at least those pending or in ``also``."""
         swept = self.ledger.notes.get(_SWEPT, {})
         versions = [table.version_at(swept.get(table.spec.name)) for table in self._tables()]
         if None in versions:
-            return pending(self._arrived(self.source.read()), self.ledger.read())
+            return with_ledger_state(self._arrived(self.source.read()), self.ledger.read())
         source_then, ledger_then, quarantine_then = versions
         unsettled = [self.source.written_since(source_then)]
         if held_back_from := swept.get(_ARRIVED_BY):
             since = instant(datetime.fromisoformat(held_back_from))
             unsettled.append(self.source.read().where(F.col("created_at") > since))
-        reopened = stage(self._reopened_ids(ledger_then, quarantine_then))
+        reopened = stage(self._reopened_ids(ledger_then, quarantine_then, also))
         if reopened.count:
             unsettled.append(self.source.matching(reopened.rows, reopened.count))
-        orders = self._arrived(stack(unsettled)).select(ORDER_COLUMNS)
-        candidates = stage(orders.distinct())
-        return pending(candidates.rows, self.ledger.lookup(candidates.rows, candidates.count))
+        orders = stage(self._arrived(stack(unsettled)).distinct())
+        return with_ledger_state(orders.rows, self.ledger.lookup(orders.rows, orders.count))
 
     def note(self) -> Note:
         """What to leave on the ledger once all the orders are marked or quarantined."""
@@ -58,14 +61,17 @@ class Selection:
     def _tables(self) -> tuple[Table, ...]:
         return self.source, self.ledger, self.quarantine
 
-    def _reopened_ids(self, ledger_then: int, quarantine_then: int) -> DataFrame:
+    def _reopened_ids(
+        self, ledger_then: int, quarantine_then: int, also: DataFrame | None
+    ) -> DataFrame:
         reasons = (
             self.ledger.written_since(ledger_then).where("NOT processed"),
             self.ledger.deleted_since(ledger_then),
             self.quarantine.read(),
             self.quarantine.deleted_since(quarantine_then),
+            also,
         )
-        return stack(rows.select("order_id") for rows in reasons)
+        return stack(rows.select("order_id") for rows in reasons if rows is not None)
 
     def _arrived(self, orders: DataFrame) -> DataFrame:
         if self._arrived_by is None:

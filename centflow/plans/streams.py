@@ -11,6 +11,7 @@ from centflow.functions.money import total
 from centflow.functions.times import epoch_micros
 from centflow.operators.joins import stack
 from centflow.orders.generation import Generator
+from centflow.orders.hourly_runs import MARKINGS
 from centflow.orders.ledger import with_ledger_state
 from centflow.plans.snapshot import INPUT_SCHEMAS, MART_SOURCE_TABLES, RUN_TIME, Snapshot
 from centflow.sources.table import Table
@@ -79,11 +80,11 @@ def stream_ledger_resets(spark: SparkSession, folder: str) -> DataFrame:
 
     follower = ledger_changes.LedgerFollower(store, snapshot.rate_feed, complete_until)
     run_replays([changes], partial(follower.follow, changes.stream), schedule)
-    logs = (ledger_changes.SCHEDULED_CHANGES, ledger_changes.MARKINGS)
+    logs = (ledger_changes.SCHEDULED_CHANGES, MARKINGS)
     touched = stack(store.beside_source(spec).read() for spec in logs).groupBy("order_id")
     booked = store.target().read().select("order_id", "amount_eur", "transferred_at")
     return (
-        touched.agg(F.count("marked_at").alias("times_marked"))
+        touched.agg(F.count("run_at").alias("times_marked"))
         .join(store.source().read(), "order_id", "left_semi")
         .join(store.ledger().read(), "order_id", "left")
         .join(booked, "order_id", "left")

@@ -5,6 +5,7 @@ exactly. Where no price results, the status says why: ``no_rate`` if there is no
 ``zero_rate`` if the fallback is zero, and ``overflow`` if a result does not fit its column.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import cached_property
@@ -17,8 +18,8 @@ from centflow.errors import SettingsError
 from centflow.functions.money import divide_to_cents, rate_forms
 from centflow.functions.times import from_epoch_seconds, instant, instant_sql
 from centflow.operators.joins import lookup_join
-from centflow.rates.responses import latest_responses
-from centflow.schemas import EUR
+from centflow.rates.responses import latest_responses, rates_at
+from centflow.schemas import EUR, TIME
 from centflow.sources.literals import literal_rows
 
 REJECTIONS = ("no_rate", "zero_rate", "overflow")
@@ -32,18 +33,21 @@ class PriceList:
 
     ``rates`` has one row per currency, with ``rate_source``, ``rate`` and ``rate_date``, and
     ``at_most`` so many rows. ``quoted_as_zero`` are the codes whose live rate was passed over.
+    A list for several ``run_times`` has rows for each ``run_at``, and prices rows by theirs.
     """
 
     rates: DataFrame
     at_most: int
-    quoted_as_zero: tuple[str, ...]
+    quoted_as_zero: tuple[str, ...] = ()
+    run_times: tuple[datetime, ...] | None = None
 
     def convert(
         self, rows: DataFrame, amount: str = "amount", currency: str = "currency"
     ) -> DataFrame:
         """Add ``status`` and, where priced, ``converted``, ``exchange_rate`` and ``rate_date``."""
         rates = with_rate_forms(self.rates).withColumnRenamed("currency", currency)
-        joined = lookup_join(rows, rates, self.at_most, [currency], "left")
+        on = [currency] if self.run_times is None else [currency, "run_at"]
+        joined = lookup_join(rows, rates, self.at_most, on, "left")
         return apply_rate(joined, amount).selectExpr(
             *rows.columns,
             "status",
@@ -74,6 +78,17 @@ class RateFeed:
         zeros = tuple(currency for currency, rate in latest.rates.items() if rate == 0)
         return PriceList(live.union(unquoted), len(quoted) + self.fallback_count, zeros)
 
+    def price_lists(self, times: Sequence[datetime], base: str = EUR) -> PriceList:
+        """The rates that were known at each of some ascending times, but for times without any."""
+        known = rates_at(self.responses, times, base)
+        quoted = [(at, code, rate) for at in known for code, rate in known[at].items() if rate]
+        live = literal_rows(self.responses.sparkSession, quoted, f"run_at {TIME}, {_LIVE_SCHEMA}")
+        live = live.selectExpr("*", "'live' AS rate_source", "run_at AS rate_date")
+        run_at = F.explode(F.array(*map(instant, known)).cast(f"array<{TIME}>"))
+        fallback = self.fallback_rates(base).withColumn("run_at", run_at)
+        rates = live.unionByName(fallback.join(live, ["run_at", "currency"], "left_anti"))
+        return PriceList(rates, len(quoted) + len(known) * self.fallback_count, (), tuple(known))
+
     def known_at(self, moment: datetime) -> Self:
         """The feed without the responses that were fetched after a moment."""
         return replace(self, responses=self.responses.where(F.col("fetched_at") <= instant(moment)))

@@ -5,11 +5,15 @@ status is 200 and its body is a complete JSON object whose ``rates`` give our ba
 positive number. Dividing by that number turns its entries into units per one unit of the base.
 """
 
-from pyspark.sql import DataFrame, Row
+from collections.abc import Sequence
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from centflow.errors import NoUsableResponseError
 from centflow.functions.json_text import as_number, parse_document
+from centflow.functions.times import instant
 from centflow.schemas import EUR, TIME, TableSpec, plain_fields
 
 RATES_SCHEMA = "struct<rates: map<string, variant>>"
@@ -61,11 +65,10 @@ def latest_responses(responses: DataFrame, count: int, base: str = EUR) -> list[
     Only the newest bodies are parsed, unless an outage has left too few of them usable.
     """
     newest_first = F.desc("fetched_at"), F.desc("response_id")
-    rebased = F.transform_values("rates", lambda _, value: as_number(value) / F.col("base_rate"))
 
     def latest_of(some: DataFrame) -> list[Row]:
         latest = usable_responses(some, base).orderBy(*newest_first).limit(count)
-        return latest.select("response_id", rebased.alias("rates")).collect()
+        return latest.select("response_id", _rebased_map().alias("rates")).collect()
 
     found = latest_of(responses.orderBy(*newest_first).limit(_PARSED_FIRST))
     if len(found) < count:
@@ -75,6 +78,22 @@ def latest_responses(responses: DataFrame, count: int, base: str = EUR) -> list[
     return found
 
 
+def rates_at(
+    responses: DataFrame, times: Sequence[datetime], base: str = EUR
+) -> dict[datetime, dict[str, float | None]]:
+    """For each of some ascending times, the rates of the latest usable response by then, if any."""
+    before = F.col("fetched_at") <= instant(times[0])
+    try:
+        current = latest_responses(responses.where(before), 1, base)[0].rates
+    except NoUsableResponseError:
+        current = None
+    passed = F.filter(F.array(*map(instant, times)), lambda time: time < F.col("fetched_at"))
+    between = responses.where(~before & (F.col("fetched_at") <= instant(times[-1])))
+    newest = F.max_by(_rebased_map(), F.struct("fetched_at", "response_id"))
+    news = dict(usable_responses(between, base).groupBy(F.size(passed)).agg(newest).collect())
+    return {time: current for n, time in enumerate(times) if (current := news.get(n, current))}
+
+
 def rebased_rates(responses: DataFrame, base: str = EUR) -> DataFrame:
     """One row per usable response and entry that is a number: its ``quoted_rate`` and ``rate``."""
     entries = usable_responses(responses, base).selectExpr(
@@ -101,3 +120,7 @@ def latest_quotes(responses: DataFrame) -> DataFrame:
     currencies = quotes(responses).groupBy("currency")
     counted = currencies.agg(newest.alias("newest"), F.count("*").alias("quotes"))
     return counted.select("currency", "newest.*", "quotes")
+
+
+def _rebased_map() -> Column:
+    return F.transform_values("rates", lambda _, value: as_number(value) / F.col("base_rate"))

@@ -4,16 +4,15 @@ Changes take effect by ``changed_at`` and then ``change_id``. Rows that share an
 each job keeps the changes that it has received in a table, once each. None is dropped for lateness.
 """
 
-import logging
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from centflow.errors import NoUsableResponseError
 from centflow.functions.times import (
     MICROS_PER_HOUR,
     Clock,
@@ -25,17 +24,14 @@ from centflow.functions.times import (
 from centflow.operators.joins import stack
 from centflow.operators.probes import narrowed
 from centflow.operators.sequences import in_sequence
-from centflow.orders.ledger import apply_changes
-from centflow.orders.transfer import commit_batch, price_batch, select_pending
+from centflow.orders.hourly_runs import last_run, run_hours, time_of
 from centflow.rates.pricing import RateFeed
 from centflow.schemas import LEDGER_CHANGES, ORDER_ID, TIME, Field, TableSpec, plain_fields
-from centflow.sources.scratch import scratch_scope, stage
+from centflow.sources.scratch import stage
 from centflow.sources.store import OrderStore
 from centflow.sources.table import Step, Table
 from centflow.streaming.schedule import Schedule, ticks
 
-logger = logging.getLogger(__name__)
-
 # ``run_hour`` is the run before which a change is applied, in hours since 1970.
 SCHEDULED_CHANGES = replace(
     LEDGER_CHANGES,
@@ -43,10 +39,6 @@ SCHEDULED_CHANGES = replace(
     fields=(*LEDGER_CHANGES.fields, Field("run_hour", "bigint")),
 )
 
-MARKINGS = TableSpec(
-    "ledger_markings", key=("order_id", "marked_at"), fields=(ORDER_ID, Field("marked_at", TIME))
-)
-
 REOPENED_ORDERS = TableSpec(
     "reopened_orders",
     key=("order_id",),
@@ -56,8 +48,7 @@ REOPENED_ORDERS = TableSpec(
     ),
 )
 
-_EPOCH, _HOUR = datetime(1970, 1, 1), timedelta(hours=1)
-_CHANGED, _MARKED, _FINISHED = "changed_for_run", "marked_by_run", "finished_run"
+_RUNS_PER_PASS = 12
 
 _STATE = """
     CASE WHEN deleted OR NOT processed THEN 'pending' WHEN processed THEN 'done' ELSE 'parked' END
@@ -71,7 +62,7 @@ class LedgerFollower:
 
     The stream is in the order of the changes. An hour is over once a change of a later hour has
     come, or once ``complete_until`` says that all its changes have landed. A change that comes
-    after its hour was begun is applied before the next run.
+    after its hour's run is applied before the next run.
     """
 
     store: OrderStore
@@ -79,44 +70,24 @@ class LedgerFollower:
     complete_until: Clock = utc_now
 
     def follow(self, changes: DataFrame, schedule: Schedule) -> StreamingQuery:
-        """Start following. Every order that a run marks is recorded in ``MARKINGS``."""
+        """Start following. The runs are those of ``run_hours``."""
         events = stack([changes, ticks(self.store.spark)])
         return schedule.start("ledger_changes", events, self._take)
 
     def _take(self, events: DataFrame, _step: Step) -> None:
-        scheduled, notes = self.store.beside_source(SCHEDULED_CHANGES), self.store.ledger().notes
+        scheduled, finished = self.store.beside_source(SCHEDULED_CHANGES), last_run(self.store)
         own_hour = period_number(epoch_micros("changed_at"), MICROS_PER_HOUR)
-        run_hour = F.greatest(own_hour, F.lit(notes.get(_CHANGED))) + 1
+        run_hour = F.greatest(own_hour, F.lit(finished)) + 1
         arrived = stage(events.where("tick IS NULL").dropDuplicates(["change_id"]))
         if arrived.count:
             scheduled.insert_absent(arrived.rows.withColumn("run_hour", run_hour), arrived.count)
-        unfinished = F.coalesce(F.col("run_hour") > F.lit(notes.get(_FINISHED)), F.lit(True))
-        waiting = scheduled.read().where(unfinished)
+        waiting = scheduled.read().where("true" if finished is None else f"run_hour > {finished}")
         hours = waiting.agg(F.sort_array(F.collect_set("run_hour"))).first()[0]
-        for hour in hours:
-            if hour < hours[-1] or _EPOCH + hour * _HOUR <= self.complete_until():
-                self._finish_hour(hour, waiting.where(F.col("run_hour") == hour))
-
-    @scratch_scope()
-    def _finish_hour(self, hour: int, changes: DataFrame) -> None:
-        """Every write is either noted with the hour or safe to repeat, so a stop loses nothing."""
-        ledger = self.store.ledger()
-        if not ledger.has_applied(changed := Step(_CHANGED, hour)):
-            apply_changes(ledger, changes, changed)
-        try:
-            self._transfer(_EPOCH + hour * _HOUR, Step(_MARKED, hour))
-        except NoUsableResponseError as error:
-            logger.warning("no transfer at %s: %s", _EPOCH + hour * _HOUR, error)
-        self.store.ledger().leave_note(Step(_FINISHED, hour))
-
-    def _transfer(self, now: datetime, step: Step) -> None:
-        prices = self.read_feed().known_at(now).price_list(now, self.store.base)
-        selection = select_pending(self.store, arrived_by=now)
-        batch = price_batch(selection.pending(), prices, now)
-        markings = self.store.beside_source(MARKINGS)
-        if batch.priced_count and not markings.has_applied(step):
-            markings.append(batch.priced().withColumn("marked_at", instant(now)), note=step)
-        commit_batch(self.store, selection.ledger, batch, selection)
+        if hours and time_of(hours[-1]) > self.complete_until():
+            hours.pop()
+        for some in batched(hours, _RUNS_PER_PASS):
+            due = waiting.where(F.col("run_hour").between(some[0], some[-1]))
+            run_hours(self.store, self.read_feed(), due, some)
 
 
 def track_reopenings(

@@ -4,8 +4,9 @@ import random
 
 import pytest
 
-from centflow.orders.ledger import pending
-from centflow.orders.transfer import OnError, select_pending, transfer
+from centflow.orders.hourly_runs import run_hours, time_of
+from centflow.orders.ledger import apply_changes, pending
+from centflow.orders.transfer import QUARANTINE, OnError, select_pending, transfer
 from centflow.plans.transfers import transfer_orders_incremental
 from centflow.schemas import LEDGER, SOURCE
 from centflow.sources.table import Table
@@ -80,6 +81,33 @@ def test_the_selection_equals_the_whole_join_after_any_writes(spark, snapshot):
         assert expected and rows_of(select_pending(store).pending()) == expected
 
 
+def test_hours_run_together_leave_the_tables_of_one_transfer_after_another(snapshot_of):
+    draw, first = random.Random(5), (MAY - time_of(0)) // HOUR + 1
+    hours, codes = range(first, first + 3), ["A0", "A1", "A2", "USD"]
+    states = draw.choices([True, False, None], k=70)
+    snapshot = snapshot_of(
+        source_orders=[order(n, currency=draw.choice(codes)) for n in range(40)],
+        ledger_changes=[
+            change(n, draw.randrange(45), MAY + n % 3 * HOUR, state, deleted=n % 5 == 0)
+            for n, state in enumerate(states)
+        ],
+        rate_responses=[rates(n, time_of(first + n), USD=n + 1, **{codes[n]: 4}) for n in range(3)],
+    )
+    feed, together, in_turn = snapshot.rate_feed(), snapshot.store_copy(), snapshot.store_copy()
+    changes = snapshot.read("ledger_changes").selectExpr("*", f"{first} + change_id % 3 run_hour")
+    run_hours(together, feed, changes, hours)
+    for hour in hours:
+        apply_changes(in_turn.ledger(), changes.where(f"run_hour = {hour}"))
+        transfer(in_turn, feed.known_at(time_of(hour)), time_of(hour), OnError.QUARANTINE)
+
+    def tables(store) -> list:
+        held = store.beside_source(QUARANTINE).read().drop("rejected_at")
+        stored = (store.target().read(), store.ledger().read(), held)
+        return [*map(rows_of, stored), rows_of(select_pending(store).pending())]
+
+    assert tables(together) == tables(in_turn)
+
+
 def test_the_second_run_takes_new_retried_and_reset_orders(spark, snapshot_of):
     first_run, last_day = NOW - 2 * HOUR, NOW - 24 * HOUR
     snapshot = snapshot_of(

@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from centflow.orders.generation import Generator
+from centflow.orders.hourly_runs import MARKINGS
 from centflow.plans.snapshot import INPUT_SCHEMAS
 from centflow.plans.streams import run_schedules_together
 from centflow.rates.responses import UNUSABLE_RESPONSES
@@ -220,7 +221,7 @@ def test_a_waiting_verification_is_not_rewritten_until_its_order_comes(site, sna
 
 
 @pytest.mark.parametrize(
-    ("table", "earlier_writes"), [(TARGET.name, 0), (LEDGER.name, 1), (LEDGER.name, 2)]
+    ("table", "earlier_writes"), [(TARGET.name, 0), (LEDGER.name, 0), (LEDGER.name, 1)]
 )
 def test_resets_are_retaken_hourly_whatever_the_cuts_and_stops(
     site, snapshot_of, stop_before_writing, table, earlier_writes
@@ -243,7 +244,7 @@ def test_resets_are_retaken_hourly_whatever_the_cuts_and_stops(
         later = [change(2, 2, MAY, None), change(3, 1, first, True, deleted=True)]
         site.run(start(MAY), ledger_changes=later)
     site.run(start(second), ledger_changes=[queued])
-    markings = rows_of(store.beside_source(ledger_changes.MARKINGS).read())
+    markings = rows_of(store.beside_source(MARKINGS).read())
     assert markings == [(order_id(1), first), (order_id(1), second), (order_id(3), second)]
     target = by_order(store.target().read(), "amount_eur", "transferred_at")
     assert target == {1: (5, first), 3: (1, second)}

@@ -13,6 +13,8 @@ These rules hold for all operators:
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from centflow.operators.joins import find_hot_keys, salted_join
+
 DOC_KEY_TYPE = "struct<id: bigint, content: bigint>"
 
 _NARROW_ROWS_PER_FILE = 100_000
@@ -36,6 +38,21 @@ def keyed(docs: DataFrame, **derived: Column) -> DataFrame:
     )
 
 
+def with_results(rows: DataFrame, results: DataFrame, *columns: Column) -> DataFrame:
+    """``doc_id``, ``document`` and ``columns`` of keyed rows, with their one row of ``results``.
+
+    A row without one gets nulls. An id that very many rows share, null included, is salted.
+    """
+    own_id = F.struct(F.col("doc_key.id")).alias("own_id")
+    hot = find_hot_keys(rows.select(F.struct("doc_id").alias("own_id")), ["own_id"])
+    chosen = rows.select("doc_key", "doc_id", "document", *columns)
+    if not hot:
+        return chosen.join(results, "doc_key", "left")
+    theirs = results.select("*", own_id).withColumnRenamed("doc_key", "result_key")
+    same_document = F.col("doc_key") == F.col("result_key")
+    return salted_join(chosen.select("*", own_id), theirs, ["own_id"], "left", hot, same_document)
+
+
 def rewritten(results: DataFrame) -> DataFrame:
     """The input rows of an operator's results, with ``clean_text`` in place of their text.
 

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from centflow.llm.documents import keyed
+from centflow.llm.documents import keyed, with_results
 from centflow.llm.expressions import ascii_lower, bind, word_windows, words_of
 from centflow.llm.license_templates import PHRASES, TEMPLATES, Template
 from centflow.operators.joins import lookup_join
@@ -61,9 +61,7 @@ def scan_licenses(
         return F.struct(n_words, _mentions(words, phrases).alias("mentions"))
 
     read = F.inline(F.transform(F.array(_words(F.col("text"))), of_words))
-    joined = rows.select("doc_id", "doc_key", "document", read).join(
-        _notices(rows, templates, voting), "doc_key", "left"
-    )
+    joined = with_results(rows, _notices(rows, templates, voting), read)
     notices = F.coalesce("notices", F.array())
     labels = F.sort_array(F.array_union(F.col("mentions.label"), notices["label"]))
     return joined.withColumns({"notices": notices, "labels": labels}).select(
@@ -108,7 +106,8 @@ def _notices(rows: DataFrame, templates: Sequence[Template], voting: Voting) ->
     )
     spans = stage(_voted_spans(hits, voting))
     texts = narrowed(rows.select("doc_key", "text"), spans.rows, spans.count, ["doc_key"])
-    excerpts = texts.join(spans.rows, "doc_key").select("doc_key", F.inline(_excerpts()))
+    spanned = texts.dropDuplicates(["doc_key"]).join(spans.rows, "doc_key")
+    excerpts = spanned.select("doc_key", F.inline(_excerpts()))
     verified = _verified(lookup_join(excerpts, known, most_words, ["template"]))
     notice = F.struct("start", "end", "label", "similarity")
     best = _best_of_overlapping(verified).groupBy("doc_key")

@@ -11,7 +11,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from centflow.llm.documents import DOC_KEY_TYPE, keyed
+from centflow.llm.documents import DOC_KEY_TYPE, keyed, with_results
 from centflow.llm.expressions import SPACE_CHARACTERS, ascii_lower, lines_of, without_lines
 from centflow.llm.sorted_runs import SortedRuns
 from centflow.sources.scratch import new_folder, scratch_scope, stage
@@ -65,7 +65,7 @@ class LineIndex:
             .groupBy("doc_key")
             .agg(F.flatten(F.collect_list("line_nos")).alias("granted"))
         )
-        rows = keyed(docs).drop("text").join(granted, "doc_key", "left")
+        rows = with_results(keyed(docs), granted)
         text = F.coalesce("document.text", F.lit(""))
         long_lines = self._long_lines(text)["line_no"]
         dropped = F.array_except(long_lines, F.coalesce("granted", F.array()))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from centflow.llm.documents import keyed
+from centflow.llm.documents import keyed, with_results
 from centflow.llm.expressions import WORD
 from centflow.llm.pivotal import choose_units
 from centflow.operators.joins import lookup_join
@@ -61,7 +61,7 @@ def plan_mix(
     )
     rounded_up = choose_units(fractions.where("mass > 0"), seed, fan_in)
     decided = units.join(rounded_up.selectExpr("unit AS doc_key", "1 AS extra"), "doc_key", "left")
-    return rows.join(decided.drop("source_key"), "doc_key").selectExpr(
+    return with_results(rows, decided).selectExpr(
         "doc_id",
         "bigint(words) AS size",
         "source_size",

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from centflow.llm.documents import keyed
+from centflow.llm.documents import keyed, with_results
 from centflow.llm.expressions import ascii_lower, bind, total, words_of
 from centflow.llm.spans import Detector, detect, matches, placeholder, positions, replace_spans
 from centflow.operators.joins import lookup_join
@@ -102,8 +102,7 @@ def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) ->
     """
     rows = keyed(docs)
     entities = positions(detect(F.col("text"), policy.detectors))
-    found = rows.select("doc_id", "doc_key", "document", entities.alias("entities"))
-    joined = found.join(_term_spans(rows, policy), "doc_key", "left")
+    joined = with_results(rows, _term_spans(rows, policy), entities.alias("entities"))
     masks = F.transform("entities", lambda span: span.withField("replacement", placeholder(span)))
     clean_text = replace_spans(
         F.coalesce("document.text", F.lit("")),
@@ -189,7 +188,7 @@ def _term_spans(rows: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     ).withColumn("form", F.xxhash64("value"))
     hits = lookup_join(terms, revealing.rows, revealing.count, ["form"], "left_semi")
     if not policy.everywhere:
-        hits = hits.join(exposed.rows.select("doc_key").distinct(), "doc_key")
+        hits = hits.distinct().join(exposed.rows.select("doc_key").distinct(), "doc_key")
     general = policy.generalise(F.col("value"))
     hits = stage(hits.withColumns({"general": general, "form": F.xxhash64(general)}).drop("value"))
     flagged = revealing.rows.withColumn("still_revealing", F.lit(True))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from centflow.functions.draws import Draws
 from centflow.llm import attention, passage_features
 from centflow.llm.batches import small_slices
-from centflow.llm.documents import keyed
+from centflow.llm.documents import keyed, with_results
 from centflow.llm.expressions import words_of
 from centflow.operators.joins import broadcast_if_small
 from centflow.sources.files import Folder
@@ -56,7 +56,7 @@ class QualityClassifier:
         # Rounding hides the last bits, which depend on how passages were batched.
         score = F.round(1 / (1 + F.exp(-pooled)), 9).alias("score")
         scores = self._read(rows).groupBy("doc_key").agg(score)
-        return rows.join(scores, "doc_key").select("doc_id", "score", "document")
+        return with_results(rows, scores).select("doc_id", "score", "document")
 
     def explain(self, docs: DataFrame) -> DataFrame:
         """Per passage: ``doc_id``, ``passage_no``, its ``attention`` and its own ``logit``."""

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from centflow.llm.documents import keyed
+from centflow.llm.documents import keyed, with_results
 from centflow.llm.expressions import (
     WORD,
     ascii_lower,
@@ -54,8 +54,7 @@ def assess(
     empty text measures 0 throughout and fails; a value exactly at a limit passes.
     """
     rows = keyed(docs, host=F.xxhash64(F.col(host).cast("string")))
-    measured = rows.select("doc_id", "doc_key", "document", _measures(F.col("text")))
-    joined = measured.join(_boilerplate(rows, rules), "doc_key", "left")
+    joined = with_results(rows, _boilerplate(rows, rules), _measures(F.col("text")))
     removed = F.coalesce("removed", F.array())
     removed_chars = total(removed["chars"])
     n_words = F.col("n_words")

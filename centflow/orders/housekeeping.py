@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from centflow.functions.times import instant
 from centflow.operators.joins import stack
-from centflow.schemas import LEDGER, ORDER_COLUMNS, SOURCE, TableSpec
+from centflow.schemas import LEDGER, SOURCE, TableSpec
 from centflow.sources.scratch import scratch_scope, stage
 from centflow.sources.store import OrderStore
 from centflow.sources.table import Step, Table
@@ -54,9 +54,13 @@ def compact_store(store: OrderStore) -> list[Compaction]:
 
 def settled_orders(source: DataFrame, ledger: DataFrame, target: DataFrame) -> DataFrame:
     """The orders, with their ledger row, that are marked and that the target holds unchanged."""
-    names = {"original_amount": "amount", "original_currency": "currency"}
-    marked = source.join(ledger.where("processed"), "order_id")
-    return marked.join(target.withColumnsRenamed(names), ORDER_COLUMNS, "left_semi")
+    marked = source.join(ledger.where("processed"), "order_id").alias("placed")
+    # As one condition the values are no join keys, so each table is shuffled once, by id.
+    unchanged = """placed.order_id = booked.order_id AND (
+        placed.customer_email = booked.customer_email AND placed.order_date = booked.order_date
+        AND amount = original_amount AND currency = original_currency
+    ) IS TRUE"""
+    return marked.join(target.alias("booked"), F.expr(unchanged), "left_semi")
 
 
 @scratch_scope()

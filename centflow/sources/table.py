@@ -13,6 +13,7 @@ applies it with one anti join. Folders of like size are folded together as they
 """
 
 import json
+import logging
 from collections.abc import Callable
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, timedelta
@@ -33,6 +34,8 @@ from centflow.schemas import TableSpec
 from centflow.sources.files import Folder, FreshFolder, Written
 from centflow.sources.literals import literal_rows
 
+logger = logging.getLogger(__name__)
+
 MONTH = "order_month"
 
 _FOLDED_AT_ONCE = 8
@@ -250,6 +253,8 @@ class Table:
         is_tidy = len(content.parts) <= 1 and not content.changes and not content.adopted
         if not is_tidy or (not self.spec.monthly_by and len(rows.inputFiles()) > files):
             self.replace(rows.coalesce(files))
+        if content.adopted:
+            logger.warning("%s no longer reads the files in %s", self.path, content.adopted)
 
     def compact_if_outdated(self) -> None:
         """Compact once a third of the written rows are changes, which pays for the rewrite."""

@@ -50,6 +50,8 @@ def tokenize(rows: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
             buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ended)]
             packed = pa.Array.from_buffers(pa.binary(), batch.num_rows, buffers)
             yield batch.drop_columns("text").append_column("ids", packed)
+            # Arrow would otherwise hold on to the outgrown copies of the remembered words.
+            pa.default_memory_pool().release_unused()
 
     schema = StructType(list(rows.drop("text").schema)).add("ids", BinaryType())
     return rows.mapInArrow(with_ids, schema)

@@ -18,7 +18,7 @@ from centflow.llm.batches import small_slices, utf8_bytes
 
 ID_BYTES = 4
 _ID_LISTS = pa.list_(pa.uint32())
-_MOST_REMEMBERED_BYTES = 48 << 20
+_MOST_REMEMBERED_BYTES = 24 << 20
 _WORDS_PER_REQUEST = 64
 # The second-last bytes, in UTF-8, of all white space beyond ASCII.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
@@ -103,10 +103,8 @@ class Encoder:
         ids = self._ask(list(groups), is_pretokenized=True).values
         token_ends = np.cumsum(self._token_bytes[ids])
         bounds = np.searchsorted(token_ends, utf8_bytes(words)[1], side="right")
-        self._words, self._ids = (
-            pa.concat_arrays([self._words, words]),
-            pa.concat_arrays([self._ids, pa.ListArray.from_arrays(bounds, ids)]),
-        )
+        self._words = pa.concat_arrays([self._words, words])
+        self._ids = pa.concat_arrays([self._ids, pa.ListArray.from_arrays(bounds, ids)])
 
     def _ask(self, inputs: list, is_pretokenized: bool = False) -> pa.Array:
         found = self._tokenizer.encode_batch_fast(inputs, is_pretokenized, add_special_tokens=False)

@@ -1,6 +1,7 @@
 """Hierarchical packing of documents into training sequences of several context sizes."""
 
 from collections.abc import Sequence
+from itertools import groupby
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -16,6 +17,7 @@ from centflow.session import shuffle_partitions
 
 # A task holds about as much for one row as for this many bytes of its text.
 _ROW_OVERHEAD_BYTES = 128
+_CHUNK = ("doc_id", "start", "doc_tokens", "ids")
 _PLACEMENT = ("chunk", "skip", "length", "sequence", "offset", "window", "step")
 
 
@@ -26,12 +28,15 @@ def pack(
     end_id: int = 0,
     step_tokens: int = 8192,
     shard_bytes: int = 8 << 20,
+    layers: int = 2,
 ) -> DataFrame:
     """Tokenize all rows and place every token, and an ``end_id`` per row, in exactly one sequence.
 
     Documents are cut into chunks of at most the largest tier. One shuffle deals the chunks by hash
     into shards of about ``shard_bytes`` of text, so no source, document or group of copies can
-    crowd a task. ``tier_packing`` fills each shard's windows, of which at most one has any padding.
+    crowd a task. A shard deals the repeats of a row in turn to its ``layers``, so that up to that
+    many copies never put the same tokens in one step. ``tier_packing`` fills each layer's windows,
+    of which at most one has any padding. Without repeats a shard is a single layer.
 
     Returns one row per piece: ``doc_id``, ``start`` and ``length`` within the ``doc_tokens`` of its
     document, its ``ids`` as in ``tokenize``, its ``offset`` in ``sequence_id``, and that sequence's
@@ -40,6 +45,8 @@ def pack(
     A null or empty text is just the end id. Every repeat of a row is packed, under the same id.
     Chunks of equal length are taken in the order of their ids.
     """
+    if layers < 1:
+        raise ValueError("a shard needs at least one layer")
     tiers = sorted(set(tiers))
     rows = keyed(docs).select("doc_id", "text")
     size = rows.agg(F.sum(F.octet_length("text") + _ROW_OVERHEAD_BYTES)).first()[0] or 0
@@ -50,7 +57,7 @@ def pack(
     dealt = chunks.withColumn("shard", shard).drop("salt")
 
     def place(held: pa.Table) -> pa.Table:
-        return _placed(held, tiers, step_tokens)
+        return _placed(held, tiers, step_tokens, layers)
 
     added = ", ".join(f"{name} long" for name in _PLACEMENT)
     tasks = min(shards, shuffle_partitions(docs.sparkSession))
@@ -114,18 +121,31 @@ def _chunks(ids: Column, tokens: int) -> Column:
     return bind(ids, of)
 
 
-def _placed(chunks: pa.Table, tiers: Sequence[int], step_tokens: int) -> pa.Table:
+def _layered(chunks: pa.Table, layers: int) -> list[list[int]]:
+    """The row numbers of sorted chunks by layer, with equal chunks dealt to the layers in turn."""
+    rows = enumerate(zip(*(chunks[name] for name in _CHUNK)))
+    members: list[list[int]] = [[] for _ in range(layers)]
+    for _, equal in groupby(rows, key=lambda numbered: numbered[1]):
+        for repeat, (row, _) in enumerate(equal):
+            members[repeat % layers].append(row)
+    return members
+
+
+def _placed(chunks: pa.Table, tiers: Sequence[int], step_tokens: int, layers: int) -> pa.Table:
     """A shard's chunks, once for each of their pieces, with the columns of ``_PLACEMENT``."""
-    order = ("doc_id", "start", "doc_tokens", "ids")
-    chunks = chunks.sort_by([(name, "ascending") for name in order])
+    chunks = chunks.sort_by([(name, "ascending") for name in _CHUNK])
     lengths = pc.binary_length(chunks["ids"]).to_numpy() // ID_BYTES
-    steps = step_groups(fill_windows(lengths.tolist(), tiers), step_tokens)
-    windows = ((step, window) for step, group in enumerate(steps) for window in group)
+    steps = (
+        (rows, group)
+        for rows in _layered(chunks, layers)
+        for group in step_groups(fill_windows(lengths[rows].tolist(), tiers), step_tokens)
+    )
+    windows = ((step, rows, window) for step, (rows, group) in enumerate(steps) for window in group)
     pieces = []
-    for sequence, (step, window) in enumerate(windows):
+    for sequence, (step, rows, window) in enumerate(windows):
         offset = 0
         for length, chunk, skip in window.stretches:
-            pieces.append((chunk, skip, length, sequence, offset, window.size, step))
+            pieces.append((rows[chunk], skip, length, sequence, offset, window.size, step))
             offset += length
     columns = dict(zip(_PLACEMENT, map(pa.array, zip(*pieces))))
     placed = chunks.take(columns["chunk"])

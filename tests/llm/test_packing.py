@@ -93,6 +93,17 @@ def test_a_very_frequent_row_is_spread_alike_after_a_lost_shuffle(spark, docs_of
     assert max(Counter(piece.sequence_id >> 32 for piece in pieces).values()) < 150
 
 
+def test_two_copies_of_a_document_never_meet_in_a_step(docs_of):
+    rows = [doc(n or None, prose(n, 30 * n)) for n in range(40)]
+    pieces = pack(docs_of(rows * 2), vocabulary_file(queries.VOCABULARY)).collect()
+    steps = defaultdict(list)
+    for piece in pieces:
+        for token in range(piece.start, piece.start + piece.length):
+            steps[piece.doc_id, token].append(piece.step_id)
+    assert len(steps) == sum(len(plain_ids(text)) // 4 for _, text, *_ in rows)
+    assert all(first != second for first, second in steps.values())
+
+
 def test_long_windows_are_filled_from_shorter_tiers():
     windows = list(fill_windows([13, 9, 7, 5, 4, 4, 2], tiers=(4, 8, 16)))
     assert [(window.size, window.stretches) for window in windows] == [

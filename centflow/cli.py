@@ -29,7 +29,9 @@ from centflow.orders.end_to_end import load_and_transfer
 from centflow.orders.generation import Generator, generate_batch
 from centflow.orders.transfer import OnError, transfer
 from centflow.plans.index import PLANS
+from centflow.rates.history import RATE_HISTORY, write_rate_history
 from centflow.rates.pricing import RateFeed
+from centflow.reports.reconciliation import timing_differences
 from centflow.session import build_session
 from centflow.sources.database import Database
 from centflow.sources.store import OrderStore
@@ -68,6 +70,7 @@ _RATES = {
     "--rates": _needed("Parquet data with the landed rate responses"),
     "--fallback": _needed("Parquet data with the fallback rates"),
 }
+_PAST_RATES = _RATES | {"--history": {"help": "location of a rate history, to save parsing"}}
 _INCOMING = {"--incoming": _needed("Parquet data with raw order messages")}
 _GENERATOR = {
     "--catalog": _needed("Parquet data with the landed catalog responses"),
@@ -207,13 +210,30 @@ def _requeue_lost(spark: SparkSession, args: Namespace) -> object:
     return repairs.requeue_lost_orders(_store(spark, args)).count()
 
 
-@_command("reprice", _STORE | _RATES | _NOW)
+@_command(
+    "rate-history",
+    {"--rates": _RATES["--rates"], "--history": _needed("location of the rate history")},
+)
+def _rate_history(spark: SparkSession, args: Namespace) -> None:
+    """Add the newly landed rate responses to a stored history of EUR rates."""
+    write_rate_history(_read(spark, args.rates, schemas.RESPONSES_SCHEMA), args.history)
+
+
+@_command("value-when-placed", _STORE | _PAST_RATES | _OUTPUT)
+def _value_when_placed(spark: SparkSession, args: Namespace) -> None:
+    """Write out each order's EUR value on its own date, and how far the booked amount differs."""
+    store = _store(spark, args)
+    tables = store.source().read(), store.beside_target(schemas.TARGET).require().read()
+    timing_differences(*tables, _feed(spark, args)).write.parquet(args.output)
+
+
+@_command("reprice", _STORE | _PAST_RATES | _NOW)
 def _reprice(spark: SparkSession, args: Namespace) -> object:
     """Correct EUR rows that were booked at a fallback rate despite a recent quote."""
     return repairs.reprice_fallback_rows(_store(spark, args), _feed(spark, args), args.now)
 
 
-@_command("repair-rate-dates", _STORE | _RATES)
+@_command("repair-rate-dates", _STORE | _PAST_RATES)
 def _repair_rate_dates(spark: SparkSession, args: Namespace) -> None:
     """Correct the dates of live EUR rates that were stamped with the fallback's date."""
     repairs.repair_rate_dates(_store(spark, args), _feed(spark, args))
@@ -368,7 +388,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         for flag, option in options.items():
             command.add_argument(flag, **option)
-        command.set_defaults(job=job, now=None)
+        command.set_defaults(job=job, now=None, history=None)
     args = parser.parse_args(argv)
     args.now_given, args.now = args.now is not None, args.now or utc_now()
 
@@ -403,7 +423,8 @@ def _databases(spark: SparkSession, args: Namespace) -> OrderDatabases:
 
 def _feed(spark: SparkSession, args: Namespace) -> RateFeed:
     responses = _read(spark, args.rates, schemas.RESPONSES_SCHEMA)
-    feed = RateFeed(responses, _read(spark, args.fallback, schemas.FALLBACK_RATES_SCHEMA))
+    history = Table(spark, args.history, RATE_HISTORY).require().read() if args.history else None
+    feed = RateFeed(responses, _read(spark, args.fallback, schemas.FALLBACK_RATES_SCHEMA), history)
     return feed.known_at(args.now) if args.now_given else feed
 
 

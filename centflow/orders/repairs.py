@@ -101,7 +101,7 @@ def reprice_fallback_rows(
     replaced = {name: f"old_{name}" for name in ("amount_eur", "exchange_rate", "rate_date")}
     candidates = feed.booked_at_fallback(target.read()).withColumnsRenamed(replaced)
     candidates = candidates.withColumn("currency", F.col("original_currency"))
-    quoted = with_quote_in_force(candidates, "transferred_at", feed.responses, "inner")
+    quoted = with_quote_in_force(candidates, "transferred_at", feed, "inner")
     recent = quoted.where(F.col("transferred_at") - F.col("fetched_at") <= F.lit(max_age))
     repriced = stage(apply_rate(recent, "original_amount").where("converted IS NOT NULL"))
     if repriced.count:
@@ -124,7 +124,7 @@ def repair_rate_dates(store: OrderStore, feed: RateFeed) -> DataFrame:
     findings = conversion_findings(target.read(), feed.fallback_rates())
     found = stage(findings.where("finding = 'wrong_rate_date'"))
     nearby = target.matching(found.rows, found.count)
-    periods = stored_rate_periods(feed.responses).withColumnRenamed("currency", "original_currency")
+    periods = stored_rate_periods(feed).withColumnRenamed("currency", "original_currency")
     traced = stage(
         interval_join(
             nearby.join(found.rows, "order_id", "left_semi"),

@@ -15,7 +15,7 @@ from centflow.operators.joins import NO_HOT_KEYS, lookup_join
 from centflow.operators.sequences import in_sequence
 from centflow.rates.pricing import RateFeed, apply_rate, with_rate_forms
 from centflow.rates.responses import UNUSABLE_RESPONSES, quotes, rebased_rates, unusable_responses
-from centflow.schemas import TIME, TableSpec, plain_fields
+from centflow.schemas import EUR, TIME, TableSpec, plain_fields
 from centflow.session import hot_key_rows
 from centflow.sources.scratch import scratch_scope, stage
 from centflow.sources.table import Table
@@ -51,11 +51,16 @@ _QUOTES_PER_BLOCK = 1000
 
 
 def write_rate_history(responses: DataFrame, location: str) -> Table:
-    """Store the EUR rates of all usable responses, and the other responses with their reason."""
-    spark = responses.sparkSession
-    Table(spark, location, UNUSABLE_RESPONSES).replace(unusable_responses(responses))
-    history = Table(spark, location, RATE_HISTORY)
-    history.replace(rebased_rates(responses).withColumnRenamed("rate", "eur_rate"))
+    """Store the EUR rates of all usable responses, and the other responses with their reason.
+
+    Only responses that neither table holds yet are parsed and added, so the job can run after
+    every poll, or again after a stop.
+    """
+    set_aside = Table(responses.sparkSession, location, UNUSABLE_RESPONSES).create()
+    history = Table(responses.sparkSession, location, RATE_HISTORY).create()
+    new = _unparsed(responses, history.read()).join(set_aside.read(), "response_id", "left_anti")
+    set_aside.append(unusable_responses(new))
+    history.append(rebased_rates(new).withColumnRenamed("rate", "eur_rate"))
     return history
 
 
@@ -92,24 +97,26 @@ def write_daily_rates(responses: DataFrame, location: str) -> Table:
     return table
 
 
-def with_quote_in_force(rows: DataFrame, time: str, responses: DataFrame, how: str) -> DataFrame:
+def with_quote_in_force(rows: DataFrame, time: str, feed: RateFeed, how: str) -> DataFrame:
     """Join each row to its currency's latest quote at or before ``time``, ready to convert."""
-    periods = with_rate_forms(_quote_periods(responses)).withColumn("rate_source", F.lit("live"))
+    periods = _quote_periods(feed.responses, feed.history)
+    periods = with_rate_forms(periods).withColumn("rate_source", F.lit("live"))
     start, end = epoch_micros("fetched_at"), epoch_micros("replaced_at")
     joined = interval_join(rows, epoch_micros(time), periods, start, end, ["currency"], how)
     return joined.drop("position", "replaced_at")
 
 
-def stored_rate_periods(responses: DataFrame) -> DataFrame:
+def stored_rate_periods(feed: RateFeed) -> DataFrame:
     """Every quote as its six-place ``exchange_rate``, and when that was ``quoted_again_at``."""
     key, order = ["currency", "exchange_rate"], ["fetched_at", "response_id"]
-    rounded = stage(with_rate_forms(quotes(responses)).select(*key, *order)).rows
+    quoted = _eur_quotes(feed.responses, feed.history)
+    rounded = stage(with_rate_forms(quoted).select(*key, *order)).rows
     return in_sequence(rounded, key, order, after={"quoted_again_at": "fetched_at"})
 
 
 def price_when_placed(orders: DataFrame, feed: RateFeed) -> DataFrame:
     """Convert each order at the quote in force on its ``order_date``, or else at the fallback."""
-    quoted = with_quote_in_force(orders, "order_date", feed.responses, "left")
+    quoted = with_quote_in_force(orders, "order_date", feed, "left")
     needed = ["rate_source", "divisor", "rough_divisor"]
     fallback = with_rate_forms(feed.fallback_rates())
     fallback = fallback.select("currency", F.struct(*needed).alias("fallback"))
@@ -173,12 +180,26 @@ def jumps(responses: DataFrame, booked: DataFrame, tolerance: float = 0.2) -> Da
     )
 
 
-def _quote_periods(responses: DataFrame) -> DataFrame:
+def _unparsed(responses: DataFrame, history: DataFrame) -> DataFrame:
+    """The responses that a history lacks. Each of the others has exactly one row for EUR there."""
+    return responses.join(history.where(F.col("currency") == EUR), "response_id", "left_anti")
+
+
+def _eur_quotes(responses: DataFrame, history: DataFrame | None) -> DataFrame:
+    """The responses' ``quotes``, read from a history as far as that has them."""
+    if history is None:
+        return quotes(responses)
+    parsed = quotes(_unparsed(responses, history))
+    stored = history.where("quoted_rate > 0").join(responses, "response_id", "left_semi")
+    return parsed.unionByName(stored.withColumnRenamed("eur_rate", "rate").drop("quoted_rate"))
+
+
+def _quote_periods(responses: DataFrame, history: DataFrame | None = None) -> DataFrame:
     """Every quote with its ``position`` in its currency, and when it was ``replaced_at``."""
     # A currency has at most one quote per response, and counting those needs no parsing.
     hot = NO_HOT_KEYS if responses.count() < hot_key_rows(responses.sparkSession) else None
     order, after = ["fetched_at", "response_id"], {"replaced_at": "fetched_at"}
-    return in_sequence(quotes(responses), ["currency"], order, after=after, hot=hot)
+    return in_sequence(_eur_quotes(responses, history), ["currency"], order, after=after, hot=hot)
 
 
 def _with_usual_rate(periods: DataFrame) -> DataFrame:

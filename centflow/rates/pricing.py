@@ -59,10 +59,14 @@ class PriceList:
 
 @dataclass(frozen=True)
 class RateFeed:
-    """All that is known about rates: the landed responses and the fallback table, in EUR."""
+    """All that is known about rates: the landed responses and the fallback table, in EUR.
+
+    A stored rate ``history`` saves parsing the responses that it holds, and changes no result.
+    """
 
     responses: DataFrame
     fallback: DataFrame
+    history: DataFrame | None = None
 
     def price_list(self, now: datetime, base: str = EUR) -> PriceList:
         """The rates of a run at ``now``: the latest usable response's, then the fallback's.

@@ -82,6 +82,16 @@ def test_a_past_run_time_uses_no_later_rate(spark, run, tmp_path):
     assert by_order(read_any(spark, f"{tmp_path}/target/orders_eur"), "amount_eur") == {1: 1}
 
 
+def test_orders_are_valued_on_their_date_from_a_stored_history(spark, run, tmp_path):
+    value = "value-when-placed STORE RATES --history OUT/rates --output OUT/values"
+    assert run("init STORE") == run("load STORE --incoming IN/incoming_orders.parquet") == 0
+    assert run(value) == 1
+    assert run("rate-history --rates IN/rate_responses.parquet --history OUT/rates") == 0
+    assert run(value) == 0
+    values = spark.read.parquet(f"{tmp_path}/values")
+    assert by_order(values, "status", "amount_eur") == {1: ("live", 5), 2: ("no_rate", None)}
+
+
 def test_ledger_changes_are_followed_and_settled_orders_archived(spark, run, tmp_path):
     parked_and_reset = [change(1, 1, MAY, None), change(2, 1, MAY, False)]
     land(tmp_path / "changes", "ledger_changes", parked_and_reset)

@@ -1,17 +1,21 @@
 """Reading the rate service's answers, and choosing a rate for each order."""
 
+from dataclasses import replace
 from decimal import Decimal
 
 import pytest
 
 from centflow.errors import NoUsableResponseError, SettingsError
 from centflow.rates.catalog import current_codes
-from centflow.rates.history import write_rate_history
+from centflow.rates.history import RATE_HISTORY, price_when_placed, write_rate_history
 from centflow.rates.responses import UNUSABLE_RESPONSES, latest_responses
 from centflow.sources.table import Table
 from tests.building import (
     FALLBACK_TIME,
+    HOUR,
+    MAY,
     NOW,
+    Stopped,
     by_order,
     catalog,
     fallback,
@@ -41,6 +45,34 @@ def test_unusable_responses_are_set_aside_with_their_reason(spark, snapshot_of):
     assert rows_of(set_aside, "response_id", "reason") == list(enumerate(FAILED_RESPONSES, 11))
 
 
+def test_a_history_gets_each_response_once_even_across_a_stop(snapshot_of, stop_before_writing):
+    snapshot = snapshot_of(rate_responses=[rates(1), rates(2), FAILED_RESPONSES["bad_json"]])
+    responses, location = snapshot.read("rate_responses"), snapshot.new_location()
+    first = write_rate_history(responses.where("response_id = 1"), location)
+    stop_before_writing(RATE_HISTORY.name)
+    with pytest.raises(Stopped):
+        write_rate_history(responses, location)
+    history = write_rate_history(responses, location)
+    assert rows_of(history.read(), "response_id") == [(1,), (1,), (2,), (2,)]
+    assert rows_of(history.written_since(first.version), "response_id") == [(2,), (2,)]
+    assert Table(snapshot.spark, location, UNUSABLE_RESPONSES).read().count() == 1
+
+
+def test_past_rates_are_read_from_the_history_and_only_the_rest_is_parsed(snapshot_of):
+    stored = [rates(1, MAY, USD=2), rates(2, MAY + HOUR, USD=0), rates(4, MAY + 3 * HOUR, USD=10)]
+    emptied = [answer | {"body": None} for answer in stored]
+    snapshot = snapshot_of(
+        source_orders=[order(n, order_date=MAY + n * HOUR) for n in range(4)],
+        rate_responses=[*emptied, rates(3, MAY + 2 * HOUR, USD=5)],
+    )
+    landed = snapshot_of(rate_responses=stored).read("rate_responses")
+    history = write_rate_history(landed, snapshot.new_location()).read()
+    feed = replace(snapshot.rate_feed(), history=history).known_at(MAY + 2 * HOUR)
+    priced = price_when_placed(snapshot.read("source_orders"), feed)
+    expected = {0: (1, 5), 1: (1, 5), 2: (3, 2), 3: (3, 2)}
+    assert by_order(priced, "response_id", "amount_eur") == expected
+
+
 @pytest.mark.parametrize("ending", [',"x":1', ',"whole":true}', ',"0"]', "]", ",", "{}"])
 def test_a_body_with_anything_after_its_object_is_never_used(snapshot_of, ending):
     def spoilt(answer: dict) -> dict:

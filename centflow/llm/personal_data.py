@@ -78,8 +78,8 @@ class DisclosurePolicy:
     """What is protected, and how much a term may give away.
 
     A term reveals an entity if its disclosure reaches ``max_disclosure`` and at least ``min_texts``
-    different texts hold both in one passage; copies of a text are no further evidence. Unless
-    ``everywhere`` is set, documents without any protected entity are left alone.
+    different texts hold both in one passage; copies of a text are no further evidence. Such a term
+    is masked in every document, since it gives the entity away where that is not named.
     """
 
     detectors: Sequence[Detector] = DETECTORS
@@ -87,7 +87,6 @@ class DisclosurePolicy:
     min_texts: int = 3
     passage_chars: int = 2000
     generalise: Callable[[Column], Column] = first_two_characters
-    everywhere: bool = False
 
 
 def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) -> DataFrame:
@@ -181,14 +180,11 @@ def _term_spans(rows: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     with_entity = passages.where("size(entities) > 0")
     exposed = stage(with_entity.select("doc_key", "entities", _forms(policy).alias("forms")))
     revealing = _revealing_forms(passages, exposed.rows, policy)
-    if not policy.everywhere:
-        passages = _passages(narrowed(rows, exposed.rows, exposed.count, ["doc_key"]), policy)
     terms = passages.select(
         "doc_key", F.col("start").alias("offset"), F.inline(matches(F.col("rest"), _TERM, "term"))
     ).withColumn("form", F.xxhash64("value"))
-    hits = lookup_join(terms, revealing.rows, revealing.count, ["form"], "left_semi")
-    if not policy.everywhere:
-        hits = hits.distinct().join(exposed.rows.select("doc_key").distinct(), "doc_key")
+    likely = narrowed(terms, revealing.rows, revealing.count, ["form"])
+    hits = lookup_join(likely, revealing.rows, revealing.count, ["form"], "left_semi")
     general = policy.generalise(F.col("value"))
     hits = stage(hits.withColumns({"general": general, "form": F.xxhash64(general)}).drop("value"))
     flagged = revealing.rows.withColumn("still_revealing", F.lit(True))

@@ -11,7 +11,7 @@ from centflow.llm.personal_data import DETECTORS, DisclosurePolicy, sanitise
 from centflow.llm.spans import detect, listed, replace_spans
 from tests.building import rows_of
 from tests.llm import plain
-from tests.llm.corpus import numbered, prose
+from tests.llm.corpus import numbered, prose, write_corpus
 
 
 def digits(text: str) -> list[int]:
@@ -82,13 +82,21 @@ def test_revealing_terms_are_generalised_or_removed(docs_of, any_size):
     texts = cleaned(policy)
     assert texts[0] == "Note a: the doctor qu* of , [email]"
     assert texts[3] == f"qu* {'the ' * 900}[email]"
-    assert texts[4:6] == ["Quimby alone", "Only copies name Wexford, [email]"]
+    assert texts[4:6] == ["qu* alone", "Only copies name Wexford, [email]"]
     assert texts[8:] == others
-    assert cleaned(replace(policy, everywhere=True))[4] == "qu* alone"
     lenient = replace(policy, max_disclosure=0.89)
     assert cleaned(lenient)[0] == "Note a: the doctor Quimby of , [email]"
 
 
+def test_a_revealing_term_is_reported_where_no_entity_is(spark, tmp_path):
+    # The name and the address are made up. The disclosure is ln(104 / 4) / ln(104 / 3) = 0.92.
+    exposed = [f"note {n}: Quimby, q@example.com" for n in range(3)]
+    others = [f"note {n} alone" for n in range(100)]
+    folder = write_corpus(tmp_path, numbered(*exposed, "Quimby alone", *others))
+    found = rows_of(queries.personal_data_spans(spark, folder), "doc_id", "spans")
+    assert found == list(enumerate(["email:16:29,term:8:14"] * 3 + ["term:0:6"] + [""] * 100))
+
+
 def test_an_entity_in_every_passage_reveals_nothing(docs_of):
     docs = docs_of(numbered(*(f"{prose(1, n)} info@example.com" for n in range(5, 9))))
     assert rows_of(sanitise(docs), "terms") == [([],)] * 4

@@ -8,6 +8,8 @@ pointwise mutual information as a share of the entity's information content:
 
 It is 0 for an unrelated term and 1 for a term that never occurs without the entity. Probabilities
 are shares of all passages of the corpus, whose bounded length bounds the pairs that each gives.
+An entity occurs with the terms of a context centred on it, which reaches across the cuts between
+passages, and it counts in every passage that this context reaches.
 """
 
 from collections.abc import Callable, Sequence
@@ -27,6 +29,13 @@ from centflow.sources.scratch import scratch_scope, stage, stage_result
 _TERM = r"[\p{L}\p{M}\p{N}]+"
 # The most general form, which every passage holds. Its count is the size of the corpus.
 _ANYTHING = "*"
+# A passage ends at a line end or before a word if one is near, or else after another character that
+# no entity reaches across. Failing that, it ends with the term at hand.
+_PASSAGE_END = (
+    r".{0,400}?(?:\n|\s(?=\p{L})|\z)"
+    r"|.{0,400}?[^\p{L}\p{M}\p{N}\x20().%+@_-]"
+    r"|[\p{L}\p{M}\p{N}]*+"
+)
 
 
 def _digits(value: Column) -> Column:
@@ -78,7 +87,8 @@ class DisclosurePolicy:
     """What is protected, and how much a term may give away.
 
     A term reveals an entity if its disclosure reaches ``max_disclosure`` and at least ``min_texts``
-    different texts hold both in one passage; copies of a text are no further evidence. Such a term
+    different texts hold it in the entity's context: the entity's passage and ``passage_chars``
+    characters on either side of the entity. Copies of a text are no further evidence. Such a term
     is masked in every document, since it gives the entity away where that is not named.
     """
 
@@ -97,7 +107,7 @@ def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) ->
     if the corpus shows that to be revealing too. ``clean_text`` has both replaced.
 
     A null or empty text has no spans. Repeated rows each count in the probabilities and get the
-    same result. An entity that is in every passage has no information for a term to give away.
+    same result. An entity whose context reaches every passage has no information to give away.
     """
     rows = keyed(docs)
     entities = positions(detect(F.col("text"), policy.detectors))
@@ -113,53 +123,106 @@ def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) ->
     )
 
 
-def _passages(rows: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """``doc_key``, ``start``, the hashes of the ``entities``, and the ``rest`` of each passage.
+def _passages(policy: DisclosurePolicy) -> Column:
+    """A text's passages: ``start``, ``end``, the ``contexts`` of their entities, and the ``rest``.
 
-    The rest is in lower case and has spaces where the entities stood. A passage ends at a line end
-    or before a word if one is near, as no entity reaches across those.
+    A context has the hash of its ``entity``, a ``start`` and an ``end``. The rest is in lower case
+    and has spaces where the entities stood.
     """
-    pattern = rf"(?s).{{1,{policy.passage_chars}}}+(?:.{{0,400}}?(?:\n|\s(?=\p{{L}})|\z))?"
-    passage = F.col("value")
-    blanked = replace_spans(
-        passage, F.col("found"), lambda span: F.repeat(F.lit(" "), span["end"] - span["start"])
+    reach = policy.passage_chars
+
+    def described(passage: Column, found: Column) -> Column:
+        start, end = passage["start"], passage["end"]
+
+        def context(span: Column) -> Column:
+            return F.struct(
+                F.xxhash64(span["kind"], ascii_lower(span["value"])).alias("entity"),
+                F.least(start, start + span["start"] - reach).alias("start"),
+                F.greatest(end, start + span["end"] + reach).alias("end"),
+            )
+
+        blanked = replace_spans(
+            passage["value"], found, lambda span: F.repeat(F.lit(" "), span["end"] - span["start"])
+        )
+        return F.struct(
+            start.alias("start"),
+            end.alias("end"),
+            F.transform(found, context).alias("contexts"),
+            ascii_lower(blanked).alias("rest"),
+        )
+
+    def read(passage: Column) -> Column:
+        entities = detect(passage["value"], policy.detectors)
+        return bind(entities, lambda found: described(passage, found))
+
+    return F.transform(matches(F.col("text"), rf"(?s).{{1,{reach}}}+(?:{_PASSAGE_END})"), read)
+
+
+def _exposed(rows: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+    """``doc_key``, ``start``, ``terms`` and ``contexts`` of each passage that a context reaches."""
+
+    def reached(passages: Column, passage: Column, at: Column) -> Column:
+        # Only the last passage is shorter than a context's reach, so none gets past a neighbour.
+        near = F.array(*(F.get(passages, at + step)["contexts"] for step in (-1, 0, 1)))
+        contexts = F.filter(F.flatten(F.array_compact(near)), lambda one: _overlap(one, passage))
+        return passage.withField("contexts", contexts)
+
+    passages = bind(
+        _passages(policy), lambda every: F.transform(every, lambda one, at: reached(every, one, at))
     )
-    hashes = F.transform("found", lambda span: F.xxhash64(span["kind"], ascii_lower(span["value"])))
     return (
-        rows.select("doc_key", F.inline(matches(F.col("text"), pattern)))
-        .withColumn("found", F.explode(F.array(detect(passage, policy.detectors))))
-        .withColumns({"entities": F.array_distinct(hashes), "rest": ascii_lower(blanked)})
-        .select("doc_key", "start", "entities", "rest")
+        rows.where(F.size(detect(F.col("text"), policy.detectors)) > 0)
+        .select("doc_key", F.inline(passages))
+        .where("size(contexts) > 0")
+        .select("doc_key", "start", matches(F.col("rest"), _TERM).alias("terms"), "contexts")
     )
 
 
-def _forms(policy: DisclosurePolicy) -> Column:
-    """The distinct hashes of a passage's terms and of their generalisations."""
+def _overlap(context: Column, span: Column, offset: Column | int = 0) -> Column:
+    return (span["start"] + offset < context["end"]) & (span["end"] + offset > context["start"])
+
+
+def _terms_in_context() -> Column:
+    """Those of a passage's terms that are in a context of ``entity``."""
+
+    def within(contexts: Column) -> Column:
+        def is_inside(term: Column) -> Column:
+            return F.exists(contexts, lambda context: _overlap(context, term, F.col("start")))
+
+        return F.filter("terms", is_inside)["value"]
+
+    return bind(F.filter("contexts", lambda context: context["entity"] == F.col("entity")), within)
+
+
+def _forms(terms: Column, policy: DisclosurePolicy) -> Column:
+    """The distinct hashes of the terms and of their generalisations."""
 
-    def hashed(terms: Column) -> Column:
-        general = F.transform(terms, lambda term: policy.generalise(term))
-        forms = F.concat(terms, general, F.array(F.lit(_ANYTHING)))
+    def hashed(distinct: Column) -> Column:
+        general = F.transform(distinct, lambda term: policy.generalise(term))
+        forms = F.concat(distinct, general, F.array(F.lit(_ANYTHING)))
         return F.array_distinct(F.transform(forms, lambda form: F.xxhash64(form)))
 
-    return bind(F.array_distinct(words_of(F.col("rest"), _TERM)), hashed)
+    return bind(F.array_distinct(terms), hashed)
 
 
 def _revealing_forms(passages: DataFrame, exposed: DataFrame, policy: DisclosurePolicy) -> Written:
     """The hashes of the terms and generalisations that reveal some entity."""
     supported = F.col("texts") >= policy.min_texts
     texts = F.count_distinct("content").alias("texts")
-    mentions = exposed.select("doc_key", "forms", F.explode("entities").alias("entity"))
+    mentions = exposed.withColumn("entity", F.explode(F.array_distinct("contexts.entity")))
     mentions = mentions.withColumn("content", F.col("doc_key.content"))
     by_entity = mentions.groupBy("entity").agg(F.count("*").alias("with_entity"), texts)
     recurring = stage(by_entity.where(supported).drop("texts"))
+    in_context = _forms(_terms_in_context(), policy)
     pairs = stage(
         lookup_join(mentions, recurring.rows, recurring.count, ["entity"])
-        .select("entity", "with_entity", "content", F.explode("forms").alias("form"))
+        .select("entity", "with_entity", "content", F.explode(in_context).alias("form"))
         .groupBy("entity", "with_entity", "form")
         .agg(F.count("*").alias("with_both"), texts)
         .where(supported)
     )
-    everywhere = passages.select(F.explode(_forms(policy)).alias("form"))
+    in_passage = _forms(words_of(F.col("rest"), _TERM), policy)
+    everywhere = passages.select(F.explode(in_passage).alias("form"))
     counts = stage(
         narrowed(everywhere, pairs.rows, pairs.count, ["form"])
         .groupBy("form")
@@ -176,9 +239,8 @@ def _revealing_forms(passages: DataFrame, exposed: DataFrame, policy: Disclosure
 @scratch_scope()
 def _term_spans(rows: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     """``doc_key`` and the spans of the revealing ``terms``, for documents that have any."""
-    passages = _passages(rows, policy)
-    with_entity = passages.where("size(entities) > 0")
-    exposed = stage(with_entity.select("doc_key", "entities", _forms(policy).alias("forms")))
+    passages = rows.select("doc_key", F.inline(_passages(policy)))
+    exposed = stage(_exposed(rows, policy))
     revealing = _revealing_forms(passages, exposed.rows, policy)
     terms = passages.select(
         "doc_key", F.col("start").alias("offset"), F.inline(matches(F.col("rest"), _TERM, "term"))

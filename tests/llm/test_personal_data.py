@@ -97,6 +97,23 @@ def test_a_revealing_term_is_reported_where_no_entity_is(spark, tmp_path):
     assert found == list(enumerate(["email:16:29,term:8:14"] * 3 + ["term:0:6"] + [""] * 100))
 
 
+def test_a_cut_between_passages_loses_no_evidence(docs_of):
+    # The names and addresses are made up. The 2,000th character is the third of each pair.
+    pairs = {
+        "Quimby q@example.com": " [email]",
+        "w@example.com Wexford": "[email] ",
+        f"Zyxton,z@example.com{',the' * 150}": f",[email]{',the' * 150}",
+        f"v@example.com,Varley{',the' * 150}": f"[email],{',the' * 150}",
+        f"Jarrow {'the ' * 499}j@example.com": f" {'the ' * 499}[email]",
+        f"Kelsey {'the ' * 500}k@example.com": f"Kelsey {'the ' * 500}[email]",
+    }
+    leads = [f"{n:04d} {'the ' * 498}" for n in range(3)]
+    others = [f"{n % 3:04d} the" for n in range(60)]
+    docs = docs_of(numbered(*(lead + pair for pair in pairs for lead in leads), *others))
+    cleaned = [text for _, text in rows_of(sanitise(docs), "doc_id", "clean_text")]
+    assert cleaned == [lead + masked for masked in pairs.values() for lead in leads] + others
+
+
 def test_an_entity_in_every_passage_reveals_nothing(docs_of):
     docs = docs_of(numbered(*(f"{prose(1, n)} info@example.com" for n in range(5, 9))))
     assert rows_of(sanitise(docs), "terms") == [([],)] * 4

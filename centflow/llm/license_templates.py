@@ -88,6 +88,118 @@ _PASSAGES = (
     Template("all-rights-reserved", "All rights reserved"),
 )
 
+_NO_WARRANTY = (
+    'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING '
+    "BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND "
+    "NONINFRINGEMENT. IN NO EVENT SHALL THE {} BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER "
+    "LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN "
+    "CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE"
+)
+
+_GNU_NAMES = {"gpl": "GNU General", "lgpl": "GNU Lesser General", "agpl": "GNU Affero General"}
+_GNU_CLAUSES = (
+    "is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the "
+    "implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {} Public "
+    "License for more details",
+    "You should have received a copy of the {} Public License along with this",
+)
+
+# What follows the opening in the short licenses and in those notices. Each earns the label alone.
+_CLAUSES = (
+    Template(
+        "mit",
+        "and to permit persons to whom the Software is furnished to do so, subject to the "
+        "following conditions",
+    ),
+    Template(
+        "mit",
+        "The above copyright notice and this permission notice shall be included in all copies or "
+        "substantial portions of the Software",
+    ),
+    Template("mit", _NO_WARRANTY.format("AUTHORS OR COPYRIGHT HOLDERS")),
+    Template(
+        "bsd",
+        "Redistributions of source code must retain the above copyright notice, this list of "
+        "conditions and the following disclaimer",
+    ),
+    Template(
+        "bsd",
+        "Redistributions in binary form must reproduce the above copyright notice, this list of "
+        "conditions and the following disclaimer in the documentation and/or other materials "
+        "provided with the distribution",
+    ),
+    Template(
+        "bsd",
+        "All advertising materials mentioning features or use of this software must display the "
+        "following acknowledgement: This product includes software developed by",
+    ),
+    Template(
+        "bsd",
+        "Neither the name of the copyright holder nor the names of its contributors may be used "
+        "to endorse or promote products derived from this software without specific prior written "
+        "permission",
+    ),
+    Template(
+        "bsd",
+        'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY '
+        "EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF "
+        "MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED",
+    ),
+    Template(
+        "bsd",
+        "IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, "
+        "INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT "
+        "LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; "
+        "OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN "
+        "CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY "
+        "WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE",
+    ),
+    Template(
+        "isc",
+        'THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO '
+        "THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS",
+    ),
+    Template(
+        "isc",
+        "IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR "
+        "CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR "
+        "PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING "
+        "OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE",
+    ),
+    Template(
+        "unlicense",
+        "Anyone is free to copy, modify, publish, use, compile, sell, or distribute this "
+        "software, either in source code form or as a compiled binary, for any purpose, "
+        "commercial or non-commercial, and by any means",
+    ),
+    Template(
+        "unlicense",
+        "In jurisdictions that recognize copyright laws, the author or authors of this software "
+        "dedicate any and all copyright interest in the software to the public domain. We make "
+        "this dedication for the benefit of the public at large and to the detriment of our heirs "
+        "and successors. We intend this dedication to be an overt act of relinquishment in "
+        "perpetuity of all present and future rights to this software under copyright law",
+    ),
+    Template("unlicense", _NO_WARRANTY.format("AUTHORS"), "THE AUTHORS BE LIABLE"),
+    Template(
+        "unlicense",
+        "For more information, please refer to <https://unlicense.org>",
+        "unlicense",
+    ),
+    Template(
+        "apache",
+        "Unless required by applicable law or agreed to in writing, software distributed under "
+        'the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY '
+        "KIND, either express or implied. See the License for the specific language governing "
+        "permissions and limitations under the License",
+    ),
+    *(
+        Template(label, clause.format(name), name)
+        for label, name in _GNU_NAMES.items()
+        for clause in _GNU_CLAUSES
+    ),
+)
+
 
 def _notices() -> list[Template]:
     names = list(_NAMES)
@@ -102,4 +214,4 @@ def _notices() -> list[Template]:
     ]
 
 
-TEMPLATES = (*_PASSAGES, *_notices())
+TEMPLATES = (*_PASSAGES, *_CLAUSES, *_notices())

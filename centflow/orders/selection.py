@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from centflow.functions.times import instant
-from centflow.operators.joins import stack
+from centflow.operators.copies import without_copies
+from centflow.operators.joins import is_small, stack
+from centflow.operators.probes import sparse_join
 from centflow.orders.ledger import IS_PENDING, with_ledger_state
 from centflow.schemas import ORDER_COLUMNS
 from centflow.sources.scratch import stage
@@ -43,15 +45,16 @@ class Selection:
         if None in versions:
             return with_ledger_state(self._arrived(self.source.read()), self.ledger.read())
         source_then, ledger_then, quarantine_then = versions
-        unsettled = [self.source.written_since(source_then)]
+        unsettled = []
         if held_back_from := swept.get(_ARRIVED_BY):
             since = instant(datetime.fromisoformat(held_back_from))
             unsettled.append(self.source.read().where(F.col("created_at") > since))
         reopened = stage(self._reopened_ids(ledger_then, quarantine_then, also))
         if reopened.count:
             unsettled.append(self.source.matching(reopened.rows, reopened.count))
-        orders = stage(self._arrived(stack(unsettled)).distinct())
-        return with_ledger_state(orders.rows, self.ledger.lookup(orders.rows, orders.count))
+        orders, at_most = self._each_once(self.source.written_since(source_then), unsettled)
+        marks = self.ledger.matching(orders, at_most)
+        return sparse_join(orders, at_most, marks, ["order_id"], with_ledger_state)
 
     def note(self) -> Note:
         """What to leave on the ledger once all the orders are marked or quarantined."""
@@ -73,6 +76,20 @@ class Selection:
         )
         return stack(rows.select("order_id") for rows in reasons if rows is not None)
 
+    def _each_once(self, written: DataFrame, unsettled: list[DataFrame]) -> tuple[DataFrame, int]:
+        """The distinct arrived orders among the newly written and the unsettled, and a bound.
+
+        Many new orders are read where they lie, so that they are neither shuffled nor copied.
+        """
+        new, older = self._arrived(written), list(map(self._arrived, unsettled))
+        new_count = new.count()
+        if is_small(new, new_count):
+            orders = stage(stack([new, *older]).distinct())
+            return orders.rows, orders.count
+        staged = list(map(stage, older))
+        rows = stack([new, *(part.rows for part in staged)])
+        return without_copies(rows, ["order_id"]), new_count + sum(part.count for part in staged)
+
     def _arrived(self, orders: DataFrame) -> DataFrame:
         if self._arrived_by is None:
             return orders

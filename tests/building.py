@@ -143,6 +143,18 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(rows: DataFrame, column: str) -> int:
+    """Run a plan that is not adaptive, and count the rows that it shuffles with a column."""
+    rows.collect()
+    count, steps = 0, [rows._jdf.queryExecution().executedPlan()]
+    while steps:
+        step = steps.pop()
+        if step.nodeName() == "Exchange" and column in step.schema().fieldNames():
+            count += step.metrics().apply("shuffleRecordsWritten").value()
+        steps += [step.children().apply(n) for n in range(step.children().size())]
+    return count
+
+
 @cache
 def _arrow_schema(name: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(INPUT_SCHEMAS[name]))

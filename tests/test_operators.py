@@ -10,16 +10,16 @@ from pyspark.sql import functions as F
 
 from centflow.operators import bloom
 from centflow.operators.claims import refused_claimants
-from centflow.operators.copies import repeat_rows
+from centflow.operators.copies import repeat_rows, without_copies
 from centflow.operators.first_fit import first_fit
 from centflow.operators.intervals import interval_join
 from centflow.operators.joins import NO_HOT_KEYS, find_hot_keys, lookup_join, salted_join
 from centflow.operators.medians import weighted_median
-from centflow.operators.probes import probe_join
+from centflow.operators.probes import narrowed, probe_join, sparse_join
 from centflow.operators.sampling import stratified_sample
 from centflow.operators.sequences import in_sequence
 from centflow.session import BROADCAST_ROWS, HOT_KEY_ROWS
-from tests.building import physical_plan, rows_of
+from tests.building import physical_plan, rows_of, shuffled_rows
 
 
 @pytest.fixture
@@ -85,6 +85,51 @@ def test_each_way_to_probe_equals_a_plain_join(spark, huge, configure, bound, fi
     assert rows_of(probed) == rows_of(batch.join(stored, "key", "left"))
 
 
+def test_a_batch_beyond_the_largest_filter_still_narrows_a_table(spark, configure):
+    configure({BROADCAST_ROWS: str(bloom.ROWS_PER_SHARD)})
+    assert bloom.shards_for(3000) > 1
+    kept = rows_of(narrowed(spark.range(9000), spark.range(3000), 3000, ["id"]))
+    assert kept[:3000] == [(n,) for n in range(3000)] and len(kept) < 3300
+
+
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+@pytest.mark.parametrize(
+    ("bound", "matches", "divided", "shuffled"),
+    [
+        (1000, 200, False, False),
+        (100, 50, False, False),
+        (100, 200, True, True),
+        (100, 900, False, True),
+        (0, 200, False, True),
+    ],
+)
+def test_each_way_to_join_sparsely_equals_a_plain_join(
+    spark, huge, configure, how, bound, matches, divided, shuffled
+):
+    configure({BROADCAST_ROWS: str(bound)})
+    batch = spark.range(1000).selectExpr("int(nullif(id div 3, 6)) AS key", "id div 2 AS n")
+    stored = spark.range(matches).selectExpr("nullif(id div 2 * 3, 9) AS key", "-id AS value")
+    joined = sparse_join(batch, 1000, stored, ["key"], lambda a, b: a.join(b, "key", how))
+    plan = physical_plan(joined)
+    assert ("Union" in plan, "SortMergeJoin" in plan) == (divided, shuffled)
+    assert rows_of(joined) == rows_of(batch.join(stored, "key", how))
+
+
+def test_rows_that_certainly_match_nothing_skip_the_shuffle(spark, huge, configure):
+    configure({BROADCAST_ROWS: "40", "spark.sql.adaptive.enabled": "false"})
+    batch, stored = spark.range(1000), spark.range(50)
+    absent = sparse_join(batch, 1000, stored, ["id"], lambda a, b: a.join(b, "id", "left_anti"))
+    assert rows_of(absent) == [(n,) for n in range(50, 1000)]
+    assert shuffled_rows(absent, "id") < 120
+
+
+def test_only_exact_copies_are_dropped(frame, any_size):
+    single = [(n, "a") for n in range(50)]
+    for more in ([], [(1, "a"), (1, "a"), (2, "b"), (None, "a"), (None, "a"), (None, None)]):
+        rows = frame("key int, note string", single + more)
+        assert rows_of(without_copies(rows, ["key"])) == rows_of(rows.distinct())
+
+
 @pytest.mark.parametrize("key", [["key"], []])
 def test_sequences_equal_a_sort_in_python(frame, draw, any_size, key):
     rows = [(skewed(draw) or None, n, n if draw.random() < 0.03 else None) for n in range(300)]

@@ -9,12 +9,15 @@ from centflow.orders.ledger import apply_changes, pending
 from centflow.orders.transfer import QUARANTINE, OnError, select_pending, transfer
 from centflow.plans.transfers import transfer_orders_incremental
 from centflow.schemas import LEDGER, SOURCE
+from centflow.session import BROADCAST_ROWS
+from centflow.sources.files import FreshFolder
 from centflow.sources.table import Table
 from tests.building import (
     HOUR,
     MAY,
     NOW,
     as_arrow,
+    booked,
     by_order,
     change,
     land,
@@ -22,6 +25,7 @@ from tests.building import (
     order,
     rates,
     rows_of,
+    shuffled_rows,
 )
 
 
@@ -53,6 +57,36 @@ def test_a_deleted_ledger_row_is_found_without_the_whole_join(snapshot, monkeypa
     assert not whole_reads & {SOURCE, LEDGER}
 
 
+def test_orders_too_many_to_broadcast_are_transferred_without_being_shuffled(
+    snapshot_of, huge, configure, monkeypatch
+):
+    configure({BROADCAST_ROWS: "100", "spark.sql.adaptive.enabled": "false"})
+    snapshot = snapshot_of(
+        source_orders=[order(0), order(1, currency="NEW"), order(2, currency="???")],
+        orders_processed=[mark(3, False), mark(4, None)],
+        orders_eur=[booked(5, "1.00")],
+        rate_responses=[rates(1), rates(2, USD=2, NEW=5)],
+    )
+    store, feed = snapshot.store_copy(), snapshot.rate_feed()
+    transfer(store, feed.only(1), NOW, OnError.QUARANTINE)
+    arrived = snapshot_of(source_orders=[*map(order, range(3, 300)), order(6)])
+    store.source().append(arrived.read(SOURCE.name))
+    write, shuffled = FreshFolder.write, []
+
+    def watched_write(folder, rows, *args):
+        shuffled.append(shuffled_rows(rows, "order_id"))
+        return write(folder, rows, *args)
+
+    monkeypatch.setattr(FreshFolder, "write", watched_write)
+    report = transfer(store, feed, NOW, OnError.QUARANTINE)
+    assert (report.inserted, report.skipped, report.rejected) == (296, 1, 1)
+    done = set(range(300)) - {2, 4}
+    assert by_order(store.target().read(), "amount_eur") == dict.fromkeys(done, 5) | {1: 2, 5: 1}
+    assert by_order(store.ledger().read(), "processed") == dict.fromkeys(done, True) | {4: None}
+    assert by_order(store.beside_source(QUARANTINE).read(), "reason") == {2: "no_rate"}
+    assert 0 < sum(shuffled) < report.pending / 10
+
+
 def test_the_selection_equals_the_whole_join_after_any_writes(spark, snapshot):
     store, feed, draw = snapshot.store_copy(), snapshot.rate_feed(), random.Random(3)
     unused = iter(range(6, 100))

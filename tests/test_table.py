@@ -14,7 +14,17 @@ from centflow.session import BROADCAST_ROWS
 from centflow.sources import scratch
 from centflow.sources.store import OrderStore
 from centflow.sources.table import Step, Table
-from tests.building import NOW, Stopped, by_order, mark, order, order_id, physical_plan, rows_of
+from tests.building import (
+    NOW,
+    Stopped,
+    by_order,
+    mark,
+    order,
+    order_id,
+    physical_plan,
+    rows_of,
+    shuffled_rows,
+)
 
 NOTES = TableSpec("notes", ("id",), plain_fields(id="int", note="string"))
 
@@ -84,6 +94,20 @@ def test_a_small_lookup_shuffles_no_history_however_many_updates_there_are(
     assert by_order(found, "processed") == {3: True}
 
 
+def test_a_large_lookup_shuffles_no_history_either(spark, tmp_path, frame, huge, configure):
+    configure({BROADCAST_ROWS: "40", "spark.sql.adaptive.enabled": "false"})
+
+    def marks(numbers: range, processed: bool | None = None):
+        return frame(LEDGER.ddl, [(order_id(n), processed, None) for n in numbers])
+
+    ledger = Table(spark, str(tmp_path), LEDGER)
+    ledger.append(marks(range(500), False))
+    ledger.merge(upsert=marks(range(20, 120), True), delete=marks(range(5)))
+    found = ledger.matching(marks(range(50)), 50)
+    assert by_order(found, "processed") == {n: n >= 20 for n in range(5, 50)}
+    assert shuffled_rows(found, "order_id") < 150
+
+
 def test_a_reader_keeps_its_version(table, notes):
     table.append(notes((1, "old")))
     earlier = table.read()
